@@ -20,8 +20,10 @@ def lookup(rows: DataFrame, facts: DataFrame, on: str | Sequence[str], how: str
     """Join ``rows``, whose keys may be skewed, to ``facts``, which has few rows per key.
 
     ``facts`` is computed at once and measured. If it is within the session's broadcast limit it is
-    broadcast; otherwise the join is `salted`. Spark's own skew handling would not do here: it skips
-    joins whose one side is an aggregate on the key, and it ignores how much a join multiplies rows.
+    broadcast. Otherwise the join is `salted`, which reads the keys of ``rows`` once more.
+
+    Spark's own skew handling would not do here: it skips joins whose one side is an aggregate on the
+    key, and it ignores how much a join multiplies rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
     facts, size = checkpoint_measured(facts, F.sum(_row_bytes(facts)))
@@ -41,12 +43,14 @@ def salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     salt = F.xxhash64(F.spark_partition_id(), *plain_columns)
     sliced = rows.withColumn("_slice", F.when(slices > 1, F.pmod(salt, slices)).otherwise(0).cast("int"))
     copied = facts.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.join(copied, [*keys, "_slice"], how).drop("_slice")
+    # Without the hint Spark might broadcast after all, going by an estimate that is too low.
+    return sliced.join(copied.hint("merge"), [*keys, "_slice"], how).drop("_slice")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use the whole cluster for ``rows``, which are few but will each cause much work."""
-    return rows.repartition(parallelism(rows.sparkSession), *keys)
+    # Partitioning by the keys themselves would be skipped after an aggregation on them.
+    return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(*keys))
 
 
 def _slice_count(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -20,24 +20,23 @@ GRAM_LENGTHS = (0, 1, 2, 3, 4, 6, 9)
 _GRAMS_PER_RUN = 32
 
 
-def match(patterns: DataFrame, names: DataFrame, searched: Column | str = "name") -> DataFrame:
+def match(patterns: DataFrame, names: DataFrame, searched: str = "name") -> DataFrame:
     """The pairs of rows in which ``searched``, put in lower case, fits the column ``pattern``.
 
-    The result has the columns of both inputs. ``patterns`` must not repeat a row, and is read twice.
+    The result has the columns of both inputs. ``patterns`` must not repeat a row.
     """
-    runs = patterns.withColumn("runs", P.literal_runs("pattern"))
+    runs = spread(patterns, "pattern").withColumn("runs", P.literal_runs("pattern"))
     longest = F.coalesce(F.array_max(F.transform("runs", lambda run: F.length(run))), F.lit(0))
     sized = runs.withColumn("longest", longest).withColumn("gram_length", _gram_length(F.col("longest")))
     grams = F.when(F.col("gram_length") == 0, F.array(F.lit(""))).otherwise(
         F.flatten(F.transform("runs", lambda run: _spaced_grams(run, F.col("gram_length"))))
     )
-    filed = with_rarest_key(sized.select(*patterns.columns, grams.alias("keys")))
-    tests = filed.withColumns({"plain": P.plain_text("pattern"), "regex": P.to_regex("pattern")})
-    tests = tests.withColumn("regex", F.when(F.col("plain").isNull(), F.col("regex")))
+    tests = sized.select(*patterns.columns, grams.alias("keys"), P.plain_text("pattern").alias("plain"))
+    filed = with_rarest_key(tests.withColumn("regex", F.when(F.col("plain").isNull(), P.to_regex("pattern"))))
 
-    lowered = names.withColumn("lowered", F.lower(searched)).where(F.col("lowered").isNotNull())
-    postings = with_grams(spread(lowered, "lowered"), "lowered", GRAM_LENGTHS).withColumnRenamed("gram", "key")
-    met = lookup(postings.drop("first_position"), tests, "key")
+    lowered = spread(names, searched).withColumn("lowered", F.lower(searched))
+    postings = with_grams(lowered, "lowered", GRAM_LENGTHS).withColumnRenamed("gram", "key")
+    met = lookup(postings.drop("first_position"), filed, "key")
     fitting = met.where(P.fits(F.col("lowered"), F.col("plain"), F.col("regex")))
     return fitting.select(*patterns.columns, *names.columns)
 
@@ -60,7 +59,7 @@ def with_rarest_key(needles: DataFrame) -> DataFrame:
     needle that has it together with every text that has it. Rows without keys are dropped.
     """
     others = [column for column in needles.columns if column != "keys"]
-    keyed = needles.select(*others, F.explode(F.array_distinct("keys")).alias("key"))
+    keyed = checkpoint(needles).select(*others, F.explode(F.array_distinct("keys")).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("sharers")).where(F.col("sharers") > 1)
     rarity = F.struct(F.coalesce("sharers", F.lit(1)), F.xxhash64("key"), "key")
     return lookup(keyed, shared, "key", "left").groupBy(*others).agg(F.min(rarity)["key"].alias("key"))

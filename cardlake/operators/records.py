@@ -21,8 +21,9 @@ def parse_pages(pages: DataFrame, text: str = "page") -> DataFrame:
 
 def explode_records(pages: DataFrame, array: str = "cards", record: str = "card") -> DataFrame:
     """One row per element of ``array``, with its ``position`` from 1. No elements give no rows."""
-    exploded = pages.select("*", F.posexplode(array).alias("position", record)).drop(array)
-    return exploded.withColumn("position", F.col("position") + 1)
+    # An inner explode makes Spark test the array for elements beforehand, which parses JSON twice.
+    exploded = pages.select("*", F.posexplode_outer(array).alias("position", record)).drop(array)
+    return exploded.where(F.col("position").isNotNull()).withColumn("position", F.col("position") + 1)
 
 
 def flatten(rows: DataFrame, record: str = "card") -> DataFrame:

@@ -39,16 +39,17 @@ def flat_cards(responses: DataFrame) -> DataFrame:
 
 def cap_loss(responses: DataFrame, page_cap: int = PAGE_CAP) -> DataFrame:
     """Per run, the pages and distinct card ids within ``page_cap``, and those only found beyond it."""
-    ids = F.transform(documents.elements("document", "$.cards"), lambda card: F.try_variant_get(card, "$.id", "variant"))
-    strings = F.filter(ids, lambda value: F.schema_of_variant(value) == "STRING").cast("array<string>")
+    cards = F.explode_outer(documents.elements("document", "$.cards")).alias("card")
+    elements = good_documents(responses).select(*RESPONSE_KEY, "page", cards)
+    card_id = F.try_variant_get("card", "$.id", "variant")
     # Pages and ids are counted in one pass, as two kinds of item.
-    items = F.concat(
-        F.array(F.struct(F.lit(True).alias("is_page"), F.col("url").alias("item"))),
-        F.transform(F.coalesce(strings, F.array()), lambda id_: F.struct(F.lit(False).alias("is_page"), id_.alias("item"))),
+    items = F.create_map(
+        F.lit("page"), F.col("url"),
+        F.lit("id"), F.when(F.schema_of_variant(card_id) == "STRING", card_id.cast("string")),
     )
-    found = good_documents(responses).select("run_id", "page", F.inline(items))
-    distinct = found.groupBy("run_id", "is_page", "item").agg((F.min("page") <= page_cap).alias("within"))
-    is_page, within = F.col("is_page"), F.col("within")
+    found = elements.select("run_id", "page", F.explode(items).alias("kind", "item")).dropna()
+    distinct = found.groupBy("run_id", "kind", "item").agg((F.min("page") <= page_cap).alias("within"))
+    is_page, within = F.col("kind") == "page", F.col("within")
     counts = distinct.groupBy("run_id").agg(
         F.count_if(is_page & within).alias("pages_within"),
         F.count_if(is_page & ~within).alias("pages_beyond"),

@@ -59,7 +59,8 @@ def extract(
 
     labels = good.select("run_id", "feed", F.col("run_date").alias("snapshot_date"), "is_stored")
     wanted = lookup(fetches.select(*RESPONSE_KEY, F.col("fetch_no").alias("page_id")), labels, "run_id")
-    pages = _bodies(responses).join(wanted, RESPONSE_KEY)
+    # The hint keeps the bodies on the side that streams through the join.
+    pages = _bodies(responses).join(wanted.hint("shuffle_hash"), RESPONSE_KEY)
     days = replace_snapshots(archive, pages.where("is_stored"), labels.where("is_stored"))
     return Extraction(good, pages, days)
 

@@ -1,36 +1,22 @@
 """The schema that the feed really has, and how it drifts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions import dates, documents
-from cardlake.operators.responses import RESPONSE_KEY, card_objects, good_documents
-from cardlake.scratch import checkpoint, checkpoint_measured
+from cardlake.operators.responses import RESPONSE_KEY, card_objects, is_http_error
+from cardlake.scratch import checkpoint
 from cardlake.sources import tables
 
-# How many levels of nesting one pass over the documents opens. Deeper values get further passes.
-LEVELS_PER_PASS = 6
-
 
 def infer_schema(responses: DataFrame) -> DataFrame:
     """One row per path in the good JSON objects, with its merged type and how often it is filled."""
-    bodies = responses.select(*RESPONSE_KEY, "status", "body").dropDuplicates(RESPONSE_KEY)
-    roots = good_documents(bodies.where(F.col("body").rlike(r"\A\s*\{")))
-    unopened = roots.select(*RESPONSE_KEY, F.lit(None).cast("string").alias("path"), F.col("document").alias("value"))
-    counts, left_over = None, True
-    while left_over:
-        nodes, left_over = checkpoint_measured(_open_levels(unopened), F.count("value"))
-        counted = nodes.where(F.col("value").isNull() & F.col("path").isNotNull()).drop("value")
-        counts = counted if counts is None else counts.unionByName(counted)
-        unopened = nodes.where(F.col("value").isNotNull()).select(*RESPONSE_KEY, "path", "value")
-
-    per_page = counts.groupBy(*RESPONSE_KEY, "path").agg(
-        F.min("type").alias("low"), F.max("type").alias("high"), F.sum("filled").alias("filled")
-    )
-    low, high = F.min("low"), F.max("high")
-    # No other type's name lies between "double" and "long".
-    merged = F.when(low == high, low).when((low == "double") & (high == "long"), "double").otherwise("string")
-    return per_page.groupBy("path").agg(
+    pages = responses.where(~is_http_error()).select(*RESPONSE_KEY, documents.path_counts("body").alias("counts"))
+    counts = pages.dropDuplicates(RESPONSE_KEY).select(F.inline("counts"))
+    bits = documents.TYPE_BITS
+    merges = {bit: name for name, bit in bits.items()} | {bits["long"] | bits["double"]: "double"}
+    merged = F.coalesce(*(F.when(F.bit_or("types") == types, name) for types, name in merges.items()), F.lit("string"))
+    return counts.groupBy("path").agg(
         merged.alias("data_type"),
         F.sum("filled").alias("value_count"),
         F.count_if(F.col("filled") > 0).alias("page_count"),
@@ -39,56 +25,28 @@ def infer_schema(responses: DataFrame) -> DataFrame:
 
 def drift_by_day(responses: DataFrame) -> DataFrame:
     """The card fields that appear, vanish or change their JSON types from one fetch day to the next."""
-    cards = card_objects(responses).select(F.to_date("fetched_at").alias("fetch_date"), "card")
-    fields = cards.select("fetch_date", F.explode_outer("card").alias("field", "value"))
-    kind = F.substring_index(F.schema_of_variant("value"), "<", 1)
-    seen = fields.select("fetch_date", "field", kind.alias("kind")).distinct()
-    name = F.when(F.col("kind").isin("ARRAY", "BOOLEAN", "OBJECT", "STRING"), F.lower("kind"))
-    name = name.when(F.col("kind") != "VOID", "number")
-    listed = F.nullif(F.array_join(F.sort_array(F.collect_set(name)), ","), F.lit(""))
-    types = checkpoint(seen.groupBy("fetch_date", "field").agg(listed.alias("types")))
-
+    types = checkpoint(_types_by_day(responses))
     days = sorted(row.fetch_date for row in types.select("fetch_date").distinct().collect())
-    present = types.where(F.col("types").isNotNull())
-    new = present.withColumnRenamed("types", "new_types").where(F.col("fetch_date").isin(*days[1:]))
-    old = present.select(dates.following(days, F.col("fetch_date")).alias("fetch_date"), "field", F.col("types").alias("old_types"))
-    both = old.where(F.col("fetch_date").isNotNull()).join(new, ["fetch_date", "field"], "full")
-    change = F.when(F.col("old_types").isNull(), "added").when(F.col("new_types").isNull(), "removed").otherwise("retyped")
-    differing = both.where(~F.col("old_types").eqNullSafe(F.col("new_types")))
-    return differing.select("fetch_date", "field", change.alias("change"), "old_types", "new_types")
-
+    present = types.where(F.col("types") != "")
+    new = present.where(F.col("fetch_date").isin(days[1:])).withColumnRenamed("types", "new_types")
+    old = present.where(F.col("fetch_date").isin(days[:-1])).withColumnRenamed("types", "old_types")
+    old = old.withColumn("fetch_date", dates.following(days, F.col("fetch_date")))
 
-def _open_levels(nodes: DataFrame) -> DataFrame:
-    """Count the values of each page by path and type. Those that lie too deep keep their ``value``."""
-    nodes = nodes.withColumn("type", F.lit(None).cast("string"))
-    for _ in range(LEVELS_PER_PASS):
-        parts = nodes.withColumns({"members": documents.members("value"), "elements": documents.elements("value")})
-        nodes = parts.select(*RESPONSE_KEY, F.inline(_opened()))
-    # Variants cannot be grouped, so the rare unopened ones pass as text.
-    grouped = nodes.groupBy(*RESPONSE_KEY, "path", "type", F.to_json("value").alias("value"))
-    counted = grouped.agg(F.count("type").alias("filled"), F.count("*").alias("copies"))
-    repeated = F.explode(F.array_repeat(F.parse_json("value"), F.when(F.col("value").isNull(), 1).otherwise(F.col("copies")).cast("int")))
-    return counted.select(*RESPONSE_KEY, "path", "type", "filled", repeated.alias("value"))
+    old_types, new_types = F.col("old_types"), F.col("new_types")
+    differing = old.join(new, ["fetch_date", "field"], "full").where(~old_types.eqNullSafe(new_types))
+    change = F.when(old_types.isNull(), "added").when(new_types.isNull(), "removed").otherwise("retyped")
+    return differing.select("fetch_date", "field", change.alias("change"), old_types, new_types)
 
 
-def _opened() -> Column:
-    """A node with its type in place of its value, followed by its children."""
-    path, no_type, no_value = F.col("path"), F.lit(None).cast("string"), F.lit(None).cast("variant")
-
-    def node(at: Column, type_: Column, value: Column) -> Column:
-        return F.struct(at.alias("path"), type_.alias("type"), value.alias("value"))
-
-    own_type = (
-        F.when(F.col("members").isNotNull(), "struct")
-        .when(F.col("elements").isNotNull(), "array")
-        .otherwise(F.coalesce("type", documents.scalar_type("value")))
-    )
-    children = F.coalesce(
-        F.transform(F.map_entries("members"), lambda entry: node(F.concat_ws(".", path, entry["key"]), no_type, entry["value"])),
-        F.transform("elements", lambda element: node(F.concat(path, F.lit("[]")), no_type, element)),
-        F.array(),
-    )
-    return F.concat(F.array(node(path, own_type, no_value)), children)
+def _types_by_day(responses: DataFrame) -> DataFrame:
+    """The kinds of each field's non-null values. Every day with cards has a row, even if they are empty."""
+    cards = card_objects(responses).select(F.to_date("fetched_at").alias("fetch_date"), "card")
+    fields = cards.select("fetch_date", F.explode_outer("card").alias("field", "value"))
+    declared = F.substring_index(F.schema_of_variant("value"), "<", 1)
+    seen = fields.select("fetch_date", "field", declared.alias("declared")).distinct()
+    kind = F.when(F.col("declared").isin("ARRAY", "BOOLEAN", "OBJECT", "STRING"), F.lower("declared"))
+    kinds = F.collect_set(kind.when(F.col("declared") != "VOID", "number"))
+    return seen.groupBy("fetch_date", "field").agg(F.array_join(F.sort_array(kinds), ",").alias("types"))
 
 
 def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def fit_themes(cards: DataFrame, themes: VersionedTable, count: int = THEMES) ->
     stages = [
         CountVectorizer(inputCol="words", outputCol="present", vocabSize=_VOCABULARY),
         Normalizer(inputCol="present", outputCol="features"),
-        KMeans(k=count, predictionCol="theme", seed=0, tol=1e-3),
+        KMeans(k=count, predictionCol="theme", seed=0, tol=1e-3, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(texts)
     vectorizer, _, clusters = model.stages

@@ -37,7 +37,7 @@ def missed_by_accents(requests: DataFrame, cards: DataFrame) -> DataFrame:
 
 def spelling_suggestions(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """For each term that no name contains, the nearest whole name if one is within two edits."""
-    terms = term_counts(requests, lower_case=True)
+    terms = checkpoint(term_counts(requests, lower_case=True))
     names = checkpoint(name_counts(cards).where(F.col("name") != "").withColumn("spelling", F.lower("name")))
     found = match(terms.select("term", literal_pattern("term").alias("pattern")), names.select("name"))
     unanswered = checkpoint(terms.join(found.select("term").distinct(), "term", "left_anti"))

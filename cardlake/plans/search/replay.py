@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardlake.cards import ANSWER_SIZE, SERVING_COLUMNS
 from cardlake.functions import dates
 from cardlake.functions.patterns import term_pattern
-from cardlake.operators.joins import lookup
+from cardlake.operators.joins import lookup, spread
 from cardlake.operators.matching import match
 from cardlake.operators.ranking import top_per_group
 from cardlake.plans.search.browser import alphabetical
@@ -30,20 +30,20 @@ def answer_patterns(patterns: DataFrame, cards: DataFrame, size: int = ANSWER_SI
     rows_so_far = F.sum("row_count").over(Window.partitionBy("pattern").orderBy("name"))
     shown = first_names.withColumn("before", rows_so_far - F.col("row_count")).where(F.col("before") < size)
     first_rows = top_per_group(cards.where(F.col("name").isNotNull()), ["name"], alphabetical()[1:], size, "row_no")
-    hits = lookup(shown, first_rows, "name").withColumn("hit_no", (F.col("before") + F.col("row_no")).cast("int"))
+    hits = lookup(checkpoint(shown), first_rows, "name").withColumn("hit_no", (F.col("before") + F.col("row_no")).cast("int"))
     return hits.where(F.col("hit_no") <= size).select("pattern", "hit_no", *SERVING_COLUMNS)
 
 
 def answer_requests(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """The cards that the browser shows for each search. A search without a match gives no row."""
-    asked = checkpoint(searches(requests).withColumn("pattern", term_pattern("term")))
+    asked = checkpoint(spread(searches(requests), "request_id").withColumn("pattern", term_pattern("term")))
     answers = answer_patterns(asked.select("pattern").distinct(), cards)
     return lookup(asked, answers, "pattern").select("request_id", "hit_no", "term", *SERVING_COLUMNS)
 
 
 def match_counts(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """Per term, all its matching rows and names, and whether its answer is empty, whole or cut."""
-    terms = term_counts(requests, lower_case=False)
+    terms = checkpoint(term_counts(requests, lower_case=False))
     pairs = match(terms.select("term", term_pattern("term").alias("pattern")), name_counts(cards))
     found = pairs.groupBy("term").agg(F.sum("row_count").alias("match_rows"), F.count("*").alias("match_names"))
     rows = F.col("match_rows")

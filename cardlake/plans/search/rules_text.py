@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cardlake.cards import ANSWER_SIZE
 from cardlake.functions.text import LETTERS_AND_DIGITS, is_filled, words
+from cardlake.operators.joins import spread
 from cardlake.operators.matching import candidates
 from cardlake.operators.ranking import top_per_group
-from cardlake.scratch import checkpoint
 from cardlake.sources import tables
 
 _WORD = f"[{LETTERS_AND_DIGITS}]"
@@ -18,8 +18,9 @@ def word_search(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """For each distinct set of searched words, the names whose texts hold all of them most often."""
     wanted = F.sort_array(F.array_distinct(words("term", LETTERS_AND_DIGITS)))
     queries = requests.select("term").distinct().select(F.array_join(wanted, " ").alias("word_query"))
-    queries = checkpoint(queries.distinct().where(F.col("word_query") != "")).withColumn("keys", F.split("word_query", " "))
-    texts = cards.select("name", "text").dropna().distinct().select("name", words("text", LETTERS_AND_DIGITS).alias("words"))
+    queries = queries.distinct().where(F.col("word_query") != "").withColumn("keys", F.split("word_query", " "))
+    texts = spread(cards.select("name", "text").dropna().distinct(), "name", "text")
+    texts = texts.select("name", words("text", LETTERS_AND_DIGITS).alias("words"))
 
     met = candidates(queries, texts.withColumn("keys", F.col("words")))
     counts = F.transform(F.split("word_query", " "), lambda word: F.array_size("words") - F.array_size(F.array_remove("words", word)))
@@ -32,7 +33,7 @@ def word_search(requests: DataFrame, cards: DataFrame) -> DataFrame:
 def mentions(cards: DataFrame) -> DataFrame:
     """Which names the texts of each name hold literally, not as part of a longer word, and in how many rows."""
     named = cards.where(is_filled("name"))
-    names = checkpoint(named.select(F.col("name").alias("mentioned_name")).distinct())
+    names = named.select(F.col("name").alias("mentioned_name")).distinct()
     texts = named.where(F.col("text").isNotNull()).groupBy("name", "text").agg(F.count("*").alias("rows"))
 
     # The words of a mentioned name are whole, neighbouring words of the text. A name without two
@@ -44,7 +45,7 @@ def mentions(cards: DataFrame) -> DataFrame:
         .otherwise(_other_characters("mentioned_name"))
     )
     text_keys = F.concat("words", _neighbours(F.col("words")), _other_characters("text"))
-    keyed_texts = texts.withColumn("words", _whole_words("text")).withColumn("keys", F.array_distinct(text_keys)).drop("words")
+    keyed_texts = spread(texts, "name", "text").withColumn("words", _whole_words("text")).withColumn("keys", F.array_distinct(text_keys)).drop("words")
     met = candidates(names.withColumn("keys", name_keys), keyed_texts)
 
     quoted = F.regexp_replace("mentioned_name", r"\p{Punct}", r"\\$0")

@@ -1,10 +1,9 @@
 """The terms in the request log, as the browser would have sent them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.text import trim_white_space
-from cardlake.scratch import checkpoint
 from cardlake.sources import tables
 
 # The sketch overestimates by less than 0.03 % of the requests when it tracks this many terms.
@@ -24,9 +23,9 @@ def searches(requests: DataFrame, *carried: str) -> DataFrame:
 
 
 def term_counts(requests: DataFrame, lower_case: bool) -> DataFrame:
-    """Each distinct searched ``term`` with its ``request_count``, computed once."""
-    term: Column = F.lower("term") if lower_case else F.col("term")
-    return checkpoint(searches(requests).groupBy(term.alias("term")).agg(F.count("*").alias("request_count")))
+    """Each distinct searched ``term`` with its ``request_count``."""
+    term = F.lower("term") if lower_case else F.col("term")
+    return searches(requests).groupBy(term.alias("term")).agg(F.count("*").alias("request_count"))
 
 
 def frequent_terms(requests: DataFrame, share: float = _FREQUENT_SHARE) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.cards import SERVING_COLUMNS, WIDTHS
 from cardlake.functions.dates import PARTITION_COLUMNS
-from cardlake.storage.layers import LINE_CARDS_SQL, LINE_SCHEMA, RawArchive
+from cardlake.storage.layers import LINE_CARDS_SQL, LINE_OPTIONS, LINE_SCHEMA, RawArchive
 from cardlake.storage.versioned import VersionedTable
 
 # The card fields that the catalog shows.
@@ -29,9 +29,11 @@ class CardCatalog:
     def declare(self) -> None:
         """Create the table and the view unless they exist."""
         partitions = ", ".join(PARTITION_COLUMNS)
+        typed_partitions = ", ".join(f"{column} int" for column in PARTITION_COLUMNS)
+        options = ", ".join(f"{key} {_quoted(value)}" for key, value in LINE_OPTIONS.items())
         self.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {self.table} ({LINE_SCHEMA}, {" INT, ".join(PARTITION_COLUMNS)} INT)
-            USING json PARTITIONED BY ({partitions})
+            CREATE TABLE IF NOT EXISTS {self.table} ({LINE_SCHEMA}, {typed_partitions})
+            USING json OPTIONS ({options}) PARTITIONED BY ({partitions})
             COMMENT 'Raw pages of the card feeds, one row per page'
             LOCATION {_quoted(self.archive.root)}""")
         self.spark.sql(f"""

@@ -19,6 +19,9 @@ PAGE_HEADER = "feed string, page_id bigint, run_id bigint, url string, landed_at
 LINE_SCHEMA = f"{PAGE_HEADER}, page {documents.PAGE_TYPE}, _corrupt_record string"
 LINE_CARDS_SQL = documents.cards_sql("page.cards", "_corrupt_record", "$.page.cards")
 
+# With an encoding named, a value of the wrong type is read as compact JSON, however the API spaced it.
+LINE_OPTIONS = {"encoding": "UTF-8"}
+
 _PAGE_KEY = ',"page":'
 
 
@@ -35,7 +38,8 @@ class RawArchive(VersionedTable):
 
     def pages(self, days: Iterable[date] | None = None) -> DataFrame:
         """The pages of the given or of all days, with typed ``cards``."""
-        lines = self._scan(self._paths(days), StructType.fromDDL(f"{LINE_SCHEMA}, snapshot_date date"), "json")
+        schema = StructType.fromDDL(f"{LINE_SCHEMA}, snapshot_date date")
+        lines = self._scan(self._paths(days), schema, "json", **LINE_OPTIONS)
         return lines.select("snapshot_date", *self._header.names, F.expr(LINE_CARDS_SQL).alias("cards"))
 
     def import_pages(self, pages: DataFrame) -> None:

@@ -37,6 +37,7 @@ FORMAT_OPTIONS = {
         "lineSep": "\n",
         "quoteAll": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     },
