@@ -10,6 +10,10 @@ CONTENT_FIELDS = FIELDS[1:]
 # Columns of the serving table in order, and their widths in code points. Text has no width.
 SERVING_COLUMNS = ("name", "subtypes", "text", "artist", "rarity", "imageurl")
 WIDTHS = {"name": 255, "subtypes": 255, "artist": 255, "rarity": 50, "imageurl": 255}
+SERVING_SCHEMA = ", ".join(f"{column} string" for column in SERVING_COLUMNS)
+
+# Columns that name a snapshot: what one feed has stored under one date.
+SNAPSHOT_KEY = ["feed", "snapshot_date"]
 
 # What stands between the subtypes of a card once they are one string.
 SUBTYPE_SEPARATOR = ", "
@@ -27,6 +31,9 @@ ANSWER_SIZE = 102
 PAGE_CAP = 11
 HTTP_TIMEOUT = 10
 
+# An answer with this HTTP status or a higher one fails its run.
+FIRST_ERROR_STATUS = 400
+
 
 def card_type(fields: tuple[str, ...] = FIELDS) -> str:
     """The DDL type of a card that has the given fields."""

@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.cards import SERVING_COLUMNS
+from cardlake.cards import SERVING_COLUMNS, SNAPSHOT_KEY
 from cardlake.plans.archive import upkeep
 from cardlake.plans.ingest import daily, extract, paging
 from cardlake.plans.publish import cleaning, export
 from cardlake.plans.search import browser
 from cardlake.session import build_session
-from cardlake.sources import http, tables
+from cardlake.sources import calendar_folders, http
+from cardlake.sources.tables import SCHEMAS
 from cardlake.storage.catalog import CardCatalog, ServingTable
 from cardlake.storage.database import Database
 from cardlake.storage.lake import Lake
@@ -27,10 +28,12 @@ _LOGIN = {"user": "CARDLAKE_DB_USER", "password": "CARDLAKE_DB_PASSWORD"}
 _OPTIONS = {
     "--day": dict(type=date.fromisoformat, action="append", help="YYYY-MM-DD, repeatable; all days if left out"),
     "--runs": dict(required=True, help="Parquet table of fetch runs"),
-    "--responses": dict(required=True, help="Parquet table of recorded responses, or with --live the folder to land them in"),
+    "--responses": dict(required=True, help="Parquet table of responses; with --live, the folder to land them in"),
     "--live": dict(action="store_true", help="fetch the runs from the API first"),
     "--connections": dict(type=int, default=http.CONNECTIONS, help="most connections open at once"),
     "--page-cap": dict(type=int, help="stop each chain after this many pages"),
+    "--source": dict(required=True, help="folder that holds YYYY/MM/DD/cards_YYYY-MM-DD.json"),
+    "--feed": dict(default="cards", help="name of the feed that the imported pages belong to"),
     "--lake": dict(required=True, help="root folder of all layers"),
     "--raw": dict(required=True, help="folder of the raw archive"),
     "--final": dict(required=True, help="folder of the final layer"),
@@ -58,6 +61,12 @@ def run_extract(spark: SparkSession, args: argparse.Namespace) -> None:
     extract.extract(RawArchive(spark, args.raw), *_runs_and_responses(spark, args), args.day, args.page_cap)
 
 
+def run_import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take raw snapshots from YYYY/MM/DD folders into the archive."""
+    pages = calendar_folders.read_pages(spark, args.source, args.feed)
+    extract.replace_snapshots(RawArchive(spark, args.raw), pages, pages.select(SNAPSHOT_KEY).distinct())
+
+
 def run_register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Register raw days in the catalog."""
     CardCatalog(RawArchive(spark, args.raw), args.catalog).register(args.day)
@@ -109,6 +118,7 @@ def run_search(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS = {
     "daily": (run_daily, ["--lake", "--table", "--format", *_FETCHING]),
     "extract": (run_extract, ["--raw", *_FETCHING]),
+    "import": (run_import, ["--source", "--feed", "--raw"]),
     "register": (run_register, ["--raw", "--catalog", "--day"]),
     "clean": (run_clean, ["--raw", "--final", "--format", "--day"]),
     "backfill": (run_backfill, ["--raw", "--final", "--format"]),
@@ -133,9 +143,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _runs_and_responses(spark: SparkSession, args: argparse.Namespace) -> tuple:
-    runs = spark.read.schema(tables.SCHEMAS["fetch_runs"]).parquet(args.runs)
+    runs = spark.read.schema(SCHEMAS["fetch_runs"]).parquet(args.runs)
     if not args.live:
-        return runs, spark.read.schema(tables.SCHEMAS["api_responses"]).parquet(args.responses)
+        return runs, spark.read.schema(SCHEMAS["api_responses"]).parquet(args.responses)
     due = runs if args.day is None else runs.where(F.col("run_date").isin(args.day))
     log = paging.response_log(spark, args.responses)
     paging.land_live(log, due, page_cap=args.page_cap, connections=args.connections)

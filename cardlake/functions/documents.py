@@ -60,14 +60,18 @@ def path_counts(text: Column | str) -> Column:
     return F.arrow_udf(count_all, "array<struct<path:string,filled:bigint,types:int>>")(text)
 
 
-def cards_sql(typed_cards: str, misfit_text: str, path: str) -> str:
+def cards_sql(typed_cards: str, misfit_text: str, key: str | None = None) -> str:
     """SQL for the cards of a page that was read as `PAGE_TYPE`.
 
-    One element that is not an object makes Spark give up the whole array. Text that did not fit the
-    type is therefore read again, card by card from ``path``, and such an element becomes a null card.
+    One element that is not an object makes Spark give up the whole array. A page that did not fit the
+    type is therefore read again, card by card, and such an element becomes a null card. The page is
+    ``misfit_text`` itself, or lies under its ``key``.
     """
+    loose_type, path = "struct<cards:array<string>>", "cards"
+    if key is not None:
+        loose_type, path = f"struct<{key}:{loose_type}>", f"{key}.cards"
     one_by_one = (
-        f"transform(from_json(get_json_object({misfit_text}, '{path}'), 'array<string>'), "
+        f"transform(from_json({misfit_text}, '{loose_type}').{path}, "
         f"card -> if(startswith(card, '{{'), from_json(card, '{card_type(JSON_KEYS)}'), null))"
     )
     return f"cast(if({misfit_text} is null, {typed_cards}, {one_by_one}) as {CARDS_TYPE})"

@@ -17,6 +17,9 @@ from cardlake.scratch import checkpoint, store_measured
 # A stretch never spans more page numbers than this, which bounds every window below.
 BLOCK_PAGES = 4096
 
+# The reasons to stop that fail a run.
+FAILURES = ("missing", "failed")
+
 _BLOCK = ["run_id", "collection", "block"]
 
 
@@ -51,30 +54,25 @@ def with_ending(visits: DataFrame) -> DataFrame:
 
 
 def fetches(runs: DataFrame, responses: DataFrame, page_cap: int | None = None) -> DataFrame:
-    """The fetches of all runs in which none fails: run_id, fetch_no, url, next_url, card_count.
+    """The fetches that each run makes: run_id, fetch_no, url, next_url, card_count and ``is_failure``.
 
     Without a cap a run ends before it would fetch a URL again. With one it makes up to ``page_cap``
-    fetches, going through a loop as often as that takes, and later pages cannot fail it.
+    fetches, going through a loop as often as that takes. A run ends at its first failure.
     """
     if page_cap is not None and page_cap < 1:
         raise ValueError("The page cap must be at least 1.")
-    visits = checkpoint(walk(runs, responses, page_cap))
-    failed = visits.where(F.col("stop").isin("missing", "failed")).select("run_id")
-    good = lookup(visits, failed, "run_id", "left_anti")
-    numbered = good.withColumn("fetch_no", F.col("hop")) if page_cap is None else _repeat_loops(good, page_cap)
-    return numbered.select("run_id", F.col("fetch_no").cast("int"), "url", "next_url", "card_count")
+    visits = walk(runs, responses, page_cap)
+    numbered = visits.withColumn("fetch_no", F.col("hop")) if page_cap is None else _repeat_loops(visits, page_cap)
+    is_failure = F.coalesce(F.col("stop").isin(*FAILURES), F.lit(False))
+    return numbered.select(
+        "run_id", F.col("fetch_no").cast("int"), "url", "next_url", "card_count", is_failure.alias("is_failure")
+    )
 
 
 def _stretches(responses: DataFrame) -> DataFrame:
     """Each distinct response with its stretch, its ``place`` in it, and the jump out of the stretch."""
     stop = F.when(F.col("problem").isNotNull(), "failed").when(F.col("next_url").isNull(), "complete")
-    pages = inspect(responses).select(
-        *RESPONSE_KEY,
-        "page",
-        "next_url",
-        "card_count",
-        stop.alias("stop"),
-    )
+    pages = inspect(responses).select(*RESPONSE_KEY, "page", "next_url", "card_count", stop.alias("stop"))
     pages = pages.dropDuplicates(RESPONSE_KEY).withColumns(
         {
             "collection": F.xxhash64(links.without_page("url")),
@@ -135,9 +133,8 @@ def _double(entries: DataFrame, max_hops: int | None) -> DataFrame:
 def _repeat_loops(visits: DataFrame, page_cap: int) -> DataFrame:
     """Number the fetches of capped walks, in which the pages of a loop come up again and again."""
     run = Window.partitionBy("run_id")
-    ends = visits.withColumns(
-        {"last_hop": F.max("hop").over(run), "last_link": F.max_by("next_url", "hop").over(run)}
-    )
+    onward = F.when(F.col("stop").isNull(), F.col("next_url"))
+    ends = visits.withColumns({"last_hop": F.max("hop").over(run), "last_link": F.max_by(onward, "hop").over(run)})
     loop_start = F.max(F.when(F.col("url") == F.col("last_link"), F.col("hop"))).over(run)
     again_after = F.when(F.col("hop") >= loop_start, F.col("last_hop") - loop_start + 1).otherwise(page_cap)
     numbers = F.sequence("hop", F.lit(page_cap).cast("bigint"), "again_after")

@@ -53,8 +53,9 @@ def most_similar(sets: DataFrame, threshold: float, limit: int) -> DataFrame:
 
 
 def _sort_keys(signed: DataFrame, count: int) -> DataFrame:
-    choose = random.Random(0)
-    orders = [choose.sample(range(_HASHES), _HASHES_PER_ORDER) for _ in range(math.ceil(_ORDERS_PER_DOUBLING * math.log2(count + 2)))]
+    """Each set once per order, with the MinHash values that this order goes by."""
+    choose, order_count = random.Random(0), math.ceil(_ORDERS_PER_DOUBLING * math.log2(count + 2))
+    orders = [choose.sample(range(_HASHES), _HASHES_PER_ORDER) for _ in range(order_count)]
     chosen = F.from_json(F.lit(str(orders)), "array<array<int>>")
     per_order = signed.select("key", "minima", F.posexplode(chosen).alias("order", "chosen"))
     sort_key = F.array([F.col("minima")[F.col("chosen")[index]] for index in range(_HASHES_PER_ORDER)])

@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.cards import FIRST_ERROR_STATUS
 from cardlake.functions import documents, links
 
 # Rows that agree in these columns are deliveries of the same response.
 RESPONSE_KEY = ["run_id", "url"]
 
-_FIRST_ERROR_STATUS = 400
-
 
 def inspect(responses: DataFrame) -> DataFrame:
     """Add what can be told from each response alone. Spark computes only the columns that are used.
@@ -36,7 +35,7 @@ def inspect(responses: DataFrame) -> DataFrame:
 
 def is_http_error() -> Column:
     """Whether the API answered with an error status. Null if it did not answer."""
-    return F.col("status") >= _FIRST_ERROR_STATUS
+    return F.col("status") >= FIRST_ERROR_STATUS
 
 
 def good_documents(responses: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import dates
 from cardlake.scratch import new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.catalog import CardCatalog, unique_name
 from cardlake.storage.layers import RawArchive
 
 
 def path_manifest(pages: DataFrame) -> DataFrame:
-    """Each day's partition values and contents, and its folder names in the YYYY/MM/DD convention."""
+    """Each day's partition values and contents, and the YYYY/MM/DD folders under which other tools know it."""
     days = pages.groupBy("snapshot_date").agg(
         F.count_distinct("feed").alias("feed_count"),
         F.count("*").alias("page_count"),
@@ -46,16 +46,16 @@ def missed_days(pages: DataFrame) -> DataFrame:
 def register_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw pages, register every day, and return the cards that the catalog shows."""
     catalog = CardCatalog(RawArchive(spark, new_folder(spark, "raw")), unique_name("raw_cards"))
-    catalog.archive.import_pages(tables.raw_pages(spark, data_dir))
+    catalog.archive.import_pages(InputTables(spark, data_dir).raw_pages())
     catalog.register()
     return catalog.cards()
 
 
 def snapshot_path_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw days for registration and audits."""
-    return path_manifest(tables.raw_pages(spark, data_dir, "rarity"))
+    return path_manifest(InputTables(spark, data_dir).raw_pages("rarity"))
 
 
 def missed_snapshot_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days that each feed missed; the daily job never catches up by itself."""
-    return missed_days(tables.raw_pages(spark, data_dir))
+    return missed_days(InputTables(spark, data_dir).raw_pages())

@@ -1,24 +1,23 @@
 """Keeping the ever-growing raw archive small: compaction and expiry."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardlake.cards import SNAPSHOT_KEY
 from cardlake.functions import documents
 from cardlake.operators.joins import lookup
 from cardlake.operators.records import parse_pages
 from cardlake.scratch import checkpoint, new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.catalog import CardCatalog, unique_name
 from cardlake.storage.layers import PAGE_HEADER, RawArchive
 from cardlake.storage.versioned import VersionedTable
 
 RETENTION_DAYS = 7
 
-_SNAPSHOT_KEY = ["feed", "snapshot_date"]
-
 
 class CompactionError(RuntimeError):
     """The columnar files do not hold what the JSON files do."""
@@ -69,7 +68,7 @@ def expire(catalog: CardCatalog, retention_days: int = RETENTION_DAYS) -> DataFr
         raise ValueError("The retention must be at least one day.")
     archive = catalog.archive
     latest = max((day for day, folders in archive.locations().items() if folders), default=None)
-    snapshots = archive.read().groupBy(_SNAPSHOT_KEY).agg(F.count("*").alias("pages_before"))
+    snapshots = archive.read().groupBy(SNAPSHOT_KEY).agg(F.count("*").alias("pages_before"))
     is_old = F.datediff(F.lit(latest).cast("date"), "snapshot_date") >= retention_days
     has_successor = F.col("snapshot_date") < F.max("snapshot_date").over(Window.partitionBy("feed"))
     verdicts = checkpoint(snapshots.withColumn("is_expired", is_old & has_successor))
@@ -77,8 +76,8 @@ def expire(catalog: CardCatalog, retention_days: int = RETENTION_DAYS) -> DataFr
     per_day = verdicts.groupBy("snapshot_date").agg(F.bool_or("is_expired"), F.bool_and("is_expired")).collect()
     thinned = [day for day, some, every in per_day if some and not every]
     if thinned:
-        survivors = verdicts.where(~F.col("is_expired") & F.col("snapshot_date").isin(thinned)).select(_SNAPSHOT_KEY)
-        archive.replace(lookup(archive.read(thinned), survivors, _SNAPSHOT_KEY, "left_semi"))
+        survivors = verdicts.where(~F.col("is_expired") & F.col("snapshot_date").isin(thinned)).select(SNAPSHOT_KEY)
+        archive.replace(lookup(archive.read(thinned), survivors, SNAPSHOT_KEY, "left_semi"))
     archive.drop(day for day, _, every in per_day if every)
     # Going by what the catalog shows, not by what was just changed, also finishes a stopped pruning.
     catalog.declare()
@@ -90,13 +89,13 @@ def expire(catalog: CardCatalog, retention_days: int = RETENTION_DAYS) -> DataFr
 def compact_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw pages as JSON, compact them, and describe each page as it is read back."""
     archive = RawArchive(spark, new_folder(spark, "raw"))
-    archive.import_pages(tables.raw_pages(spark, data_dir))
+    archive.import_pages(InputTables(spark, data_dir).raw_pages())
     compacted = columnar_archive(spark, new_folder(spark, "compacted"))
     compact(archive, compacted)
 
-    def total(measure):
-        per_card = F.aggregate("cards", F.lit(0).cast("bigint"), lambda sum_, card: sum_ + F.coalesce(measure(card), F.lit(0)))
-        return F.coalesce(per_card, F.lit(0))
+    def total(measure: Callable[[Column], Column]) -> Column:
+        measures = F.coalesce(F.array_compact(F.transform("cards", measure)), F.array())
+        return F.aggregate(measures, F.lit(0).cast("bigint"), lambda so_far, one: so_far + one)
 
     return compacted.read().select(
         "page_id",
@@ -113,9 +112,9 @@ def compact_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_old_snapshots(spark: SparkSession, data_dir: str, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """Archive the raw pages, prune that copy, and count each snapshot's pages before and after."""
     catalog = CardCatalog(RawArchive(spark, new_folder(spark, "raw")), unique_name("raw_cards"))
-    catalog.archive.import_pages(tables.raw_pages(spark, data_dir))
+    catalog.archive.import_pages(InputTables(spark, data_dir).raw_pages())
     catalog.register()
     verdicts = expire(catalog, retention_days)
-    after = catalog.archive.read().groupBy(_SNAPSHOT_KEY).agg(F.count("*").alias("pages_after"))
-    counted = verdicts.join(after, _SNAPSHOT_KEY, "left").fillna(0, "pages_after")
-    return counted.select(*_SNAPSHOT_KEY, "is_expired", "pages_before", "pages_after")
+    after = catalog.archive.read().groupBy(SNAPSHOT_KEY).agg(F.count("*").alias("pages_after"))
+    counted = verdicts.join(after, SNAPSHOT_KEY, "left").fillna(0, "pages_after")
+    return counted.select(*SNAPSHOT_KEY, "is_expired", "pages_before", "pages_after")

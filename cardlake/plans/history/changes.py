@@ -6,19 +6,17 @@ Every window here runs over the days of one card or one feed, so the calendar bo
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlake.cards import CONTENT_FIELDS
+from cardlake.cards import CONTENT_FIELDS, SNAPSHOT_KEY
 from cardlake.functions.text import digest
 from cardlake.operators.joins import lookup
 from cardlake.operators.records import as_text, last_occurrences, occurrences
-from cardlake.sources import tables
-
-_SNAPSHOT_KEY = ["feed", "snapshot_date"]
+from cardlake.sources.tables import InputTables
 
 
 def snapshot_calendar(pages: DataFrame) -> DataFrame:
     """Each snapshot with its number within the feed and the dates of its neighbours."""
     in_order = Window.partitionBy("feed").orderBy("snapshot_date")
-    return pages.select(_SNAPSHOT_KEY).distinct().withColumns(
+    return pages.select(SNAPSHOT_KEY).distinct().withColumns(
         {
             "snapshot_no": F.row_number().over(in_order),
             "previous_date": F.lag("snapshot_date").over(in_order),
@@ -35,24 +33,19 @@ def daily_cards(pages: DataFrame) -> DataFrame:
 
 def card_changes(pages: DataFrame) -> DataFrame:
     """The ids that were added, removed or changed since the feed's snapshot before."""
-    cards = occurrences(pages).select(*_SNAPSHOT_KEY, "page_id", "position", "id", "name", digest(*CONTENT_FIELDS).alias("digest"))
-    listed = lookup(last_occurrences(cards, *_SNAPSHOT_KEY), snapshot_calendar(pages), _SNAPSHOT_KEY)
+    cards = occurrences(pages).withColumn("digest", digest(*CONTENT_FIELDS))
+    latest = last_occurrences(cards, *SNAPSHOT_KEY).select(*SNAPSHOT_KEY, "id", "name", "digest")
+    listed = lookup(latest, snapshot_calendar(pages), SNAPSHOT_KEY)
+
     days = Window.partitionBy("feed", "id").orderBy("snapshot_date")
     was_listed = F.lag("snapshot_date").over(days).eqNullSafe(F.col("previous_date"))
     stays_listed = F.lead("snapshot_date").over(days).eqNullSafe(F.col("next_date"))
-    compared = listed.withColumns(
-        {
-            "arrival": F.when(~was_listed, "added").when(F.lag("digest").over(days) != F.col("digest"), "changed"),
-            "departure": F.when(~stays_listed, "removed"),
-        }
-    )
-
-    def event(day: str, previous: str, change: str):
-        return F.struct(F.col(day).alias("snapshot_date"), F.col(previous).alias("previous_date"), F.col(change).alias("change"))
-
-    events = F.array(event("snapshot_date", "previous_date", "arrival"), event("next_date", "snapshot_date", "departure"))
-    changes = compared.select("feed", "id", "name", F.inline(events)).where(F.col("change").isNotNull())
-    return changes.select(*_SNAPSHOT_KEY, "id", "previous_date", "change", "name")
+    # A listing may itself be news, and may be followed by a removal in the feed's next snapshot.
+    arrival = F.when(~was_listed, "added").when(F.lag("digest").over(days) != F.col("digest"), "changed")
+    compared = listed.withColumns({"arrival": arrival, "departure": F.when(~stays_listed, "removed")})
+    events = F.stack(F.lit(2), "snapshot_date", "previous_date", "arrival", "next_date", "snapshot_date", "departure")
+    changes = compared.select("feed", "id", "name", events.alias("snapshot_date", "previous_date", "change"))
+    return changes.dropna(subset="change").select(*SNAPSHOT_KEY, "id", "previous_date", "change", "name")
 
 
 def field_changes(pages: DataFrame) -> DataFrame:
@@ -68,19 +61,23 @@ def field_changes(pages: DataFrame) -> DataFrame:
     )
     # An id's first day stays in until the end, because a later change may go back to its values.
     changed_cards = compared.where(~F.col("old").eqNullSafe(F.col("new")))
-    cells = changed_cards.select("*", F.posexplode("new").alias("index", "new_value")).withColumns(
-        {"field": F.lit(list(CONTENT_FIELDS))[F.col("index")], "old_value": F.col("old")[F.col("index")]}
+    cells = changed_cards.select("*", F.posexplode("new").alias("index", "new_value")).select(
+        "id",
+        "snapshot_date",
+        F.lit(list(CONTENT_FIELDS))[F.col("index")].alias("field"),
+        "previous_date",
+        F.col("old")[F.col("index")].alias("old_value"),
+        "new_value",
     )
     changed = cells.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     times_held = F.row_number().over(Window.partitionBy("id", "field", "new_value").orderBy("snapshot_date"))
-    log = changed.select("id", "snapshot_date", "field", "previous_date", "old_value", "new_value", (times_held > 1).alias("is_revert"))
-    return log.where(F.col("previous_date").isNotNull())
+    return changed.withColumn("is_revert", times_held > 1).where(F.col("previous_date").isNotNull())
 
 
 def presence_spans(pages: DataFrame) -> DataFrame:
     """The unbroken runs of a feed's snapshots in which an id is listed."""
-    present = occurrences(pages).where(F.col("id").isNotNull()).select(*_SNAPSHOT_KEY, "id").distinct()
-    numbered = lookup(present, snapshot_calendar(pages), _SNAPSHOT_KEY)
+    present = occurrences(pages).where(F.col("id").isNotNull()).select(*SNAPSHOT_KEY, "id").distinct()
+    numbered = lookup(present, snapshot_calendar(pages), SNAPSHOT_KEY)
     card = Window.partitionBy("feed", "id")
     # The number of snapshots that an id has missed stays the same throughout one span.
     missed = F.col("snapshot_no") - F.row_number().over(card.orderBy("snapshot_date"))
@@ -96,14 +93,14 @@ def presence_spans(pages: DataFrame) -> DataFrame:
 
 def daily_card_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each feed added, removed or changed from one snapshot to the next."""
-    return card_changes(tables.raw_pages(spark, data_dir))
+    return card_changes(InputTables(spark, data_dir).raw_pages())
 
 
 def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every correction to a card with its old and new value."""
-    return field_changes(tables.raw_pages(spark, data_dir))
+    return field_changes(InputTables(spark, data_dir).raw_pages())
 
 
 def card_presence_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell withdrawn cards from those that paging misses now and then."""
-    return presence_spans(tables.raw_pages(spark, data_dir, "id"))
+    return presence_spans(InputTables(spark, data_dir).raw_pages("id"))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.functions.text import is_filled
+from cardlake.functions.text import is_filled, most_common
 from cardlake.operators.components import shared_key_links, with_root
 from cardlake.operators.edits import one_edit_keys
 from cardlake.operators.joins import lookup, spread
 from cardlake.operators.records import occurrences
 from cardlake.scratch import checkpoint
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 
 # Shorter names that differ in one letter are more likely two people than one typo.
 _SHORTEST_TYPO_FORM = 8
@@ -22,7 +22,9 @@ def identity_groups(pages: DataFrame) -> DataFrame:
     links = shared_key_links(looks.where(is_filled("name") & is_filled("imageurl")), "id", ["name", "imageurl"])
     ids = looks.groupBy("id").agg(F.min("first_seen").alias("first_seen"))
     members = with_root(ids, "id", links).withColumnRenamed("root", "group_id")
-    groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.min("first_seen").alias("group_first_seen"))
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.min("first_seen").alias("group_first_seen")
+    )
     return lookup(members, groups, "group_id").select("id", "group_id", "group_size", "group_first_seen")
 
 
@@ -35,16 +37,16 @@ def alias_groups(pages: DataFrame) -> DataFrame:
     links = shared_key_links(one_edit_keys(long_forms, "form"), "form", ["before", "after"])
     members = with_root(spellings, "form", links)
     groups = members.groupBy("root").agg(
-        F.min(F.struct(-F.col("card_count"), "artist"))["artist"].alias("main_artist"), F.count("*").alias("group_size")
+        most_common("artist", "card_count").alias("main_artist"), F.count("*").alias("group_size")
     )
     return lookup(members, groups, "root").select("artist", "card_count", "main_artist", "group_size")
 
 
 def card_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each printing one lasting identity, although its id and image get reissued."""
-    return identity_groups(tables.raw_pages(spark, data_dir, "id", "name", "imageurl"))
+    return identity_groups(InputTables(spark, data_dir).raw_pages("id", "name", "imageurl"))
 
 
 def artist_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the spellings of each artist, and pick the most used one for display."""
-    return alias_groups(tables.raw_pages(spark, data_dir, "artist"))
+    return alias_groups(InputTables(spark, data_dir).raw_pages("artist"))

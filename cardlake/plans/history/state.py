@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardlake.cards import CONTENT_FIELDS, SERVING_COLUMNS
 from cardlake.operators.joins import lookup
 from cardlake.operators.records import as_text, clean, occurrences
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 
 DEFAULT_DATE = date(2024, 12, 29)
 
@@ -41,9 +41,9 @@ def cards_as_of(pages: DataFrame, day: date) -> DataFrame:
 
 def current_card_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boil all snapshots down to one current row per card."""
-    return current_cards(tables.raw_pages(spark, data_dir))
+    return current_cards(InputTables(spark, data_dir).raw_pages())
 
 
 def catalog_as_of_date(spark: SparkSession, data_dir: str, day: date = DEFAULT_DATE) -> DataFrame:
     """Rebuild the cleaned catalogue of a past day, even of one on which runs were missed."""
-    return cards_as_of(tables.raw_pages(spark, data_dir, *SERVING_COLUMNS), day)
+    return cards_as_of(InputTables(spark, data_dir).raw_pages(*SERVING_COLUMNS), day)

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from cardlake.cards import CONTENT_FIELDS
 from cardlake.plans.history.changes import daily_cards
 from cardlake.scratch import new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.versioned import VersionedTable
 
 
 def history_table(spark: SparkSession, root: str) -> VersionedTable:
     """The history, partitioned by ``valid_to``: closed versions are written once and never again."""
     fields = ", ".join(f"{field} string" for field in CONTENT_FIELDS)
-    return VersionedTable(spark, root, f"id string, version_no int, valid_from date, valid_to date, {fields}", "valid_to")
+    schema = f"id string, version_no int, valid_from date, valid_to date, {fields}"
+    return VersionedTable(spark, root, schema, "valid_to")
 
 
 def merge_days(history: VersionedTable, pages: DataFrame) -> list[date]:
@@ -52,7 +53,7 @@ def _versions(timeline: DataFrame) -> DataFrame:
 
 def card_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history of all days but the latest, merge that one in, and return the stored table."""
-    pages, history = tables.raw_pages(spark, data_dir), history_table(spark, new_folder(spark, "history"))
+    pages, history = InputTables(spark, data_dir).raw_pages(), history_table(spark, new_folder(spark, "history"))
     latest = pages.agg(F.max("snapshot_date")).first()[0]
     merge_days(history, pages.where(F.col("snapshot_date") < F.lit(latest).cast("date")))
     merge_days(history, pages)

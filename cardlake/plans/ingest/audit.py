@@ -9,7 +9,7 @@ from cardlake.operators.joins import lookup
 from cardlake.operators.records import fill_strings
 from cardlake.operators.responses import RESPONSE_KEY, card_objects, good_documents, inspect
 from cardlake.scratch import checkpoint
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 
 
 def failed_responses(runs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -61,14 +61,15 @@ def cap_loss(responses: DataFrame, page_cap: int = PAGE_CAP) -> DataFrame:
 
 def fetch_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every response that stops its run before anything is written."""
-    return failed_responses(tables.read(spark, data_dir, "fetch_runs"), tables.read(spark, data_dir, "api_responses"))
+    tables = InputTables(spark, data_dir)
+    return failed_responses(tables.fetch_runs(), tables.api_responses())
 
 
 def flatten_response_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the fetched pages without losing any field."""
-    return flat_cards(tables.read(spark, data_dir, "api_responses"))
+    return flat_cards(InputTables(spark, data_dir).api_responses())
 
 
 def page_cap_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each run would lose to the preset page cap."""
-    return cap_loss(tables.read(spark, data_dir, "api_responses"))
+    return cap_loss(InputTables(spark, data_dir).api_responses())

@@ -14,7 +14,7 @@ from cardlake.operators.records import clean, parse_pages
 from cardlake.plans.ingest.extract import Extraction, extract, latest_run_first
 from cardlake.plans.publish.cleaning import clean_days
 from cardlake.scratch import checkpoint
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.lake import Lake
 
 
@@ -59,6 +59,7 @@ def _publish(lake: Lake, extraction: Extraction) -> None:
 
 def daily_snapshot_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for all recorded runs, and return the serving table."""
+    tables = InputTables(spark, data_dir)
     lake = Lake.fresh(spark)
-    run_daily(lake, tables.read(spark, data_dir, "fetch_runs"), tables.read(spark, data_dir, "api_responses"))
+    run_daily(lake, tables.fetch_runs(), tables.api_responses())
     return spark.table(lake.serving.name).select("feed", "run_date", *SERVING_COLUMNS)

@@ -4,20 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlake.cards import PAGE_CAP
+from cardlake.cards import PAGE_CAP, SNAPSHOT_KEY
 from cardlake.operators import chains
 from cardlake.operators.joins import lookup
 from cardlake.operators.ranking import top_per_group
 from cardlake.operators.responses import RESPONSE_KEY, inspect
 from cardlake.scratch import checkpoint, new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.layers import RawArchive
 
-SNAPSHOT_KEY = ["feed", "snapshot_date"]
-
 
 @dataclass(frozen=True)
 class Extraction:
@@ -31,7 +29,7 @@ class Extraction:
     days: list[date]
 
 
-def latest_run_first() -> list:
+def latest_run_first() -> list[Column]:
     """The order in which runs outdo each other."""
     return [F.desc("started_at"), F.desc("run_id")]
 
@@ -51,11 +49,9 @@ def extract(
     if run_dates is not None:
         runs = runs.where(F.col("run_date").isin(*run_dates))
         responses = lookup(responses, runs.select("run_id"), "run_id", "left_semi")
-    fetches = chains.fetches(runs, responses, page_cap)
-    good = runs.join(fetches.where(F.col("fetch_no") == 1), "run_id", "left_semi")
-    winners = top_per_group(good, ["feed", "run_date"], latest_run_first(), 1)
-    good = good.join(winners.select("run_id", F.lit(True).alias("is_stored")), "run_id", "left")
-    good = checkpoint(good.fillna(False, "is_stored"))
+    fetches = checkpoint(chains.fetches(runs, responses, page_cap))
+    good = runs.join(fetches.where("is_failure"), "run_id", "left_anti")
+    good = checkpoint(_with_is_stored(good, good))
 
     labels = good.select("run_id", "feed", F.col("run_date").alias("snapshot_date"), "is_stored")
     wanted = lookup(fetches.select(*RESPONSE_KEY, F.col("fetch_no").alias("page_id")), labels, "run_id")
@@ -74,7 +70,7 @@ def replace_snapshots(archive: RawArchive, pages: DataFrame, snapshots: DataFram
     days = sorted(archive.partitions_of(snapshots))
     if archive.locations(days):
         kept = lookup(archive.read(days), snapshots.select(SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti")
-        pages = pages.select(kept.columns).unionByName(kept)
+        pages = kept.unionByName(pages, allowMissingColumns=True)
     archive.replace(pages)
     return days
 
@@ -87,22 +83,45 @@ def merge_runs(archive: RawArchive, runs: DataFrame, responses: DataFrame) -> Da
     """
     problems = inspect(responses).groupBy("run_id").agg(F.count("problem").alias("problems"))
     good = runs.join(problems.where(F.col("problems") == 0), "run_id", "left_semi")
-    winners = top_per_group(good, ["feed", "run_date"], latest_run_first(), 1)
-    winners = checkpoint(winners.select("run_id", "feed", F.col("run_date").alias("snapshot_date")))
+    winners = checkpoint(_last_per_snapshot(good).select("run_id", "feed", F.col("run_date").alias("snapshot_date")))
     pages = _bodies(responses, F.col("page").cast("bigint").alias("page_id"))
     replace_snapshots(archive, lookup(pages, winners, "run_id"), winners)
     return winners
 
 
-def _bodies(responses: DataFrame, *more) -> DataFrame:
+def summarise_runs(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """How far each run got, and whether the extract would store it: 'stored', 'outdone' or 'failed'."""
+    walked = chains.walk(runs, responses).groupBy("run_id").agg(
+        F.coalesce(F.max("stop"), F.lit("loop")).alias("ending"),
+        F.count("*").alias("fetch_count"),
+        F.coalesce(F.sum("card_count"), F.lit(0)).alias("card_count"),
+        F.max_by("url", "hop").alias("last_url"),
+    )
+    ended, has_failed = checkpoint(runs.join(walked, "run_id")), F.col("ending").isin(*chains.FAILURES)
+    outcome = F.when(has_failed, "failed").when(F.col("is_stored"), "stored").otherwise("outdone")
+    judged = _with_is_stored(ended, ended.where(~has_failed))
+    return judged.select("run_id", "feed", "run_date", outcome.alias("outcome"), *walked.columns[1:])
+
+
+def _with_is_stored(runs: DataFrame, good: DataFrame) -> DataFrame:
+    stored = _last_per_snapshot(good).select("run_id", F.lit(True).alias("is_stored"))
+    return runs.join(stored, "run_id", "left").fillna(False, "is_stored")
+
+
+def _last_per_snapshot(runs: DataFrame) -> DataFrame:
+    return top_per_group(runs, ["feed", "run_date"], latest_run_first(), 1)
+
+
+def _bodies(responses: DataFrame, *more: Column) -> DataFrame:
     content = [F.col("fetched_at").alias("landed_at"), F.col("body").alias("page")]
     return responses.select(*RESPONSE_KEY, *more, *content).dropDuplicates(RESPONSE_KEY)
 
 
 def extract_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extract without a page cap, and return each stored page with its number of cards."""
+    tables = InputTables(spark, data_dir)
     archive = RawArchive(spark, new_folder(spark, "raw"))
-    extract(archive, tables.read(spark, data_dir, "fetch_runs"), tables.read(spark, data_dir, "api_responses"))
+    extract(archive, tables.fetch_runs(), tables.api_responses())
     cards = F.from_json("page", "cards array<string>")["cards"]
     return archive.read().select(
         "feed",
@@ -117,15 +136,25 @@ def extract_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_first_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetches of every good run when the extract stops after the preset number of pages."""
-    runs, responses = tables.read(spark, data_dir, "fetch_runs"), tables.read(spark, data_dir, "api_responses")
-    return chains.fetches(runs, responses, PAGE_CAP)
+    tables = InputTables(spark, data_dir)
+    fetches = chains.fetches(tables.fetch_runs(), tables.api_responses(), PAGE_CAP)
+    # The cap bounds this window.
+    has_failed = F.bool_or("is_failure").over(Window.partitionBy("run_id"))
+    return fetches.withColumn("is_failure", has_failed).where(~F.col("is_failure")).drop("is_failure")
+
+
+def fetch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per run for whoever is on call: what became of it, and at which URL it ended."""
+    tables = InputTables(spark, data_dir)
+    return summarise_runs(tables.fetch_runs(), tables.api_responses())
 
 
 def rerun_replaces_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the fetched runs into an archive of the raw pages, and sum up each snapshot in it."""
-    archive, existing = RawArchive(spark, new_folder(spark, "raw")), tables.raw_pages(spark, data_dir)
+    tables = InputTables(spark, data_dir)
+    archive, existing = RawArchive(spark, new_folder(spark, "raw")), tables.raw_pages()
     archive.import_pages(existing)
-    merge_runs(archive, tables.read(spark, data_dir, "fetch_runs"), tables.read(spark, data_dir, "api_responses"))
+    merge_runs(archive, tables.fetch_runs(), tables.api_responses())
 
     after = archive.pages().groupBy(SNAPSHOT_KEY).agg(
         F.max("run_id").alias("run_id"),

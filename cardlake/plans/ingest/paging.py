@@ -8,7 +8,8 @@ from cardlake.operators import chains
 from cardlake.operators.ranking import count_up_to
 from cardlake.operators.responses import RESPONSE_KEY, inspect
 from cardlake.scratch import checkpoint, new_folder
-from cardlake.sources import http, tables
+from cardlake.sources import http
+from cardlake.sources.tables import SCHEMAS, InputTables
 from cardlake.storage.versioned import VersionedTable
 
 
@@ -45,7 +46,7 @@ def fetch_numbered(
 
 def response_log(spark: SparkSession, root: str) -> VersionedTable:
     """The table in which fetched responses land, by the date of their run."""
-    return VersionedTable(spark, root, f"{tables.SCHEMAS['api_responses']}, run_date date", "run_date")
+    return VersionedTable(spark, root, f"{SCHEMAS['api_responses']}, run_date date", "run_date")
 
 
 def land_live(
@@ -60,26 +61,27 @@ def land_live(
     The responses of all runs appear together, so a stopped job leaves no half-fetched run behind.
     """
     landed = log.read(log.partitions_of(runs)).where(F.col("page") == 1)
-    pending = checkpoint(runs.join(landed, "run_id", "left_anti"))
-    responses = http.fetch_chains(pending, get, page_cap, connections)
-    log.append(responses.join(pending.select("run_id", "run_date"), "run_id"))
+    pending = runs.join(landed, "run_id", "left_anti").select("run_id", "run_date", "start_url")
+    log.append(http.fetch_chains(pending, get, page_cap, connections))
 
 
 def crawl_link_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's whole chain, and how it ends: 'complete', 'missing', 'failed' or 'loop'."""
-    visits = chains.walk(tables.read(spark, data_dir, "fetch_runs"), tables.read(spark, data_dir, "api_responses"))
+    tables = InputTables(spark, data_dir)
+    visits = chains.walk(tables.fetch_runs(), tables.api_responses())
     return chains.with_ending(visits).select("run_id", F.col("hop").cast("int"), "url", "next_url", "ending")
 
 
 def scan_numbered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go through every run by page number, with the recorded responses standing in for the API."""
-    return account_for_pages(tables.read(spark, data_dir, "fetch_runs"), tables.read(spark, data_dir, "api_responses"))
+    tables = InputTables(spark, data_dir)
+    return account_for_pages(tables.fetch_runs(), tables.api_responses())
 
 
 def fetch_live_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every run from the live API, land the responses, and say of each how it went."""
     log = response_log(spark, new_folder(spark, "responses"))
-    land_live(log, tables.read(spark, data_dir, "fetch_runs"))
+    land_live(log, InputTables(spark, data_dir).fetch_runs())
     return inspect(log.read()).select(
         *RESPONSE_KEY, "page", "run_date", "fetched_at", "elapsed_ms", "status", "problem", "card_count", "next_url"
     )

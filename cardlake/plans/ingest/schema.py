@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import dates, documents
 from cardlake.operators.responses import RESPONSE_KEY, card_objects, is_http_error
 from cardlake.scratch import checkpoint
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 
 
 def infer_schema(responses: DataFrame) -> DataFrame:
@@ -51,9 +51,9 @@ def _types_by_day(responses: DataFrame) -> DataFrame:
 
 def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the feed's nested schema as the union over all fetched pages."""
-    return infer_schema(tables.read(spark, data_dir, "api_responses"))
+    return infer_schema(InputTables(spark, data_dir).api_responses())
 
 
 def schema_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how the cards' fields change from day to day."""
-    return drift_by_day(tables.read(spark, data_dir, "api_responses"))
+    return drift_by_day(InputTables(spark, data_dir).api_responses())

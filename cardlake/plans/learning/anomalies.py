@@ -12,7 +12,7 @@ from cardlake.cards import FIELDS, SUBTYPE_SEPARATOR
 from cardlake.operators.joins import lookup
 from cardlake.operators.records import occurrences
 from cardlake.scratch import new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.versioned import VersionedTable
 
 # A card is up for review if one of its traits occurred in fewer than this share of earlier cards.
@@ -62,9 +62,11 @@ def _traits(pages: DataFrame) -> DataFrame:
         "cost form": F.regexp_replace("manacost", r"(?:\{[0-9A-Z/]++\})++", "{}"),
         "image form": _form("imageurl"),
     }
-    described = cards.select(*_CARD, *(F.coalesce(value, F.lit("missing")).alias(f"_{at}") for at, value in enumerate(traits.values())))
-    pairs = [F.struct(F.lit(trait).alias("trait"), F.col(f"_{at}").alias("value")) for at, trait in enumerate(traits)]
-    return described.select(*_CARD, F.inline(F.array(pairs)))
+    pairs = [
+        F.struct(F.lit(trait).alias("trait"), F.coalesce(value, F.lit("missing")).alias("value"))
+        for trait, value in traits.items()
+    ]
+    return cards.select(*_CARD, F.inline(F.array(pairs)))
 
 
 def _magnitude(field: str) -> Column:
@@ -89,7 +91,7 @@ def _form(field: str) -> Column:
 
 def score_unusual_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from all days but the latest, and score the latest day's cards. A lone day is its own yardstick."""
-    pages, profile = tables.raw_pages(spark, data_dir), profile_table(spark, new_folder(spark, "profile"))
+    pages, profile = InputTables(spark, data_dir).raw_pages(), profile_table(spark, new_folder(spark, "profile"))
     day = F.col("snapshot_date")
     first, latest = (F.lit(bound).cast("date") for bound in pages.agg(F.min(day), F.max(day)).first())
     learn_profile(profile, pages.where((day < latest) | (day == first)))

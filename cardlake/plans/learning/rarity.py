@@ -1,5 +1,6 @@
 """Proposing a rarity, from a card's type, cost and rules text, where the feed gives none."""
 
+import json
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -8,10 +9,12 @@ from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.functions.costs import total_cost
 from cardlake.functions.text import is_filled, words
-from cardlake.plans.statistics.printings import printings, total_cost
+from cardlake.plans.statistics.printings import printings
 from cardlake.scratch import checkpoint, new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
+from cardlake.storage.files import Folder
 
 FEATURE_FIELDS = ("type", "manacost", "subtypes", "text")
 
@@ -40,9 +43,8 @@ def train(cards: DataFrame, model_path: str) -> str | None:
     if not rarities:
         return None
     # The square root keeps one much reprinted card from drowning out the others.
-    weighted = examples.where(F.col("rarity").isin(rarities)).select(
-        "tokens", (F.array_position(F.lit(rarities), F.col("rarity")) - 1).alias("label"), F.sqrt("count").alias("weight")
-    )
+    label = F.array_position(F.lit(rarities), F.col("rarity")) - 1
+    weighted = examples.select("tokens", label.alias("label"), F.sqrt("count").alias("weight")).where("label >= 0")
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES),
         LogisticRegression(weightCol="weight", regParam=0.003, standardization=False, maxIter=20),
@@ -68,25 +70,32 @@ def evaluate(predicted: DataFrame, commonest: str) -> Row:
 
 
 def _tokens() -> Column:
-    def tagged(tag: str, values: Column) -> Column:
-        return F.transform(F.coalesce(values, F.array()), lambda value: F.concat_ws(":", F.lit(tag), value))
+    """What the model may know of a card, as distinct strings such as ``type:relic`` and ``cost:3``."""
+    sources = {
+        "type": words("type"),
+        "subtype": F.col("subtypes"),
+        "text": words("text"),
+        "cost": F.array(total_cost("manacost")),
+        "symbols": F.array(F.regexp_count("manacost", F.lit(r"\{"))),
+        "lines": F.array(F.regexp_count("text", F.lit(r"\n"))),
+    }
+    return F.sort_array(F.array_distinct(F.concat(*(_tagged(tag, values) for tag, values in sources.items()))))
 
-    sizes = F.array(
-        F.concat_ws(":", F.lit("cost"), total_cost("manacost").cast("string")),
-        F.concat_ws(":", F.lit("symbols"), F.regexp_count("manacost", F.lit(r"\{")).cast("string")),
-        F.concat_ws(":", F.lit("lines"), F.regexp_count("text", F.lit(r"\n")).cast("string")),
-    )
-    tokens = F.concat(tagged("type", words("type")), tagged("subtype", F.col("subtypes")), tagged("text", words("text")), sizes)
-    return F.sort_array(F.array_distinct(tokens))
+
+def _tagged(tag: str, values: Column) -> Column:
+    strings = F.coalesce(values.cast("array<string>"), F.array())
+    return F.transform(strings, lambda value: F.concat_ws(":", F.lit(tag), value))
 
 
 def predict_missing_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store a model, log how it does on the held-out cards, and predict every card's rarity."""
-    cards = checkpoint(labelled_cards(tables.raw_pages(spark, data_dir, "id", "name", "rarity", *FEATURE_FIELDS)))
-    model_path = new_folder(spark, "rarity-model")
+    """Train a model, store it with its test accuracy and baseline, and predict every card's rarity."""
+    pages = InputTables(spark, data_dir).raw_pages("id", "name", "rarity", *FEATURE_FIELDS)
+    cards, model_path = checkpoint(labelled_cards(pages)), new_folder(spark, "rarity-model")
     commonest = train(cards, model_path)
     if commonest is None:
         return cards.drop("tokens").withColumn("predicted_rarity", F.lit(None).cast("string"))
     predicted = predict(cards, model_path).drop("tokens")
-    _log.warning("Rarity model in %s: %s", model_path, evaluate(predicted, commonest).asDict())
+    report = json.dumps(evaluate(predicted, commonest).asDict())
+    Folder(spark, model_path).create("evaluation.json", report)
+    _log.info("Rarity model in %s: %s", model_path, report)
     return predicted

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.text import words
+from cardlake.operators.joins import spread
 from cardlake.operators.neighbours import most_similar
 from cardlake.scratch import checkpoint_measured, new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.versioned import VersionedTable
 
 _LEAST_SIMILARITY, _SUGGESTIONS = 0.5, 5
@@ -33,12 +34,14 @@ def similar_cards(cards: DataFrame) -> DataFrame:
 
 def theme_table(spark: SparkSession, root: str) -> VersionedTable:
     """A table of fitted themes: each one's ``centre`` by word, and the words that set it apart."""
-    return VersionedTable(spark, root, "theme int, text_count bigint, typical_words array<string>, centre map<string,double>")
+    schema = "theme int, text_count bigint, typical_words array<string>, centre map<string,double>"
+    return VersionedTable(spark, root, schema)
 
 
 def fit_themes(cards: DataFrame, themes: VersionedTable, count: int = THEMES) -> DataFrame:
     """Cluster the distinct texts by their words with k-means, store the themes, and return each text's."""
-    texts = cards.groupBy("text").agg(F.count("*").alias("row_count")).withColumn("words", F.array_distinct(words("text")))
+    counted = cards.groupBy("text").agg(F.count("*").alias("row_count"))
+    texts = spread(counted, "text").withColumn("words", F.array_distinct(words("text")))
     texts, size = checkpoint_measured(texts.where(F.array_size("words") > 0), F.count("*"))
     if not size:
         themes.overwrite(themes.read([]))
@@ -71,9 +74,9 @@ def _describe(vocabulary: list[str], centres: np.ndarray, sizes: list[int]) -> p
 
 def similar_card_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest for each served card the others whose rules read most alike."""
-    return similar_cards(tables.read(spark, data_dir, "served_cards"))
+    return similar_cards(InputTables(spark, data_dir).served_cards())
 
 
 def cluster_card_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the served rules texts into themes."""
-    return fit_themes(tables.read(spark, data_dir, "served_cards"), theme_table(spark, new_folder(spark, "themes")))
+    return fit_themes(InputTables(spark, data_dir).served_cards(), theme_table(spark, new_folder(spark, "themes")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardlake.cards import SERVING_COLUMNS
 from cardlake.operators.records import clean
 from cardlake.scratch import new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.layers import FinalLayer, RawArchive
 from cardlake.storage.versioned import FORMAT_OPTIONS
 
@@ -21,11 +21,7 @@ def clean_days(archive: RawArchive, final: FinalLayer, days: Iterable[date] | No
     A day on which no card survives becomes empty. A day that the archive lacks is an error, since
     emptying it would destroy a snapshot that can no longer be rebuilt.
     """
-    stored = archive.partitions()
-    days = stored if days is None else list(days)
-    missing = sorted(set(days) - set(stored))
-    if missing:
-        raise LookupError(f"No raw snapshot for {', '.join(map(str, missing))}.")
+    days = archive.require(days)
     final.replace(clean(archive.pages(days), "snapshot_date", *final.lineage), days)
 
 
@@ -47,7 +43,7 @@ def _days_with_rows(final: FinalLayer) -> list[date]:
 def clean_final_snapshots(spark: SparkSession, data_dir: str, fmt: str = "json") -> DataFrame:
     """Archive the raw pages as JSON, clean every day, and return the final layer."""
     archive = RawArchive(spark, new_folder(spark, "raw"))
-    archive.import_pages(tables.raw_pages(spark, data_dir))
+    archive.import_pages(InputTables(spark, data_dir).raw_pages())
     final = FinalLayer(spark, new_folder(spark, "final"), fmt)
     clean_days(archive, final)
     return final.read()
@@ -55,15 +51,16 @@ def clean_final_snapshots(spark: SparkSession, data_dir: str, fmt: str = "json")
 
 def backfill_final_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the existing final layer, catch up on the days it lacks, and return all of it."""
+    tables = InputTables(spark, data_dir)
     final = FinalLayer(spark, new_folder(spark, "final"), "parquet")
-    final.replace(tables.read(spark, data_dir, "final_cards"))
-    added = backfill(tables.raw_pages(spark, data_dir, *SERVING_COLUMNS), final)
+    final.replace(tables.final_cards())
+    added = backfill(tables.raw_pages(*SERVING_COLUMNS), final)
     return final.read().withColumn("backfilled", F.col("snapshot_date").isin(added))
 
 
 def final_format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the final snapshots in every format, and return each copy as it is read back."""
-    root, cards = new_folder(spark, "formats"), tables.read(spark, data_dir, "final_cards")
+    root, cards = new_folder(spark, "formats"), InputTables(spark, data_dir).final_cards()
     copies = []
     for fmt in FORMAT_OPTIONS:
         final = FinalLayer(spark, f"{root}/{fmt}", fmt)

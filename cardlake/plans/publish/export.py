@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.cards import WIDTHS
-from cardlake.functions.widths import any_too_wide, fitted_columns, is_too_wide, needed_width
+from cardlake.functions.widths import any_too_wide, fitted_columns, needed_width
 from cardlake.scratch import new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.catalog import ServingTable, unique_name
 from cardlake.storage.database import Database, embedded_database, read_table, replace_table
 from cardlake.storage.layers import FinalLayer
@@ -44,11 +44,7 @@ def export_days(final: FinalLayer, serving: ServingTable, days: Iterable[date] |
 
     Each accepted day would replace the one before, so only the latest is written.
     """
-    stored = final.partitions()
-    days = stored if days is None else list(days)
-    missing = sorted(set(days) - set(stored))
-    if missing:
-        raise LookupError(f"No final snapshot for {', '.join(map(str, missing))}.")
+    days = final.require(days)
     report = check_widths(final.read(days), days)
     if report.exported is not None:
         serving.publish(final.read([report.exported]).select(fitted_columns()))
@@ -65,19 +61,17 @@ def export_to_database(cards: DataFrame, database: Database, table: str = "cards
 
 def too_wide_values(cards: DataFrame) -> DataFrame:
     """Each distinct value that exceeds its column, per day, with the number of rows that hold it."""
-    violations = [
-        F.when(is_too_wide(column), F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value"), F.lit(width).alias("width")))
-        for column, width in WIDTHS.items()
-    ]
-    found = cards.where(any_too_wide()).select("snapshot_date", F.inline(F.array_compact(F.array(violations))))
-    counted = found.groupBy(found.columns).agg(F.count("*").alias("row_count"))
-    return counted.select("snapshot_date", "column_name", "value", needed_width("value").alias("value_length"), "width", "row_count")
+    cells = cards.where(any_too_wide()).unpivot("snapshot_date", list(WIDTHS), "column_name", "value")
+    width = F.coalesce(*(F.when(F.col("column_name") == column, limit) for column, limit in WIDTHS.items()))
+    measured = cells.withColumns({"value_length": needed_width("value"), "width": width})
+    violations = measured.where(F.col("value_length") > F.col("width"))
+    return violations.groupBy(violations.columns).agg(F.count("*").alias("row_count"))
 
 
 def export_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the final snapshots as JSON, export them, and return the serving table."""
     final = FinalLayer(spark, new_folder(spark, "final"))
-    final.replace(tables.read(spark, data_dir, "final_cards"))
+    final.replace(InputTables(spark, data_dir).final_cards())
     serving = ServingTable(spark, new_folder(spark, "serving"), unique_name("cards"))
     export_days(final, serving)
     return serving.read()
@@ -89,9 +83,10 @@ def export_relational_database(spark: SparkSession, data_dir: str) -> DataFrame:
     The database is the one that the session's ``spark.cardlake.jdbc.*`` settings describe. A local
     session without them gets an embedded one.
     """
-    settings = {k.removeprefix(DATABASE_SETTINGS): v for k, v in spark.conf.getAll.items() if k.startswith(DATABASE_SETTINGS)}
+    ours = [key for key in spark.conf.getAll if key.startswith(DATABASE_SETTINGS)]
+    settings = {key.removeprefix(DATABASE_SETTINGS): spark.conf.get(key) for key in ours}
     database = Database(settings.pop("url"), settings) if "url" in settings else embedded_database(spark)
-    cards = tables.read(spark, data_dir, "final_cards")
+    cards = InputTables(spark, data_dir).final_cards()
     if export_to_database(cards, database).exported is None:
         return cards.drop("snapshot_date").limit(0)
     return read_table(spark, database, "cards")
@@ -99,4 +94,4 @@ def export_relational_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every value of the final snapshots that would make the export reject its day."""
-    return too_wide_values(tables.read(spark, data_dir, "final_cards"))
+    return too_wide_values(InputTables(spark, data_dir).final_cards())

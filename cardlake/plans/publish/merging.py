@@ -9,7 +9,7 @@ from cardlake.functions.widths import any_too_wide, fitted_columns, wide_columns
 from cardlake.operators.joins import lookup
 from cardlake.operators.ranking import top_per_group
 from cardlake.scratch import checkpoint, new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.catalog import ServingTable, unique_name
 from cardlake.storage.layers import FinalLayer
 
@@ -53,14 +53,16 @@ def deltas(served: DataFrame, cards: DataFrame) -> DataFrame:
 
 def upsert_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the served cards, merge the pending final snapshots into them, and return the table."""
+    tables = InputTables(spark, data_dir)
     root = new_folder(spark, "upsert")
     serving = ServingTable(spark, f"{root}/serving", unique_name("cards"), extra="action string")
-    serving.publish(tables.read(spark, data_dir, "served_cards").withColumn("action", F.lit("kept")))
+    serving.publish(tables.served_cards().withColumn("action", F.lit("kept")))
     quarantine = FinalLayer(spark, f"{root}/quarantine", "parquet", lineage="wide_columns string")
-    upsert(serving, tables.read(spark, data_dir, "final_cards"), quarantine)
+    upsert(serving, tables.final_cards(), quarantine)
     return serving.read()
 
 
 def final_snapshot_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and deletes that take the keyless serving table from one snapshot to the next."""
-    return deltas(tables.read(spark, data_dir, "served_cards"), tables.read(spark, data_dir, "final_cards"))
+    tables = InputTables(spark, data_dir)
+    return deltas(tables.served_cards(), tables.final_cards())

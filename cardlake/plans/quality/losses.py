@@ -9,7 +9,7 @@ from cardlake.functions.widths import wide_columns
 from cardlake.operators.joins import lookup
 from cardlake.operators.records import clean, explode_records, flatten, join_array, occurrences
 from cardlake.scratch import new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.versioned import VersionedTable
 
 _PLACE = ["page_id", "position", "snapshot_date", "feed"]
@@ -32,9 +32,8 @@ def funnel(pages: DataFrame) -> DataFrame:
 
 def sorted_cards_table(spark: SparkSession, root: str) -> VersionedTable:
     """A table for `set_aside_unfit`: raw cards with their place, by day."""
-    fields = ", ".join(f"{field} string" for field in FIELDS)
-    schema = f"page_id bigint, position int, snapshot_date date, feed string, {fields}, reason string, wide_columns string"
-    return VersionedTable(spark, root, schema, "snapshot_date")
+    strings = ", ".join(f"{column} string" for column in ("feed", *FIELDS, "reason", "wide_columns"))
+    return VersionedTable(spark, root, f"page_id bigint, position int, snapshot_date date, {strings}", "snapshot_date")
 
 
 def set_aside_unfit(pages: DataFrame, quarantine: VersionedTable, fit: VersionedTable) -> None:
@@ -57,29 +56,41 @@ def set_aside_unfit(pages: DataFrame, quarantine: VersionedTable, fit: Versioned
 def borrow_images(pages: DataFrame) -> DataFrame:
     """An image for each card without one: its id's latest so far, else its name's on the same day."""
     cards = occurrences(pages).withColumn("imageurl", or_null("imageurl"))
-    lacking = cards.where(F.col("imageurl").isNull()).drop("imageurl")
-
-    per_id = cards.where(F.col("id").isNotNull()).groupBy("id", "snapshot_date")
-    id_days = per_id.agg(F.min("imageurl").alias("image"), F.bool_or(F.col("imageurl").isNull()).alias("is_needed"))
-    so_far = F.last("image", ignorenulls=True).over(Window.partitionBy("id").orderBy("snapshot_date"))
-    by_id = id_days.withColumn("image", so_far).where(F.col("is_needed") & F.col("image").isNotNull())
-
-    per_name = cards.where(is_filled("name")).groupBy("name", "snapshot_date")
-    name_days = per_name.agg(F.min("imageurl").alias("image"), F.bool_or(F.col("imageurl").isNull()).alias("is_needed"))
-    by_name = name_days.where(F.col("is_needed") & F.col("image").isNotNull())
-
-    found = lookup(lacking, by_id.select("id", "snapshot_date", F.col("image").alias("same_id")), ["id", "snapshot_date"], "left")
-    found = lookup(found, by_name.select("name", "snapshot_date", F.col("image").alias("same_name")), ["name", "snapshot_date"], "left")
-    source = F.when(F.col("same_id").isNotNull(), "same_id").when(F.col("same_name").isNotNull(), "same_name").otherwise("none")
-    image = F.coalesce("same_id", "same_name").alias("imageurl")
-    return found.select("page_id", "position", "snapshot_date", "id", "name", image, source.alias("source"))
+    lacks_image = F.col("imageurl").isNull()
+
+    def daily_images(key: str, having: DataFrame) -> DataFrame:
+        per_day = having.groupBy(key, "snapshot_date")
+        return per_day.agg(F.min("imageurl").alias(f"same_{key}"), F.bool_or(lacks_image).alias("is_needed"))
+
+    so_far = F.last("same_id", ignorenulls=True).over(Window.partitionBy("id").orderBy("snapshot_date"))
+    offers = {
+        "id": daily_images("id", cards.where(F.col("id").isNotNull())).withColumn("same_id", so_far),
+        "name": daily_images("name", cards.where(is_filled("name"))),
+    }
+    found = cards.where(lacks_image)
+    for key, offer in offers.items():
+        useful = offer.where(F.col("is_needed") & F.col(f"same_{key}").isNotNull()).drop("is_needed")
+        found = lookup(found, useful, [key, "snapshot_date"], "left")
+
+    source = F.when(F.col("same_id").isNotNull(), "same_id").when(F.col("same_name").isNotNull(), "same_name")
+    return found.select(
+        "page_id",
+        "position",
+        "snapshot_date",
+        "id",
+        "name",
+        F.coalesce("same_id", "same_name").alias("imageurl"),
+        source.otherwise("none").alias("source"),
+    )
 
 
 def reconcile(pages: DataFrame, final: DataFrame) -> DataFrame:
     """Per day, how the stored final rows differ, copy for copy, from what cleaning the pages gives."""
     expected = clean(pages, "snapshot_date").withColumn("expected", F.lit(1))
     both = expected.unionByName(final.withColumn("stored", F.lit(1)), allowMissingColumns=True)
-    copies = both.groupBy("snapshot_date", digest(*SERVING_COLUMNS)).agg(F.count("expected").alias("expected"), F.count("stored").alias("stored"))
+    copies = both.groupBy("snapshot_date", digest(*SERVING_COLUMNS)).agg(
+        F.count("expected").alias("expected"), F.count("stored").alias("stored")
+    )
     surplus = F.col("stored") - F.col("expected")
     days = copies.groupBy("snapshot_date").agg(
         F.sum("expected").alias("expected_rows"),
@@ -99,22 +110,23 @@ def reconcile(pages: DataFrame, final: DataFrame) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw card: how many cleaning keeps, and why it drops the others."""
-    return funnel(tables.raw_pages(spark, data_dir, "imageurl"))
+    return funnel(InputTables(spark, data_dir).raw_pages("imageurl"))
 
 
 def quarantine_unfit_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the raw cards into fit and unfit, and return the quarantine."""
     root = new_folder(spark, "sorted")
     quarantine, fit = sorted_cards_table(spark, f"{root}/quarantine"), sorted_cards_table(spark, f"{root}/fit")
-    set_aside_unfit(tables.raw_pages(spark, data_dir), quarantine, fit)
+    set_aside_unfit(InputTables(spark, data_dir).raw_pages(), quarantine, fit)
     return quarantine.read().select(*_PLACE, "id", "name", "reason", "wide_columns")
 
 
 def fill_missing_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescue the cards that cleaning would drop for want of an image."""
-    return borrow_images(tables.raw_pages(spark, data_dir, "id", "name", "imageurl"))
+    return borrow_images(InputTables(spark, data_dir).raw_pages("id", "name", "imageurl"))
 
 
 def reconcile_raw_and_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the final days that are missing, stale or no longer backed by raw pages."""
-    return reconcile(tables.raw_pages(spark, data_dir, *SERVING_COLUMNS), tables.read(spark, data_dir, "final_cards"))
+    tables = InputTables(spark, data_dir)
+    return reconcile(tables.raw_pages(*SERVING_COLUMNS), tables.final_cards())

@@ -3,30 +3,29 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlake.cards import CONTENT_FIELDS, FIELDS, SERVING_COLUMNS, SUBTYPE_SEPARATOR
-from cardlake.functions.text import digest
+from cardlake.cards import CONTENT_FIELDS, FIELDS, SERVING_COLUMNS, SNAPSHOT_KEY, SUBTYPE_SEPARATOR
+from cardlake.functions.text import digest, most_common
 from cardlake.operators.records import occurrences
 from cardlake.plans.quality.losses import funnel
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 
 # A snapshot is judged against the median of up to seven earlier ones, if there are at least three.
 _BASELINE_SNAPSHOTS, _FEWEST_SNAPSHOTS = 7, 3
 _DROP_BELOW, _SURGE_ABOVE = 0.5, 1.5
 
 _PER_MILLE = [500, 900, 990, 999]
-_SNAPSHOT_KEY = ["feed", "snapshot_date"]
 
 
 def completeness(pages: DataFrame) -> DataFrame:
     """Per snapshot and card field: how often it is null or empty, its variety and its longest value."""
     cards = occurrences(pages).withColumn("subtypes", F.array_join("subtypes", SUBTYPE_SEPARATOR))
-    cells = cards.unpivot(_SNAPSHOT_KEY, list(FIELDS), "field", "value")
-    values = cells.groupBy(*_SNAPSHOT_KEY, "field", "value").agg(F.count("*").alias("cards"))
+    cells = cards.unpivot(SNAPSHOT_KEY, list(FIELDS), "field", "value")
+    values = cells.groupBy(*SNAPSHOT_KEY, "field", "value").agg(F.count("*").alias("cards"))
 
     def cards_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("cards")).otherwise(0))
 
-    profile = values.groupBy(*_SNAPSHOT_KEY, "field").agg(
+    profile = values.groupBy(*SNAPSHOT_KEY, "field").agg(
         F.sum("cards").alias("card_count"),
         cards_where(F.col("value").isNull()).alias("null_count"),
         cards_where(F.col("value") == "").alias("empty_count"),
@@ -40,7 +39,7 @@ def repeated_ids(pages: DataFrame) -> DataFrame:
     """The ids that a snapshot holds more than once, and in how many variants."""
     cards = occurrences(pages).where(F.col("id").isNotNull())
     return (
-        cards.groupBy(*_SNAPSHOT_KEY, "id")
+        cards.groupBy(*SNAPSHOT_KEY, "id")
         .agg(
             F.count("*").alias("copy_count"),
             F.count_distinct("page_id").alias("page_count"),
@@ -53,14 +52,15 @@ def repeated_ids(pages: DataFrame) -> DataFrame:
 
 def volume_alerts(pages: DataFrame) -> DataFrame:
     """Flag the snapshots whose publishable cards are far fewer or more than the feed's recent median."""
-    recent = Window.partitionBy("feed").orderBy("snapshot_date").rowsBetween(-_BASELINE_SNAPSHOTS, -1)
-    volumes = funnel(pages).select(*_SNAPSHOT_KEY, "kept_cards", F.sort_array(F.collect_list("kept_cards").over(recent)).alias("recent"))
+    earlier = Window.partitionBy("feed").orderBy("snapshot_date").rowsBetween(-_BASELINE_SNAPSHOTS, -1)
+    volumes = funnel(pages).withColumn("recent", F.sort_array(F.collect_list("kept_cards").over(earlier)))
     count = F.array_size("recent")
     lower, upper = (F.get("recent", F.floor(middle / 2).cast("int")) for middle in (count - 1, count))
-    judged = volumes.withColumn("baseline", F.when(count >= _FEWEST_SNAPSHOTS, (lower + upper) / 2)).drop("recent")
+    judged = volumes.withColumn("baseline", F.when(count >= _FEWEST_SNAPSHOTS, (lower + upper) / 2))
+
     kept, baseline = F.col("kept_cards"), F.col("baseline")
-    alert = F.when(kept < baseline * _DROP_BELOW, "drop").when(kept > baseline * _SURGE_ABOVE, "surge").otherwise("none")
-    return judged.withColumn("alert", alert)
+    alert = F.when(kept < baseline * _DROP_BELOW, "drop").when(kept > baseline * _SURGE_ABOVE, "surge")
+    return judged.select(*SNAPSHOT_KEY, kept, baseline, alert.otherwise("none").alias("alert"))
 
 
 def shared_images(cards: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def shared_images(cards: DataFrame) -> DataFrame:
     images = uses.groupBy("snapshot_date", "imageurl").agg(
         F.count("*").alias("name_count"),
         F.sum("rows").alias("row_count"),
-        F.min(F.struct(-F.col("rows"), "name"))["name"].alias("top_name"),
+        most_common("name", "rows").alias("top_name"),
         F.max("rows").alias("top_rows"),
     )
     return images.where(F.col("name_count") > 1)
@@ -89,30 +89,32 @@ def length_percentiles(cards: DataFrame) -> DataFrame:
     ).withColumn("per_mille", F.explode(F.lit(_PER_MILLE)))
     reached = ranked.where(F.col("up_to") * 1000 >= F.col("row_count") * F.col("per_mille"))
     return reached.groupBy("snapshot_date", "column_name", "per_mille").agg(
-        F.min("length").alias("length_estimate"), F.max("row_count").alias("row_count"), F.max("length").alias("max_length")
+        F.min("length").alias("length_estimate"),
+        F.max("row_count").alias("row_count"),
+        F.max("length").alias("max_length"),
     )
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the day on which a feed stopped sending a field."""
-    return completeness(tables.raw_pages(spark, data_dir))
+    return completeness(InputTables(spark, data_dir).raw_pages())
 
 
 def repeated_card_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cards that overlapping or repeated pages bring twice, and whether the copies agree."""
-    return repeated_ids(tables.raw_pages(spark, data_dir))
+    return repeated_ids(InputTables(spark, data_dir).raw_pages())
 
 
 def snapshot_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of snapshots that were cut short or doubled, before they replace good data."""
-    return volume_alerts(tables.raw_pages(spark, data_dir, "imageurl"))
+    return volume_alerts(InputTables(spark, data_dir).raw_pages("imageurl"))
 
 
 def image_url_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find placeholder images and mix-ups in the final snapshots."""
-    return shared_images(tables.read(spark, data_dir, "final_cards"))
+    return shared_images(InputTables(spark, data_dir).final_cards())
 
 
 def approx_value_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how near the exported values come to the widths of the serving columns."""
-    return length_percentiles(tables.read(spark, data_dir, "final_cards"))
+    return length_percentiles(InputTables(spark, data_dir).final_cards())

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardlake.cards import ANSWER_SIZE, DISPLAY_DEFAULTS, SERVING_COLUMNS
+from cardlake.cards import ANSWER_SIZE, DISPLAY_DEFAULTS, SERVING_COLUMNS, SERVING_SCHEMA
 from cardlake.functions import patterns
 from cardlake.functions.text import or_default
 from cardlake.operators.ranking import number_rows
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 
 DEFAULT_TERM = "Ring"
 
@@ -41,7 +41,7 @@ def as_json(value: Column) -> Column:
 
 def decode_cards(encoded: DataFrame, column: str = "card_json") -> DataFrame:
     """Add the serving columns that the JSON object in ``column`` holds."""
-    decoded = encoded.withColumn("card", F.from_json(column, tables.SERVED_SCHEMA, {"mode": "FAILFAST"}))
+    decoded = encoded.withColumn("card", F.from_json(column, SERVING_SCHEMA, {"mode": "FAILFAST"}))
     return decoded.select(*encoded.columns, "card.*")
 
 
@@ -59,25 +59,25 @@ def paginate(cards: DataFrame, size: int = ANSWER_SIZE) -> DataFrame:
 
 def list_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The browser's start page."""
-    return any_answer(tables.read(spark, data_dir, "served_cards"))
+    return any_answer(InputTables(spark, data_dir).served_cards())
 
 
 def search_cards_by_name(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
     """The browser's answer to one search. The limit applies after the filter."""
-    return any_answer(named_like(tables.read(spark, data_dir, "served_cards"), term))
+    return any_answer(named_like(InputTables(spark, data_dir).served_cards(), term))
 
 
 def display_card_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table as the browser shows it."""
-    return with_display_defaults(tables.read(spark, data_dir, "served_cards"))
+    return with_display_defaults(InputTables(spark, data_dir).served_cards())
 
 
 def card_json_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served card as the API's JSON object, with the columns that decoding it gives."""
-    cards = tables.read(spark, data_dir, "served_cards")
+    cards = InputTables(spark, data_dir).served_cards()
     return decode_cards(cards.select(as_json(F.struct(*SERVING_COLUMNS)).alias("card_json")))
 
 
 def browse_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable pages over the whole serving table, so that visitors can get past the first."""
-    return paginate(tables.read(spark, data_dir, "served_cards"))
+    return paginate(InputTables(spark, data_dir).served_cards())

@@ -8,7 +8,7 @@ from cardlake.operators.matching import with_grams
 from cardlake.operators.ranking import top_per_group
 from cardlake.plans.search.replay import name_counts
 from cardlake.scratch import checkpoint, new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.versioned import VersionedTable
 
 _LONGEST_PREFIX, _SUGGESTIONS = 8, 10
@@ -23,7 +23,7 @@ def build_suggestions(suggestions: VersionedTable, cards: DataFrame) -> None:
     """Replace the type-ahead table: the most printed names for every short lower-case prefix."""
     names = name_counts(cards).where(F.col("name") != "").withColumn("lowered", F.lower("name"))
     lengths = F.sequence(F.lit(1), F.least(F.length("lowered"), F.lit(_LONGEST_PREFIX)))
-    prefixes = names.withColumn("length", F.explode(lengths)).select(F.left("lowered", "length").alias("prefix"), "name", "row_count")
+    prefixes = names.withColumn("length", F.explode(lengths)).withColumn("prefix", F.left("lowered", "length"))
     suggestions.overwrite(top_per_group(prefixes, ["prefix"], [F.desc("row_count"), "name"], _SUGGESTIONS, "hit_no"))
 
 
@@ -53,12 +53,12 @@ def names_containing(index: VersionedTable, text: str) -> DataFrame:
 def name_autocomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the type-ahead table of the search box, and return it."""
     suggestions = suggestion_table(spark, new_folder(spark, "suggestions"))
-    build_suggestions(suggestions, tables.read(spark, data_dir, "served_cards"))
+    build_suggestions(suggestions, InputTables(spark, data_dir).served_cards())
     return suggestions.read()
 
 
 def name_trigram_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the trigram index of the served names, and return it."""
     index = trigram_table(spark, new_folder(spark, "trigrams"))
-    build_trigram_index(index, tables.read(spark, data_dir, "served_cards"))
+    build_trigram_index(index, InputTables(spark, data_dir).served_cards())
     return index.read()

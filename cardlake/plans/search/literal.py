@@ -12,7 +12,7 @@ from cardlake.operators.ranking import top_per_group
 from cardlake.plans.search.replay import name_counts
 from cardlake.plans.search.terms import term_counts
 from cardlake.scratch import checkpoint
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 
 _MATCH_KINDS = ["exact", "prefix", "inside"]
 
@@ -32,7 +32,8 @@ def missed_by_accents(requests: DataFrame, cards: DataFrame) -> DataFrame:
     folded = checkpoint(term_counts(requests, lower_case=True).select("term", fold_accents("term").alias("folded")))
     terms = folded.where(F.col("folded") != "").select("term", literal_pattern("folded").alias("pattern"))
     names = checkpoint(name_counts(cards).withColumn("folded", fold_accents("name")))
-    return match(terms, names, "folded").where(~F.lower("name").contains(F.col("term"))).select("term", "name", "row_count")
+    found_anyway = F.lower("name").contains(F.col("term"))
+    return match(terms, names, "folded").where(~found_anyway).select("term", "name", "row_count")
 
 
 def spelling_suggestions(requests: DataFrame, cards: DataFrame) -> DataFrame:
@@ -51,14 +52,17 @@ def spelling_suggestions(requests: DataFrame, cards: DataFrame) -> DataFrame:
 
 def search_literal_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the logged terms without wildcards, in an order that puts the likeliest name first."""
-    return ranked_names(tables.read(spark, data_dir, "search_requests"), tables.read(spark, data_dir, "served_cards"))
+    tables = InputTables(spark, data_dir)
+    return ranked_names(tables.search_requests(), tables.served_cards())
 
 
 def search_accent_blind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find what searches miss only because of accents or of how they are encoded."""
-    return missed_by_accents(tables.read(spark, data_dir, "search_requests"), tables.read(spark, data_dir, "served_cards"))
+    tables = InputTables(spark, data_dir)
+    return missed_by_accents(tables.search_requests(), tables.served_cards())
 
 
 def suggest_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer a name for each logged term that finds nothing."""
-    return spelling_suggestions(tables.read(spark, data_dir, "search_requests"), tables.read(spark, data_dir, "served_cards"))
+    tables = InputTables(spark, data_dir)
+    return spelling_suggestions(tables.search_requests(), tables.served_cards())

@@ -16,7 +16,7 @@ from cardlake.operators.ranking import top_per_group
 from cardlake.plans.search.browser import alphabetical
 from cardlake.plans.search.terms import searches, term_counts
 from cardlake.scratch import checkpoint
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 
 
 def name_counts(cards: DataFrame) -> DataFrame:
@@ -30,8 +30,9 @@ def answer_patterns(patterns: DataFrame, cards: DataFrame, size: int = ANSWER_SI
     rows_so_far = F.sum("row_count").over(Window.partitionBy("pattern").orderBy("name"))
     shown = first_names.withColumn("before", rows_so_far - F.col("row_count")).where(F.col("before") < size)
     first_rows = top_per_group(cards.where(F.col("name").isNotNull()), ["name"], alphabetical()[1:], size, "row_no")
-    hits = lookup(checkpoint(shown), first_rows, "name").withColumn("hit_no", (F.col("before") + F.col("row_no")).cast("int"))
-    return hits.where(F.col("hit_no") <= size).select("pattern", "hit_no", *SERVING_COLUMNS)
+    hit_no = (F.col("before") + F.col("row_no")).cast("int")
+    hits = lookup(checkpoint(shown), first_rows, "name").select("pattern", hit_no.alias("hit_no"), *SERVING_COLUMNS)
+    return hits.where(F.col("hit_no") <= size)
 
 
 def answer_requests(requests: DataFrame, cards: DataFrame) -> DataFrame:
@@ -76,11 +77,14 @@ def replay_on_snapshots(requests: DataFrame, final: DataFrame) -> DataFrame:
         )
     )
     # A pattern meets a name once, however many days they share; the calendar bounds both lists.
-    patterns = asked.where(F.col("snapshot_date").isNotNull()).groupBy("pattern").agg(F.sort_array(F.collect_set("snapshot_date")).alias("days"))
-    per_day = final.groupBy("name", "snapshot_date").count()
-    names = per_day.groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("snapshot_date", "count"))).alias("rows"))
+    asked_days = F.sort_array(F.collect_set("snapshot_date"))
+    patterns = asked.dropna(subset="snapshot_date").groupBy("pattern").agg(asked_days.alias("days"))
+    rows_by_day = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "count")))
+    names = final.groupBy("name", "snapshot_date").count().groupBy("name").agg(rows_by_day.alias("rows"))
     pairs = match(patterns, names).select("pattern", "rows", F.explode("days").alias("snapshot_date"))
-    found = pairs.groupBy("pattern", "snapshot_date").agg(F.sum(F.col("rows")[F.col("snapshot_date")]).alias("match_rows"))
+    that_day = F.col("rows")[F.col("snapshot_date")]
+    found = pairs.groupBy("pattern", "snapshot_date").agg(F.sum(that_day).alias("match_rows"))
+
     counted = lookup(asked, found, ["pattern", "snapshot_date"], "left").fillna(0, "match_rows")
     shown = F.least("match_rows", F.lit(ANSWER_SIZE)).cast("int")
     return counted.select("request_id", "snapshot_date", "match_rows", shown.alias("shown_rows"))
@@ -102,26 +106,31 @@ def search_impact(requests: DataFrame, old: DataFrame, new: DataFrame) -> DataFr
 
 def search_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged search against the serving table."""
-    return answer_requests(tables.read(spark, data_dir, "search_requests"), tables.read(spark, data_dir, "served_cards"))
+    tables = InputTables(spark, data_dir)
+    return answer_requests(tables.search_requests(), tables.served_cards())
 
 
 def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the searches that return nothing, and those that the browser cuts off."""
-    return match_counts(tables.read(spark, data_dir, "search_requests"), tables.read(spark, data_dir, "served_cards"))
+    tables = InputTables(spark, data_dir)
+    return match_counts(tables.search_requests(), tables.served_cards())
 
 
 def card_search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each served name is sought."""
-    return demand(tables.read(spark, data_dir, "search_requests"), tables.read(spark, data_dir, "served_cards"))
+    tables = InputTables(spark, data_dir)
+    return demand(tables.search_requests(), tables.served_cards())
 
 
 def search_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each logged search against the final snapshot of its time."""
-    return replay_on_snapshots(tables.read(spark, data_dir, "search_requests"), tables.read(spark, data_dir, "final_cards"))
+    tables = InputTables(spark, data_dir)
+    return replay_on_snapshots(tables.search_requests(), tables.final_cards())
 
 
 def publish_search_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before the latest final snapshot is published, show which searches would lose or gain names."""
-    final = tables.read(spark, data_dir, "final_cards")
+    tables = InputTables(spark, data_dir)
+    final = tables.final_cards()
     latest = final.where(F.col("snapshot_date") == final.agg(F.max("snapshot_date")).scalar())
-    return search_impact(tables.read(spark, data_dir, "search_requests"), tables.read(spark, data_dir, "served_cards"), latest)
+    return search_impact(tables.search_requests(), tables.served_cards(), latest)

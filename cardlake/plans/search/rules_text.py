@@ -8,7 +8,7 @@ from cardlake.functions.text import LETTERS_AND_DIGITS, is_filled, words
 from cardlake.operators.joins import spread
 from cardlake.operators.matching import candidates
 from cardlake.operators.ranking import top_per_group
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 
 _WORD = f"[{LETTERS_AND_DIGITS}]"
 _OTHER = f"[^{LETTERS_AND_DIGITS}]"
@@ -17,16 +17,16 @@ _OTHER = f"[^{LETTERS_AND_DIGITS}]"
 def word_search(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """For each distinct set of searched words, the names whose texts hold all of them most often."""
     wanted = F.sort_array(F.array_distinct(words("term", LETTERS_AND_DIGITS)))
-    queries = requests.select("term").distinct().select(F.array_join(wanted, " ").alias("word_query"))
-    queries = queries.distinct().where(F.col("word_query") != "").withColumn("keys", F.split("word_query", " "))
+    queries = requests.select("term").distinct().select(wanted.alias("wanted")).distinct()
     texts = spread(cards.select("name", "text").dropna().distinct(), "name", "text")
     texts = texts.select("name", words("text", LETTERS_AND_DIGITS).alias("words"))
+    met = candidates(queries.withColumn("keys", F.col("wanted")), texts.withColumn("keys", F.col("words")))
 
-    met = candidates(queries, texts.withColumn("keys", F.col("words")))
-    counts = F.transform(F.split("word_query", " "), lambda word: F.array_size("words") - F.array_size(F.array_remove("words", word)))
-    score = F.when(F.array_min("counts") > 0, F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, count: total + count))
-    scores = met.withColumn("counts", counts).groupBy("word_query", "name").agg(F.max(score).alias("score"))
-    best = top_per_group(scores.where(F.col("score").isNotNull()), ["word_query"], [F.desc("score"), "name"], ANSWER_SIZE, "hit_no")
+    has_all = F.forall("wanted", lambda word: F.array_contains("words", word))
+    uses = F.array_size(F.filter("words", lambda word: F.array_contains("wanted", word))).cast("bigint")
+    per_name = met.where(has_all).groupBy(F.array_join("wanted", " ").alias("word_query"), "name")
+    scores = per_name.agg(F.max(uses).alias("score"))
+    best = top_per_group(scores, ["word_query"], [F.desc("score"), "name"], ANSWER_SIZE, "hit_no")
     return best.select("word_query", "hit_no", "name", "score")
 
 
@@ -34,44 +34,42 @@ def mentions(cards: DataFrame) -> DataFrame:
     """Which names the texts of each name hold literally, not as part of a longer word, and in how many rows."""
     named = cards.where(is_filled("name"))
     names = named.select(F.col("name").alias("mentioned_name")).distinct()
-    texts = named.where(F.col("text").isNotNull()).groupBy("name", "text").agg(F.count("*").alias("rows"))
+    texts = named.dropna(subset="text").groupBy("name", "text").agg(F.count("*").alias("rows"))
 
     # The words of a mentioned name are whole, neighbouring words of the text. A name without two
     # words is looked for by its one word, or else by its characters.
-    name_words = _whole_words("mentioned_name")
-    name_keys = (
-        F.when(F.array_size(name_words) > 1, _neighbours(name_words))
-        .when(F.array_size(name_words) == 1, name_words)
-        .otherwise(_other_characters("mentioned_name"))
-    )
-    text_keys = F.concat("words", _neighbours(F.col("words")), _other_characters("text"))
-    keyed_texts = spread(texts, "name", "text").withColumn("words", _whole_words("text")).withColumn("keys", F.array_distinct(text_keys)).drop("words")
-    met = candidates(names.withColumn("keys", name_keys), keyed_texts)
-
-    quoted = F.regexp_replace("mentioned_name", r"\p{Punct}", r"\\$0")
+    word_count = F.array_size("words")
+    name_keys = F.when(word_count > 1, _word_pairs()).when(word_count == 1, F.col("words")).otherwise(F.col("others"))
+    text_keys = F.concat(_word_pairs(), "words", "others")
+    met = candidates(_keyed(names, "mentioned_name", name_keys), _keyed(texts, "text", text_keys))
+
+    mentioned = F.col("mentioned_name")
+    quoted = F.regexp_replace(mentioned, r"\p{Punct}", r"\\$0")
     stands_alone = F.rlike("text", F.concat(F.lit(rf"(?:\A|{_OTHER})"), quoted, F.lit(f"(?!{_WORD})")))
-    found = met.where((F.col("name") != F.col("mentioned_name")) & F.col("text").contains(F.col("mentioned_name")) & stands_alone)
+    found = met.where((F.col("name") != mentioned) & F.col("text").contains(mentioned) & stands_alone)
     return found.groupBy("name", "mentioned_name").agg(F.sum("rows").alias("row_count"))
 
 
-def _whole_words(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"{_WORD}+"), 0)
-
-
-def _other_characters(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_OTHER), 0)
+def _keyed(rows: DataFrame, text: str, keys: Column) -> DataFrame:
+    """Add ``keys``, which may use the ``words`` of ``text`` and its ``others``: the characters between them."""
+    parts = {
+        "words": F.regexp_extract_all(text, F.lit(f"{_WORD}+"), 0),
+        "others": F.regexp_extract_all(text, F.lit(_OTHER), 0),
+    }
+    return spread(rows, *rows.columns).withColumns(parts).withColumn("keys", F.array_distinct(keys)).drop(*parts)
 
 
-def _neighbours(word_list: Column) -> Column:
-    following = F.slice(word_list, 2, F.array_size(word_list))
-    return F.array_compact(F.zip_with(word_list, following, lambda first, second: F.concat(first, F.lit(" "), second)))
+def _word_pairs() -> Column:
+    following = F.slice("words", 2, F.array_size("words"))
+    return F.array_compact(F.zip_with("words", following, lambda first, second: F.concat(first, F.lit(" "), second)))
 
 
 def search_rules_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the logged terms as word searches over the rules texts."""
-    return word_search(tables.read(spark, data_dir, "search_requests"), tables.read(spark, data_dir, "served_cards"))
+    tables = InputTables(spark, data_dir)
+    return word_search(tables.search_requests(), tables.served_cards())
 
 
 def card_name_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each served card to the other cards that its rules text names."""
-    return mentions(tables.read(spark, data_dir, "served_cards"))
+    return mentions(InputTables(spark, data_dir).served_cards())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.text import trim_white_space
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 
 # The sketch overestimates by less than 0.03 % of the requests when it tracks this many terms.
 _TRACKED_TERMS = 10_000
@@ -39,9 +39,9 @@ def frequent_terms(requests: DataFrame, share: float = _FREQUENT_SHARE) -> DataF
 
 def clean_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim the logged terms as the browser does, and mark the blank ones that it rejects."""
-    return trimmed_requests(tables.read(spark, data_dir, "search_requests")).withColumn("accepted", F.col("term") != "")
+    return trimmed_requests(InputTables(spark, data_dir).search_requests()).withColumn("accepted", F.col("term") != "")
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the terms worth caching: all with 0.5 % of the searches, and none with less than 0.4 %."""
-    return frequent_terms(tables.read(spark, data_dir, "search_requests"))
+    return frequent_terms(InputTables(spark, data_dir).search_requests())

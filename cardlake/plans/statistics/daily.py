@@ -7,7 +7,7 @@ from cardlake.cards import DISPLAY_DEFAULTS
 from cardlake.functions.text import or_default, or_null
 from cardlake.operators.records import last_occurrences, occurrences
 from cardlake.scratch import new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.versioned import VersionedTable
 
 _COUNTED_FIELDS = ["id", "name", "artist"]
@@ -69,16 +69,16 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 def rarity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the catalogue by feed and rarity, with exact distinct counts in every subtotal."""
-    return rollup_by_rarity(tables.raw_pages(spark, data_dir, "id", "name", "rarity"))
+    return rollup_by_rarity(InputTables(spark, data_dir).raw_pages("id", "name", "rarity"))
 
 
 def card_type_by_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate the main card types against rarity."""
-    return types_by_rarity(tables.raw_pages(spark, data_dir, "id", "type", "rarity"))
+    return types_by_rarity(InputTables(spark, data_dir).raw_pages("id", "type", "rarity"))
 
 
 def approx_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary of each day, and estimate distinct ids, names and artists from those alone."""
     sketches = sketch_table(spark, new_folder(spark, "sketches"))
-    store_sketches(sketches, tables.raw_pages(spark, data_dir, *_COUNTED_FIELDS))
+    store_sketches(sketches, InputTables(spark, data_dir).raw_pages(*_COUNTED_FIELDS))
     return distinct_estimates(sketches.read())

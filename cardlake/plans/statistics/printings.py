@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.cards import DISPLAY_DEFAULTS
-from cardlake.functions.text import is_filled, or_default, or_null
+from cardlake.functions.costs import total_cost
+from cardlake.functions.text import is_filled, most_common, or_default, or_null
 from cardlake.operators.joins import lookup
 from cardlake.operators.records import last_occurrences, occurrences
 from cardlake.scratch import checkpoint
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 
 
 def printings(pages: DataFrame) -> DataFrame:
@@ -26,13 +27,14 @@ def portfolios(cards: DataFrame) -> DataFrame:
         F.count_distinct("feed").alias("feed_count"),
     )
     painted = credited.select("artist", F.explode("subtypes").alias("subtype")).groupBy("artist", "subtype").count()
-    favourites = painted.groupBy("artist").agg(F.min(F.struct(-F.col("count"), "subtype"))["subtype"].alias("top_subtype"))
+    favourites = painted.groupBy("artist").agg(most_common("subtype", "count").alias("top_subtype"))
     artists = checkpoint(ranges.join(favourites, "artist", "left"))
 
     # N cards allow fewer than sqrt(2N) different card counts, so this one window stays tiny.
     ties = artists.groupBy("card_count").agg(F.count("*").alias("tied"))
     rank = F.sum("tied").over(Window.orderBy(F.desc("card_count"))) - F.col("tied") + 1
-    return lookup(artists, ties.select("card_count", rank.alias("artist_rank")), "card_count").select(*artists.columns, "artist_rank")
+    ranks = ties.select("card_count", rank.alias("artist_rank"))
+    return lookup(artists, ranks, "card_count").select(*artists.columns, "artist_rank")
 
 
 def subtype_affinities(cards: DataFrame) -> DataFrame:
@@ -42,7 +44,8 @@ def subtype_affinities(cards: DataFrame) -> DataFrame:
     sets = checkpoint(typed.groupBy("subtypes").agg(F.count("*").alias("cards")).where(F.array_size("subtypes") > 0))
     members = sets.select("*", F.posexplode("subtypes").alias("index", "subtype_a"))
     later = F.slice("subtypes", F.col("index") + 2, F.array_size("subtypes"))
-    pairs = members.withColumn("subtype_b", F.explode(later)).groupBy("subtype_a", "subtype_b").agg(F.sum("cards").alias("pair_cards"))
+    paired = members.withColumn("subtype_b", F.explode(later))
+    pairs = paired.groupBy("subtype_a", "subtype_b").agg(F.sum("cards").alias("pair_cards"))
 
     totals = members.groupBy("subtype_a").agg(F.sum("cards"))
     for side in "ab":
@@ -52,20 +55,10 @@ def subtype_affinities(cards: DataFrame) -> DataFrame:
     return pairs.select("subtype_a", "subtype_b", "pair_cards", "cards_a", "cards_b", lift.alias("lift"))
 
 
-def total_cost(cost: Column | str) -> Column:
-    """The sum of a cost's symbols: a number is itself, X is 0, any other is 1. Null if it is malformed."""
-    symbols = F.regexp_extract_all(cost, F.lit(r"\{([^{}]+)\}"), 1)
-
-    def add(total: Column, symbol: Column) -> Column:
-        return total + F.when(symbol.rlike(r"\A[0-9]{1,9}\z"), symbol.cast("bigint")).when(symbol == "X", 0).otherwise(1)
-
-    return F.when(F.rlike(cost, F.lit(r"\A(?:\{[^{}]++\})++\z")), F.aggregate(symbols, F.lit(0).cast("bigint"), add))
-
-
 def cost_distribution(cards: DataFrame) -> DataFrame:
     """Each feed's cards by total cost, with the share that costs this much or less."""
-    costs = cards.groupBy("feed", "manacost").count().withColumn("total_cost", total_cost("manacost"))
-    counted = costs.where(F.col("total_cost").isNotNull()).groupBy("feed", "total_cost").agg(F.sum("count").alias("card_count"))
+    costs = cards.select("feed", total_cost("manacost").alias("total_cost"))
+    counted = costs.groupBy("feed", "total_cost").agg(F.count("*").alias("card_count")).dropna(subset="total_cost")
     feed = Window.partitionBy("feed")
     share = F.sum("card_count").over(feed.orderBy("total_cost")) / F.sum("card_count").over(feed)
     return counted.withColumn("cumulative_share", share)
@@ -90,19 +83,20 @@ def _subtype_set() -> Column:
 
 def artist_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the artists by the number of cards they illustrated."""
-    return portfolios(printings(tables.raw_pages(spark, data_dir, "id", "name", "subtypes", "artist")))
+    return portfolios(printings(InputTables(spark, data_dir).raw_pages("id", "name", "subtypes", "artist")))
 
 
 def subtype_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which subtypes go together."""
-    return subtype_affinities(printings(tables.raw_pages(spark, data_dir, "id", "subtypes")))
+    return subtype_affinities(printings(InputTables(spark, data_dir).raw_pages("id", "subtypes")))
 
 
 def cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how card costs are distributed in each feed."""
-    return cost_distribution(printings(tables.raw_pages(spark, data_dir, "id", "manacost")))
+    return cost_distribution(printings(InputTables(spark, data_dir).raw_pages("id", "manacost")))
 
 
 def reprint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up where and how each reprinted name appeared."""
-    return reprints(printings(tables.raw_pages(spark, data_dir, "id", "name", "text", "artist", "rarity", "imageurl")))
+    pages = InputTables(spark, data_dir).raw_pages("id", "name", "text", "artist", "rarity", "imageurl")
+    return reprints(printings(pages))

@@ -1,8 +1,8 @@
 """Fetching pages from the live API on the executors.
 
-Every function returns responses in the shape of the ``api_responses`` table. A failed request is a
-row like any other: judging responses is left to the fetch gate. The results are lazy and would be
-fetched again by every action, so land them before using them.
+Responses come with the columns of the ``api_responses`` table, and with any others of the row that
+asked for them. A failed request is a row like any other: judging it is left to the fetch gate. The
+results are lazy and would be fetched again by every action, so land them before using them.
 """
 
 import re
@@ -13,16 +13,18 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from http.client import HTTPException
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from cardlake.cards import HTTP_TIMEOUT
+from cardlake.cards import FIRST_ERROR_STATUS, HTTP_TIMEOUT
 from cardlake.functions.links import entry_regex
-from cardlake.sources.tables import SCHEMAS
+from cardlake.sources.tables import RESPONSE_SCHEMA
 
 # The functions below travel with their tasks, so the executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,6 +44,18 @@ class Answer(NamedTuple):
     body: str | None = None
 
 
+class Response(NamedTuple):
+    """An answer with its circumstances, in the order of the table's columns."""
+
+    url: str
+    page: int
+    fetched_at: datetime
+    elapsed_ms: int
+    status: int | None
+    link: str | None
+    body: str | None
+
+
 Transport = Callable[[str], Answer]
 
 
@@ -63,24 +77,23 @@ def http_get(url: str) -> Answer:
         return Answer()
 
 
-def request(get: Transport, url: str, page: int) -> tuple:
-    """One response as (url, page, fetched_at, elapsed_ms, status, link, body)."""
+def request(get: Transport, url: str, page: int) -> Response:
+    """Ask for one page, and note when the answer came and how long it took."""
     started = time.monotonic()
     answer = get(url)
     elapsed_ms = int((time.monotonic() - started) * 1000)
-    return url, page, datetime.now(UTC).replace(tzinfo=None), elapsed_ms, *answer
+    return Response(url, page, datetime.now(UTC).replace(tzinfo=None), elapsed_ms, *answer)
 
 
-def follow(get: Transport, url: str, page_cap: int | None = None) -> Iterator[tuple]:
+def follow(get: Transport, url: str, page_cap: int | None = None) -> Iterator[Response]:
     """The responses of one chain, until it ends, fails, comes back on itself or reaches the cap."""
     seen = set()
     while url not in seen and len(seen) != page_cap:
         seen.add(url)
         response = request(get, url, len(seen))
         yield response
-        *_, status, link, _ = response
-        onward = _NEXT_LINK.findall(link or "")
-        if status is None or status >= 400 or not onward:
+        onward = _NEXT_LINK.findall(response.link or "")
+        if response.status is None or response.status >= FIRST_ERROR_STATUS or not onward:
             return
         url = onward[-1]
 
@@ -88,25 +101,28 @@ def follow(get: Transport, url: str, page_cap: int | None = None) -> Iterator[tu
 def fetch_chains(
     runs: DataFrame, get: Transport = http_get, page_cap: int | None = None, connections: int = CONNECTIONS
 ) -> DataFrame:
-    """Follow the next links from each run's ``start_url``. Runs go in parallel; one chain cannot."""
-    starts = runs.select("run_id", "start_url")
-    return _fetch(starts, lambda url: follow(get, url, page_cap), connections)
+    """Follow the next links from each row's ``start_url``. Rows go in parallel; one chain cannot."""
+    return _fetch(runs, ["start_url"], lambda url: follow(get, url, page_cap), connections)
 
 
 def fetch_pages(requests: DataFrame, get: Transport = http_get, connections: int = CONNECTIONS) -> DataFrame:
-    """Request each (run_id, url, page) once. The pages of one run go in parallel too."""
-    wanted = requests.select("run_id", "url", "page")
-    return _fetch(wanted, lambda url, page: [request(get, url, page)], connections)
+    """Request each row's ``url`` once, as its ``page``. The pages of one run go in parallel too."""
+    return _fetch(requests, ["url", "page"], lambda url, page: [request(get, url, page)], connections)
+
 
+def _fetch(rows: DataFrame, arguments: list[str], responses_to: Callable, connections: int) -> DataFrame:
+    """Put the responses to each row in the place of its ``arguments``."""
+    carried = rows.drop(*arguments).schema
+    schema = StructType([*carried, *StructType.fromDDL(RESPONSE_SCHEMA)])
+    arrow_schema, kept = to_arrow_schema(schema), carried.names
 
-def _fetch(rows: DataFrame, responses_to: Callable, connections: int) -> DataFrame:
-    types = (pa.int64(), pa.string(), pa.int32(), pa.timestamp("us"), pa.int32(), pa.int32(), pa.string(), pa.string())
-    names = [column.split()[0] for column in SCHEMAS["api_responses"].split(",")]
+    def responses(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for response in responses_to(*(row[name] for name in arguments)):
+                yield {name: row[name] for name in kept} | response._asdict()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = (row.values() for batch in batches for row in batch.to_pylist())
-        responses = ((run_id, *response) for run_id, *rest in asked for response in responses_to(*rest))
-        for chunk in batched(responses, _ROWS_PER_BATCH):
-            yield pa.record_batch([pa.array(*typed) for typed in zip(zip(*chunk), types)], names)
+        for chunk in batched(responses(batches), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return rows.repartition(connections, *rows.columns).mapInArrow(fetch, SCHEMAS["api_responses"])
+    return rows.repartition(connections, *rows.columns).mapInArrow(fetch, schema)

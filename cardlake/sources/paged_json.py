@@ -17,13 +17,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from cardlake.sources.http import CONNECTIONS, Transport, follow, http_get, request
+from cardlake.sources.tables import RESPONSE_SCHEMA
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SCHEMA = "url string, page int, fetched_at timestamp_ntz, elapsed_ms int, status int, link string, body string"
-
 
 class PagedReader(DataSourceReader):
+    """A partition is an address to follow, or a range of page numbers to request."""
+
     def __init__(self, options, get: Transport):
         self.get = get
         self.urls = json.loads(options["paths"]) if "paths" in options else [options["path"]]
@@ -54,7 +55,7 @@ def register(spark: SparkSession, get: Transport = http_get) -> None:
             return "paged_json"
 
         def schema(self) -> str:
-            return SCHEMA
+            return RESPONSE_SCHEMA
 
         def reader(self, schema) -> PagedReader:
             return PagedReader(self.options, get)

@@ -1,50 +1,69 @@
-"""The six input tables, each stored as ``<name>.parquet`` in one folder.
+"""The six input tables, each stored as ``<name>.parquet`` in one folder."""
 
-Schemas are declared, so opening a table starts no job.
-"""
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.cards import FIELDS, SERVING_COLUMNS, card_type
-
-SERVED_SCHEMA = ", ".join(f"{column} string" for column in SERVING_COLUMNS)
+from cardlake.cards import FIELDS, SERVING_SCHEMA, card_type
 
 _PAGE_SCHEMA = "page_id bigint, snapshot_date date, feed string, landed_at timestamp_ntz, cards array<{}>"
 
+# What is known of one request to the API, whichever run made it.
+RESPONSE_SCHEMA = "url string, page int, fetched_at timestamp_ntz, elapsed_ms int, status int, link string, body string"
+
 SCHEMAS = {
     "fetch_runs": "run_id bigint, feed string, start_url string, run_date date, started_at timestamp_ntz",
-    "api_responses": (
-        "run_id bigint, url string, page int, fetched_at timestamp_ntz, "
-        "elapsed_ms int, status int, link string, body string"
-    ),
+    "api_responses": f"run_id bigint, {RESPONSE_SCHEMA}",
     "raw_pages": _PAGE_SCHEMA.format(card_type()),
-    "final_cards": f"snapshot_date date, {SERVED_SCHEMA}",
-    "served_cards": SERVED_SCHEMA,
+    "final_cards": f"snapshot_date date, {SERVING_SCHEMA}",
+    "served_cards": SERVING_SCHEMA,
     "search_requests": (
-        "request_id bigint, visitor_id bigint, requested_at timestamp_ntz, "
-        "logged_at timestamp_ntz, term string"
+        "request_id bigint, visitor_id bigint, requested_at timestamp_ntz, logged_at timestamp_ntz, term string"
     ),
 }
 
 
-def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+@dataclass(frozen=True)
+class InputTables:
+    """The tables in ``folder``. Their schemas are declared, so opening one starts no job."""
+
+    spark: SparkSession
+    folder: str
+
+    def fetch_runs(self) -> DataFrame:
+        """One row per run of the extract on one feed."""
+        return self._read("fetch_runs")
+
+    def api_responses(self) -> DataFrame:
+        """What the API answered, per run and URL. A row may be there more than once."""
+        return self._read("api_responses")
+
+    def raw_pages(self, *fields: str) -> DataFrame:
+        """Stored pages, with only the given card fields, or with all if none is given.
+
+        Spark does not prune several nested fields through an ``explode``; a narrow schema does.
+        """
+        return self._read("raw_pages", _PAGE_SCHEMA.format(card_type(fields or FIELDS)))
 
+    def final_cards(self) -> DataFrame:
+        """Cleaned snapshots that await export."""
+        return self._read("final_cards")
 
-def raw_pages(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """The raw pages with only the given card fields, or with all if none is given.
+    def served_cards(self) -> DataFrame:
+        """The serving table as last published."""
+        return self._read("served_cards")
 
-    Spark does not prune several nested fields through an ``explode``; a narrow schema does.
-    """
-    schema = _PAGE_SCHEMA.format(card_type(fields or FIELDS))
-    return spark.read.schema(schema).parquet(f"{data_dir}/raw_pages.parquet")
+    def search_requests(self) -> DataFrame:
+        """The browser's log. A row may be there more than once."""
+        return self._read("search_requests")
 
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """One table as a stream of the files that arrive in it."""
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # As a glob, the path may name a single file as well as a folder.
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
-def stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """One input table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # As a glob, the path may name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    def _read(self, name: str, schema: str | None = None) -> DataFrame:
+        return self.spark.read.schema(schema or SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

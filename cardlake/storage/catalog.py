@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.cards import SERVING_COLUMNS, WIDTHS
+from cardlake.cards import SERVING_COLUMNS, SERVING_SCHEMA, WIDTHS
 from cardlake.functions.dates import PARTITION_COLUMNS
 from cardlake.storage.layers import LINE_CARDS_SQL, LINE_OPTIONS, LINE_SCHEMA, RawArchive
 from cardlake.storage.versioned import VersionedTable
@@ -46,9 +46,7 @@ class CardCatalog:
         self.declare()
         days = self.archive.partitions() if days is None else list(days)
         # A partition has one location, but a day that a stream appended to has several.
-        scattered = [day for day, folders in self.archive.locations(days).items() if len(folders) > 1]
-        if scattered:
-            self.archive.replace(self.archive.read(scattered))
+        self.archive.consolidate(days)
         known = set(self.days())
         located = {day: folders[0] for day, folders in self.archive.locations(days).items() if folders}
         added = [f"{_spec(day)} LOCATION {_quoted(folder)}" for day, folder in located.items() if day not in known]
@@ -56,7 +54,7 @@ class CardCatalog:
             self.spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {' '.join(added)}")
         for day in known & located.keys():
             self.spark.sql(f"ALTER TABLE {self.table} {_spec(day)} SET LOCATION {_quoted(located[day])}")
-        self.unregister(known & set(days) - located.keys())
+        self.unregister(known.intersection(days) - located.keys())
 
     def unregister(self, days: Iterable[date]) -> None:
         """Drop the partitions of these days, if they have any."""
@@ -82,10 +80,11 @@ class ServingTable(VersionedTable):
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, extra: str = ""):
-        declared = [f"{c} VARCHAR({WIDTHS[c]})" if c in WIDTHS else f"{c} STRING" for c in SERVING_COLUMNS]
-        stored = [f"{column} string" for column in SERVING_COLUMNS]
-        super().__init__(spark, root, ", ".join(filter(None, [*stored, extra])))
-        self.name, self._columns = _checked(name), ", ".join(filter(None, [*declared, extra]))
+        more = f", {extra}" if extra else ""
+        super().__init__(spark, root, SERVING_SCHEMA + more)
+        types = {column: f"varchar({width})" for column, width in WIDTHS.items()}
+        self._columns = ", ".join(f"{column} {types.get(column, 'string')}" for column in SERVING_COLUMNS) + more
+        self.name = _checked(name)
 
     def publish(self, rows: DataFrame) -> None:
         """Replace all rows. Readers see the old ones until the new ones are complete."""

@@ -16,11 +16,14 @@ class Folder:
 
     def names(self, name: str = ".") -> list[str]:
         """The entries of a subfolder without hidden ones, in order; none if it does not exist."""
-        if not self._fs.exists(self._at(name)):
+        if not self.exists(name):
             return []
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._at(name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

@@ -17,13 +17,18 @@ PAGE_HEADER = "feed string, page_id bigint, run_id bigint, url string, landed_at
 
 # A line of the archive as Spark's JSON reader sees it, and SQL for the cards in it.
 LINE_SCHEMA = f"{PAGE_HEADER}, page {documents.PAGE_TYPE}, _corrupt_record string"
-LINE_CARDS_SQL = documents.cards_sql("page.cards", "_corrupt_record", "$.page.cards")
+LINE_CARDS_SQL = documents.cards_sql("page.cards", "_corrupt_record", key="page")
 
 # With an encoding named, a value of the wrong type is read as compact JSON, however the API spaced it.
 LINE_OPTIONS = {"encoding": "UTF-8"}
 
+# The header always has all of its keys, and its time has microseconds.
+_HEADER_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _PAGE_KEY = ',"page":'
 
+# Final files keep the API's spelling of the keys.
+_FINAL_SCHEMA = "name string, subtypes string, text string, artist string, rarity string, imageUrl string"
+
 
 class RawArchive(VersionedTable):
     """Pages as JSON Lines: ``{"feed": ..., "page_id": ..., ..., "page": <the page as fetched>}``.
@@ -42,15 +47,22 @@ class RawArchive(VersionedTable):
         lines = self._scan(self._paths(days), schema, "json", **LINE_OPTIONS)
         return lines.select("snapshot_date", *self._header.names, F.expr(LINE_CARDS_SQL).alias("cards"))
 
+    def inferred_pages(self, days: Iterable[date] | None = None) -> DataFrame:
+        """Like `pages`, but ``page`` is a struct of every field that any page has, declared or not.
+
+        This costs a further pass over the files. Keys that differ only in case need the session
+        setting ``spark.sql.caseSensitive``.
+        """
+        return self.spark.read.option("basePath", self.root).json(self._paths(days)).drop("write")
+
     def import_pages(self, pages: DataFrame) -> None:
         """Store pages that have typed ``cards``, replacing the days that they belong to."""
         self.replace(pages.withColumn("page", documents.encode_page("cards")))
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        header = [(F.col(name) if name in rows.columns else F.lit(None)) for name in self._header.names]
-        # As a string, the time keeps its microseconds.
-        as_json = F.struct(*header).cast(StructType.fromDDL(PAGE_HEADER.replace("timestamp_ntz", "string")))
-        opening = F.regexp_replace(F.to_json(as_json, {"ignoreNullFields": "false"}), r"\}\z", _PAGE_KEY)
+        known = [F.col(name) if name in rows.columns else F.lit(None) for name in self._header.names]
+        header = F.to_json(F.struct(*known).cast(self._header), _HEADER_OPTIONS)
+        opening = F.regexp_replace(header, r"\}\z", _PAGE_KEY)
         # Valid JSON has line breaks only between its tokens, where a space means the same.
         one_line = F.replace(F.replace("page", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
         lines = rows.select(F.concat(opening, one_line, F.lit("}")), "snapshot_date")
@@ -74,8 +86,8 @@ class FinalLayer(VersionedTable):
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "json", lineage: str = ""):
-        cards = "name string, subtypes string, text string, artist string, rarity string, imageUrl string"
-        super().__init__(spark, root, ", ".join(filter(None, ["snapshot_date date", lineage, cards])), "snapshot_date", fmt)
+        schema = ", ".join(filter(None, ["snapshot_date date", lineage, _FINAL_SCHEMA]))
+        super().__init__(spark, root, schema, "snapshot_date", fmt)
         self.lineage = [name for name in self.schema.names[1:] if name.lower() not in SERVING_COLUMNS]
 
     def _load(self, paths: list[str]) -> DataFrame:

@@ -45,6 +45,7 @@ FORMAT_OPTIONS = {
 
 # Spark's folder name for a null partition value. An unpartitioned table is that one partition.
 _NULL = "__HIVE_DEFAULT_PARTITION__"
+_VERSIONS = "_versions"
 
 
 @dataclass(frozen=True)
@@ -71,12 +72,17 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema)
         self._folder = Folder(spark, root)
         self.root = self._folder.path
+        self._latest: Version | None = None
         self._own_folders: set[str] = set()
 
     def version(self) -> Version:
         """The current version; number 0 if nothing has been written."""
-        names = self._folder.names("_versions")
-        return Version(**json.loads(self._folder.read_text(f"_versions/{names[-1]}"))) if names else Version()
+        if self._latest is None:
+            names = self._folder.names(_VERSIONS)
+            self._latest = self._read_version(int(names[-1].removesuffix(".json"))) if names else Version()
+        while self._folder.exists(_version_file(self._latest.number + 1)):
+            self._latest = self._read_version(self._latest.number + 1)
+        return self._latest
 
     def locations(self, partitions: Iterable[Partition] | None = None) -> dict[Partition, list[str]]:
         """The folders of the given or of all partitions. One that was written without rows has none."""
@@ -91,6 +97,15 @@ class VersionedTable:
         """The partitions that have been written, with rows or without."""
         return list(self.locations())
 
+    def require(self, partitions: Iterable[Partition] | None) -> list[Partition]:
+        """The given partitions, or all. It is an error if one of them has never been written."""
+        stored = self.partitions()
+        wanted = stored if partitions is None else list(partitions)
+        missing = [str(partition) for partition in wanted if partition not in stored]
+        if missing:
+            raise LookupError(f"{self.root} has nothing for {', '.join(missing)}.")
+        return wanted
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to."""
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
@@ -127,6 +142,12 @@ class VersionedTable:
         grown = {label: base.folders.get(label, []) + folders for label, folders in written.items()}
         self._commit(base, base.folders | grown, notes)
 
+    def consolidate(self, partitions: Iterable[Partition] | None = None) -> None:
+        """Rewrite those of the given or of all partitions that appending has spread over several folders."""
+        scattered = [partition for partition, folders in self.locations(partitions).items() if len(folders) > 1]
+        if scattered:
+            self.replace(self.read(scattered))
+
     def drop(self, partitions: Iterable[Partition]) -> None:
         """Take partitions out of the table."""
         base, labels = self.version(), set(map(_label, partitions))
@@ -147,16 +168,18 @@ class VersionedTable:
         self._own_folders -= unused
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        columns = [F.col(f.name.lower()).cast(f.dataType).alias(f.name) for f in self.schema]
+        columns = [F.col(column.name.lower()).cast(column.dataType).alias(column.name) for column in self.schema]
         partition_by = [self.partition] if self.partition else None
         rows.select(columns).write.save(path, self.fmt, partitionBy=partition_by, **FORMAT_OPTIONS[self.fmt])
 
     def _load(self, paths: list[str]) -> DataFrame:
-        return fold_names(self._scan(paths, self.schema, self.fmt, mode="FAILFAST", **FORMAT_OPTIONS[self.fmt]))
+        rows = self._scan(paths, self.schema, self.fmt, mode="FAILFAST", **FORMAT_OPTIONS[self.fmt])
+        return fold_names(rows)
 
     def _scan(self, paths: list[str], schema: StructType, fmt: str, **options) -> DataFrame:
         if not paths:
-            return self.spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(1).select(nulls).limit(0)
         return self.spark.read.load(paths, fmt, schema, basePath=self.root, **options).select(schema.names)
 
     def _paths(self, partitions: Iterable[Partition] | None) -> list[str]:
@@ -176,7 +199,11 @@ class VersionedTable:
 
     def _commit(self, base: Version, folders: dict[str, list[str]], notes: dict | None) -> None:
         version = Version(base.number + 1, folders, base.notes | (notes or {}))
-        self._folder.create(f"_versions/{version.number:08d}.json", json.dumps(asdict(version), indent=1))
+        self._folder.create(_version_file(version.number), json.dumps(asdict(version), indent=1))
+        self._latest = version
+
+    def _read_version(self, number: int) -> Version:
+        return Version(**json.loads(self._folder.read_text(_version_file(number))))
 
     def _used(self) -> set[str]:
         return {folder for folders in self.version().folders.values() for folder in folders}
@@ -187,5 +214,9 @@ class VersionedTable:
         return date.fromisoformat(label) if self.schema[self.partition].dataType == DateType() else int(label)
 
 
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:08d}.json"
+
+
 def _label(partition: Partition) -> str:
     return _NULL if partition is None else str(partition)

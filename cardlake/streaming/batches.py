@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardlake.storage.catalog import unique_name
 from cardlake.storage.versioned import Partition, VersionedTable
 
 Trigger = Mapping[str, str | bool] | None
 
+# Reduces rows of a table's shape to one per key, whether they are stored ones or new.
+Combine = Callable[[DataFrame], DataFrame]
+
 # Keyed tables are cut in this many buckets by default, and a batch rewrites only those it touches.
 BUCKETS = 16
 
@@ -26,16 +30,33 @@ def start(
     stream: DataFrame, table: VersionedTable, apply: Callable[[DataFrame, int], None], trigger: Trigger = None
 ) -> StreamingQuery:
     """Run ``apply`` on every batch. The checkpoint lies inside ``table``, whose batch numbers it matches."""
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{table.root}/_stream")
-    settings = stream.sparkSession.conf
-    chosen = settings.get(_STATE_STORE, None)
+    spark, view = stream.sparkSession, unique_name("batch")
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        # A batch belongs to a copy of the session in which Spark has turned adaptive execution off.
+        # Passing it through a view hands it to the caller's session.
+        batch.createOrReplaceGlobalTempView(view)
+        try:
+            apply(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), batch_id)
+        finally:
+            spark.catalog.dropGlobalTempView(view)
+
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", f"{table.root}/_stream")
+    chosen_store = spark.conf.get(_STATE_STORE, None)
     # Unlike the default store, RocksDB keeps the seen keys off the heap. A query copies the settings.
-    settings.set(_STATE_STORE, chosen or _ROCKSDB)
+    spark.conf.set(_STATE_STORE, chosen_store or _ROCKSDB)
     try:
         return writer.trigger(**(trigger or {"availableNow": True})).start()
     finally:
-        if chosen is None:
-            settings.unset(_STATE_STORE)
+        if chosen_store is None:
+            spark.conf.unset(_STATE_STORE)
+
+
+def start_merging(
+    stream: DataFrame, table: VersionedTable, combine: Combine, trigger: Trigger = None
+) -> StreamingQuery:
+    """`merge` every batch into ``table``."""
+    return start(stream, table, lambda batch, batch_id: merge(table, batch_id, batch, combine), trigger)
 
 
 @contextmanager
@@ -68,11 +89,8 @@ def replace(table: VersionedTable, batch_id: int, rows: DataFrame, partitions: l
         table.replace(rows.hint("rebalance", table.partition), partitions, {"batch": batch_id})
 
 
-def merge(table: VersionedTable, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[Partition]:
-    """Fold a batch's rows into the partitions that they belong to, and return those.
-
-    ``combine`` reduces rows of the table's shape to one per key, whether they are stored or new.
-    """
+def merge(table: VersionedTable, batch_id: int, rows: DataFrame, combine: Combine) -> list[Partition]:
+    """Fold a batch's rows into the partitions that they belong to, and return those."""
     with held(combine(rows)) as news:
         touched = table.partitions_of(news)
         replace(table, batch_id, combine(table.read(touched).unionByName(news)), touched)

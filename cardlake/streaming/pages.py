@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cardlake.cards import SERVING_COLUMNS
+from cardlake.cards import SERVING_COLUMNS, SERVING_SCHEMA, SNAPSHOT_KEY
 from cardlake.operators.joins import lookup
 from cardlake.operators.records import clean, last_occurrences
 from cardlake.plans.history.state import latest_snapshots
 from cardlake.scratch import new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.layers import FinalLayer
 from cardlake.storage.versioned import VersionedTable
 from cardlake.streaming import batches
 
 _PLACE = "page_id bigint, position int"
-_SNAPSHOT_KEY = ["feed", "snapshot_date"]
+_SNAPSHOT = "feed string, snapshot_date date"
 
 
 def start_cleaning(pages: DataFrame, final: FinalLayer, trigger: batches.Trigger = None) -> StreamingQuery:
@@ -25,7 +25,8 @@ def start_cleaning(pages: DataFrame, final: FinalLayer, trigger: batches.Trigger
 
 def latest_cards_table(spark: SparkSession, root: str) -> VersionedTable:
     """A table for `start_upserts`."""
-    return VersionedTable(spark, root, f"id string, snapshot_date date, {_PLACE}, {tables.SERVED_SCHEMA}, bucket int", "bucket")
+    schema = f"id string, snapshot_date date, {_PLACE}, {SERVING_SCHEMA}, bucket int"
+    return VersionedTable(spark, root, schema, "bucket")
 
 
 def start_upserts(
@@ -33,12 +34,12 @@ def start_upserts(
 ) -> StreamingQuery:
     """Keep each id's last occurrence that has an image. A late page of an older day overwrites nothing."""
     cards = clean(pages, "id", "snapshot_date", "page_id", "position").select("*", batches.bucket_of("id", buckets))
-    return batches.start(cards, latest, lambda batch, batch_id: batches.merge(latest, batch_id, batch, last_occurrences), trigger)
+    return batches.start_merging(cards, latest, last_occurrences, trigger)
 
 
 def feed_cards_table(spark: SparkSession, root: str) -> VersionedTable:
     """The serving table of `start_serving`."""
-    return VersionedTable(spark, root, f"feed string, snapshot_date date, {tables.SERVED_SCHEMA}, bucket int", "bucket")
+    return VersionedTable(spark, root, f"{_SNAPSHOT}, {SERVING_SCHEMA}, bucket int", "bucket")
 
 
 def start_serving(
@@ -46,34 +47,34 @@ def start_serving(
 ) -> StreamingQuery:
     """Keep the cleaned cards of each feed's latest snapshot, and nothing of its older ones."""
     # A snapshot may have no cards, so each feed's latest day is kept in a table of its own.
-    feeds = VersionedTable(serving.spark, f"{serving.root}/_feeds", "feed string, snapshot_date date, bucket int", "bucket")
+    feeds = VersionedTable(serving.spark, f"{serving.root}/_feeds", f"{_SNAPSHOT}, bucket int", "bucket")
     bucket = batches.bucket_of("feed", buckets)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         touched = batches.merge(feeds, batch_id, batch, lambda rows: latest_snapshots(rows).select("*", bucket))
-        arrived = clean(batch, *_SNAPSHOT_KEY).select("*", bucket)
-        current = lookup(serving.read(touched).unionByName(arrived), feeds.read(touched).drop("bucket"), _SNAPSHOT_KEY, "left_semi")
+        cards = serving.read(touched).unionByName(clean(batch, *SNAPSHOT_KEY).select("*", bucket))
+        current = lookup(cards, feeds.read(touched).select(SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
         batches.replace(serving, batch_id, current, touched)
 
-    return batches.start(pages.select(*_SNAPSHOT_KEY, "cards"), serving, update, trigger)
+    return batches.start(pages.select(*SNAPSHOT_KEY, "cards"), serving, update, trigger)
 
 
 def stream_clean_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw pages as a stream, and return the final layer."""
     final = FinalLayer(spark, new_folder(spark, "final"), "parquet", lineage=_PLACE)
-    start_cleaning(tables.stream(spark, data_dir, "raw_pages"), final).awaitTermination()
+    start_cleaning(InputTables(spark, data_dir).stream("raw_pages"), final).awaitTermination()
     return final.read().select("page_id", "position", "snapshot_date", *SERVING_COLUMNS)
 
 
 def stream_upsert_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest publishable version of every card, and return that table."""
     latest = latest_cards_table(spark, new_folder(spark, "latest"))
-    start_upserts(tables.stream(spark, data_dir, "raw_pages"), latest).awaitTermination()
+    start_upserts(InputTables(spark, data_dir).stream("raw_pages"), latest).awaitTermination()
     return latest.read().drop("position", "bucket")
 
 
 def stream_serve_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the serving table on each feed's latest snapshot, and return it."""
     serving = feed_cards_table(spark, new_folder(spark, "serving"))
-    start_serving(tables.stream(spark, data_dir, "raw_pages"), serving).awaitTermination()
+    start_serving(InputTables(spark, data_dir).stream("raw_pages"), serving).awaitTermination()
     return serving.read().drop("bucket")

@@ -14,7 +14,7 @@ from cardlake.operators.ranking import top_per_group
 from cardlake.plans.search.browser import any_answer, as_json
 from cardlake.plans.search.replay import answer_patterns
 from cardlake.scratch import new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.versioned import VersionedTable
 from cardlake.streaming import batches
 
@@ -23,8 +23,8 @@ SESSION_GAP = timedelta(minutes=30)
 _TREND_WINDOW, _TREND_STEP, _TREND_TERMS = "24 hours", "6 hours", 10
 _DAY = timedelta(days=1)
 
-# Stands in for the pattern of a list request. A real pattern begins with a wildcard.
 _LIST = "list"
+_NO_CARDS = {"shown_rows": 0, "is_cut": False, "cards": "[]"}
 
 
 def answer_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -36,21 +36,20 @@ def start_answers(
     requests: DataFrame, cards: DataFrame, answers: VersionedTable, trigger: batches.Trigger = None
 ) -> StreamingQuery:
     """Answer each request once from ``cards``: a 'list' without a term, else a 'search' or 'rejected'."""
-    distinct = requests.select("request_id", "term").dropDuplicates(["request_id"]).withColumn("term", trim_white_space("term"))
-    kind = F.when(F.col("term").isNull(), "list").when(F.col("term") == "", "rejected").otherwise("search")
+    distinct = requests.select("request_id", trim_white_space("term").alias("term")).dropDuplicates(["request_id"])
+    kind = F.when(F.col("term").isNull(), _LIST).when(F.col("term") == "", "rejected").otherwise("search")
+    # Other kinds are looked up under their own name, which no pattern can be: those begin with a wildcard.
     pattern = F.when(kind == "search", term_pattern("term")).otherwise(kind)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        with batches.held(batch):
-            if batches.is_applied(answers, batch_id):
-                return
-            # Nothing reads the batch from here on but plans of the caller's session, which adapt at run time.
-            asked = answers.read([]).select("request_id").unionByName(batch, allowMissingColumns=True)
-            encoded = _encoded_answers(asked.where(F.col("kind") == "search").select("pattern").distinct(), cards)
-            answered = lookup(asked, encoded, "pattern", "left")
-            batches.append(answers, batch_id, answered.fillna({"shown_rows": 0, "is_cut": False, "cards": "[]"}))
+        with batches.held(batch) as asked:
+            if not batches.is_applied(answers, batch_id):
+                encoded = _encoded_answers(asked.where(F.col("kind") == "search").select("pattern").distinct(), cards)
+                answered = lookup(asked, encoded, "pattern", "left").fillna(_NO_CARDS)
+                batches.append(answers, batch_id, answered)
 
-    return batches.start(distinct.select("request_id", kind.alias("kind"), pattern.alias("pattern")), answers, answer, trigger)
+    classified = distinct.select("request_id", kind.alias("kind"), pattern.alias("pattern"))
+    return batches.start(classified, answers, answer, trigger)
 
 
 def _encoded_answers(patterns: DataFrame, cards: DataFrame) -> DataFrame:
@@ -58,20 +57,24 @@ def _encoded_answers(patterns: DataFrame, cards: DataFrame) -> DataFrame:
     listing = any_answer(cards, ANSWER_SIZE + 1).withColumn("pattern", F.lit(_LIST))
     hits = answer_patterns(patterns, cards, ANSWER_SIZE + 1).unionByName(listing)
     is_shown = F.col("hit_no") <= ANSWER_SIZE
-    shown = F.sort_array(F.collect_list(F.when(is_shown, F.struct("hit_no", F.struct(*SERVING_COLUMNS).alias("card")))))
+    shown = F.collect_list(F.when(is_shown, F.struct("hit_no", F.struct(*SERVING_COLUMNS).alias("card"))))
     return hits.groupBy("pattern").agg(
-        F.count_if(is_shown).alias("shown_rows"), F.bool_or(~is_shown).alias("is_cut"), as_json(shown["card"]).alias("cards")
+        F.count_if(is_shown).alias("shown_rows"),
+        F.bool_or(~is_shown).alias("is_cut"),
+        as_json(F.sort_array(shown)["card"]).alias("cards"),
     )
 
 
 def count_table(spark: SparkSession, root: str) -> VersionedTable:
     """A table for the requests of every term in every window."""
-    return VersionedTable(spark, root, "window_start timestamp_ntz, term string, request_count bigint, day date", "day")
+    schema = "window_start timestamp_ntz, term string, request_count bigint, day date"
+    return VersionedTable(spark, root, schema, "day")
 
 
 def trend_table(spark: SparkSession, root: str) -> VersionedTable:
     """A table for the top terms of every window."""
-    schema = "window_start timestamp_ntz, term_rank int, term string, request_count bigint, previous_count bigint, day date"
+    counts = "request_count bigint, previous_count bigint"
+    schema = f"window_start timestamp_ntz, term_rank int, term string, {counts}, day date"
     return VersionedTable(spark, root, schema, "day")
 
 
@@ -86,21 +89,22 @@ def start_trends(
         return rows.groupBy("day", "window_start", "term").agg(F.sum("request_count").alias("request_count"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        windowed = batch.select(F.window("requested_at", _TREND_WINDOW, _TREND_STEP)["start"].alias("window_start"), "term")
+        windows = F.window("requested_at", _TREND_WINDOW, _TREND_STEP)
+        windowed = batch.select(windows["start"].alias("window_start"), "term")
         rows = windowed.withColumns({"request_count": F.lit(1), "day": F.to_date("window_start")})
         touched = batches.merge(counts, batch_id, rows, combine)
         # A window's counts also show in the window of the next day, as its previous ones.
         days = sorted({day + shift for day in touched for shift in (timedelta(0), _DAY)})
-        batches.replace(trends, batch_id, _top_terms(counts.read(days), counts.read(day - _DAY for day in days)), days)
+        top = _top_terms(counts.read(days), counts.read(day - _DAY for day in days))
+        batches.replace(trends, batch_id, top, days)
 
     return batches.start(distinct, counts, update, trigger)
 
 
 def _top_terms(counts: DataFrame, earlier: DataFrame) -> DataFrame:
     top = top_per_group(counts, ["window_start"], [F.desc("request_count"), "term"], _TREND_TERMS, "term_rank")
-    previous = earlier.select(
-        (F.col("window_start") + F.lit(_DAY)).alias("window_start"), "term", F.col("request_count").alias("previous_count")
-    )
+    a_day_on = (F.col("window_start") + F.lit(_DAY)).alias("window_start")
+    previous = earlier.select(a_day_on, "term", F.col("request_count").alias("previous_count"))
     return top.join(previous, ["window_start", "term"], "left").fillna(0, "previous_count")
 
 
@@ -131,7 +135,8 @@ def start_sessions(requests: DataFrame, sessions: VersionedTable, trigger: batch
             # Only a session that ends after the earliest new request, less the gap, can change.
             first_day = pieces.agg(F.to_date(F.min("session_start") - F.lit(SESSION_GAP))).first()[0]
             days = [day for day in sessions.partitions() if first_day is not None and day >= first_day]
-            batches.replace(sessions, batch_id, _join_pieces(_number_sessions(sessions.read(days).unionByName(pieces))), days)
+            numbered = _number_sessions(sessions.read(days).unionByName(pieces))
+            batches.replace(sessions, batch_id, _join_pieces(numbered), days)
 
     return batches.start(known, sessions, update, trigger)
 
@@ -159,9 +164,9 @@ def stored_sessions(sessions: VersionedTable) -> DataFrame:
 
 def stream_answer_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the requests as a stream, and say of each stored answer how many cards it shows."""
+    tables = InputTables(spark, data_dir)
     answers = answer_table(spark, new_folder(spark, "answers"))
-    requests, cards = tables.stream(spark, data_dir, "search_requests"), tables.read(spark, data_dir, "served_cards")
-    start_answers(requests, cards, answers).awaitTermination()
+    start_answers(tables.stream("search_requests"), tables.served_cards(), answers).awaitTermination()
     return answers.read().drop("cards")
 
 
@@ -169,12 +174,12 @@ def stream_trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most searched terms of the last 24 hours, every six hours, beside their counts a day earlier."""
     root = new_folder(spark, "trends")
     counts, trends = count_table(spark, f"{root}/counts"), trend_table(spark, f"{root}/top")
-    start_trends(tables.stream(spark, data_dir, "search_requests"), counts, trends).awaitTermination()
+    start_trends(InputTables(spark, data_dir).stream("search_requests"), counts, trends).awaitTermination()
     return trends.read().drop("day")
 
 
 def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each visitor's requests into sessions as they arrive."""
     sessions = session_table(spark, new_folder(spark, "sessions"))
-    start_sessions(tables.stream(spark, data_dir, "search_requests"), sessions).awaitTermination()
+    start_sessions(InputTables(spark, data_dir).stream("search_requests"), sessions).awaitTermination()
     return stored_sessions(sessions)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardlake.functions import links
 from cardlake.operators.responses import RESPONSE_KEY, inspect, is_http_error
 from cardlake.scratch import new_folder
-from cardlake.sources import tables
+from cardlake.sources.tables import SCHEMAS, InputTables
 from cardlake.storage.layers import RawArchive
 from cardlake.storage.versioned import VersionedTable
 from cardlake.streaming import batches
@@ -17,7 +17,8 @@ _THROTTLED = 429
 
 def quarantine_table(spark: SparkSession, root: str) -> VersionedTable:
     """A table for the responses that fail the gate, whole and with their ``problem``."""
-    return VersionedTable(spark, root, f"{tables.SCHEMAS['api_responses']}, problem string, fetch_date date", "fetch_date")
+    schema = f"{SCHEMAS['api_responses']}, problem string, fetch_date date"
+    return VersionedTable(spark, root, schema, "fetch_date")
 
 
 def start_landing(
@@ -60,33 +61,32 @@ def start_health(responses: DataFrame, health: VersionedTable, trigger: batches.
         "timed_count": elapsed.isNotNull(),
         "total_ms": elapsed,
     }
+    rows = distinct.select(
+        F.to_date("fetched_at").alias("day"),
+        F.window("fetched_at", "1 hour")["start"].alias("window_start"),
+        *(F.coalesce(value.cast("bigint"), F.lit(0)).alias(name) for name, value in summands.items()),
+        elapsed.alias("max_ms"),
+    )
 
     def combine(hours: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in summands)
         return hours.groupBy("day", "window_start").agg(*sums, F.max("max_ms").alias("max_ms"))
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            F.to_date("fetched_at").alias("day"),
-            F.window("fetched_at", "1 hour")["start"].alias("window_start"),
-            *(F.coalesce(value.cast("bigint"), F.lit(0)).alias(name) for name, value in summands.items()),
-            elapsed.alias("max_ms"),
-        )
-        batches.merge(health, batch_id, rows, combine)
-
-    return batches.start(distinct, health, update, trigger)
+    return batches.start_merging(rows, health, combine, trigger)
 
 
 def hourly_health(health: VersionedTable) -> DataFrame:
     """The stored figures, with the mean time of the answered requests."""
     mean = F.try_divide("total_ms", "timed_count").alias("mean_ms")
-    return health.read().select("window_start", "response_count", "timeout_count", "throttled_count", "error_count", mean, "max_ms")
+    counts = ["response_count", "timeout_count", "throttled_count", "error_count"]
+    return health.read().select("window_start", *counts, mean, "max_ms")
 
 
 def progress_table(spark: SparkSession, root: str) -> VersionedTable:
     """A table for `start_progress`."""
     counts = "received_pages bigint, expected_pages bigint, failed_responses bigint"
-    return VersionedTable(spark, root, f"run_id bigint, {counts}, state string, last_fetched_at timestamp_ntz, bucket int", "bucket")
+    schema = f"run_id bigint, {counts}, state string, last_fetched_at timestamp_ntz, bucket int"
+    return VersionedTable(spark, root, schema, "bucket")
 
 
 def start_progress(
@@ -122,14 +122,14 @@ def start_progress(
         state = F.when(F.col("failed_responses") > 0, "failed").when(is_complete, "complete").otherwise("waiting")
         return runs.select("*", state.alias("state"), batches.bucket_of("run_id", buckets))
 
-    return batches.start(firsts, progress, lambda batch, batch_id: batches.merge(progress, batch_id, batch, combine), trigger)
+    return batches.start_merging(firsts, progress, combine, trigger)
 
 
 def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the responses as a stream, and return what the archive and the quarantine then hold."""
     root = new_folder(spark, "landing")
     archive, quarantine = RawArchive(spark, f"{root}/raw"), quarantine_table(spark, f"{root}/quarantine")
-    start_landing(tables.stream(spark, data_dir, "api_responses"), archive, quarantine).awaitTermination()
+    start_landing(InputTables(spark, data_dir).stream("api_responses"), archive, quarantine).awaitTermination()
     return landing_report(archive, quarantine)
 
 
@@ -148,12 +148,12 @@ def landing_report(archive: RawArchive, quarantine: VersionedTable) -> DataFrame
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the API hour by hour: requests, timeouts, errors and response times."""
     health = health_table(spark, new_folder(spark, "health"))
-    start_health(tables.stream(spark, data_dir, "api_responses"), health).awaitTermination()
+    start_health(InputTables(spark, data_dir).stream("api_responses"), health).awaitTermination()
     return hourly_health(health)
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every fetch run while its responses arrive."""
     progress = progress_table(spark, new_folder(spark, "progress"))
-    start_progress(tables.stream(spark, data_dir, "api_responses"), progress).awaitTermination()
+    start_progress(InputTables(spark, data_dir).stream("api_responses"), progress).awaitTermination()
     return progress.read().drop("bucket")

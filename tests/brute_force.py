@@ -8,7 +8,7 @@ import regex
 
 
 def trim(term: str) -> str:
-    spaces = {c for c in term if "\t" <= c <= "\r" or c == "﻿" or unicodedata.category(c).startswith("Z")}
+    spaces = {c for c in term if "\t" <= c <= "\r" or c == "\ufeff" or unicodedata.category(c).startswith("Z")}
     return term.strip("".join(spaces)) if spaces else term
 
 

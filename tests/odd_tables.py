@@ -12,13 +12,13 @@ from cardlake.cards import FIELDS, JSON_KEYS, SERVING_COLUMNS
 
 NAMES = [
     "Ash Ring", "ash ring", "ASH RING", "Ring", "Ash", "Æon Ring", "Luck 100%", "Luck 1000", "a_b", "axb",
-    "back\\slash", "end\\", "Café", "Café", "Cafe", "Straße", "🜂", "🜂 Ring", "two\nlines", '"Quoted"', "(.*)",
+    "back\\slash", "end\\", "Café", "Cafe\u0301", "Cafe", "Straße", "🜂", "🜂 Ring", "two\nlines", '"Quoted"', "(.*)",
     "[a-z]", " padded ", "𐐨ring", "", " ", None, "\\N", "null", "a" * 255, "é" * 254 + "🜂", "b" * 255 + "  ",
 ]
 TEXTS = [
-    "Draw a card.", "Draw a card. Draw a card.", "Call Ash Ring, then Ring.", "Ashes and Rings", "Ring2 Ring_", "(.*)",
-    "𐐨Ring 🜂", "a🜂", "Luck 100%!", "Luck 100%x", "CR\r\nLF,\"quoted\" \\", "two\nlines", "Café Café", "", " ", None,
-    "ring " * 300 + "Æon Ring", "﻿draw 2 cards\x00",
+    "Draw a card.", "Draw a card. Draw a card.", "Call Ash Ring, then Ring.", "Ashes and Rings", "Ring2 Ring_",
+    "(.*)", "𐐨Ring 🜂", "a🜂", "Luck 100%!", "Luck 100%x", "CR\r\nLF,\"quoted\" \\", "two\nlines", "Café Cafe\u0301",
+    "", " ", None, "ring " * 300 + "Æon Ring", "\ufeffdraw 2 cards\x00",
 ]
 ARTISTS = [
     "Annabel Lee", "annabel  lee ", "Annabel Le", "Anabel Le", "Anabel Lo", "Anabel L", "AnabelL", "Annabel Lée",
@@ -26,19 +26,37 @@ ARTISTS = [
 ]
 RARITIES = ["Common", "common ", "Uncommon", "RARE", "Fabled", "Keine Angabe", "", " ", None, "r" * 50 + " "]
 TYPES = ["Creature — Owl", " Creature  — Owl — Sage", "creature", "Relic", "— Owl", "", None]
-COSTS = ["{2}{F}", "{X}", "{x}", "{007}", "{999999999}{999999999}{999999999}", "{1234567890}", "{٣}", "{}", "{1}\n", "{{1}}", "2F", "", None]
-SUBTYPES = [["Owl", "Sage"], ["Sage", "Owl"], ["Owl, Sage"], ["Owl", None, "", "Owl", "owl", "Æ"], ["🜂", "￮"], [None], [""], [], None]
+COSTS = [
+    "{2}{F}", "{X}", "{x}", "{007}", "{999999999}{999999999}{999999999}", "{1234567890}", "{٣}", "{}", "{1}\n",
+    "{{1}}", "2F", "", None,
+]
+SUBTYPES = [
+    ["Owl", "Sage"], ["Sage", "Owl"], ["Owl, Sage"], ["Owl", None, "", "Owl", "owl", "Æ"], ["🜂", "\uffee"], [None],
+    [""], [], None,
+]
 IMAGES = ["img/0", *(f"img/{number}" for number in range(1, 25)), " ", "", "", None, None]
 TOO_WIDE = [("name", "w" * 256), ("rarity", "r" * 50 + "\t"), ("artist", "🜂" * 256 + " "), ("imageurl", "i" * 300)]
 TERMS = [
-    "ring", "RING", "　Ring\t﻿", "ash ring", "ash rng", "ahs ring", "sh rign", "æ", "100%", "100\\%", "100\\", "\\", "\\\\",
-    "end\\\\", "\\Ring", "%", "_", "___", "%_%", "a_b", "a\\_b", "a%g", "g%a", "o_l", "_ ring", "caf_", "cafe", "café", "café",
-    "́", "strasse", "🜂", "_ring", ".*", "(.*)", "[a-z]", "$1", "' OR 1=1 --", "draw card", "Card, draw!", "draw 2", "zz", "a" * 254,
-    "a" * 257, "a" * 900, "a%a%a%b", "", " \xa0", "\x1fring", None, None,
+    "ring", "RING", "\u3000Ring\t\ufeff", "ash ring", "ash rng", "ahs ring", "sh rign", "æ", "100%", "100\\%",
+    "100\\", "\\", "\\\\", "end\\\\", "\\Ring", "%", "_", "___", "%_%", "a_b", "a\\_b", "a%g", "g%a", "o_l", "_ ring",
+    "caf_", "cafe", "café", "cafe\u0301", "\u0301", "strasse", "🜂", "_ring", ".*", "(.*)", "[a-z]", "$1",
+    "' OR 1=1 --", "draw card", "Card, draw!", "draw 2", "zz", "a" * 254, "a" * 257, "a" * 900, "a%a%a%b", "",
+    " \xa0", "\x1fring", None, None,
+]
+DEEP = {"a": [{"b": [[{"c": {"d": [{"e": 1}, {"e": 1}, {"e": 2.5}]}}]]}]}
+ODD_MEMBERS = [
+    ("name", 12), ("name", True), ("id", 7), ("subtypes", "Owl"), ("subtypes", [1, None, "x"]), ("text", ["a", 1]),
+    ("imageURL", "x"), ("power", 3), ("power", 2.5), ("size", "1"), ("size", 1), ("deep", DEEP), ("none", None),
+    ("list", []),
 ]
 BAD_BODIES = [None, "", " ", "<html>", '{"cards":[{"id":', '{"cards":[]} junk', '{"cards":[]}]', "1,2", "{'cards':[]}"]
-CARDLESS_BODIES = ["{}", "null", "7", '"text"', "[]", '[{"cards":[{"id":"x"}]}]', '{"cards":null}', '{"cards":{"id":"x"}}', '{"Cards":[{}]}']
-LINK_STYLES = ['<{}>; rel="{}"', "<{}>;rel={}", '<{}>; title="a, b; rel=next; c"; rel="{}"; type="x"', "<{}> ; rel = {} "]
+CARDLESS_BODIES = [
+    "{}", "null", "7", '"text"', "[]", '[{"cards":[{"id":"x"}]}]', '{"cards":null}', '{"cards":{"id":"x"}}',
+    '{"Cards":[{}]}',
+]
+LINK_STYLES = [
+    '<{}>; rel="{}"', "<{}>;rel={}", '<{}>; title="a, b; rel=next; c"; rel="{}"; type="x"', "<{}> ; rel = {} ",
+]
 
 _START = datetime(2024, 12, 22)
 
@@ -48,7 +66,8 @@ class _Maker(random.Random):
         return options[0] if self.random() < 1 / 3 else self.choice(options)
 
     def time(self, days: int) -> datetime:
-        return _START + timedelta(minutes=15 * self.randrange(days * 96), microseconds=self.choice([0, 0, 0, 1, 999_999]))
+        quarters = self.randrange(days * 96)
+        return _START + timedelta(minutes=15 * quarters, microseconds=self.choice([0, 0, 0, 1, 999_999]))
 
     def card(self, too_wide: float) -> dict:
         ids = ["c0", *(f"c{number}" for number in range(1, 40)), "C1", "", None]
@@ -77,8 +96,8 @@ class _Maker(random.Random):
         rows = []
         for offset, too_wide in ((-3, 0.0), (-1, 0.0), (0, 0.1), (2, 0.0), (3, 0.1)):
             made = [self.served(too_wide) for _ in range(50)]
-            for row in made + made[:5]:
-                rows.append({"snapshot_date": _START.date() + timedelta(days=offset)} | {k: v or "" for k, v in row.items()})
+            dated = {"snapshot_date": _START.date() + timedelta(days=offset)}
+            rows += [dated | {column: value or "" for column, value in row.items()} for row in made + made[:5]]
         return rows
 
     def body(self) -> str | None:
@@ -88,10 +107,7 @@ class _Maker(random.Random):
         for _ in range(self.randrange(4)):
             card = dict(zip(JSON_KEYS, self.card(0.03).values()))
             card.pop(self.choice(JSON_KEYS))
-            deep = {"a": [{"b": [[{"c": {"d": [{"e": 1}, {"e": 1}, {"e": 2.5}]}}]]}]}
-            odd = [("name", 12), ("name", True), ("id", 7), ("subtypes", "Owl"), ("subtypes", [1, None, "x"]), ("text", ["a", 1]),
-                   ("imageURL", "x"), ("power", 3), ("power", 2.5), ("size", "1"), ("size", 1), ("deep", deep), ("none", None), ("list", [])]
-            card.update(self.sample(odd, self.randrange(3)))
+            card.update(self.sample(ODD_MEMBERS, self.randrange(3)))
             cards.append(self.choice([card] * 8 + [None, 5, "card", [card], {}]))
         return json.dumps({"cards": cards}, ensure_ascii=self.random() < 0.5, indent=self.choice([None, None, "\r"]))
 
@@ -101,31 +117,42 @@ class _Maker(random.Random):
 
         responses = []
         for number in range(1, pages + 1):
-            onward = self.randrange(1, pages + 2) if self.random() < wildness else number + 1 if number < pages else None
+            onward = number + 1 if number < pages else None
+            if self.random() < wildness:
+                onward = self.randrange(1, pages + 2)
             entries = [(address(self.choice([pages, pages, pages + 2, 0])), "last"), (address(1), "next-set")]
             entries += [(address(onward), "next")] if onward else []
             self.shuffle(entries)
             entries = [(address(2), "next")] * (onward is not None and self.random() < 0.2) + entries
             status, body = 200, self.body()
             if self.random() < wildness / 5:
-                status, body = self.choice([(None, body), (400, body), (429, "{}"), (399, body), *((200, bad) for bad in BAD_BODIES)])
+                statuses = [(None, body), (400, body), (429, "{}"), (399, body)]
+                status, body = self.choice([*statuses, *((200, bad) for bad in BAD_BODIES)])
             link = ", ".join(self.choice(LINK_STYLES).format(*entry) for entry in entries)
-            responses.append(dict(
-                run_id=run_id, url=address(number), page=self.randrange(-1, 5) if self.random() < wildness / 2 else number,
-                fetched_at=self.time(self.choice([1, 4])), elapsed_ms=self.choice([None, 5, 120, 10_000]), status=status,
-                link=link if onward or self.random() < 0.7 else self.choice([None, ""]), body=body,
-            ))
+            responses.append(
+                dict(
+                    run_id=run_id,
+                    url=address(number),
+                    page=self.randrange(-1, 5) if self.random() < wildness / 2 else number,
+                    fetched_at=self.time(self.choice([1, 4])),
+                    elapsed_ms=self.choice([None, 5, 120, 10_000]),
+                    status=status,
+                    link=link if onward or self.random() < 0.7 else self.choice([None, ""]),
+                    body=body,
+                )
+            )
         return responses
 
     def fetches(self) -> tuple[list[dict], list[dict]]:
         runs, responses = [], []
         for run_id in range(1, 61):
             feed = self.choice(["big", "b", "B", "", 'q"uo,te/=%', "x", "y", "z"])
-            chain = self.chain(run_id, feed, self.choice([1, 2, 3, 5, 11, 12, 15]) if run_id > 2 else 70, self.choice([0, 0.1, 0.5]))
+            pages = self.choice([1, 2, 3, 5, 11, 12, 15]) if run_id > 2 else 70
+            chain = self.chain(run_id, feed, pages, wildness=self.choice([0, 0.1, 0.5]))
             run_date = date(2025, 1, self.choice([2, 3, 5]))
-            started_at = _START + timedelta(hours=self.randrange(4))
+            times = dict(run_date=run_date, started_at=_START + timedelta(hours=self.randrange(4)))
             if run_id % 20:
-                runs.append(dict(run_id=run_id, feed=feed, start_url=chain[0]["url"], run_date=run_date, started_at=started_at))
+                runs.append(dict(run_id=run_id, feed=feed, start_url=chain[0]["url"], **times))
             if run_id % 19:
                 responses += chain
         return runs, self.redelivered(responses)

@@ -65,7 +65,8 @@ def response(run_id: int, number: int, *names: str, to: int | None = None, **col
     """Page ``number`` of a run, with a card for each name and a next link to page ``to``."""
     body = json.dumps({"cards": [{"id": name, "name": name, "imageUrl": f"img/{name}"} for name in names]})
     link = None if to is None else f'<{url(to)}>; rel="next"'
-    return dict(run_id=run_id, url=url(number), page=number, fetched_at=NOON, status=200, link=link, body=body) | columns
+    usual = dict(run_id=run_id, url=url(number), page=number, fetched_at=NOON, status=200, link=link, body=body)
+    return usual | columns
 
 
 def request(request_id: int, term: str | None, minutes: float = 0, visitor_id: int | None = 1) -> dict:
@@ -105,8 +106,8 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 def rows(result, *names: str) -> Counter:
     """A DataFrame or Arrow table as a multiset of tuples."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    values = (table.column(name).to_pylist() for name in names or table.column_names)
-    return Counter(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in zip(*values))
+    listed = zip(*(table.column(name).to_pylist() for name in names or table.column_names))
+    return Counter(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in listed)
 
 
 def values(result, name: str) -> list:

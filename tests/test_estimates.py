@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -11,22 +12,27 @@ from pyspark.sql import functions as F
 from cardlake.plans.history import identity
 from cardlake.plans.learning import anomalies, rarity, texts
 from cardlake.plans.statistics import daily
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from tests import brute_force
 from tests.support import card, frame, job, page, read_rows, rows, values, write_tables
 
 
-@pytest.fixture(params=["odd_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.mark.parametrize(
     "name",
     [
-        "approx_distinct_cards", "approx_frequent_terms", "artist_alias_groups", "cluster_card_themes",
-        "fetch_live_collection", "flatten_response_cards", "list_cards", "predict_missing_rarity", "score_unusual_cards",
-        "search_accent_blind", "search_cards_by_name", "similar_card_suggestions", "suggest_spelling",
+        "approx_distinct_cards",
+        "approx_frequent_terms",
+        "artist_alias_groups",
+        "cluster_card_themes",
+        "fetch_live_collection",
+        "flatten_response_cards",
+        "list_cards",
+        "predict_missing_rarity",
+        "score_unusual_cards",
+        "search_accent_blind",
+        "search_cards_by_name",
+        "similar_card_suggestions",
+        "suggest_spelling",
     ],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
@@ -50,16 +56,18 @@ def test_artist_aliases(spark, data_dir):
 
 def test_distinct_estimates(spark, tmp_path):
     choose = random.Random(0)
-    pages = [
-        page(at, number, *(card(f"n{choose.randrange(500)}", id=f"i{choose.randrange(10**5)}", artist="") for _ in range(500)))
-        for at, number in enumerate([1, 2, 7, 8, 9] * 12)
-    ] + [page(100, 20), page(101, 21, None)]
+
+    def some_cards():
+        return [card(f"n{choose.randrange(500)}", id=f"i{choose.randrange(10**5)}", artist="") for _ in range(500)]
+
+    pages = [page(at, number, *some_cards()) for at, number in enumerate([1, 2, 7, 8, 9] * 12)]
+    pages += [page(100, 20), page(101, 21, None)]
     cards = brute_force.raw_cards(pages)
     estimates = daily.approx_distinct_cards(spark, write_tables(tmp_path, raw_pages=pages)).collect()
     assert len({row[:3] for row in estimates}) == len(estimates) == 7 * 9
     for row in estimates:
         reach = {"day": 1, "week": 7, "to_date": 999}[row.period]
-        true = len({card[row.field] for card in cards if card[row.field] and 0 <= (row.snapshot_date - card["day"]).days < reach})
+        true = len({card[row.field] for card in cards if 0 <= (row.snapshot_date - card["day"]).days < reach} - {""})
         assert abs(row.estimate - true) <= 0.05 * true
 
 
@@ -68,10 +76,10 @@ def test_similar_cards_are_exact_and_nearly_the_best(spark, data_dir):
     for served in read_rows(data_dir, "served_cards"):
         if served["name"] is not None and brute_force.words(served["text"] or ""):
             sets[served["name"]] |= brute_force.words(served["text"])
-    close = {
-        name: {other: similarity for other in sets if other != name and (similarity := len(own & sets[other]) / len(own | sets[other])) >= 0.5}
-        for name, own in sets.items()
-    }
+    close = defaultdict(dict)
+    for (name, own), (other, theirs) in permutations(sets.items(), 2):
+        if 2 * len(own & theirs) >= len(own | theirs):
+            close[name][other] = len(own & theirs) / len(own | theirs)
     found = defaultdict(list)
     for row in sorted(texts.similar_card_suggestions(spark, data_dir).collect(), key=lambda row: row.hit_no):
         found[row.name].append((-row.similarity, row.similar_name))
@@ -83,16 +91,18 @@ def test_similar_cards_are_exact_and_nearly_the_best(spark, data_dir):
 
 def test_themes_are_about_as_good_as_repeated_k_means(spark, sample_dir, tmp_path):
     themes = texts.theme_table(spark, str(tmp_path))
-    assigned = texts.fit_themes(tables.read(spark, sample_dir, "served_cards"), themes).collect()
+    assigned = texts.fit_themes(InputTables(spark, sample_dir).served_cards(), themes).collect()
     served = Counter(card["text"] for card in read_rows(sample_dir, "served_cards"))
-    assert {row.text: row.row_count for row in assigned} == {t: n for t, n in served.items() if brute_force.words(t or "")}
+    with_words = {text: count for text, count in served.items() if brute_force.words(text or "")}
+    assert {row.text: row.row_count for row in assigned} == with_words
 
     sets = [brute_force.words(row.text) for row in assigned]
     vocabulary = sorted(frozenset.union(*sets))
     vectors = np.array([[(word in own) / len(own) ** 0.5 for word in vocabulary] for own in sets])
 
     def gain(labels):
-        return sum(np.sum(labels == k) * np.sum((vectors[labels == k].mean(0) - vectors.mean(0)) ** 2) for k in set(labels))
+        groups = (vectors[labels == label] for label in set(labels))
+        return sum(len(group) * np.sum((group.mean(0) - vectors.mean(0)) ** 2) for group in groups)
 
     def k_means(seed):
         centres = vectors[np.random.default_rng(seed).choice(len(vectors), 8, replace=False)]
@@ -108,12 +118,13 @@ def test_themes_are_about_as_good_as_repeated_k_means(spark, sample_dir, tmp_pat
 
 def test_fewer_texts_than_themes(spark, tmp_path):
     served = [{"text": text} for text in ("Draw a card.", "a CARD, draw", "Rest", "123", None)]
-    themes = dict(texts.cluster_card_themes(spark, write_tables(tmp_path, served_cards=served)).drop("row_count").collect())
+    assigned = texts.cluster_card_themes(spark, write_tables(tmp_path, served_cards=served))
+    themes = dict(assigned.drop("row_count").collect())
     assert len(themes) == 3 and themes["Draw a card."] == themes["a CARD, draw"] != themes["Rest"]
 
 
 def test_the_rarity_model_beats_the_baseline_without_seeing_test_labels(spark, sample_dir, tmp_path):
-    cards = rarity.labelled_cards(tables.raw_pages(spark, sample_dir))
+    cards = rarity.labelled_cards(InputTables(spark, sample_dir).raw_pages())
     commonest = rarity.train(cards, str(tmp_path / "model"))
     predicted = rarity.predict(cards, str(tmp_path / "model"))
     report = rarity.evaluate(predicted, commonest)
@@ -134,10 +145,13 @@ def test_rarity_with_one_label_or_none(spark, tmp_path, known, expected):
 
 def test_damaged_cards_score_higher_than_sound_ones(spark, sample_dir, tmp_path):
     profile = anomalies.profile_table(spark, str(tmp_path))
-    anomalies.learn_profile(profile, tables.raw_pages(spark, sample_dir))
+    anomalies.learn_profile(profile, InputTables(spark, sample_dir).raw_pages())
     sound = brute_force.raw_cards(read_rows(sample_dir, "raw_pages"))[::40]
     # Feed errors made up for this test.
-    damage = [{"rarity": "{2}{F}"}, {"imageurl": "<html>404</html>"}, {"name": "x" * 900}, {"manacost": "Common"}, {"type": "???"}]
+    damage = [
+        {"rarity": "{2}{F}"}, {"imageurl": "<html>404</html>"}, {"name": "x" * 900}, {"manacost": "Common"},
+        {"type": "???"},
+    ]
     damaged = [one | damage[at % len(damage)] for at, one in enumerate(sound)]
     scored = anomalies.score(profile, frame(spark, "raw_pages", [page(0, 9, *sound), page(1, 9, *damaged)])).collect()
     before, after = ([row for row in sorted(scored) if row.page_id == page_id] for page_id in (0, 1))

@@ -1,6 +1,5 @@
 """Column expressions, against plain Python."""
 
-import json
 import unicodedata
 from itertools import product
 
@@ -27,7 +26,8 @@ def test_trimming_removes_exactly_what_a_browser_does(spark):
 
 def test_words_are_runs_of_the_alphabet(spark):
     inputs = ["Draw 2 cards, DRAW_again", "Æon’s 𐐀b", "", "--", None]
-    assert evaluate(spark, text.words("x"), inputs) == [["draw", "cards", "draw", "again"], ["æon", "s", "𐐨b"], [], [], None]
+    expected = [["draw", "cards", "draw", "again"], ["æon", "s", "𐐨b"], [], [], None]
+    assert evaluate(spark, text.words("x"), inputs) == expected
     assert evaluate(spark, text.words("x", text.LETTERS_AND_DIGITS), ["a1 ½ ٣"]) == [["a1", "٣"]]
 
 
@@ -45,9 +45,9 @@ def test_every_short_term_matches_like_the_definition(spark):
     terms = ["".join(chars) for size in range(1, 5) for chars in product("a%_\\.", repeat=size)]
     names = ["".join(chars) for size in range(4) for chars in product("a%_\\.", repeat=size)] + ["🜂", "\n", "a\n"]
     pattern = patterns.term_pattern("x")
-    translated = F.struct(patterns.plain_text(pattern).alias("plain"), patterns.to_regex(pattern).alias("regex"))
-    tests = columns(spark, x=terms).select("x", translated.alias("t"), F.from_json(F.lit(json.dumps(names)), "array<string>").alias("names"))
-    fitting = F.filter("names", lambda name: patterns.fits(name, F.col("t.plain"), F.col("t.regex")))
+    translated = {"plain": patterns.plain_text(pattern), "regex": patterns.to_regex(pattern)}
+    tests = columns(spark, x=terms).withColumns(translated)
+    fitting = F.filter(F.lit(names), lambda name: patterns.fits(name, F.col("plain"), F.col("regex")))
     found = dict(tests.select("x", fitting).collect())
     assert found == {term: [name for name in names if brute_force.like(name, term)] for term in terms}
 
@@ -76,14 +76,20 @@ def test_next_link(spark, link, expected):
 
 
 def test_page_numbers(spark):
-    urls = ["u?page=7", "u?per_page=9&page=08#x", "u?per_page=9", "u?page=", "u?page=2x", "u?page=-1", "u?page=" + "9" * 30]
+    urls = [
+        "u?page=7", "u?per_page=9&page=08#x", "u?per_page=9", "u?page=", "u?page=2x", "u?page=-1",
+        "u?page=" + "9" * 30,
+    ]
     assert evaluate(spark, links.page_number("x"), urls) == [7, 8, None, None, None, None, None]
     assert evaluate(spark, links.with_page("x", F.lit(3)), urls[:2]) == ["u?page=3", "u?per_page=9&page=3#x"]
 
 
 def test_the_gate_wants_one_complete_json_value(spark):
     # Deliberately broken bodies, made up for this test.
-    invalid = [None, "", " ", "{} junk", "{}]", "1,2", "{}{}", "NaN", "[1,]", "{'a':1}", '"a\tb"', "01", '{"a":1', "﻿{}"]
+    invalid = [
+        None, "", " ", "{} junk", "{}]", "1,2", "{}{}", "NaN", "[1,]", "{'a':1}", '"a\tb"', "01", '{"a":1',
+        "\ufeff{}",
+    ]
     valid = ["{}", " {}\r\n", "null", "0", '"x"', "[]", '{"a":1,"a":2}', '{"cards":[1],"cards":[1,null]}']
     responses = [response(1, number, body=body) for number, body in enumerate(invalid + valid)]
     verdicts = inspect(frame(spark, "api_responses", responses)).select("page", "problem", "card_count").collect()

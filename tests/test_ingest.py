@@ -6,6 +6,7 @@ import urllib.error
 import urllib.request
 from collections import Counter
 from email.message import Message
+from operator import itemgetter
 
 import pytest
 
@@ -13,6 +14,7 @@ from cardlake.cards import HTTP_TIMEOUT, JSON_KEYS
 from cardlake.plans.ingest import audit, paging
 from cardlake.plans.ingest.daily import run_daily
 from cardlake.plans.ingest.extract import extract, merge_runs
+from cardlake.scratch import checkpoint
 from cardlake.sources import http, paged_json
 from cardlake.storage.lake import Lake
 from cardlake.storage.layers import RawArchive
@@ -37,7 +39,8 @@ def test_a_rerun_replaces_only_its_own_feed_and_day(spark, tmp_path, store):
     runs = [run(1, "a", 5), run(2, "b", 5), run(3, "a", 6)]
     store(archive, *fetched(spark, runs, [response(1, 1, to=2), response(1, 2), response(2, 1), response(3, 1)]))
 
-    reruns = fetched(spark, [run(4, "a", 5), run(5, "b", 5)], [response(4, 1), response(5, 1, to=2), response(5, 2, status=500)])
+    second_fails = [response(4, 1), response(5, 1, to=2), response(5, 2, status=500)]
+    reruns = fetched(spark, [run(4, "a", 5), run(5, "b", 5)], second_fails)
     for _ in range(2):
         store(archive, *reruns)
         assert archived(archive) == {("a", day(5), 4): 1, ("b", day(5), 2): 1, ("a", day(6), 3): 1}
@@ -72,23 +75,22 @@ def test_the_daily_job_day_after_day(spark):
     assert lake.catalog.cards().count() == lake.final.read().count() == 6
 
 
-def test_flattening_keeps_undeclared_keys(spark, odd_dir, sample_dir):
+def test_flattening_keeps_undeclared_keys(spark, data_dir):
     def text(value):
         return "" if value is None else value if isinstance(value, str) else json.dumps(value, separators=(",", ":"))
 
-    for data_dir in (odd_dir, sample_dir):
-        expected = {}
-        for source in sql(data_dir, "SELECT run_id, url, position, card::VARCHAR AS card FROM response_cards").to_pylist():
-            card = json.loads(source.pop("card"))
-            extras = {key: value for key, value in card.items() if key not in JSON_KEYS}
-            expected[tuple(source.values())] = source | {key.lower(): text(card.get(key)) for key in JSON_KEYS if key != "subtypes"} | {
-                "subtype_count": len(card["subtypes"]) if isinstance(card.get("subtypes"), list) else None,
-                "extra_keys": ",".join(sorted(extras)),
-                "extra_json": extras,
-            }
-        flat = audit.flatten_response_cards(spark, data_dir).toArrow().to_pylist()
-        assert len(flat) == len(expected)
-        assert {tuple(row.values())[:3]: row | {"extra_json": json.loads(row["extra_json"])} for row in flat} == expected
+    expected = []
+    for row in sql(data_dir, "SELECT run_id, url, position, card::VARCHAR AS card FROM response_cards").to_pylist():
+        card = json.loads(row.pop("card"))
+        row |= {key.lower(): text(card.get(key)) for key in JSON_KEYS if key != "subtypes"}
+        row["subtype_count"] = len(card["subtypes"]) if isinstance(card.get("subtypes"), list) else None
+        extras = {key: value for key, value in card.items() if key not in JSON_KEYS}
+        expected.append(row | {"extra_keys": ",".join(sorted(extras)), "extra_json": extras})
+
+    flat = audit.flatten_response_cards(spark, data_dir).toArrow().to_pylist()
+    decoded = [row | {"extra_json": json.loads(row["extra_json"])} for row in flat]
+    place = itemgetter("run_id", "url", "position")
+    assert sorted(decoded, key=place) == sorted(expected, key=place)
 
 
 def made_up_api(log_path, pages=5, broken=()):
@@ -128,7 +130,7 @@ def test_a_live_chain_stops_at_a_failure_a_loop_or_the_cap(tmp_path):
 
 def test_numbered_pages_are_each_requested_once(spark, tmp_path):
     runs, log = frame(spark, "fetch_runs", [run(1)]), tmp_path / "requests"
-    landed = frame(spark, "api_responses", paging.fetch_numbered(runs, made_up_api(log, broken=[2])).toArrow().to_pylist())
+    landed = checkpoint(paging.fetch_numbered(runs, made_up_api(log, broken=[2])))
     assert requested(log) == {url(number): 1 for number in range(1, 6)}
     assert rows(paging.account_for_pages(runs, landed), "outcome", "card_count") == {("ok", 1): 4, ("failed", None): 1}
 

@@ -12,7 +12,7 @@ from cardlake.plans.archive import upkeep
 from cardlake.plans.history import versions
 from cardlake.plans.publish import cleaning, export, merging
 from cardlake.plans.quality import losses
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.catalog import CardCatalog, ServingTable, unique_name
 from cardlake.storage.database import embedded_database, read_table
 from cardlake.storage.layers import FinalLayer, RawArchive
@@ -68,7 +68,8 @@ def test_a_backfill_survives_a_stop_and_leaves_finished_days_alone(spark, archiv
 
 
 def test_a_rejected_day_is_reported_and_changes_nothing(spark, final, serving):
-    final.replace(frame(spark, "final_cards", [final_card(1, "x" * 255 + "  "), final_card(2, "fits"), final_card(2, "x" * 256)]))
+    cards = [final_card(1, "x" * 255 + "  "), final_card(2, "fits"), final_card(2, "x" * 256)]
+    final.replace(frame(spark, "final_cards", cards))
     assert export.export_days(final, serving) == export.ExportReport(day(1), {day(2): 1})
     assert export.export_days(final, serving, [day(2)]) == export.ExportReport(None, {day(2): 1})
     assert values(spark.table(serving.name), "name") == ["x" * 255]
@@ -76,10 +77,10 @@ def test_a_rejected_day_is_reported_and_changes_nothing(spark, final, serving):
 
 def test_upserting_twice_gives_the_same_cards(spark, odd_dir, tmp_path):
     serving = ServingTable(spark, str(tmp_path / "serving"), unique_name("cards"), extra="action string")
-    serving.publish(tables.read(spark, odd_dir, "served_cards").withColumn("action", F.lit("kept")))
+    serving.publish(InputTables(spark, odd_dir).served_cards().withColumn("action", F.lit("kept")))
     quarantine = FinalLayer(spark, str(tmp_path / "quarantine"), lineage="wide_columns string")
     for _ in range(2):
-        merging.upsert(serving, tables.read(spark, odd_dir, "final_cards"), quarantine)
+        merging.upsert(serving, InputTables(spark, odd_dir).final_cards(), quarantine)
         assert rows(serving.read(), *SERVING_COLUMNS) == rows(stated(odd_dir, "upsert_serving_table"), *SERVING_COLUMNS)
     assert quarantine.read().count() == sum(values(stated(odd_dir, "width_violations"), "row_count"))
 
@@ -89,7 +90,8 @@ def test_every_element_is_either_fit_or_set_aside(spark, tmp_path):
     pages = [page(1, 1, None, card("ok"), card("bare", imageurl=None), card("wide", rarity="r" * 51, artist="a" * 256))]
     losses.set_aside_unfit(frame(spark, "raw_pages", pages), quarantine, fit)
     expected = {(1, "no_card", ""): 1, (3, "no_image", ""): 1, (4, "too_wide", "artist,rarity"): 1}
-    assert (rows(quarantine.read(), "position", "reason", "wide_columns"), values(fit.read(), "name")) == (expected, ["ok"])
+    assert rows(quarantine.read(), "position", "reason", "wide_columns") == expected
+    assert values(fit.read(), "name") == ["ok"]
 
     losses.set_aside_unfit(frame(spark, "raw_pages", [page(1, 1, card("mended"))]), quarantine, fit)
     assert (quarantine.read().count(), values(fit.read(), "name")) == (0, ["mended"])
@@ -97,8 +99,9 @@ def test_every_element_is_either_fit_or_set_aside(spark, tmp_path):
 
 class TestCompaction:
     def test_nothing_is_lost(self, spark, odd_dir, tmp_path):
-        archive, compacted = RawArchive(spark, str(tmp_path / "raw")), upkeep.columnar_archive(spark, str(tmp_path / "new"))
-        pages, extra = tables.raw_pages(spark, odd_dir), '{"cards":[{"id":"x","foil":true}]}'
+        archive = RawArchive(spark, str(tmp_path / "raw"))
+        compacted = upkeep.columnar_archive(spark, str(tmp_path / "new"))
+        pages, extra = InputTables(spark, odd_dir).raw_pages(), '{"cards":[{"id":"x","foil":true}]}'
         archive.import_pages(pages)
         archive.replace(columns(spark, snapshot_date=[day(30)], page=[extra]))
         upkeep.compact(archive, compacted)
@@ -143,7 +146,7 @@ def test_expiry_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
 
 
 def test_merging_the_history_in_steps_gives_the_same_table(spark, odd_dir, tmp_path):
-    pages, history = tables.raw_pages(spark, odd_dir), versions.history_table(spark, str(tmp_path))
+    pages, history = InputTables(spark, odd_dir).raw_pages(), versions.history_table(spark, str(tmp_path))
     for last in (day(-9), day(-8), day(-8), day(-4)):
         versions.merge_days(history, pages.where(F.col("snapshot_date") <= last))
     with stopping_before_commit(history), pytest.raises(Stopped):
@@ -154,9 +157,20 @@ def test_merging_the_history_in_steps_gives_the_same_table(spark, odd_dir, tmp_p
         versions.merge_days(history, frame(spark, "raw_pages", [page(1, -2, card("x"))]))
 
 
+def test_snapshots_in_calendar_folders_can_be_imported(archive, tmp_path):
+    folder = tmp_path / "old" / "2025" / "01" / "02" / "cards_2025-01-02.json"
+    folder.mkdir(parents=True)
+    (folder / "part-0.json").write_text('{"cards":[{"name":"x","foil":true}]}\n\n{"cards":[{"name":"y"}]}\n')
+    for _ in range(2):
+        cli.main(["import", "--source", str(tmp_path / "old"), "--raw", archive.root])
+    inferred = archive.inferred_pages([day(2)]).select("feed", F.inline("page.cards"))
+    expected = {("a", "b", None): 1, ("cards", "x", True): 1, ("cards", "y", None): 1}
+    assert rows(inferred, "feed", "name", "foil") == expected
+
+
 def test_the_commands_work_together(spark, tmp_path, capsys):
-    runs, responses = [run(1, "a", 5), run(2, "a", 20)], [response(1, 1, "Old Ring"), response(2, 1, "Ash Ring", "Bell")]
-    write_tables(tmp_path, fetch_runs=runs, api_responses=responses)
+    responses = [response(1, 1, "Old Ring"), response(2, 1, "Ash Ring", "Bell")]
+    write_tables(tmp_path, fetch_runs=[run(1, "a", 5), run(2, "a", 20)], api_responses=responses)
     derby, table = embedded_database(spark), unique_name("cards")
 
     def command(line):

@@ -19,10 +19,11 @@ from tests.support import card, columns, frame, page, plan, response, rows, run,
 
 def test_cleaning(spark):
     scout = card("Scout", subtypes=["Elf", "Scout"], text="one\ntwo", artist=" A. Vale ", rarity="Common")
+    aura = card("Aura", subtypes=["a", None, "", "b"])
     pages = [
         page(1, 1, scout, scout),
         page(2, 1, card("Null", imageurl=None), card("Empty", imageurl=""), None),
-        page(3, 1, card("Blank", subtypes=[], imageurl=" "), {"imageurl": "u"}, card("Aura", subtypes=["a", None, "", "b"])),
+        page(3, 1, card("Blank", subtypes=[], imageurl=" "), {"imageurl": "u"}, aura),
         page(4, 1),
         page(5, 1) | {"cards": None},
     ]
@@ -50,7 +51,8 @@ def test_folding_names_refuses_a_clash(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_is_a_join(spark, as_if_large, how):
     keys = [1] * 100 + [2] * 20 + [3, 4] + [None] * 30
-    many = columns(spark, key=keys, row=[at % 50 for at in range(len(keys))]).withColumn("key", F.col("key").cast("int"))
+    many = columns(spark, key=keys, row=[at % 50 for at in range(len(keys))])
+    many = many.withColumn("key", F.col("key").cast("int"))
     facts = columns(spark, key=[1, 1, 3, 5, None], fact=list("abcde"))
     joined = joins.lookup(many, facts, "key", how)
     assert "Broadcast" not in plan(joined)
@@ -94,7 +96,7 @@ def test_components_of_long_chains_and_a_hub(spark):
     members = [order[:400], order[400:402], order[402:]]
     pairs = [*zip(members[0], members[0][1:]), tuple(members[1]), *((members[2][0], node) for node in members[2][1:])]
     links = columns(spark, high=[max(pair) for pair in pairs], low=[min(pair) for pair in pairs])
-    assert rows(components(links)) == {(node, min(group)): 1 for group in members for node in group if node != min(group)}
+    assert rows(components(links)) == {(node, min(group)): 1 for group in members for node in sorted(group)[1:]}
 
 
 def walked(spark, responses, run_ids):
@@ -121,27 +123,31 @@ def test_every_way_to_link_four_pages(spark):
 def test_a_long_chain_whose_page_numbers_are_no_help(spark):
     path = [1, *random.Random(0).sample(range(2, 300), 298)]
     responses = [response(1, at, to=to) for at, to in zip(path, [*path[1:], path[100]])]
-    assert walked(spark, responses, [1])[1] == [(hop, url(at), "loop" if hop == 299 else None) for hop, at in enumerate(path, 1)]
+    expected = [(hop, url(at), "loop" if hop == 299 else None) for hop, at in enumerate(path, 1)]
+    assert walked(spark, responses, [1]) == {1: expected}
 
 
 def test_the_page_cap(spark):
     def chain(run_id, length):
         return [response(run_id, at, to=at + 1 if at < length else None) for at in range(1, length + 1)]
 
-    responses = [*chain(1, 1), *chain(2, 11), *chain(3, 15)[:12], *chain(4, 4)[:3], response(4, 4, to=3), *chain(5, 15)[:10]]
+    looping = [*chain(4, 4)[:3], response(4, 4, to=3)]
+    responses = [*chain(1, 1), *chain(2, 11), *chain(3, 15)[:12], *looping, *chain(5, 15)[:10]]
     runs = frame(spark, "fetch_runs", [run(run_id) for run_id in range(1, 6)])
     fetched = chains.fetches(runs, frame(spark, "api_responses", responses), page_cap=11)
-    paths = {1: [1], 2: range(1, 12), 3: range(1, 12), 4: [1, 2, 3, 4, 3, 4, 3, 4, 3, 4, 3]}
+    paths = {1: [1], 2: range(1, 12), 3: range(1, 12), 4: [1, 2, 3, 4, 3, 4, 3, 4, 3, 4, 3], 5: range(1, 12)}
     expected = {(run_id, fetch_no, url(at)): 1 for run_id, path in paths.items() for fetch_no, at in enumerate(path, 1)}
     assert rows(fetched, "run_id", "fetch_no", "url") == expected
+    assert rows(fetched.where("is_failure"), "run_id", "fetch_no") == {(5, 11): 1}
 
 
 def test_matching_finds_each_fitting_pair_once(spark):
     choose = random.Random(0)
-    names = sorted({"".join(choose.choices("aAb🜂%", [5, 2, 5, 1, 1], k=choose.randrange(16))) for _ in range(200)})
-    terms = sorted({"".join(choose.choices("ab🜂%_\\", [8, 8, 1, 1, 1, 1], k=choose.randrange(1, 13))) for _ in range(300)})
-    pairs = match(columns(spark, term=terms).withColumn("pattern", term_pattern("term")), columns(spark, name=[*names, None]))
-    assert rows(pairs, "term", "name") == {(term, name): 1 for term in terms for name in names if brute_force.like(name, term)}
+    names = sorted({"".join(choose.choices("aaaAbbbb🜂%", k=choose.randrange(16))) for _ in range(200)})
+    terms = sorted({"".join(choose.choices("ab" * 8 + "🜂%_\\", k=choose.randrange(1, 13))) for _ in range(300)})
+    patterns = columns(spark, term=terms).withColumn("pattern", term_pattern("term"))
+    expected = {(term, name): 1 for term in terms for name in names if brute_force.like(name, term)}
+    assert rows(match(patterns, columns(spark, name=[*names, None])), "term", "name") == expected
 
 
 def test_all_strings_within_two_edits_meet(spark):

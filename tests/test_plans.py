@@ -5,12 +5,12 @@ import re
 import pytest
 
 from cardlake.operators.records import clean
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from tests.support import job, plan
 
 
 def test_cleaning_has_no_shuffle_and_no_python(spark, sample_dir):
-    physical = plan(clean(tables.raw_pages(spark, sample_dir), "snapshot_date"))
+    physical = plan(clean(InputTables(spark, sample_dir).raw_pages(), "snapshot_date"))
     assert not re.search("Exchange|Python", physical)
 
 

@@ -6,16 +6,11 @@ import pytest
 
 from cardlake.cards import ANSWER_SIZE, SERVING_COLUMNS
 from cardlake.plans.search import browser, indexes, literal, terms
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from tests import brute_force
 from tests.support import arrow, frame, read_rows, request, rows, values
 
 
-@pytest.fixture(params=["odd_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def assert_is_an_answer(answer, matching):
     answer = answer.toArrow()
     assert values(answer, "hit_no") == list(range(1, min(len(matching), ANSWER_SIZE) + 1))
@@ -47,10 +42,11 @@ def test_display_defaults_can_be_applied_twice(spark, odd_dir):
 def test_the_trigram_index_finds_what_a_scan_does(spark, odd_dir, tmp_path):
     index = indexes.trigram_table(spark, str(tmp_path))
     indexes.build_trigram_index(index, frame(spark, "served_cards", [{"name": "Stale Ring"}]))
-    indexes.build_trigram_index(index, tables.read(spark, odd_dir, "served_cards"))
+    indexes.build_trigram_index(index, InputTables(spark, odd_dir).served_cards())
     names = brute_force.name_counts(read_rows(odd_dir, "served_cards"))
     for text in ("RING", "h ring", "00%", "zzz"):
-        assert values(indexes.names_containing(index, text), "name") == sorted(n for n in names if text.lower() in n.lower())
+        scanned = sorted(name for name in names if text.lower() in name.lower())
+        assert values(indexes.names_containing(index, text), "name") == scanned
 
 
 def test_accent_blind_search(spark, data_dir):
@@ -77,9 +73,11 @@ def test_spelling_suggestions(spark, data_dir):
 
 
 def test_frequent_terms_stay_within_their_bounds_when_the_sketch_overflows(spark):
-    typed = [f"rare {at}" for at in range(40_000)] + [f" Often {count}" for count in range(150, 300, 10) for _ in range(count)]
+    typed = [f"rare {at}" for at in range(40_000)]
+    typed += [f" Often {count}" for count in range(150, 300, 10) for _ in range(count)]
     log = [request(at, term) for at, term in enumerate([*typed, None, " "])]
     true, total = brute_force.term_counts(log), len(typed)
     found = terms.frequent_terms(frame(spark, "search_requests", log + log[-500:])).collect()
-    assert {t for t, n in true.items() if n >= 0.005 * total} <= {row.term for row in found} <= {t for t, n in true.items() if n >= 0.004 * total}
+    required, allowed = ({term for term in true if true[term] >= share * total} for share in (0.005, 0.004))
+    assert required <= {row.term for row in found} <= allowed
     assert all(abs(row.estimate - true[row.term]) <= 0.001 * total and row.total_requests == total for row in found)

@@ -18,7 +18,11 @@ from tests.support import (
     Stopped, arrow, card, columns, day, final_card, frame, page, plan, rows, stopping_before_commit, values,
 )
 
-AWKWARD = ["", " ", " a ", "\\N", "null", '"', '""', "\\", '\\"', ",", "\r", "\n", "a\r\nb", "\x00", '\x00"', "﻿a", "#", "🜂"]
+AWKWARD = [
+    "", " ", " a ", "\\N", "null", '"', '""', "\\", '\\"', ",", "\r", "\n", "a\r\nb", "\x00", '\x00"', "\ufeffa", "#",
+    "🜂",
+]
+MIXTURES = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4), max_size=4).map("".join)
 
 
 def cards(spark, *named):
@@ -82,7 +86,7 @@ def test_a_filter_on_the_day_prunes_folders(final):
 
 @pytest.mark.parametrize("fmt", FORMAT_OPTIONS)
 @settings(max_examples=3, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
-@given(more=st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4), max_size=4).map("".join), min_size=40, max_size=60))
+@given(more=st.lists(MIXTURES, min_size=40, max_size=60))
 def test_every_format_keeps_every_string(spark, fmt, more):
     written = [final_card(1, "") | dict.fromkeys(SERVING_COLUMNS, value) for value in AWKWARD + more]
     layer = FinalLayer(spark, new_folder(spark, "formats"), fmt)
@@ -93,7 +97,8 @@ def test_every_format_keeps_every_string(spark, fmt, more):
 def test_the_archive_keeps_pages_as_they_were_fetched(spark, tmp_path):
     pages = ['{"cards":[{"id":"é🜂","extra":{"n":1.50}}],"page":2}', '"text"', "null", '{\r\n"cards": []\n}']
     archive, at = RawArchive(spark, str(tmp_path)), datetime(2025, 3, 9, 2, 30, 0, 1)
-    archive.replace(columns(spark, page=pages, feed=['é,"page":}'] * 4, landed_at=[at] * 4, snapshot_date=[day(1)] * 4))
+    header = dict(feed=['é,"page":}'] * 4, landed_at=[at] * 4, snapshot_date=[day(1)] * 4)
+    archive.replace(columns(spark, page=pages, **header))
     archive.replace(archive.read())
     expected = {(text.replace("\r", " ").replace("\n", " "), 'é,"page":}', at): 1 for text in pages}
     assert rows(archive.read(), "page", "feed", "landed_at") == expected

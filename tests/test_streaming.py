@@ -2,15 +2,18 @@
 
 import json
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardlake.sources import tables
+from cardlake.sources.tables import InputTables
 from cardlake.storage.layers import FinalLayer, RawArchive
 from cardlake.streaming import pages, requests, responses
-from tests.support import arrow, card, day, frame, page, read_rows, request, rows, stated, stopping_before_commit, values
+from tests.support import (
+    arrow, card, day, frame, page, read_rows, request, rows, stated, stopping_before_commit, values,
+)
 
 
 class Inbox:
@@ -19,7 +22,7 @@ class Inbox:
     def __init__(self, spark, tmp_path, table):
         self.folder, self.table = tmp_path / f"{table}.parquet", table
         self.folder.mkdir()
-        self.stream = tables.stream(spark, str(tmp_path), table, files_per_batch=1)
+        self.stream = InputTables(spark, str(tmp_path)).stream(table, files_per_batch=1)
 
     def deliver(self, delivery):
         pq.write_table(arrow(self.table, delivery), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
@@ -27,7 +30,8 @@ class Inbox:
 
 def landing(spark, root, _):
     archive, quarantine = RawArchive(spark, f"{root}/raw"), responses.quarantine_table(spark, f"{root}/bad")
-    return lambda stream: responses.start_landing(stream, archive, quarantine), quarantine, lambda: responses.landing_report(archive, quarantine)
+    report = partial(responses.landing_report, archive, quarantine)
+    return lambda stream: responses.start_landing(stream, archive, quarantine), quarantine, report
 
 
 def health(spark, root, _):
@@ -56,7 +60,7 @@ def serving(spark, root, _):
 
 
 def answers(spark, root, data_dir):
-    table, cards = requests.answer_table(spark, root), tables.read(spark, data_dir, "served_cards")
+    table, cards = requests.answer_table(spark, root), InputTables(spark, data_dir).served_cards()
     return lambda stream: requests.start_answers(stream, cards, table), table, table.read
 
 
@@ -111,7 +115,8 @@ def test_shuffled_deliveries_with_stops(spark, odd_dir, tmp_path, name):
 
 def test_a_newer_snapshot_without_cards_keeps_older_pages_out(spark, tmp_path):
     inbox, table = Inbox(spark, tmp_path, "raw_pages"), pages.feed_cards_table(spark, str(tmp_path / "out"))
-    for delivery in ([page(1, 1, card("old")), page(2, 1, card("other"), feed="b")], [page(3, 2)], [], [page(4, 1, card("late"))]):
+    first = [page(1, 1, card("old")), page(2, 1, card("other"), feed="b")]
+    for delivery in (first, [page(3, 2)], [], [page(4, 1, card("late"))]):
         inbox.deliver(delivery)
     pages.start_serving(inbox.stream, table).awaitTermination()
     assert rows(table.read(), "name", "snapshot_date") == {("other", day(1)): 1}
@@ -122,16 +127,18 @@ def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path):
     inbox.deliver([request(1, " first", 700), request(2, None, 760), request(3, "next", 790.001)])
     inbox.deliver([request(4, "tie", 730), request(5, " last ", 730), request(1, " first", 700)])
     requests.start_sessions(inbox.stream, table).awaitTermination()
-    assert rows(requests.stored_sessions(table), "request_count", "list_count", "last_term") == {(4, 1, " last "): 1, (1, 0, "next"): 1}
+    stored = rows(requests.stored_sessions(table), "request_count", "list_count", "last_term")
+    assert stored == {(4, 1, " last "): 1, (1, 0, "next"): 1}
 
 
 def test_answers_are_json_arrays_of_cards(spark, tmp_path):
     inbox, table = Inbox(spark, tmp_path, "search_requests"), requests.answer_table(spark, str(tmp_path / "out"))
     served = [{"name": "Ring"}] * 102 + [{"name": "Bell", "text": '"é"\n'}, {"name": None}]
-    inbox.deliver([request(1, "bell"), request(2, "ring"), request(3, None), request(4, " "), request(5, "list"), request(6, "%")])
+    inbox.deliver([request(at, term) for at, term in enumerate(["bell", "ring", None, " ", "list", "%"], 1)])
     requests.start_answers(inbox.stream, frame(spark, "served_cards", served), table).awaitTermination()
 
     stored = sorted(table.read().collect())
     assert json.loads(stored[0].cards) == arrow("served_cards", served[102:103]).to_pylist()
-    assert [len(json.loads(row.cards)) for row in stored] == [row.shown_rows for row in stored] == [1, 102, 102, 0, 0, 102]
+    assert [row.shown_rows for row in stored] == [1, 102, 102, 0, 0, 102]
+    assert all(len(json.loads(row.cards)) == row.shown_rows for row in stored)
     assert values(table.read().where("is_cut"), "request_id") == [3, 6]
