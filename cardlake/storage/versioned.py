@@ -142,9 +142,10 @@ class VersionedTable:
         grown = {label: base.folders.get(label, []) + folders for label, folders in written.items()}
         self._commit(base, base.folders | grown, notes)
 
-    def consolidate(self, partitions: Iterable[Partition] | None = None) -> None:
-        """Rewrite those of the given or of all partitions that appending has spread over several folders."""
-        scattered = [partition for partition, folders in self.locations(partitions).items() if len(folders) > 1]
+    def consolidate(self, partitions: Iterable[Partition] | None = None, most_folders: int = 1) -> None:
+        """Rewrite those of the given or of all partitions that appending has spread over too many folders."""
+        located = self.locations(partitions)
+        scattered = [partition for partition, folders in located.items() if len(folders) > most_folders]
         if scattered:
             self.replace(self.read(scattered))
 

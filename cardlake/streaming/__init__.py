@@ -1,7 +1,7 @@
 """Jobs that keep stored tables up to date while files arrive.
 
-A row counts however late it comes, so no job has a watermark. Spark's state holds only the keys
-that have been seen, to drop redeliveries; the results themselves live in the stored tables.
+A row counts however late it comes, so no job has a watermark. Instead of state that would grow for
+ever, each job keeps what it knows in its tables, and a batch opens only the partitions it concerns.
 
 Each ``start_*`` function returns the running query. By default it stops once it has caught up; pass
 a ``trigger`` such as ``{"processingTime": "1 minute"}`` to keep it running.

@@ -11,60 +11,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardlake.storage.catalog import unique_name
 from cardlake.storage.versioned import Partition, VersionedTable
 
 Trigger = Mapping[str, str | bool] | None
 
+# Stores one batch, given its rows and its number.
+Apply = Callable[[DataFrame, int], object]
+
 # Reduces rows of a table's shape to one per key, whether they are stored ones or new.
 Combine = Callable[[DataFrame], DataFrame]
 
 # Keyed tables are cut in this many buckets by default, and a batch rewrites only those it touches.
 BUCKETS = 16
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A day's seen keys are merged into one folder once they lie in more than this many.
+_MOST_KEY_FOLDERS = 32
 
 
-def start(
-    stream: DataFrame, table: VersionedTable, apply: Callable[[DataFrame, int], None], trigger: Trigger = None
-) -> StreamingQuery:
+def start(stream: DataFrame, table: VersionedTable, apply: Apply, trigger: Trigger = None) -> StreamingQuery:
     """Run ``apply`` on every batch. The checkpoint lies inside ``table``, whose batch numbers it matches."""
-    spark, view = stream.sparkSession, unique_name("batch")
-
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        # A batch belongs to a copy of the session in which Spark has turned adaptive execution off.
-        # Passing it through a view hands it to the caller's session.
-        batch.createOrReplaceGlobalTempView(view)
-        try:
-            apply(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), batch_id)
-        finally:
-            spark.catalog.dropGlobalTempView(view)
-
-    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", f"{table.root}/_stream")
-    chosen_store = spark.conf.get(_STATE_STORE, None)
-    # Unlike the default store, RocksDB keeps the seen keys off the heap. A query copies the settings.
-    spark.conf.set(_STATE_STORE, chosen_store or _ROCKSDB)
-    try:
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
-    finally:
-        if chosen_store is None:
-            spark.conf.unset(_STATE_STORE)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # This session is the query's own copy. Without the setting, a small cached batch keeps all
+        # shuffle partitions and is written as that many tiny files.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        apply(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{table.root}/_stream")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_merging(
-    stream: DataFrame, table: VersionedTable, combine: Combine, trigger: Trigger = None
+def start_distinct(
+    stream: DataFrame, keys: list[str], time: str, table: VersionedTable, apply: Apply, trigger: Trigger = None
 ) -> StreamingQuery:
-    """`merge` every batch into ``table``."""
-    return start(stream, table, lambda batch, batch_id: merge(table, batch_id, batch, combine), trigger)
+    """Like `start`, but ``apply`` sees only the first delivery of each key, however late a repeat comes.
+
+    A repeat is a copy, so it has the same ``time``. The seen keys are therefore stored by day, and a
+    batch is compared with its own days only. Spark's streaming ``dropDuplicates`` would have to keep
+    every key of all time at hand, and sends all copies of a row to one task.
+    """
+    schema = f"{stream.select(keys).schema.toDDL()}, key_day date"
+    seen = VersionedTable(table.spark, f"{table.root}/_seen", schema, "key_day")
+
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        # The keys are stored last, so until then a replayed batch finds the same rows new.
+        if is_applied(seen, batch_id):
+            return
+        with held(batch.dropDuplicates(keys).withColumn("key_day", F.to_date(time))) as distinct:
+            days = seen.partitions_of(distinct)
+            with held(seen.read(days).join(distinct.select(keys), keys, "left_semi")) as repeats:
+                new = distinct.join(repeats, keys, "left_anti")
+                apply(new.drop("key_day"), batch_id)
+                append(seen, batch_id, new.select(*keys, "key_day").hint("rebalance", "key_day"))
+        seen.consolidate(days, _MOST_KEY_FOLDERS)
+        seen.discard_own_unused()
+
+    return start(stream, table, apply_once, trigger)
 
 
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a batch's rows once for several uses, which also lets Spark commit its state."""
+    """Cache rows that a batch uses several times. If an executor is lost, Spark computes them again."""
     rows.persist()
     try:
-        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -34,7 +34,11 @@ def start_upserts(
 ) -> StreamingQuery:
     """Keep each id's last occurrence that has an image. A late page of an older day overwrites nothing."""
     cards = clean(pages, "id", "snapshot_date", "page_id", "position").select("*", batches.bucket_of("id", buckets))
-    return batches.start_merging(cards, latest, last_occurrences, trigger)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        batches.merge(latest, batch_id, batch, last_occurrences)
+
+    return batches.start(cards, latest, update, trigger)
 
 
 def feed_cards_table(spark: SparkSession, root: str) -> VersionedTable:

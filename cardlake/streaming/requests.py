@@ -36,20 +36,24 @@ def start_answers(
     requests: DataFrame, cards: DataFrame, answers: VersionedTable, trigger: batches.Trigger = None
 ) -> StreamingQuery:
     """Answer each request once from ``cards``: a 'list' without a term, else a 'search' or 'rejected'."""
-    distinct = requests.select("request_id", trim_white_space("term").alias("term")).dropDuplicates(["request_id"])
-    kind = F.when(F.col("term").isNull(), _LIST).when(F.col("term") == "", "rejected").otherwise("search")
+    term = F.col("term")
+    kind = F.when(term.isNull(), _LIST).when(term == "", "rejected").otherwise("search")
     # Other kinds are looked up under their own name, which no pattern can be: those begin with a wildcard.
-    pattern = F.when(kind == "search", term_pattern("term")).otherwise(kind)
+    pattern = F.when(kind == "search", term_pattern(term)).otherwise(kind)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        with batches.held(batch) as asked:
-            if not batches.is_applied(answers, batch_id):
-                encoded = _encoded_answers(asked.where(F.col("kind") == "search").select("pattern").distinct(), cards)
-                answered = lookup(asked, encoded, "pattern", "left").fillna(_NO_CARDS)
-                batches.append(answers, batch_id, answered)
+        encoded = _encoded_answers(batch.where(F.col("kind") == "search").select("pattern").distinct(), cards)
+        batches.append(answers, batch_id, lookup(batch, encoded, "pattern", "left").fillna(_NO_CARDS))
 
-    classified = distinct.select("request_id", kind.alias("kind"), pattern.alias("pattern"))
-    return batches.start(classified, answers, answer, trigger)
+    trimmed = requests.withColumn("term", trim_white_space(term))
+    classified = trimmed.select("request_id", "requested_at", kind.alias("kind"), pattern.alias("pattern"))
+    return _start(classified, answers, answer, trigger)
+
+
+def _start(
+    requests: DataFrame, table: VersionedTable, apply: batches.Apply, trigger: batches.Trigger
+) -> StreamingQuery:
+    return batches.start_distinct(requests, ["request_id"], "requested_at", table, apply, trigger)
 
 
 def _encoded_answers(patterns: DataFrame, cards: DataFrame) -> DataFrame:
@@ -83,7 +87,6 @@ def start_trends(
 ) -> StreamingQuery:
     """Keep the term counts of sliding day-long windows, and the ten top terms of each."""
     terms = requests.select("request_id", "requested_at", F.lower(trim_white_space("term")).alias("term"))
-    distinct = terms.where(F.col("term") != "").dropDuplicates(["request_id"])
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("day", "window_start", "term").agg(F.sum("request_count").alias("request_count"))
@@ -98,7 +101,7 @@ def start_trends(
         top = _top_terms(counts.read(days), counts.read(day - _DAY for day in days))
         batches.replace(trends, batch_id, top, days)
 
-    return batches.start(distinct, counts, update, trigger)
+    return _start(terms.where(F.col("term") != ""), counts, update, trigger)
 
 
 def _top_terms(counts: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -117,7 +120,6 @@ def session_table(spark: SparkSession, root: str) -> VersionedTable:
 
 def start_sessions(requests: DataFrame, sessions: VersionedTable, trigger: batches.Trigger = None) -> StreamingQuery:
     """Keep each visitor's sessions. A late request may extend one, or join two."""
-    known = requests.where(F.col("visitor_id").isNotNull()).drop("logged_at").dropDuplicates(["request_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         points = batch.select(
@@ -138,7 +140,7 @@ def start_sessions(requests: DataFrame, sessions: VersionedTable, trigger: batch
             numbered = _number_sessions(sessions.read(days).unionByName(pieces))
             batches.replace(sessions, batch_id, _join_pieces(numbered), days)
 
-    return batches.start(known, sessions, update, trigger)
+    return _start(requests.dropna(subset="visitor_id").drop("logged_at"), sessions, update, trigger)
 
 
 def _number_sessions(pieces: DataFrame) -> DataFrame:

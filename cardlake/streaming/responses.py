@@ -14,6 +14,9 @@ from cardlake.streaming import batches
 
 _THROTTLED = 429
 
+_RUN_COUNTS = "expected_pages bigint, failed_responses bigint"
+_RUN_TAIL = "last_fetched_at timestamp_ntz, bucket int"
+
 
 def quarantine_table(spark: SparkSession, root: str) -> VersionedTable:
     """A table for the responses that fail the gate, whole and with their ``problem``."""
@@ -27,19 +30,30 @@ def start_landing(
     """Append each response once, by the day it was fetched: a good one to the archive, a bad one apart."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        judged = inspect(batch).select(*batch.columns, "problem", F.to_date("fetched_at").alias("fetch_date"))
-        with batches.held(judged):
-            pages = judged.where(F.col("problem").isNull()).select(
-                *RESPONSE_KEY,
-                F.col("page").alias("page_id"),
-                F.col("fetched_at").alias("landed_at"),
-                F.col("body").alias("page"),
-                F.col("fetch_date").alias("snapshot_date"),
-            )
-            batches.append(archive, batch_id, pages)
-            batches.append(quarantine, batch_id, judged.where(F.col("problem").isNotNull()))
+        pages = batch.where(F.col("problem").isNull()).select(
+            *RESPONSE_KEY,
+            F.col("page").alias("page_id"),
+            F.col("fetched_at").alias("landed_at"),
+            F.col("body").alias("page"),
+            F.col("fetch_date").alias("snapshot_date"),
+        )
+        batches.append(archive, batch_id, pages)
+        batches.append(quarantine, batch_id, batch.where(F.col("problem").isNotNull()))
+
+    judged = inspect(responses).select(*responses.columns, "problem", F.to_date("fetched_at").alias("fetch_date"))
+    return batches.start_distinct(judged, RESPONSE_KEY, "fetched_at", archive, land, trigger)
+
 
-    return batches.start(responses.dropDuplicates(RESPONSE_KEY), archive, land, trigger)
+def landing_report(archive: RawArchive, quarantine: VersionedTable) -> DataFrame:
+    """Where each response has gone, and how many cards the landed ones have."""
+    landed = archive.pages().select(
+        *RESPONSE_KEY,
+        F.col("snapshot_date").alias("fetch_date"),
+        F.lit("landed").alias("outcome"),
+        F.coalesce(F.array_size("cards"), F.lit(0)).alias("card_count"),
+    )
+    set_aside = quarantine.read().select(*RESPONSE_KEY, "fetch_date", F.lit("quarantined").alias("outcome"))
+    return landed.unionByName(set_aside, allowMissingColumns=True)
 
 
 def health_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -51,7 +65,6 @@ def health_table(spark: SparkSession, root: str) -> VersionedTable:
 
 def start_health(responses: DataFrame, health: VersionedTable, trigger: batches.Trigger = None) -> StreamingQuery:
     """Keep the API's figures per clock hour. A batch rewrites only the days that it has rows for."""
-    distinct = responses.select(*RESPONSE_KEY, "fetched_at", "status", "elapsed_ms").dropDuplicates(RESPONSE_KEY)
     elapsed = F.when(F.col("status").isNotNull(), F.col("elapsed_ms"))
     summands = {
         "response_count": F.lit(True),
@@ -61,18 +74,22 @@ def start_health(responses: DataFrame, health: VersionedTable, trigger: batches.
         "timed_count": elapsed.isNotNull(),
         "total_ms": elapsed,
     }
-    rows = distinct.select(
-        F.to_date("fetched_at").alias("day"),
-        F.window("fetched_at", "1 hour")["start"].alias("window_start"),
-        *(F.coalesce(value.cast("bigint"), F.lit(0)).alias(name) for name, value in summands.items()),
-        elapsed.alias("max_ms"),
-    )
 
     def combine(hours: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in summands)
         return hours.groupBy("day", "window_start").agg(*sums, F.max("max_ms").alias("max_ms"))
 
-    return batches.start_merging(rows, health, combine, trigger)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            F.to_date("fetched_at").alias("day"),
+            F.window("fetched_at", "1 hour")["start"].alias("window_start"),
+            *(F.coalesce(value.cast("bigint"), F.lit(0)).alias(name) for name, value in summands.items()),
+            elapsed.alias("max_ms"),
+        )
+        batches.merge(health, batch_id, rows, combine)
+
+    timings = responses.select(*RESPONSE_KEY, "fetched_at", "status", "elapsed_ms")
+    return batches.start_distinct(timings, RESPONSE_KEY, "fetched_at", health, update, trigger)
 
 
 def hourly_health(health: VersionedTable) -> DataFrame:
@@ -84,8 +101,7 @@ def hourly_health(health: VersionedTable) -> DataFrame:
 
 def progress_table(spark: SparkSession, root: str) -> VersionedTable:
     """A table for `start_progress`."""
-    counts = "received_pages bigint, expected_pages bigint, failed_responses bigint"
-    schema = f"run_id bigint, {counts}, state string, last_fetched_at timestamp_ntz, bucket int"
+    schema = f"run_id bigint, received_pages bigint, {_RUN_COUNTS}, state string, {_RUN_TAIL}"
     return VersionedTable(spark, root, schema, "bucket")
 
 
@@ -93,36 +109,38 @@ def start_progress(
     responses: DataFrame, progress: VersionedTable, trigger: batches.Trigger = None, buckets: int = batches.BUCKETS
 ) -> StreamingQuery:
     """Keep each run's state: 'failed' after any bad response, else 'complete' or 'waiting' for pages."""
+    # Two URLs may carry the same page number, so the numbers are kept as a set: one bit each, in rows
+    # of 64. That is one row for most runs, and a run with very many pages is spread over many.
+    schema = f"run_id bigint, page_word int, page_bits bigint, {_RUN_COUNTS}, {_RUN_TAIL}"
+    received = VersionedTable(progress.spark, f"{progress.root}/_pages", schema, "bucket")
     announced = F.array_max(F.transform(links.linked_urls("link", "last"), links.page_number))
     facts = inspect(responses).select(
         *RESPONSE_KEY,
-        "page",
-        F.col("problem").isNotNull().alias("is_failed"),
+        F.shiftright("page", 6).alias("page_word"),
+        F.expr("if(page >= 1, shiftleft(1L, page % 64), 0L)").alias("page_bits"),
         F.greatest(F.lit(1), F.col("page"), announced).alias("expected_pages"),
+        F.col("problem").isNotNull().cast("bigint").alias("failed_responses"),
         F.col("fetched_at").alias("last_fetched_at"),
+        batches.bucket_of("run_id", buckets),
     )
-    # Two URLs may carry the same page number. So a response is split into two events, one for its URL
-    # and one for its number, and each is let through the first time only. What passes can be summed.
-    events = facts.withColumn("is_page", F.explode(F.lit([True, False])))
-    events = events.withColumn("event", F.when(F.col("is_page"), F.col("page").cast("string")).otherwise(F.col("url")))
-    firsts = events.drop("url").dropDuplicates(["run_id", "is_page", "event"]).select(
-        "run_id",
-        (F.col("is_page") & (F.col("page") >= 1)).cast("bigint").alias("received_pages"),
-        "expected_pages",
-        (~F.col("is_page") & F.col("is_failed")).cast("bigint").alias("failed_responses"),
-        "last_fetched_at",
-    )
+    totals = [
+        F.max("expected_pages").alias("expected_pages"),
+        F.sum("failed_responses").alias("failed_responses"),
+        F.max("last_fetched_at").alias("last_fetched_at"),
+    ]
 
     def combine(rows: DataFrame) -> DataFrame:
-        runs = rows.groupBy("run_id").agg(
-            *(F.sum(name).alias(name) for name in ("received_pages", "failed_responses")),
-            *(F.max(name).alias(name) for name in ("expected_pages", "last_fetched_at")),
-        )
+        return rows.groupBy("bucket", "run_id", "page_word").agg(F.bit_or("page_bits").alias("page_bits"), *totals)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        touched = batches.merge(received, batch_id, batch, combine)
+        per_run = received.read(touched).groupBy("bucket", "run_id")
+        runs = per_run.agg(F.sum(F.bit_count("page_bits")).alias("received_pages"), *totals)
         is_complete = F.col("received_pages") == F.col("expected_pages")
         state = F.when(F.col("failed_responses") > 0, "failed").when(is_complete, "complete").otherwise("waiting")
-        return runs.select("*", state.alias("state"), batches.bucket_of("run_id", buckets))
+        batches.replace(progress, batch_id, runs.withColumn("state", state), touched)
 
-    return batches.start_merging(firsts, progress, combine, trigger)
+    return batches.start_distinct(facts, RESPONSE_KEY, "last_fetched_at", progress, update, trigger)
 
 
 def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,18 +151,6 @@ def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_report(archive, quarantine)
 
 
-def landing_report(archive: RawArchive, quarantine: VersionedTable) -> DataFrame:
-    """Where each response has gone, and how many cards the landed ones have."""
-    landed = archive.pages().select(
-        *RESPONSE_KEY,
-        F.col("snapshot_date").alias("fetch_date"),
-        F.lit("landed").alias("outcome"),
-        F.coalesce(F.array_size("cards"), F.lit(0)).alias("card_count"),
-    )
-    set_aside = quarantine.read().select(*RESPONSE_KEY, "fetch_date", F.lit("quarantined").alias("outcome"))
-    return landed.unionByName(set_aside, allowMissingColumns=True)
-
-
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the API hour by hour: requests, timeouts, errors and response times."""
     health = health_table(spark, new_folder(spark, "health"))

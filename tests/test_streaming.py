@@ -10,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from cardlake.sources.tables import InputTables
 from cardlake.storage.layers import FinalLayer, RawArchive
-from cardlake.streaming import pages, requests, responses
+from cardlake.streaming import batches, pages, requests, responses
 from tests.support import (
-    arrow, card, day, frame, page, read_rows, request, rows, stated, stopping_before_commit, values,
+    arrow, card, day, frame, page, read_rows, request, response, rows, stated, stopping_before_commit, values,
 )
 
 
@@ -113,6 +113,16 @@ def test_shuffled_deliveries_with_stops(spark, odd_dir, tmp_path, name):
     assert rows(result(), *expected.column_names) == rows(expected)
 
 
+def test_a_repeat_is_dropped_after_the_seen_keys_were_consolidated(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "_MOST_KEY_FOLDERS", 1)
+    inbox, table = Inbox(spark, tmp_path, "api_responses"), responses.progress_table(spark, str(tmp_path / "out"))
+    failed = response(1, 63, status=500)
+    for delivery in ([failed], [response(1, 64), response(1, 64, url="other")], [failed]):
+        inbox.deliver(delivery)
+    responses.start_progress(inbox.stream, table).awaitTermination()
+    assert rows(table.read(), "received_pages", "expected_pages", "failed_responses") == {(2, 64, 1): 1}
+
+
 def test_a_newer_snapshot_without_cards_keeps_older_pages_out(spark, tmp_path):
     inbox, table = Inbox(spark, tmp_path, "raw_pages"), pages.feed_cards_table(spark, str(tmp_path / "out"))
     first = [page(1, 1, card("old")), page(2, 1, card("other"), feed="b")]
