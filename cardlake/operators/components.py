@@ -37,7 +37,7 @@ def components(links: DataFrame) -> DataFrame:
 def with_root(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``root`` to ``nodes``: the smallest node of each one's group, itself if it has no links."""
     rooted = lookup(nodes, components(links).withColumnRenamed("node", node), node, "left")
-    return rooted.withColumn("root", F.coalesce("root", node))
+    return checkpoint(rooted.withColumn("root", F.coalesce("root", node)))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node one link downwards, and tie its other lower neighbours to that link's end."""
     smallest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     is_other = F.col("low") != F.col("lowest")
-    return lookup(links, smallest, "high").select(
+    return lookup(links, smallest, "high", costly=True).select(
         F.when(is_other, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("lowest").alias("low"),
         (F.col("moved") | is_other).alias("moved"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from cardlake.scratch import checkpoint_measured
+from cardlake.scratch import checkpoint, checkpoint_measured
 from cardlake.session import broadcast_limit, parallelism
 
 # A key with more rows than this is split into slices of about this size.
@@ -16,11 +16,14 @@ SLICE_ROWS = 2000
 SPLIT_KEYS = 200
 
 
-def lookup(rows: DataFrame, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, facts: DataFrame, on: str | Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``facts``, which has few rows per key.
 
     ``facts`` is computed at once and measured. If it is within the session's broadcast limit it is
-    broadcast. Otherwise the join is `salted`, which reads the keys of ``rows`` once more.
+    broadcast. Otherwise the join is `salted`, which reads the keys of ``rows`` once more; rows that
+    are ``costly`` to compute are checkpointed for that.
 
     Spark's own skew handling would not do here: it skips joins whose one side is an aggregate on the
     key, and it ignores how much a join multiplies rows.
@@ -29,20 +32,25 @@ def lookup(rows: DataFrame, facts: DataFrame, on: str | Sequence[str], how: str
     facts, size = checkpoint_measured(facts, F.sum(_row_bytes(facts)))
     if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(facts), keys, how)
-    return salted(rows, facts, keys, how)
+    return salted(checkpoint(rows) if costly else rows, facts, keys, how)
 
 
 def salted(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that splits the heaviest keys of ``rows`` and copies their facts to every slice."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied facts.")
-    slices = _slice_count(rows, keys)
+    # Hashed as text, so that an int key on one side agrees with a bigint key on the other.
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    slices = _slice_count(rows.select(key_hash.alias("_hash")))
     # Neither part depends on the order of rows, so a retried task makes the same choice. The
     # partition id spreads rows that are exact copies of each other.
     plain_columns = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     salt = F.xxhash64(F.spark_partition_id(), *plain_columns)
-    sliced = rows.withColumn("_slice", F.when(slices > 1, F.pmod(salt, slices)).otherwise(0).cast("int"))
-    copied = facts.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+
+    chosen = F.when(slices > 1, F.pmod(salt, slices)).otherwise(0).cast("int")
+    sliced = rows.withColumn("_hash", key_hash).withColumn("_slice", chosen).drop("_hash")
+    every = F.explode(F.sequence(F.lit(0), slices - 1))
+    copied = facts.withColumn("_hash", key_hash).withColumn("_slice", every).drop("_hash")
     # Without the hint Spark might broadcast after all, going by an estimate that is too low.
     return sliced.join(copied.hint("merge"), [*keys, "_slice"], how).drop("_slice")
 
@@ -53,16 +61,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(*keys))
 
 
-def _slice_count(rows: DataFrame, keys: Sequence[str]) -> Column:
-    # Hashed as text, so that an int key on one side agrees with a bigint key on the other.
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    heavy = rows.groupBy(key_hash).count().where(F.col("count") > SLICE_ROWS)
+def _slice_count(hashes: DataFrame) -> Column:
+    """Count the keys by their ``_hash``, and return into how many slices each is to be split."""
+    heavy = hashes.groupBy("_hash").count().where(F.col("count") > SLICE_ROWS)
     heaviest = heavy.orderBy(F.desc("count")).limit(SPLIT_KEYS).collect()
     if not heaviest:
         return F.lit(1)
-    most = 4 * parallelism(rows.sparkSession)
-    pairs = ", ".join(f"{hashed}L, {min(count // SLICE_ROWS + 1, most)}" for hashed, count in heaviest)
-    return F.coalesce(F.expr(f"map({pairs})")[key_hash], F.lit(1))
+    most = 4 * parallelism(hashes.sparkSession)
+    listed = ", ".join(f"{hashed}L" for hashed, _ in heaviest)
+    counts = ", ".join(f"{hashed}L, {min(count // SLICE_ROWS + 1, most)}" for hashed, count in heaviest)
+    # A map is searched entry by entry, so the many light keys are ruled out by a set first.
+    return F.expr(f"if(_hash in ({listed}), map({counts})[_hash], 1)")
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -32,8 +32,8 @@ def columnar_archive(spark: SparkSession, root: str) -> VersionedTable:
 def compact(archive: RawArchive, target: VersionedTable, days: Iterable[date] | None = None) -> list[date]:
     """Rewrite the given or all days as few Parquet files, and return those that needed it.
 
-    A day that was compacted from its current folders is skipped. Readers are switched to the new
-    files only after their pages and cards have been counted.
+    The pages are parsed with their declared type. A day that was compacted from its current folders
+    is skipped. Readers are switched to the new files only after their pages and cards have been counted.
     """
     done = target.version().notes
     sources = {day: folders for day, folders in archive.locations(days).items() if done.get(str(day)) != folders}

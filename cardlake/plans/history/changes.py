@@ -35,7 +35,7 @@ def card_changes(pages: DataFrame) -> DataFrame:
     """The ids that were added, removed or changed since the feed's snapshot before."""
     cards = occurrences(pages).withColumn("digest", digest(*CONTENT_FIELDS))
     latest = last_occurrences(cards, *SNAPSHOT_KEY).select(*SNAPSHOT_KEY, "id", "name", "digest")
-    listed = lookup(latest, snapshot_calendar(pages), SNAPSHOT_KEY)
+    listed = lookup(latest, snapshot_calendar(pages), SNAPSHOT_KEY, costly=True)
 
     days = Window.partitionBy("feed", "id").orderBy("snapshot_date")
     was_listed = F.lag("snapshot_date").over(days).eqNullSafe(F.col("previous_date"))
@@ -77,7 +77,7 @@ def field_changes(pages: DataFrame) -> DataFrame:
 def presence_spans(pages: DataFrame) -> DataFrame:
     """The unbroken runs of a feed's snapshots in which an id is listed."""
     present = occurrences(pages).where(F.col("id").isNotNull()).select(*SNAPSHOT_KEY, "id").distinct()
-    numbered = lookup(present, snapshot_calendar(pages), SNAPSHOT_KEY)
+    numbered = lookup(present, snapshot_calendar(pages), SNAPSHOT_KEY, costly=True)
     card = Window.partitionBy("feed", "id")
     # The number of snapshots that an id has missed stays the same throughout one span.
     missed = F.col("snapshot_no") - F.row_number().over(card.orderBy("snapshot_date"))

@@ -29,7 +29,8 @@ def current_cards(pages: DataFrame) -> DataFrame:
     )
     current = seen.select("id", "last.*", "first_seen", "last_seen", "days_seen")
     listed = F.col("last_seen") == F.col("snapshot_date")
-    return lookup(current, latest_snapshots(pages), "feed").select(*current.columns, listed.alias("is_listed"))
+    dated = lookup(current, latest_snapshots(pages), "feed", costly=True)
+    return dated.select(*current.columns, listed.alias("is_listed"))
 
 
 def cards_as_of(pages: DataFrame, day: date) -> DataFrame:

@@ -11,9 +11,9 @@ from cardlake.functions.widths import any_too_wide, fitted_columns
 from cardlake.operators.joins import lookup
 from cardlake.operators.ranking import top_per_group
 from cardlake.operators.records import clean, parse_pages
-from cardlake.plans.ingest.extract import Extraction, extract, latest_run_first
+from cardlake.plans.ingest.extract import Extraction, extract, fetched_pages, latest_run_first
 from cardlake.plans.publish.cleaning import clean_days
-from cardlake.scratch import checkpoint
+from cardlake.scratch import checkpoint, checkpoint_measured
 from cardlake.sources.tables import InputTables
 from cardlake.storage.lake import Lake
 
@@ -33,26 +33,40 @@ def run_daily(
     extraction = extract(lake.raw, runs, responses, run_dates, page_cap)
     lake.catalog.register(extraction.days)
     clean_days(lake.raw, lake.final, extraction.days)
-    _publish(lake, extraction)
+    _publish(lake, *_fitting(lake, extraction, responses))
 
 
-def _publish(lake: Lake, extraction: Extraction) -> None:
-    """Serve each feed from its last run that fits the serving table, even if that run has no cards."""
-    # A run that a later one outdid is not in the archive, but it is served if the later one is too wide.
-    outdone = clean(parse_pages(extraction.pages.where(~F.col("is_stored"))), "run_id")
-    cards = lake.final.read(extraction.days).select("run_id", *SERVING_COLUMNS).unionByName(checkpoint(outdone))
+def _fitting(lake: Lake, extraction: Extraction, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new runs that could be served because all their values fit, and a table that has their cards."""
+    stored = lake.final.read(extraction.days).select("run_id", *SERVING_COLUMNS)
+    runs = extraction.runs
+    rejected, rejections = checkpoint_measured(runs.join(_too_wide(stored), "run_id", "left_semi"), F.count("*"))
+    fitting = runs.where("is_stored").join(rejected, "run_id", "left_anti")
+    if not rejections:
+        return fitting, stored
 
-    too_wide = cards.where(any_too_wide()).select("run_id").distinct()
-    fitting = extraction.runs.join(too_wide, "run_id", "left_anti").select(lake.published.schema.names)
-    contenders = fitting.withColumn("is_new", F.lit(True)).unionByName(
-        lake.published.read().withColumn("is_new", F.lit(False))
-    )
+    # The runs that a rejected one outdid get their turn after all. They never reached the archive.
+    same_day = ["feed", "run_date"]
+    fallbacks = lookup(runs.where(~F.col("is_stored")), rejected.select(same_day), same_day, "left_semi")
+    theirs = lookup(responses, fallbacks.select("run_id"), "run_id", "left_semi")
+    more = checkpoint(clean(parse_pages(fetched_pages(fallbacks, extraction.fetches, theirs)), "run_id"))
+    return fitting.unionByName(fallbacks.join(_too_wide(more), "run_id", "left_anti")), stored.unionByName(more)
+
+
+def _too_wide(cards: DataFrame) -> DataFrame:
+    return cards.where(any_too_wide()).select("run_id").distinct()
+
+
+def _publish(lake: Lake, runs: DataFrame, cards: DataFrame) -> None:
+    """Serve each feed from the run started last, be it new or served already, and even if it has no cards."""
+    new = runs.select(*lake.published.schema.names, F.lit(True).alias("is_new"))
+    contenders = new.unionByName(lake.published.read().withColumn("is_new", F.lit(False)))
     served = checkpoint(top_per_group(contenders, ["feed"], [*latest_run_first(), F.desc("is_new")], 1))
 
-    new_runs = served.where("is_new").select("run_id", "feed", "run_date")
-    rows = lookup(cards, new_runs, "run_id").select(*fitted_columns(), "feed", "run_date")
+    winners = served.where("is_new").select("run_id", "feed", "run_date")
+    rows = lookup(cards, winners, "run_id").select(*fitted_columns(), "feed", "run_date")
     if lake.serving.partitions():
-        rows = rows.unionByName(lookup(lake.serving.read(), new_runs.select("feed"), "feed", "left_anti"))
+        rows = rows.unionByName(lookup(lake.serving.read(), winners.select("feed"), "feed", "left_anti"))
     lake.serving.publish(rows)
     lake.published.overwrite(served)
 

@@ -19,13 +19,13 @@ from cardlake.storage.layers import RawArchive
 
 @dataclass(frozen=True)
 class Extraction:
-    """The runs whose fetches all passed, their pages, and the days that were written.
+    """The runs whose fetches all passed, those fetches, and the days that were written.
 
-    ``is_stored`` is false for the runs, and their pages, that a later run of the same day outdid.
+    A run's ``is_stored`` is false if a later run of the same feed and day outdid it.
     """
 
     runs: DataFrame
-    pages: DataFrame
+    fetches: DataFrame
     days: list[date]
 
 
@@ -53,12 +53,19 @@ def extract(
     good = runs.join(fetches.where("is_failure"), "run_id", "left_anti")
     good = checkpoint(_with_is_stored(good, good))
 
-    labels = good.select("run_id", "feed", F.col("run_date").alias("snapshot_date"), "is_stored")
-    wanted = lookup(fetches.select(*RESPONSE_KEY, F.col("fetch_no").alias("page_id")), labels, "run_id")
-    # The hint keeps the bodies on the side that streams through the join.
-    pages = _bodies(responses).join(wanted.hint("shuffle_hash"), RESPONSE_KEY)
-    days = replace_snapshots(archive, pages.where("is_stored"), labels.where("is_stored"))
-    return Extraction(good, pages, days)
+    stored = good.where("is_stored")
+    days = replace_snapshots(archive, fetched_pages(stored, fetches, responses), _labels(stored))
+    return Extraction(good, fetches, days)
+
+
+def fetched_pages(runs: DataFrame, fetches: DataFrame, responses: DataFrame) -> DataFrame:
+    """The pages of ``runs`` as the archive takes them: one for each of their ``fetches``.
+
+    The bodies are shuffled once, for both dropping the repeats and the join.
+    """
+    wanted = lookup(fetches.select(*RESPONSE_KEY, F.col("fetch_no").alias("page_id")), _labels(runs), "run_id")
+    bodies = responses.select(*RESPONSE_KEY, F.col("fetched_at").alias("landed_at"), F.col("body").alias("page"))
+    return bodies.dropDuplicates(RESPONSE_KEY).join(wanted.hint("shuffle_hash"), RESPONSE_KEY)
 
 
 def replace_snapshots(archive: RawArchive, pages: DataFrame, snapshots: DataFrame) -> list[date]:
@@ -78,14 +85,14 @@ def replace_snapshots(archive: RawArchive, pages: DataFrame, snapshots: DataFram
 def merge_runs(archive: RawArchive, runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Merge runs into the archive with all their responses, whatever their links say.
 
-    A run is good if it has responses and all of them pass the gate. Returns the feeds and days that
-    were written, each with its ``run_id``.
+    A run is good if it has responses and all of them pass the gate. Each feed's last good run of
+    a day replaces that snapshot, and these runs are returned.
     """
     problems = inspect(responses).groupBy("run_id").agg(F.count("problem").alias("problems"))
     good = runs.join(problems.where(F.col("problems") == 0), "run_id", "left_semi")
-    winners = checkpoint(_last_per_snapshot(good).select("run_id", "feed", F.col("run_date").alias("snapshot_date")))
-    pages = _bodies(responses, F.col("page").cast("bigint").alias("page_id"))
-    replace_snapshots(archive, lookup(pages, winners, "run_id"), winners)
+    winners = checkpoint(_last_per_snapshot(good))
+    fetches = responses.select(*RESPONSE_KEY, F.col("page").alias("fetch_no")).distinct()
+    replace_snapshots(archive, fetched_pages(winners, fetches, responses), _labels(winners))
     return winners
 
 
@@ -112,9 +119,8 @@ def _last_per_snapshot(runs: DataFrame) -> DataFrame:
     return top_per_group(runs, ["feed", "run_date"], latest_run_first(), 1)
 
 
-def _bodies(responses: DataFrame, *more: Column) -> DataFrame:
-    content = [F.col("fetched_at").alias("landed_at"), F.col("body").alias("page")]
-    return responses.select(*RESPONSE_KEY, *more, *content).dropDuplicates(RESPONSE_KEY)
+def _labels(runs: DataFrame) -> DataFrame:
+    return runs.select("run_id", "feed", F.col("run_date").alias("snapshot_date"))
 
 
 def extract_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

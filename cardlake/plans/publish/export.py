@@ -42,7 +42,8 @@ def check_widths(cards: DataFrame, days: Iterable[date] = ()) -> ExportReport:
 def export_days(final: FinalLayer, serving: ServingTable, days: Iterable[date] | None = None) -> ExportReport:
     """Export the given or all days in order. A rejected day changes nothing.
 
-    Each accepted day would replace the one before, so only the latest is written.
+    Reading the final layer folds its column names to the table's lower case. Each accepted day would
+    replace the one before, so only the latest is written.
     """
     days = final.require(days)
     report = check_widths(final.read(days), days)

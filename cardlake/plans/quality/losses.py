@@ -70,7 +70,7 @@ def borrow_images(pages: DataFrame) -> DataFrame:
     found = cards.where(lacks_image)
     for key, offer in offers.items():
         useful = offer.where(F.col("is_needed") & F.col(f"same_{key}").isNotNull()).drop("is_needed")
-        found = lookup(found, useful, [key, "snapshot_date"], "left")
+        found = lookup(found, useful, [key, "snapshot_date"], "left", costly=True)
 
     source = F.when(F.col("same_id").isNotNull(), "same_id").when(F.col("same_name").isNotNull(), "same_name")
     return found.select(

@@ -31,8 +31,8 @@ def answer_patterns(patterns: DataFrame, cards: DataFrame, size: int = ANSWER_SI
     shown = first_names.withColumn("before", rows_so_far - F.col("row_count")).where(F.col("before") < size)
     first_rows = top_per_group(cards.where(F.col("name").isNotNull()), ["name"], alphabetical()[1:], size, "row_no")
     hit_no = (F.col("before") + F.col("row_no")).cast("int")
-    hits = lookup(checkpoint(shown), first_rows, "name").select("pattern", hit_no.alias("hit_no"), *SERVING_COLUMNS)
-    return hits.where(F.col("hit_no") <= size)
+    hits = lookup(shown, first_rows, "name", costly=True).withColumn("hit_no", hit_no)
+    return hits.where(F.col("hit_no") <= size).select("pattern", "hit_no", *SERVING_COLUMNS)
 
 
 def answer_requests(requests: DataFrame, cards: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def subtype_affinities(cards: DataFrame) -> DataFrame:
 
     totals = members.groupBy("subtype_a").agg(F.sum("cards"))
     for side in "ab":
-        pairs = lookup(pairs, totals.toDF(f"subtype_{side}", f"cards_{side}"), f"subtype_{side}")
+        pairs = lookup(pairs, totals.toDF(f"subtype_{side}", f"cards_{side}"), f"subtype_{side}", costly=True)
     typed_cards = sets.agg(F.sum("cards")).scalar()
     lift = F.col("pair_cards").cast("double") * typed_cards / (F.col("cards_a").cast("double") * F.col("cards_b"))
     return pairs.select("subtype_a", "subtype_b", "pair_cards", "cards_a", "cards_b", lift.alias("lift"))
