@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from cardlake.operators import chains, joins
 from cardlake.session import build_session
 from tests import odd_tables
-from tests.support import setting, write_tables
+from tests.support import large_data_paths, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,9 +44,6 @@ def data_dir(request):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small data down the paths that large data takes: no broadcast, salted keys, short blocks."""
-    monkeypatch.setattr(joins, "SLICE_ROWS", 3)
-    monkeypatch.setattr(chains, "BLOCK_PAGES", 4)
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+def as_if_large(spark):
+    with large_data_paths(spark):
         yield

@@ -4,9 +4,12 @@ import importlib
 import json
 import pkgutil
 from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +18,7 @@ import pyarrow.parquet as pq
 import cardlake
 from cardlake.cards import FIELDS, SERVING_COLUMNS
 from cardlake.definitions import definitions, with_common
+from cardlake.operators import chains, joins
 
 _TEXT, _ID, _DAY, _TIME = pa.string(), pa.int64(), pa.date32(), pa.timestamp("us")
 _CARD = pa.struct({field: pa.list_(_TEXT) if field == "subtypes" else _TEXT for field in FIELDS})
@@ -156,6 +160,24 @@ def setting(spark, key: str, value: str):
         spark.conf.set(key, before)
 
 
+@contextmanager
+def large_data_paths(spark):
+    """Send small data down the paths that large data takes: no broadcast, salted keys, short blocks."""
+    with patch.object(joins, "SLICE_ROWS", 3), patch.object(chains, "BLOCK_PAGES", 4):
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            yield
+
+
+def side_by_side(request, work: Callable[[str], object]) -> dict[str, Future]:
+    """Do ``work`` for the ``name`` of each selected test that uses this fixture, several at a time.
+
+    Small Spark jobs spend most of their time being planned, which takes only one core each.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(work, name) for name in [test.callspec.params["name"] for test in tests]}
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 

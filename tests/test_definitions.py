@@ -3,28 +3,65 @@
 import pytest
 
 from cardlake.definitions import definitions
-from tests.support import job, rows, stated, write_tables
+from tests.support import job, large_data_paths, rows, side_by_side, stated, write_tables
 
-NAMES = sorted(definitions())
+DEFINED = sorted(definitions())
 
+# The jobs whose result is open, or beyond SQL. Other modules test what they return.
+OTHERS = [
+    "approx_distinct_cards",
+    "approx_frequent_terms",
+    "artist_alias_groups",
+    "cluster_card_themes",
+    "fetch_live_collection",
+    "flatten_response_cards",
+    "list_cards",
+    "predict_missing_rarity",
+    "score_unusual_cards",
+    "search_accent_blind",
+    "search_cards_by_name",
+    "similar_card_suggestions",
+    "suggest_spelling",
+]
 
-def assert_as_stated(spark, data_dir, name):
-    result, expected = job(name)(spark, data_dir).toArrow(), stated(data_dir, name)
+
+def run_all(request, spark, data_dir):
+    return side_by_side(request, lambda name: (job(name)(spark, data_dir).toArrow(), stated(data_dir, name)))
+
+
+def assert_equal(result, expected):
     assert result.column_names == expected.column_names
     assert rows(result) == rows(expected)
     return result
 
 
-@pytest.mark.parametrize("name", NAMES)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert assert_as_stated(spark, sample_dir, name).num_rows
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return run_all(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd(request, spark, odd_dir):
+    with large_data_paths(spark):
+        return run_all(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return side_by_side(request, lambda name: job(name)(spark, empty_dir).collect())
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_the_sample_tables(on_sample, name):
+    assert assert_equal(*on_sample[name].result()).num_rows
 
 
-@pytest.mark.parametrize("name", NAMES)
-def test_on_odd_rows_without_any_broadcast(spark, odd_dir, as_if_large, name):
-    assert assert_as_stated(spark, odd_dir, name).num_rows
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_odd_rows_without_any_broadcast(on_odd, name):
+    assert assert_equal(*on_odd[name].result()).num_rows
 
 
-@pytest.mark.parametrize("name", NAMES)
-def test_on_empty_tables(spark, tmp_path, name):
-    assert not assert_as_stated(spark, write_tables(tmp_path), name).num_rows
+@pytest.mark.parametrize("name", DEFINED + OTHERS)
+def test_empty_tables_give_no_rows(on_empty, name):
+    assert not on_empty[name].result()

@@ -14,29 +14,7 @@ from cardlake.plans.learning import anomalies, rarity, texts
 from cardlake.plans.statistics import daily
 from cardlake.sources.tables import InputTables
 from tests import brute_force
-from tests.support import card, frame, job, page, read_rows, rows, values, write_tables
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "approx_distinct_cards",
-        "approx_frequent_terms",
-        "artist_alias_groups",
-        "cluster_card_themes",
-        "fetch_live_collection",
-        "flatten_response_cards",
-        "list_cards",
-        "predict_missing_rarity",
-        "score_unusual_cards",
-        "search_accent_blind",
-        "search_cards_by_name",
-        "similar_card_suggestions",
-        "suggest_spelling",
-    ],
-)
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert not job(name)(spark, write_tables(tmp_path)).collect()
+from tests.support import card, frame, page, read_rows, rows, values, write_tables
 
 
 def test_artist_aliases(spark, data_dir):

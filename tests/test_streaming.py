@@ -12,7 +12,8 @@ from cardlake.sources.tables import InputTables
 from cardlake.storage.layers import FinalLayer, RawArchive
 from cardlake.streaming import batches, pages, requests, responses
 from tests.support import (
-    arrow, card, day, frame, page, read_rows, request, response, rows, stated, stopping_before_commit, values,
+    arrow, card, day, frame, page, read_rows, request, response, rows, side_by_side, stated, stopping_before_commit,
+    values,
 )
 
 
@@ -88,8 +89,7 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_shuffled_deliveries_with_stops(spark, odd_dir, tmp_path, name):
+def deliver_with_stops(spark, odd_dir, tmp_path, name):
     table, job = JOBS[name]
     inbox, arrivals = Inbox(spark, tmp_path, table), read_rows(odd_dir, table)
     random.Random(0).shuffle(arrivals)
@@ -108,9 +108,19 @@ def test_shuffled_deliveries_with_stops(spark, odd_dir, tmp_path, name):
         mark.unlink()
     inbox.deliver(arrivals[-3:])
     start(inbox.stream).awaitTermination()
+    return result().toArrow()
+
+
+@pytest.fixture(scope="module")
+def delivered(request, spark, odd_dir, tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
+    return side_by_side(request, lambda name: deliver_with_stops(spark, odd_dir, folders[name], name))
 
+
+@pytest.mark.parametrize("name", JOBS)
+def test_shuffled_deliveries_with_stops(delivered, odd_dir, name):
     expected = stated(odd_dir, name)
-    assert rows(result(), *expected.column_names) == rows(expected)
+    assert rows(delivered[name].result(), *expected.column_names) == rows(expected)
 
 
 def test_a_repeat_is_dropped_after_the_seen_keys_were_consolidated(spark, tmp_path, monkeypatch):
