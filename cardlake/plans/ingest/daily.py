@@ -1,5 +1,6 @@
 """The daily job: extract, register, clean, check and publish, for all feeds at once."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -17,6 +18,8 @@ from cardlake.scratch import checkpoint, checkpoint_measured
 from cardlake.sources.tables import InputTables
 from cardlake.storage.lake import Lake
 
+_log = logging.getLogger(__name__)
+
 
 def run_daily(
     lake: Lake,
@@ -44,6 +47,7 @@ def _fitting(lake: Lake, extraction: Extraction, responses: DataFrame) -> tuple[
     fitting = runs.where("is_stored").join(rejected, "run_id", "left_anti")
     if not rejections:
         return fitting, stored
+    _log.warning("%d runs have values that are too wide, and are not served.", rejections)
 
     # The runs that a rejected one outdid get their turn after all. They never reached the archive.
     same_day = ["feed", "run_date"]

@@ -1,5 +1,6 @@
 """The extract job: store each feed's pages as that day's raw snapshot."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -12,10 +13,12 @@ from cardlake.operators import chains
 from cardlake.operators.joins import lookup
 from cardlake.operators.ranking import top_per_group
 from cardlake.operators.responses import RESPONSE_KEY, inspect
-from cardlake.scratch import checkpoint, new_folder
+from cardlake.scratch import checkpoint, checkpoint_measured, new_folder
 from cardlake.sources.tables import InputTables
 from cardlake.storage.layers import RawArchive
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -49,7 +52,9 @@ def extract(
     if run_dates is not None:
         runs = runs.where(F.col("run_date").isin(*run_dates))
         responses = lookup(responses, runs.select("run_id"), "run_id", "left_semi")
-    fetches = checkpoint(chains.fetches(runs, responses, page_cap))
+    fetches, failures = checkpoint_measured(chains.fetches(runs, responses, page_cap), F.count_if("is_failure"))
+    if failures:
+        _log.warning("%d runs failed and are not stored.", failures)
     good = runs.join(fetches.where("is_failure"), "run_id", "left_anti")
     good = checkpoint(_with_is_stored(good, good))
 

@@ -24,11 +24,18 @@ def name_counts(cards: DataFrame) -> DataFrame:
     return cards.where(F.col("name").isNotNull()).groupBy("name").agg(F.count("*").alias("row_count"))
 
 
-def answer_patterns(patterns: DataFrame, cards: DataFrame, size: int = ANSWER_SIZE) -> DataFrame:
-    """For each distinct ``pattern``, its first ``size`` cards in alphabetical order, numbered in ``hit_no``."""
-    first_names = top_per_group(match(patterns, name_counts(cards)), ["pattern"], ["name"], size)
+def shown_names(patterns: DataFrame, names: DataFrame, size: int = ANSWER_SIZE) -> DataFrame:
+    """For each distinct ``pattern``, the names of its first ``size`` cards in alphabetical order.
+
+    ``names`` is from `name_counts`, and ``before`` counts the pattern's cards with earlier names.
+    """
+    first_names = top_per_group(match(patterns, names), ["pattern"], ["name"], size)
     rows_so_far = F.sum("row_count").over(Window.partitionBy("pattern").orderBy("name"))
-    shown = first_names.withColumn("before", rows_so_far - F.col("row_count")).where(F.col("before") < size)
+    return first_names.withColumn("before", rows_so_far - F.col("row_count")).where(F.col("before") < size)
+
+
+def shown_cards(shown: DataFrame, cards: DataFrame, size: int = ANSWER_SIZE) -> DataFrame:
+    """The cards behind `shown_names`, numbered for each pattern in ``hit_no``."""
     first_rows = top_per_group(cards.where(F.col("name").isNotNull()), ["name"], alphabetical()[1:], size, "row_no")
     hit_no = (F.col("before") + F.col("row_no")).cast("int")
     hits = lookup(shown, first_rows, "name", costly=True).withColumn("hit_no", hit_no)
@@ -38,7 +45,7 @@ def answer_patterns(patterns: DataFrame, cards: DataFrame, size: int = ANSWER_SI
 def answer_requests(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """The cards that the browser shows for each search. A search without a match gives no row."""
     asked = checkpoint(spread(searches(requests), "request_id").withColumn("pattern", term_pattern("term")))
-    answers = answer_patterns(asked.select("pattern").distinct(), cards)
+    answers = shown_cards(shown_names(asked.select("pattern").distinct(), name_counts(cards)), cards)
     return lookup(asked, answers, "pattern").select("request_id", "hit_no", "term", *SERVING_COLUMNS)
 
 

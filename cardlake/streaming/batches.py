@@ -62,7 +62,7 @@ def start_distinct(
             with held(seen.read(days).join(distinct.select(keys), keys, "left_semi")) as repeats:
                 new = distinct.join(repeats, keys, "left_anti")
                 apply(new.drop("key_day"), batch_id)
-                append(seen, batch_id, new.select(*keys, "key_day").hint("rebalance", "key_day"))
+                append(seen, batch_id, new.select(*keys, "key_day"))
         seen.consolidate(days, _MOST_KEY_FOLDERS)
         seen.discard_own_unused()
 

@@ -12,8 +12,8 @@ from cardlake.functions.text import trim_white_space
 from cardlake.operators.joins import lookup
 from cardlake.operators.ranking import top_per_group
 from cardlake.plans.search.browser import any_answer, as_json
-from cardlake.plans.search.replay import answer_patterns
-from cardlake.scratch import new_folder
+from cardlake.plans.search.replay import name_counts, shown_cards, shown_names
+from cardlake.scratch import checkpoint, new_folder
 from cardlake.sources.tables import InputTables
 from cardlake.storage.versioned import VersionedTable
 from cardlake.streaming import batches
@@ -27,6 +27,12 @@ _LIST = "list"
 _NO_CARDS = {"shown_rows": 0, "is_cut": False, "cards": "[]"}
 
 
+def _start(
+    requests: DataFrame, table: VersionedTable, apply: batches.Apply, trigger: batches.Trigger
+) -> StreamingQuery:
+    return batches.start_distinct(requests, ["request_id"], "requested_at", table, apply, trigger)
+
+
 def answer_table(spark: SparkSession, root: str) -> VersionedTable:
     """A table for `start_answers`. ``cards`` is the JSON array that the API would return."""
     return VersionedTable(spark, root, "request_id bigint, kind string, shown_rows int, is_cut boolean, cards string")
@@ -41,8 +47,16 @@ def start_answers(
     # Other kinds are looked up under their own name, which no pattern can be: those begin with a wildcard.
     pattern = F.when(kind == "search", term_pattern(term)).otherwise(kind)
 
+    # What does not depend on the requests is worked out once. One card more than is shown tells
+    # whether an answer is cut.
+    size, names = ANSWER_SIZE + 1, checkpoint(name_counts(cards))
+    listing = checkpoint(any_answer(cards, size).withColumn("pattern", F.lit(_LIST)))
+
     def answer(batch: DataFrame, batch_id: int) -> None:
-        encoded = _encoded_answers(batch.where(F.col("kind") == "search").select("pattern").distinct(), cards)
+        patterns = batch.where(F.col("kind") == "search").select("pattern").distinct()
+        shown = checkpoint(shown_names(patterns, names, size))
+        needed = lookup(cards, shown.select("name").distinct(), "name", "left_semi")
+        encoded = _encode_answers(shown_cards(shown, needed, size).unionByName(listing))
         batches.append(answers, batch_id, lookup(batch, encoded, "pattern", "left").fillna(_NO_CARDS))
 
     trimmed = requests.withColumn("term", trim_white_space(term))
@@ -50,16 +64,7 @@ def start_answers(
     return _start(classified, answers, answer, trigger)
 
 
-def _start(
-    requests: DataFrame, table: VersionedTable, apply: batches.Apply, trigger: batches.Trigger
-) -> StreamingQuery:
-    return batches.start_distinct(requests, ["request_id"], "requested_at", table, apply, trigger)
-
-
-def _encoded_answers(patterns: DataFrame, cards: DataFrame) -> DataFrame:
-    # One card more than is shown tells whether an answer is cut.
-    listing = any_answer(cards, ANSWER_SIZE + 1).withColumn("pattern", F.lit(_LIST))
-    hits = answer_patterns(patterns, cards, ANSWER_SIZE + 1).unionByName(listing)
+def _encode_answers(hits: DataFrame) -> DataFrame:
     is_shown = F.col("hit_no") <= ANSWER_SIZE
     shown = F.collect_list(F.when(is_shown, F.struct("hit_no", F.struct(*SERVING_COLUMNS).alias("card"))))
     return hits.groupBy("pattern").agg(
