@@ -38,11 +38,6 @@ def digest(*columns: Column | str) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
 
 
-def most_common(value: str, count: str) -> Column:
-    """The aggregate that gives the ``value`` with the highest ``count``; of several, the smallest."""
-    return F.min(F.struct(-F.col(count), value))[value]
-
-
 def words(text: Column | str, alphabet: str = LETTERS) -> Column:
     """The maximal runs of ``alphabet`` in ``text``, in lower case, in order and with repeats."""
     spaced = F.lower(F.regexp_replace(text, f"[^{alphabet}]+", " "))

@@ -3,9 +3,10 @@
 An edit inserts, deletes or substitutes one code point.
 """
 
+import json
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import lookup, spread
@@ -31,31 +32,31 @@ def within_two_edits(probes: DataFrame, probe: str, targets: DataFrame, target:
     enough holds the other four unchanged, though perhaps shifted. Both sides are keyed by what
     remains without each pair of segments. A pair of rows appears once per key that it shares.
     """
-    wanted = _remainders(spread(probes, probe), probe, shifts=(-1, 0, 1))
-    offered = _remainders(spread(targets, target), target, shifts=(0,))
+    wanted = _with_remainders(spread(probes, probe), probe, growths=(-1, 0, 1))
+    offered = _with_remainders(spread(targets, target), target, growths=(0,))
     met = lookup(wanted, offered, "remainder").drop("remainder")
     return met.withColumn("distance", F.levenshtein(probe, target, 2)).where(F.col("distance") >= 0)
 
 
-def _remainders(rows: DataFrame, text: str, shifts: tuple[int, ...]) -> DataFrame:
-    """Key ``text`` for each two segments left out, where each of them may have grown by a shift."""
-    cases = ", ".join(
-        f"({first}, {second}, {first_shift}, {second_shift})"
+def _with_remainders(rows: DataFrame, text: str, growths: tuple[int, ...]) -> DataFrame:
+    """One row per two segments left out and per guess at how much an edit has made each of them grow."""
+    guesses = [
+        dict(first=first, second=second, first_growth=first_growth, second_growth=second_growth)
         for first, second in combinations(range(_SEGMENTS), 2)
-        for first_shift, second_shift in product(shifts, repeat=2)
-        # With nothing between two neighbouring segments, only the sum of their shifts matters.
-        if second > first + 1 or second_shift == 0 or first_shift == second_shift
-    )
-    case = F.expr(f"explode(cast(array({cases}) as array<struct<a:int,b:int,a_shift:int,b_shift:int>>))")
-    shifted = rows.withColumn("_case", case)
-    first, second, first_shift, second_shift = (F.col("_case")[name] for name in ("a", "b", "a_shift", "b_shift"))
-    sized = shifted.withColumn("_length", F.length(text) - first_shift - second_shift).where(F.col("_length") >= 0)
-
-    def border(segment):
-        return F.floor(F.col("_length") * segment / _SEGMENTS).cast("int")
-
-    head = F.left(text, border(first))
-    middle = F.substring(text, border(first + 1) + first_shift + 1, border(second) - border(first + 1))
-    tail = F.right(text, F.col("_length") - border(second + 1))
-    remainder = F.xxhash64("_length", first, second, head, middle, tail)
-    return sized.withColumn("remainder", remainder).drop("_case", "_length")
+        for first_growth, second_growth in product(growths, repeat=2)
+        # With nothing between two neighbouring segments, only their growth in total matters.
+        if second > first + 1 or second_growth in (0, first_growth)
+    ]
+    guess_type = "array<struct<first:int,second:int,first_growth:int,second_growth:int>>"
+    guessed = rows.select("*", F.inline(F.from_json(F.lit(json.dumps(guesses)), guess_type)))
+    first, second, first_growth, second_growth = map(F.col, guesses[0])
+    target_length = F.length(text) - first_growth - second_growth
+
+    def start(segment: Column) -> Column:
+        return F.floor(target_length * segment / _SEGMENTS).cast("int")
+
+    head = F.left(text, start(first))
+    middle = F.substring(text, start(first + 1) + first_growth + 1, start(second) - start(first + 1))
+    tail = F.right(text, target_length - start(second + 1))
+    remainder = F.xxhash64(target_length, first, second, head, middle, tail)
+    return guessed.where(target_length >= 0).select(*rows.columns, remainder.alias("remainder"))

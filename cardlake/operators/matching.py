@@ -8,7 +8,7 @@ own, and only the pairs that meet are tested. No match is lost, and no pair meet
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions import patterns as P
+from cardlake.functions.patterns import fits, literal_runs, plain_text, to_regex
 from cardlake.operators.joins import lookup, spread
 from cardlake.scratch import checkpoint
 
@@ -25,19 +25,19 @@ def match(patterns: DataFrame, names: DataFrame, searched: str = "name") -> Data
 
     The result has the columns of both inputs. ``patterns`` must not repeat a row.
     """
-    runs = spread(patterns, "pattern").withColumn("runs", P.literal_runs("pattern"))
+    runs = spread(patterns, "pattern").withColumn("runs", literal_runs("pattern"))
     longest = F.coalesce(F.array_max(F.transform("runs", lambda run: F.length(run))), F.lit(0))
     sized = runs.withColumn("longest", longest).withColumn("gram_length", _gram_length(F.col("longest")))
     grams = F.when(F.col("gram_length") == 0, F.array(F.lit(""))).otherwise(
         F.flatten(F.transform("runs", lambda run: _spaced_grams(run, F.col("gram_length"))))
     )
-    tests = sized.select(*patterns.columns, grams.alias("keys"), P.plain_text("pattern").alias("plain"))
-    filed = with_rarest_key(tests.withColumn("regex", F.when(F.col("plain").isNull(), P.to_regex("pattern"))))
+    tests = sized.select(*patterns.columns, grams.alias("keys"), plain_text("pattern").alias("plain"))
+    filed = with_rarest_key(tests.withColumn("regex", F.when(F.col("plain").isNull(), to_regex("pattern"))))
 
     lowered = spread(names, searched).withColumn("lowered", F.lower(searched))
     postings = with_grams(lowered, "lowered", GRAM_LENGTHS).withColumnRenamed("gram", "key")
     met = lookup(postings.drop("first_position"), filed, "key")
-    fitting = met.where(P.fits(F.col("lowered"), F.col("plain"), F.col("regex")))
+    fitting = met.where(fits(F.col("lowered"), F.col("plain"), F.col("regex")))
     return fitting.select(*patterns.columns, *names.columns)
 
 

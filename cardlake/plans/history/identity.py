@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.functions.text import is_filled, most_common
+from cardlake.functions.text import is_filled
 from cardlake.operators.components import shared_key_links, with_root
 from cardlake.operators.edits import one_edit_keys
 from cardlake.operators.joins import lookup, spread
+from cardlake.operators.ranking import most_common
 from cardlake.operators.records import occurrences
 from cardlake.scratch import checkpoint
 from cardlake.sources.tables import InputTables

@@ -10,6 +10,7 @@ from cardlake.operators.joins import lookup
 from cardlake.operators.records import as_text, clean, occurrences
 from cardlake.sources.tables import InputTables
 
+# A day on which no run was made, so that every feed falls back on an earlier snapshot.
 DEFAULT_DATE = date(2024, 12, 29)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.cards import CONTENT_FIELDS, FIELDS, SERVING_COLUMNS, SNAPSHOT_KEY, SUBTYPE_SEPARATOR
-from cardlake.functions.text import digest, most_common
+from cardlake.functions.text import digest
+from cardlake.operators.ranking import most_common
 from cardlake.operators.records import occurrences
 from cardlake.plans.quality.losses import funnel
 from cardlake.sources.tables import InputTables

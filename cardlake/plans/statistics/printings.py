@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cardlake.cards import DISPLAY_DEFAULTS
 from cardlake.functions.costs import total_cost
-from cardlake.functions.text import is_filled, most_common, or_default, or_null
+from cardlake.functions.text import is_filled, or_default, or_null
 from cardlake.operators.joins import lookup
+from cardlake.operators.ranking import most_common
 from cardlake.operators.records import last_occurrences, occurrences
 from cardlake.scratch import checkpoint
 from cardlake.sources.tables import InputTables

@@ -14,8 +14,7 @@ from cardlake.streaming import batches
 
 _THROTTLED = 429
 
-_RUN_COUNTS = "expected_pages bigint, failed_responses bigint"
-_RUN_TAIL = "last_fetched_at timestamp_ntz, bucket int"
+_RUN_TOTALS = "expected_pages bigint, failed_responses bigint, last_fetched_at timestamp_ntz"
 
 
 def quarantine_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -101,7 +100,7 @@ def hourly_health(health: VersionedTable) -> DataFrame:
 
 def progress_table(spark: SparkSession, root: str) -> VersionedTable:
     """A table for `start_progress`."""
-    schema = f"run_id bigint, received_pages bigint, {_RUN_COUNTS}, state string, {_RUN_TAIL}"
+    schema = f"run_id bigint, received_pages bigint, {_RUN_TOTALS}, state string, bucket int"
     return VersionedTable(spark, root, schema, "bucket")
 
 
@@ -111,7 +110,7 @@ def start_progress(
     """Keep each run's state: 'failed' after any bad response, else 'complete' or 'waiting' for pages."""
     # Two URLs may carry the same page number, so the numbers are kept as a set: one bit each, in rows
     # of 64. That is one row for most runs, and a run with very many pages is spread over many.
-    schema = f"run_id bigint, page_word int, page_bits bigint, {_RUN_COUNTS}, {_RUN_TAIL}"
+    schema = f"run_id bigint, page_word int, page_bits bigint, {_RUN_TOTALS}, bucket int"
     received = VersionedTable(progress.spark, f"{progress.root}/_pages", schema, "bucket")
     announced = F.array_max(F.transform(links.linked_urls("link", "last"), links.page_number))
     facts = inspect(responses).select(
@@ -162,4 +161,5 @@ def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every fetch run while its responses arrive."""
     progress = progress_table(spark, new_folder(spark, "progress"))
     start_progress(InputTables(spark, data_dir).stream("api_responses"), progress).awaitTermination()
-    return progress.read().drop("bucket")
+    counts = ["received_pages", "expected_pages", "failed_responses"]
+    return progress.read().select("run_id", *counts, "state", "last_fetched_at")
