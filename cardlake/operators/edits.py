@@ -4,6 +4,7 @@ An edit inserts, deletes or substitutes one code point.
 """
 
 import json
+import math
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,6 @@ from pyspark.sql import functions as F
 
 from cardlake.operators.joins import lookup, spread
 
-_SEGMENTS = 6
-
 
 def one_edit_keys(rows: DataFrame, text: str) -> DataFrame:
     """Add the keys ``before`` and ``after``: ``text`` around a gap of one code point or of none.
@@ -25,24 +24,29 @@ def one_edit_keys(rows: DataFrame, text: str) -> DataFrame:
     return gaps.withColumns(keys).drop("_kept", "_gap")
 
 
-def within_two_edits(probes: DataFrame, probe: str, targets: DataFrame, target: str) -> DataFrame:
+def segments_for(target_count: int) -> int:
+    """How many segments keep chance meetings rare: the more targets, the less of each may be left out."""
+    return max(4, math.ceil(math.log10(target_count + 1)) + 1)
+
+
+def within_two_edits(probes: DataFrame, probe: str, targets: DataFrame, target: str, segments: int) -> DataFrame:
     """All pairs of rows whose strings are at most two edits apart, with their ``distance``.
 
-    A target is cut in six segments. Two edits spoil at most two of them, so a probe that is near
-    enough holds the other four unchanged, though perhaps shifted. Both sides are keyed by what
-    remains without each pair of segments. A pair of rows appears once per key that it shares.
+    A target is cut in ``segments``. Two edits spoil at most two of them, so a probe that is near enough
+    holds the others unchanged, though perhaps shifted. Both sides are keyed by what remains without
+    each pair of segments. Their number affects only the speed. A pair appears once per key it shares.
     """
-    wanted = _with_remainders(spread(probes, probe), probe, growths=(-1, 0, 1))
-    offered = _with_remainders(spread(targets, target), target, growths=(0,))
+    wanted = _with_remainders(spread(probes, probe), probe, segments, growths=(-1, 0, 1))
+    offered = _with_remainders(spread(targets, target), target, segments, growths=(0,))
     met = lookup(wanted, offered, "remainder").drop("remainder")
     return met.withColumn("distance", F.levenshtein(probe, target, 2)).where(F.col("distance") >= 0)
 
 
-def _with_remainders(rows: DataFrame, text: str, growths: tuple[int, ...]) -> DataFrame:
+def _with_remainders(rows: DataFrame, text: str, segments: int, growths: tuple[int, ...]) -> DataFrame:
     """One row per two segments left out and per guess at how much an edit has made each of them grow."""
     guesses = [
         dict(first=first, second=second, first_growth=first_growth, second_growth=second_growth)
-        for first, second in combinations(range(_SEGMENTS), 2)
+        for first, second in combinations(range(segments), 2)
         for first_growth, second_growth in product(growths, repeat=2)
         # With nothing between two neighbouring segments, only their growth in total matters.
         if second > first + 1 or second_growth in (0, first_growth)
@@ -53,7 +57,7 @@ def _with_remainders(rows: DataFrame, text: str, growths: tuple[int, ...]) -> Da
     target_length = F.length(text) - first_growth - second_growth
 
     def start(segment: Column) -> Column:
-        return F.floor(target_length * segment / _SEGMENTS).cast("int")
+        return F.floor(target_length * segment / segments).cast("int")
 
     head = F.left(text, start(first))
     middle = F.substring(text, start(first + 1) + first_growth + 1, start(second) - start(first + 1))

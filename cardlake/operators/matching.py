@@ -12,8 +12,8 @@ from cardlake.functions.patterns import fits, literal_runs, plain_text, to_regex
 from cardlake.operators.joins import lookup, spread
 from cardlake.scratch import checkpoint
 
-# A pattern uses the longest of these that its literal text allows. Length 0 serves those that
-# consist of wildcards alone.
+# Each run of literal text offers grams of the longest of these lengths that it allows. Length 0
+# serves the patterns that consist of wildcards alone.
 GRAM_LENGTHS = (0, 1, 2, 3, 4, 6, 9)
 
 # About this many grams, evenly spaced, stand for a long run of literal text when one is chosen.
@@ -25,13 +25,10 @@ def match(patterns: DataFrame, names: DataFrame, searched: str = "name") -> Data
 
     The result has the columns of both inputs. ``patterns`` must not repeat a row.
     """
-    runs = spread(patterns, "pattern").withColumn("runs", literal_runs("pattern"))
-    longest = F.coalesce(F.array_max(F.transform("runs", lambda run: F.length(run))), F.lit(0))
-    sized = runs.withColumn("longest", longest).withColumn("gram_length", _gram_length(F.col("longest")))
-    grams = F.when(F.col("gram_length") == 0, F.array(F.lit(""))).otherwise(
-        F.flatten(F.transform("runs", lambda run: _spaced_grams(run, F.col("gram_length"))))
-    )
-    tests = sized.select(*patterns.columns, grams.alias("keys"), plain_text("pattern").alias("plain"))
+    grams = F.flatten(F.transform(literal_runs("pattern"), _spaced_grams))
+    keys = F.when(F.array_size("grams") > 0, F.col("grams")).otherwise(F.array(F.lit("")))
+    cut = spread(patterns, "pattern").withColumn("grams", grams)
+    tests = cut.select(*patterns.columns, keys.alias("keys"), plain_text("pattern").alias("plain"))
     filed = with_rarest_key(tests.withColumn("regex", F.when(F.col("plain").isNull(), to_regex("pattern"))))
 
     lowered = spread(names, searched).withColumn("lowered", F.lower(searched))
@@ -53,7 +50,7 @@ def candidates(needles: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def with_rarest_key(needles: DataFrame) -> DataFrame:
-    """Replace the array ``keys`` by ``key``, its element that the fewest rows share.
+    """Replace the array ``keys`` by ``key``, its element that the fewest rows share; of several, a longest.
 
     Any element would give the same matches. The rarest keeps a common word from bringing every
     needle that has it together with every text that has it. Rows without keys are dropped.
@@ -61,7 +58,7 @@ def with_rarest_key(needles: DataFrame) -> DataFrame:
     others = [column for column in needles.columns if column != "keys"]
     keyed = checkpoint(needles).select(*others, F.explode(F.array_distinct("keys")).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("sharers")).where(F.col("sharers") > 1)
-    rarity = F.struct(F.coalesce("sharers", F.lit(1)), F.xxhash64("key"), "key")
+    rarity = F.struct(F.coalesce("sharers", F.lit(1)), -F.length("key"), F.xxhash64("key"), "key")
     return lookup(keyed, shared, "key", "left").groupBy(*others).agg(F.min(rarity)["key"].alias("key"))
 
 
@@ -74,11 +71,9 @@ def with_grams(rows: DataFrame, text: str, lengths: tuple[int, ...]) -> DataFram
     return grams.where(F.position("gram", text) == F.col("first_position")).drop("_length")
 
 
-def _gram_length(longest: Column) -> Column:
-    return F.greatest(*(F.when(longest >= length, length) for length in GRAM_LENGTHS))
-
-
-def _spaced_grams(run: Column, length: Column) -> Column:
+def _spaced_grams(run: Column) -> Column:
+    """Grams of the greatest length that fits into ``run``."""
+    length = F.greatest(*(F.when(F.length(run) >= length, length) for length in GRAM_LENGTHS))
     last = F.length(run) - length + 1
     starts = F.sequence(F.lit(1), last, F.ceil(last / _GRAMS_PER_RUN).cast("int"))
-    return F.when(last >= 1, F.transform(starts, lambda start: F.substring(run, start, length))).otherwise(F.array())
+    return F.transform(starts, lambda start: F.substring(run, start, length))

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from cardlake.cards import ANSWER_SIZE
 from cardlake.functions.patterns import literal_pattern
 from cardlake.functions.text import fold_accents
-from cardlake.operators.edits import within_two_edits
+from cardlake.operators.edits import segments_for, within_two_edits
 from cardlake.operators.matching import match
 from cardlake.operators.ranking import top_per_group
 from cardlake.plans.search.replay import name_counts
 from cardlake.plans.search.terms import term_counts
-from cardlake.scratch import checkpoint
+from cardlake.scratch import checkpoint, checkpoint_measured
 from cardlake.sources.tables import InputTables
 
 _MATCH_KINDS = ["exact", "prefix", "inside"]
@@ -39,11 +39,12 @@ def missed_by_accents(requests: DataFrame, cards: DataFrame) -> DataFrame:
 def spelling_suggestions(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """For each term that no name contains, the nearest whole name if one is within two edits."""
     terms = checkpoint(term_counts(requests, lower_case=True))
-    names = checkpoint(name_counts(cards).where(F.col("name") != "").withColumn("spelling", F.lower("name")))
+    names = name_counts(cards).where(F.col("name") != "").withColumn("spelling", F.lower("name"))
+    names, name_count = checkpoint_measured(names, F.count("*"))
     found = match(terms.select("term", literal_pattern("term").alias("pattern")), names.select("name"))
     unanswered = checkpoint(terms.join(found.select("term").distinct(), "term", "left_anti"))
 
-    near = within_two_edits(unanswered.select("term"), "term", names, "spelling")
+    near = within_two_edits(unanswered.select("term"), "term", names, "spelling", segments_for(name_count))
     nearest = near.groupBy("term").agg(F.min(F.struct("distance", -F.col("row_count"), "name")).alias("nearest"))
     return unanswered.join(nearest, "term", "left").select(
         "term", "request_count", F.col("nearest.name").alias("suggestion"), "nearest.distance"

@@ -11,7 +11,7 @@ from cardlake.functions.patterns import term_pattern
 from cardlake.operators import chains, joins, ranking, records
 from cardlake.operators.components import components
 from cardlake.operators.edits import within_two_edits
-from cardlake.operators.matching import match
+from cardlake.operators.matching import match, with_rarest_key
 from cardlake.session import broadcast_limit
 from tests import brute_force
 from tests.support import card, columns, frame, page, plan, response, rows, run, setting, url, values
@@ -150,7 +150,14 @@ def test_matching_finds_each_fitting_pair_once(spark):
     assert rows(match(patterns, columns(spark, name=[*names, None])), "term", "name") == expected
 
 
-def test_all_strings_within_two_edits_meet(spark):
+def test_a_common_word_does_not_bring_patterns_and_names_together(spark):
+    words = [f"{at:03d}x" for at in range(200)]
+    needles = columns(spark, needle=words, keys=[["common", word] for word in words])
+    assert rows(with_rarest_key(needles)) == {(word, word): 1 for word in words}
+
+
+@pytest.mark.parametrize("segments", [4, 9])
+def test_all_strings_within_two_edits_meet(spark, segments):
     choose = random.Random(0)
 
     def edited(text):
@@ -159,6 +166,6 @@ def test_all_strings_within_two_edits_meet(spark):
 
     targets = sorted({"".join(choose.choices("abcd🜂", k=size)) for size in range(1, 20) for _ in range(4)})
     probes = sorted({edited(edited(target)) for target in targets for _ in range(25)})
-    near = within_two_edits(columns(spark, probe=probes), "probe", columns(spark, target=targets), "target")
+    near = within_two_edits(columns(spark, probe=probes), "probe", columns(spark, target=targets), "target", segments)
     distances = {(probe, target, brute_force.edits(probe, target, 2)) for probe in probes for target in targets}
     assert set(rows(near)) == {pair for pair in distances if pair[2] is not None}
