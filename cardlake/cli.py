@@ -30,6 +30,7 @@ _OPTIONS = {
     "--runs": dict(required=True, help="Parquet table of fetch runs"),
     "--responses": dict(required=True, help="Parquet table of responses; with --live, the folder to land them in"),
     "--live": dict(action="store_true", help="fetch the runs from the API first"),
+    "--by-number": dict(action="store_true", help="with --live, fetch a run's pages in parallel by their numbers"),
     "--connections": dict(type=int, default=http.CONNECTIONS, help="most connections open at once"),
     "--page-cap": dict(type=int, help="stop each chain after this many pages"),
     "--source": dict(required=True, help="folder that holds YYYY/MM/DD/cards_YYYY-MM-DD.json"),
@@ -47,18 +48,19 @@ _OPTIONS = {
     "--term": dict(help="text in the name; the start page if left out"),
     "--literal": dict(action="store_true", help="take wildcards in the term literally"),
 }
-_FETCHING = ["--runs", "--responses", "--live", "--connections", "--page-cap", "--day"]
+_FETCHING = ["--runs", "--responses", "--live", "--by-number", "--connections", "--page-cap", "--day"]
 
 
 def run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract, register, clean and publish."""
     lake = Lake.at(spark, args.lake, args.table, args.format)
-    daily.run_daily(lake, *_runs_and_responses(spark, args), args.day, args.page_cap)
+    _require_snapshot(daily.run_daily(lake, *_runs_and_responses(spark, args), args.day, args.page_cap))
 
 
 def run_extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the fetched pages as raw snapshots."""
-    extract.extract(RawArchive(spark, args.raw), *_runs_and_responses(spark, args), args.day, args.page_cap)
+    archive = RawArchive(spark, args.raw)
+    _require_snapshot(extract.extract(archive, *_runs_and_responses(spark, args), args.day, args.page_cap))
 
 
 def run_import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,10 +150,15 @@ def _runs_and_responses(spark: SparkSession, args: argparse.Namespace) -> tuple:
         return runs, spark.read.schema(SCHEMAS["api_responses"]).parquet(args.responses)
     due = runs if args.day is None else runs.where(F.col("run_date").isin(args.day))
     log = paging.response_log(spark, args.responses)
-    paging.land_live(log, due, page_cap=args.page_cap, connections=args.connections)
+    paging.land_live(log, due, page_cap=args.page_cap, connections=args.connections, by_number=args.by_number)
     return runs, log.read(args.day).drop("run_date")
 
 
+def _require_snapshot(extraction: extract.Extraction) -> None:
+    if not extraction.days:
+        raise SystemExit(f"No snapshot was stored; {extraction.failures} runs failed.")
+
+
 def _require_export(report: export.ExportReport) -> None:
     if report.exported is None:
         raise SystemExit("No snapshot was exported; the table is as it was.")

@@ -27,8 +27,8 @@ def run_daily(
     responses: DataFrame,
     run_dates: Sequence[date] | None = None,
     page_cap: int | None = None,
-) -> None:
-    """Take the given or all days' runs through every layer of the lake.
+) -> Extraction:
+    """Take the given or all days' runs through every layer of the lake. A failed run holds up no other.
 
     Each step changes its layer at once and gives the same result when repeated, so a job that was
     stopped anywhere is resumed by starting it again.
@@ -37,6 +37,7 @@ def run_daily(
     lake.catalog.register(extraction.days)
     clean_days(lake.raw, lake.final, extraction.days)
     _publish(lake, *_fitting(lake, extraction, responses))
+    return extraction
 
 
 def _fitting(lake: Lake, extraction: Extraction, responses: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -22,7 +22,7 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Extraction:
-    """The runs whose fetches all passed, those fetches, and the days that were written.
+    """The runs that passed, the fetches of all runs, the days that were written, and how many runs failed.
 
     A run's ``is_stored`` is false if a later run of the same feed and day outdid it.
     """
@@ -30,6 +30,7 @@ class Extraction:
     runs: DataFrame
     fetches: DataFrame
     days: list[date]
+    failures: int
 
 
 def latest_run_first() -> list[Column]:
@@ -60,7 +61,7 @@ def extract(
 
     stored = good.where("is_stored")
     days = replace_snapshots(archive, fetched_pages(stored, fetches, responses), _labels(stored))
-    return Extraction(good, fetches, days)
+    return Extraction(good, fetches, days, failures)
 
 
 def fetched_pages(runs: DataFrame, fetches: DataFrame, responses: DataFrame) -> DataFrame:

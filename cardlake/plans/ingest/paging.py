@@ -14,14 +14,14 @@ from cardlake.storage.versioned import VersionedTable
 
 
 def expected_pages(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per run and page number, with its ``url``, up to the last page that the first one names."""
-    starts = runs.select("run_id", F.col("start_url").alias("url"))
+    """Each run once per ``page``, with its ``url``, up to the last page that the first one names."""
+    starts = runs.withColumnRenamed("start_url", "url")
     named = responses.select(*RESPONSE_KEY, links.linked_url("link", "last").alias("last_url"))
     first = starts.join(named.dropDuplicates(RESPONSE_KEY), RESPONSE_KEY, "left")
     counted = first.withColumn("pages", F.greatest(links.page_number("last_url").try_cast("int"), F.lit(1)))
     pages = count_up_to(counted, "pages", "page")
     url = F.when(F.col("page") == 1, F.col("url")).otherwise(links.with_page("last_url", F.col("page")))
-    return pages.select("run_id", F.col("page").cast("int"), url.alias("url"))
+    return pages.select(*starts.drop("url").columns, F.col("page").cast("int"), url.alias("url"))
 
 
 def account_for_pages(runs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -35,13 +35,17 @@ def account_for_pages(runs: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def fetch_numbered(
-    runs: DataFrame, get: http.Transport = http.http_get, connections: int = http.CONNECTIONS
+    runs: DataFrame,
+    get: http.Transport = http.http_get,
+    page_cap: int | None = None,
+    connections: int = http.CONNECTIONS,
 ) -> DataFrame:
     """Fetch each run's first page, then all its other pages in parallel. Each page is requested once."""
-    starts = runs.select("run_id", F.col("start_url").alias("url"), F.lit(1).alias("page"))
+    starts = runs.withColumnRenamed("start_url", "url").withColumn("page", F.lit(1))
     first = checkpoint(http.fetch_pages(starts, get, connections))
     others = expected_pages(runs, first).where(F.col("page") > 1)
-    return first.unionByName(http.fetch_pages(others, get, connections))
+    wanted = others if page_cap is None else others.where(F.col("page") <= page_cap)
+    return first.unionByName(http.fetch_pages(wanted, get, connections))
 
 
 def response_log(spark: SparkSession, root: str) -> VersionedTable:
@@ -55,14 +59,17 @@ def land_live(
     get: http.Transport = http.http_get,
     page_cap: int | None = None,
     connections: int = http.CONNECTIONS,
+    by_number: bool = False,
 ) -> None:
-    """Fetch the runs that have not landed yet, link by link, and add their responses to ``log``.
+    """Fetch the runs that have not landed yet, by link or ``by_number``, and add their responses to ``log``.
 
     The responses of all runs appear together, so a stopped job leaves no half-fetched run behind.
+    A run that failed has landed too; to try a feed again, add a new run for it.
     """
     landed = log.read(log.partitions_of(runs)).where(F.col("page") == 1)
     pending = runs.join(landed, "run_id", "left_anti").select("run_id", "run_date", "start_url")
-    log.append(http.fetch_chains(pending, get, page_cap, connections))
+    fetch = fetch_numbered if by_number else http.fetch_chains
+    log.append(fetch(pending, get, page_cap, connections))
 
 
 def crawl_link_chains(spark: SparkSession, data_dir: str) -> DataFrame:

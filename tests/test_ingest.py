@@ -118,14 +118,15 @@ def requested(log_path):
     return Counter(log_path.read_text().split())
 
 
-def test_live_chains_land_once_and_feed_the_extract(spark, tmp_path):
+@pytest.mark.parametrize("by_number", [False, True])
+def test_live_runs_land_once_and_feed_the_extract(spark, tmp_path, by_number):
     log, runs = paging.response_log(spark, str(tmp_path / "log")), frame(spark, "fetch_runs", [run(1), run(2, "b")])
     for _ in range(2):
-        paging.land_live(log, runs, made_up_api(tmp_path / "requests"))
+        paging.land_live(log, runs, made_up_api(tmp_path / "requests", pages=9), page_cap=5, by_number=by_number)
     assert requested(tmp_path / "requests") == {url(number): 2 for number in range(1, 6)}
 
     archive = RawArchive(spark, str(tmp_path / "raw"))
-    extract(archive, runs, log.read())
+    extract(archive, runs, log.read(), page_cap=5)
     assert archived(archive) == {("a", day(5), 1): 5, ("b", day(5), 2): 5}
 
 

@@ -168,6 +168,15 @@ def test_snapshots_in_calendar_folders_can_be_imported(archive, tmp_path):
     assert rows(inferred, "feed", "name", "foil") == expected
 
 
+def test_a_command_that_achieves_nothing_fails(spark, tmp_path):
+    write_tables(tmp_path, fetch_runs=[run(1)], api_responses=[response(1, 1, status=500)])
+    inputs = ["--runs", f"{tmp_path}/fetch_runs.parquet", "--responses", f"{tmp_path}/api_responses.parquet"]
+    with pytest.raises(SystemExit, match="1 runs failed"):
+        cli.main(["extract", "--raw", f"{tmp_path}/raw", *inputs])
+    with pytest.raises(SystemExit, match="No snapshot was exported"):
+        cli.main(["export", "--final", f"{tmp_path}/final", "--serving", f"{tmp_path}/serving"])
+
+
 def test_the_commands_work_together(spark, tmp_path, capsys):
     responses = [response(1, 1, "Old Ring"), response(2, 1, "Ash Ring", "Bell")]
     write_tables(tmp_path, fetch_runs=[run(1, "a", 5), run(2, "a", 20)], api_responses=responses)
