@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import links
 from cardlake.operators.joins import lookup
 from cardlake.operators.responses import RESPONSE_KEY, inspect
-from cardlake.scratch import checkpoint, store_measured
+from cardlake.scratch import LoopState, checkpoint
 
 # A stretch never spans more page numbers than this, which bounds every window below.
 BLOCK_PAGES = 4096
@@ -100,10 +100,11 @@ def _entry_hops(runs: DataFrame, pages: DataFrame, max_hops: int | None) -> Data
     targets = exits.select("run_id", F.col("jump_url").alias("url"))
     candidates = starts.unionByName(targets, True).groupBy(RESPONSE_KEY).agg(F.min("hop").alias("hop"))
     jumps = pages.select(*RESPONSE_KEY, "jump_url", "jump_hops")
-    entries, reached = store_measured(candidates.join(jumps, RESPONSE_KEY, "left"), F.count("hop"))
+    state = LoopState(runs.sparkSession)
+    entries, reached = state.advance(candidates.join(jumps, RESPONSE_KEY, "left"), F.count("hop"))
     while True:
         # After k passes each run knows its first 2**k entries, and each jump spans 2**k stretches.
-        entries, now_reached = store_measured(_double(entries, max_hops), F.count("hop"))
+        entries, now_reached = state.advance(_double(entries, max_hops), F.count("hop"))
         if now_reached == reached:
             return entries.where(F.col("hop").isNotNull()).select(*RESPONSE_KEY, "hop")
         reached = now_reached

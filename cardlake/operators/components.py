@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.operators.joins import lookup
-from cardlake.scratch import checkpoint, store_measured
+from cardlake.scratch import LoopState, checkpoint
 
 
 def shared_key_links(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -27,10 +27,11 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``high`` and ``low``, with ``high`` the greater.
     """
-    links, changes = store_measured(links.distinct(), F.count("*"))
+    state = LoopState(links.sparkSession)
+    links, changes = state.advance(links.distinct(), F.count("*"))
     while changes:
         stepped = _small_star(_large_star(links)).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        links, changes = store_measured(stepped, F.count_if("moved"))
+        links, changes = state.advance(stepped, F.count_if("moved"))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from cardlake.storage.files import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -49,13 +51,20 @@ def checkpoint_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, in
     return saved, observation.get["measure"] or 0
 
 
-def store_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """Like `checkpoint_measured`, but through a written table, for the state of a loop.
+class LoopState:
+    """The state of a loop, as a written table that each pass replaces.
 
     A checkpoint inherits the size estimate of its plan, which every self-join squares, so that
     planning a long loop ends up in arithmetic on huge numbers. A table has its true size.
     """
-    spark, observation = rows.sparkSession, Observation()
-    folder = new_folder(spark, "step")
-    rows.observe(observation, measure.alias("measure")).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), observation.get["measure"] or 0
+
+    def __init__(self, spark: SparkSession):
+        self._folder, self._passes = Folder(spark, new_folder(spark, "loop")), 0
+
+    def advance(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+        """Like `checkpoint_measured`. The state that the pass before returned can no longer be read."""
+        self._passes += 1
+        path, observation = f"{self._folder.path}/{self._passes}", Observation()
+        rows.observe(observation, measure.alias("measure")).write.parquet(path)
+        self._folder.remove(str(self._passes - 1))
+        return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["measure"] or 0

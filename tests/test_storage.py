@@ -1,7 +1,9 @@
 """Stored layers: what survives a round trip, a rerun and a stop."""
 
+import os
 from datetime import datetime
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import Phase, given, settings
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardlake.cards import SERVING_COLUMNS
-from cardlake.scratch import new_folder, shared_folder
+from cardlake.scratch import LoopState, new_folder, shared_folder
 from cardlake.storage import database
 from cardlake.storage.catalog import CardCatalog, ServingTable, unique_name
 from cardlake.storage.layers import FinalLayer, RawArchive
@@ -143,6 +145,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = LoopState(spark)
+    first, _ = state.advance(spark.range(3), F.count("*"))
+    first_files = first.inputFiles()
+    second, total = state.advance(first.select((F.col("id") * 2).alias("id")), F.sum("id"))
+    assert (values(second, "id"), total) == ([0, 2, 4], 6)
+    assert not any(os.path.exists(urlparse(file).path) for file in first_files)
+
+
 class TestDatabase:
     @pytest.fixture
     def derby(self, spark):
