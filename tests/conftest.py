@@ -6,6 +6,10 @@ from cardlake.session import build_session
 from tests import odd_tables
 from tests.support import large_data_paths, write_tables
 
+# The tests spend their time starting small jobs, which a quickly warmed JVM does best. Stopping at the
+# first compiler also shrinks the code cache to a size that Spark overflows, so that is set again.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,8 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The tests spend their time starting small jobs, which a quickly warmed JVM does best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
