@@ -2,12 +2,14 @@
 
 The field tags each word as toxic or not. A word's own evidence comes from hashed features of its spelling,
 and a learned transition weight lets neighbours support each other. Forward-backward gives every word its
-marginal probability, and those make up the spans and the score.
+marginal probability. Runs of likely words are the spans, and a logistic model over the highest marginals and
+their sum is the score, so that one plain insult counts for more than one doubtful word in a long text.
 
 `train_tagger` learns from labelled words. Where only whole documents are labelled, `label_words` first
 works out which words are to blame.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.expressions import per_text, text_slices
 from cardlake.llm.frames import stored, with_fields
-from cardlake.llm.training import fit_by_averaging, labelled_sample
+from cardlake.llm.training import fit_by_averaging, labelled_sample, sigmoid
 from cardlake.llm.words import Words, bucket
 
 # A word's stems are its first so many characters, counting a space after its last.
@@ -27,64 +29,69 @@ FEATURE_BITS = 20
 # The most stems that are taken as toxic.
 MOST_CUES = 20_000
 
-# A document's score comes from its likeliest words, so that length alone does not raise it.
-SCORED_WORDS = 5
-
 _SPANS = "array<struct<start: int, end: int, probability: double>>"
 _BIAS, _TRANSITION = -2, -1
 _LANE = 64
+_SUMMARY = 7
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """The weight of each hashed feature, then the bias, then the weight of two toxic words in a row."""
+    """A fitted field, and the weights that turn the summary of a text's marginals into its score.
 
-    weights: np.ndarray
+    ``weights`` has an entry for each hashed feature, then the bias, then the weight of two toxic words in a row.
+    """
 
-    def marginals(self, words: Words) -> np.ndarray:
-        """The probability that each word is toxic, given all of its text."""
-        scores = self.weights[_BIAS] + sum(self.weights[feature] for feature in _features(words))
-        return forward_backward(scores, self.weights[_TRANSITION], _follows(words))[0]
+    weights: np.ndarray
+    score_weights: np.ndarray
 
 
 def tag_toxicity(docs: DataFrame, tagger: Tagger, span_threshold: float = 0.5) -> DataFrame:
-    """Add ``score``, the chance that one of the text's likeliest words is toxic, and the offending ``spans``.
+    """Add ``score``, the probability that the text is toxic, and the offending ``spans``.
 
     A span is a run of words whose marginals reach ``span_threshold``: its ``start`` and ``end`` in code points,
     from 0 and with the end left out, and its highest ``probability``.
 
     Each row is scored on its own and whole, so ids and repeated rows do not matter. A text without words, also
-    a null one, scores 0 and has no spans. An empty table gives no rows.
+    a null one, has no spans and scores as one with harmless words. An empty table gives no rows.
     """
 
     def tag(texts: list[str]) -> list[tuple]:
         words = Words(texts)
-        marginals = tagger.marginals(words)
-        likeliest = (np.sort(own)[-SCORED_WORDS:] for own in np.split(marginals, words.first_word[1:-1]))
-        scores = (1.0 - float(np.prod(1.0 - own)) for own in likeliest)
+        marginals = _marginals(words, tagger.weights)
+        scores = sigmoid(_summaries(words, marginals) @ tagger.score_weights)
         return list(zip(scores, _spans(words, marginals, span_threshold)))
 
     return with_fields(docs, per_text(lambda: tag, f"score double, spans {_SPANS}"))
 
 
 def train_tagger(examples: DataFrame, passes: int = 3, steps: int = 20) -> Tagger:
-    """Fit the field to ``examples``: a bounded table of ``text`` and its toxic ``spans`` of ``(start, end)``.
+    """Fit to a bounded table of ``text``, its ``label`` of 0 or 1, and its toxic ``spans`` of ``(start, end)``.
 
-    A word is toxic if it begins in a span. Without examples, or without spans, the tagger finds nothing.
+    A word is toxic if it begins in a span. Rows without a text or a label are left out. Without examples, or
+    without spans, the tagger finds nothing.
     """
-    weights = np.zeros((1 << FEATURE_BITS) + 2, np.float32)
-    weights[_BIAS] = -8.0
-    usable = examples.select("text", F.coalesce("spans", F.array()).alias("spans")).dropna()
-    return Tagger(fit_by_averaging(usable, weights, lambda current, shard: _descend(current, shard, steps), passes))
+    start = np.zeros((1 << FEATURE_BITS) + 2, np.float32)
+    start[_BIAS] = -8.0
+    usable = examples.select("text", "label", F.coalesce("spans", F.array()).alias("spans")).dropna()
+    weights = fit_by_averaging(usable, start, lambda current, shard: _descend(current, shard, steps), passes)
 
+    def summarise(texts: list[str]) -> list[np.ndarray]:
+        words = Words(texts)
+        return list(_summaries(words, _marginals(words, weights)))
+
+    summarised = usable.select("label", per_text(lambda: summarise, "array<double>").alias("summary")).toArrow()
+    summaries = summarised["summary"].combine_chunks().flatten().to_numpy().reshape(-1, _SUMMARY)
+    return Tagger(weights, _fit_logistic(summaries, summarised["label"].to_numpy()))
 
-def train_from_documents(docs: DataFrame, labels: DataFrame, max_per_class: int = 5000) -> Tagger:
-    """Fit a tagger on at most ``max_per_class`` toxic and as many clean documents, by ``(doc_id, label)``."""
-    return train_tagger(label_words(labelled_sample(docs, labels, max_per_class, per_class=True)))
+
+def train_from_documents(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000) -> Tagger:
+    """Fit a tagger on at most ``max_examples`` documents, by ``(doc_id, label)`` with 1 for toxic ones."""
+    return train_tagger(label_words(labelled_sample(docs, labels, max_examples)))
 
 
 def label_words(sample: DataFrame) -> DataFrame:
-    """Turn ``(text, label)`` into ``(text, spans)``: in toxic texts, the words that begin with a toxic cue."""
+    """Add ``spans`` to ``(text, label)``: in toxic texts, the words that begin with a toxic cue."""
     cues = toxic_cues(sample)
 
     def start():
@@ -99,37 +106,37 @@ def label_words(sample: DataFrame) -> DataFrame:
         return mark
 
     spans = F.when(F.col("label") == 1, per_text(start, _SPANS)).alias("spans")
-    return stored(sample.select("text", spans), "labelled-words")
+    return stored(sample.select("text", "label", spans), "labelled-words")
 
 
-def toxic_cues(sample: DataFrame, min_lift: float = 15.0, min_credit: float = 1.75) -> list[str]:
+def toxic_cues(sample: DataFrame, min_lift: float = 10.0, min_credit: float = 1.75) -> list[str]:
     """The stems that best explain why texts of ``sample`` have the ``label`` 1. A whole word ends in a space.
 
-    A stem must be ``min_lift`` times as common in toxic texts as in clean ones. So are the harmless rare words
-    of a toxic text that has many near copies, and so each toxic text hands out credit: 1 to its strongest stem
-    and ever less to the next ones. A cue needs ``min_credit``.
+    A stem must be ``min_lift`` times as common among the distinct words of toxic texts as among those of clean
+    ones. So are the harmless rare words of a toxic text that has many near copies. Each toxic text therefore hands
+    out credit, 1 to its strongest stem and half as much to each next one, and a cue needs ``min_credit``.
     """
-    sizes = {0: 0, 1: 0} | dict(sample.groupBy("label").count().collect())
-    if not all(sizes.values()):
-        return []
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
     texts = sample.select(F.xxhash64("text").alias("example"), "label", found.alias("words"))
+    words = texts.select("example", "label", F.explode_outer("words").alias("word")).dropna()
+    by_label = [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(["clean", "toxic"])]
+    vocabulary = stored(words.groupBy("word").agg(*by_label), "vocabulary")
+    all_clean, all_toxic = vocabulary.agg(F.sum("clean"), F.sum("toxic")).first()
+    if not all_clean or not all_toxic:
+        return []
 
-    def stems(word):
-        return F.array(*(F.left(F.concat(word, F.lit(" ")), F.lit(length)) for length in STEM_LENGTHS))
-
-    stem = F.explode(F.array_distinct(F.flatten(F.transform("words", stems)))).alias("stem")
-    counts = texts.select("label", stem).groupBy("stem").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
-    lift = (F.col("toxic") / sizes[1]) / ((F.col("all") - F.col("toxic") + 0.5) / sizes[0])
+    stems = (F.left(F.concat("word", F.lit(" ")), F.lit(length)) for length in STEM_LENGTHS)
+    stem = F.explode(F.array_distinct(F.array(*stems)))
+    counts = vocabulary.withColumn("stem", stem).groupBy("stem").sum("clean", "toxic").toDF("stem", "clean", "toxic")
+    lift = (F.col("toxic") / all_toxic) / ((F.col("clean") + 0.5) / all_clean)
     telling = counts.where((F.col("toxic") > 1) & (lift >= min_lift))
     telling = telling.select("stem", (F.col("toxic") * F.log(lift)).alias("strength"))
     telling = telling.orderBy(F.desc("strength"), "stem").limit(MOST_CUES)
 
-    words = texts.where(F.col("label") == 1).select("example", F.explode("words").alias("word"))
-    offered = words.withColumn("stem", F.explode(stems(F.col("word")))).join(F.broadcast(telling), "stem")
+    offered = words.where(F.col("label") == 1).withColumn("stem", stem).join(F.broadcast(telling), "stem")
     best = offered.groupBy("example", "word").agg(F.max(F.struct("strength", "stem")).alias("best"))
     place = F.dense_rank().over(Window.partitionBy("example").orderBy(F.desc("best")))
-    blamed = best.select("example", "best.stem", place.alias("place")).groupBy("example", "stem", "place").count()
+    blamed = best.select("example", "best.stem", place.alias("place")).distinct()
     # In whole thousandths, so that the sum does not depend on its order.
     credit = F.sum(F.round(1000 * F.pow(0.5, F.col("place") - 1))) / 1000
     cues = blamed.groupBy("stem").agg(credit.alias("credit")).where(F.col("credit") >= min_credit)
@@ -168,6 +175,36 @@ def _filtered_odds(odds: np.ndarray, coupling: np.ndarray) -> np.ndarray:
         starts = np.append(0.0, state[:-1])
 
 
+def _marginals(words: Words, weights: np.ndarray) -> np.ndarray:
+    scores = weights[_BIAS] + sum(weights[feature] for feature in _features(words))
+    return forward_backward(scores, weights[_TRANSITION], _follows(words))[0]
+
+
+def _summaries(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """For each text a constant, its three highest marginals, how sure the highest is, their sum, and its length.
+
+    The length counts only as far as there is a likely word for it to put into proportion.
+    """
+    rows = []
+    for own in np.split(marginals, words.first_word[1:-1]):
+        third, second, first = np.sort(np.append(own, [0.0] * 3))[-3:]
+        sureness, length = -math.log10(1.0001 - first), math.log10(1 + len(own)) - 2.5
+        rows.append((1.0, first, second, third, sureness, math.log1p(own[own > 0.1].sum()), first * length))
+    return np.array(rows)
+
+
+def _fit_logistic(summaries: np.ndarray, labels: np.ndarray, ridge: float = 0.2) -> np.ndarray:
+    """Newton's method, drawn towards a model that goes by the highest marginal alone."""
+    prior = np.array([-4.0, 5.0, *[0.0] * (_SUMMARY - 2)])
+    weights = prior.copy()
+    for _ in range(100):
+        scores = sigmoid(summaries @ weights)
+        curvature = (summaries.T * scores * (1 - scores)) @ summaries + ridge * np.eye(_SUMMARY)
+        step = np.linalg.solve(curvature, summaries.T @ (labels - scores) - ridge * (weights - prior))
+        weights += step / max(1.0, np.abs(step).max())
+    return weights.round(6)
+
+
 def _features(words: Words) -> list[np.ndarray]:
     hashes = [words.hashes(), *(words.hashes(length) for length in STEM_LENGTHS)]
     return [bucket(hashed + np.uint64(kind), FEATURE_BITS) for kind, hashed in enumerate(hashes)]
@@ -202,7 +239,7 @@ def _tagged_words(shard: pa.Table) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*parts)))
 
 
-def _descend(weights: np.ndarray, shard: pa.Table, steps: int) -> np.ndarray:
+def _descend(weights: np.ndarray, shard: pa.Table, steps: int, ridge: float = 0.05) -> np.ndarray:
     """The change that AdaGrad makes to the weights, to raise the likelihood of a shard's tags."""
     hashes, features, follows, tags = _tagged_words(shard)
     _, first, spelling = np.unique(hashes, return_index=True, return_inverse=True)
@@ -214,7 +251,7 @@ def _descend(weights: np.ndarray, shard: pa.Table, steps: int) -> np.ndarray:
         scores = own[features].sum(axis=1)[spelling] + own[_BIAS]
         single, both = forward_backward(scores, own[_TRANSITION], follows)
         errors = np.bincount(spelling, tags - single, len(first))
-        gradient = np.bincount(features.ravel(), errors.repeat(features.shape[1]), len(used)).astype(float)
+        gradient = np.bincount(features.ravel(), errors.repeat(features.shape[1]), len(used)) - ridge * own
         gradient[[_BIAS, _TRANSITION]] = errors.sum(), pairs - both.sum()
         squares += gradient**2
         own += gradient / np.sqrt(squares)

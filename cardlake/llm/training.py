@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +19,15 @@ SHARD_EXAMPLES = 500
 _UNIT = 2.0**-24
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, most: int, per_class: bool = False) -> DataFrame:
-    """``(text, label)`` of at most ``most`` documents, or as many ``per_class``, drawn alike in every run.
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """``(text, label)`` of at most ``most`` documents, drawn alike in every run.
 
     ``labels`` has ``doc_id`` and ``label``, 0 or 1; rows with a null are left out. The ids are drawn first and
     broadcast, so the texts are only scanned. Equal texts count once, and 1 wins where labels disagree.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).dropna()
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    strata = [known.where(F.col("label") == label) for label in (0, 1)] if per_class else [known]
-    drawn = reduce(DataFrame.union, (rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for rows in strata))
+    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
     one_per_id = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     spread = one_per_id.repartition(parallelism(docs.sparkSession), "text")
