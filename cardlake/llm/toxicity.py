@@ -31,6 +31,7 @@ MOST_CUES = 20_000
 
 _SPANS = "array<struct<start: int, end: int, probability: double>>"
 _BIAS, _TRANSITION = -2, -1
+_BLAMED_STEMS = 5
 _LANE = 64
 _SUMMARY = 7
 
@@ -109,12 +110,12 @@ def label_words(sample: DataFrame) -> DataFrame:
     return stored(sample.select("text", "label", spans), "labelled-words")
 
 
-def toxic_cues(sample: DataFrame, min_lift: float = 10.0, min_credit: float = 1.75) -> list[str]:
+def toxic_cues(sample: DataFrame, min_lift: float = 10.0, min_credit: float = 2.0) -> list[str]:
     """The stems that best explain why texts of ``sample`` have the ``label`` 1. A whole word ends in a space.
 
     A stem must be ``min_lift`` times as common among the distinct words of toxic texts as among those of clean
-    ones. So are the harmless rare words of a toxic text that has many near copies. Each toxic text therefore hands
-    out credit, 1 to its strongest stem and half as much to each next one, and a cue needs ``min_credit``.
+    ones. So are some harmless rare words, by chance or through near copies. Each toxic text therefore hands out
+    credit, 1 to its strongest stem and far less to those that are weaker, and a cue needs ``min_credit``.
     """
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
     texts = sample.select(F.xxhash64("text").alias("example"), "label", found.alias("words"))
@@ -135,10 +136,12 @@ def toxic_cues(sample: DataFrame, min_lift: float = 10.0, min_credit: float = 1.
 
     offered = words.where(F.col("label") == 1).withColumn("stem", stem).join(F.broadcast(telling), "stem")
     best = offered.groupBy("example", "word").agg(F.max(F.struct("strength", "stem")).alias("best"))
-    place = F.dense_rank().over(Window.partitionBy("example").orderBy(F.desc("best")))
-    blamed = best.select("example", "best.stem", place.alias("place")).distinct()
+    ranking = Window.partitionBy("example").orderBy(F.desc("best"))
+    share = (F.col("best.strength") / F.first("best.strength").over(ranking)).alias("share")
+    ranked = best.select("example", "best.stem", share, F.dense_rank().over(ranking).alias("place"))
+    blamed = ranked.where(F.col("place") <= _BLAMED_STEMS).distinct()
     # In whole thousandths, so that the sum does not depend on its order.
-    credit = F.sum(F.round(1000 * F.pow(0.5, F.col("place") - 1))) / 1000
+    credit = F.sum(F.round(1000 * F.col("share") ** 2)) / 1000
     cues = blamed.groupBy("stem").agg(credit.alias("credit")).where(F.col("credit") >= min_credit)
     return sorted(row.stem for row in cues.collect() if len(Words([row.stem])) == 1)
 
