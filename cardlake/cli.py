@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from cardlake.cards import SERVING_COLUMNS, SNAPSHOT_KEY
 from cardlake.plans.archive import upkeep
 from cardlake.plans.ingest import daily, extract, paging
-from cardlake.plans.publish import cleaning, export
+from cardlake.plans.publish import audited, cleaning, export
 from cardlake.plans.search import browser
+from cardlake.plans.warehouse import nested, star
 from cardlake.session import build_session
 from cardlake.sources import calendar_folders, http
 from cardlake.sources.tables import SCHEMAS
@@ -34,11 +35,14 @@ _OPTIONS = {
     "--connections": dict(type=int, default=http.CONNECTIONS, help="most connections open at once"),
     "--page-cap": dict(type=int, help="stop each chain after this many pages"),
     "--source": dict(required=True, help="folder that holds YYYY/MM/DD/cards_YYYY-MM-DD.json"),
-    "--feed": dict(default="cards", help="name of the feed that the imported pages belong to"),
+    "--feed": dict(default="cards", help="name of the feed that is imported or restored"),
     "--lake": dict(required=True, help="root folder of all layers"),
     "--raw": dict(required=True, help="folder of the raw archive"),
     "--final": dict(required=True, help="folder of the final layer"),
     "--serving": dict(required=True, help="folder of the serving table"),
+    "--audited": dict(required=True, help="root folder of the audited serving table and its history"),
+    "--warehouse": dict(required=True, help="root folder of the tables to load"),
+    "--to": dict(type=date.fromisoformat, required=True, help="date of the published snapshot to serve again"),
     "--compacted": dict(required=True, help="folder of the columnar archive"),
     "--format": dict(choices=list(FORMAT_OPTIONS), default="json", help="format of the final layer"),
     "--table": dict(default="cards", help="name of the serving table"),
@@ -97,6 +101,27 @@ def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
     _require_export(export.export_to_database(cards, Database(args.url, login, args.connections), args.table))
 
 
+def run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Audit the new raw snapshots against what is served, and publish those that pass."""
+    pages = RawArchive(spark, args.raw).pages(args.day)
+    audited.audit_and_publish(audited.Publisher.at(spark, args.audited, args.table), pages)
+
+
+def run_restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Serve a snapshot that a feed published earlier."""
+    audited.restore(audited.Publisher.at(spark, args.audited, args.table), args.feed, args.to)
+
+
+def run_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load raw days into the fact and dimension tables."""
+    star.load_days(star.Warehouse.at(spark, args.warehouse), RawArchive(spark, args.raw).pages(args.day), args.day)
+
+
+def run_unnest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load every field of the responses into linked parent and child tables."""
+    nested.NestedTables(spark, args.warehouse).load(spark.read.schema(SCHEMAS["api_responses"]).parquet(args.responses))
+
+
 def run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite raw days as columnar files."""
     upkeep.compact(RawArchive(spark, args.raw), upkeep.columnar_archive(spark, args.compacted), args.day)
@@ -126,6 +151,10 @@ _COMMANDS = {
     "backfill": (run_backfill, ["--raw", "--final", "--format"]),
     "export": (run_export, ["--final", "--format", "--serving", "--table", "--day"]),
     "load": (run_load, ["--final", "--format", "--url", "--table", "--connections", "--day"]),
+    "publish": (run_publish, ["--raw", "--audited", "--table", "--day"]),
+    "restore": (run_restore, ["--audited", "--table", "--feed", "--to"]),
+    "warehouse": (run_warehouse, ["--raw", "--warehouse", "--day"]),
+    "unnest": (run_unnest, ["--responses", "--warehouse"]),
     "compact": (run_compact, ["--raw", "--compacted", "--day"]),
     "expire": (run_expire, ["--raw", "--catalog", "--retention"]),
     "search": (run_search, ["--serving", "--term", "--literal"]),

@@ -155,6 +155,11 @@ class VersionedTable:
         if labels & base.folders.keys():
             self._commit(base, {k: v for k, v in base.folders.items() if k not in labels}, None)
 
+    def note(self, notes: dict) -> None:
+        """Store notes beside the rows as they are."""
+        base = self.version()
+        self._commit(base, base.folders, notes)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped writes, which may be removed while no job runs."""
         writes = [name for name in self._folder.names() if name.startswith("write=")]

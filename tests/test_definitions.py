@@ -16,6 +16,7 @@ OTHERS = [
     "fetch_live_collection",
     "flatten_response_cards",
     "list_cards",
+    "load_card_warehouse",
     "predict_missing_rarity",
     "score_unusual_cards",
     "search_accent_blind",
