@@ -5,11 +5,25 @@ from collections import Counter
 
 import pytest
 
+from cardlake import cli
 from cardlake.plans.publish.audited import Publisher, audit_and_publish, restore
 from cardlake.plans.warehouse.nested import NestedTables
 from cardlake.plans.warehouse.star import Warehouse, load_card_warehouse, load_days
 from cardlake.storage.catalog import unique_name
-from tests.support import Stopped, card, day, frame, page, read_rows, response, rows, stopping_before_commit
+from tests.support import (
+    Stopped,
+    card,
+    day,
+    frame,
+    page,
+    read_rows,
+    response,
+    rows,
+    run,
+    stopping_before_commit,
+    values,
+    write_tables,
+)
 
 
 def test_audits_resume_hold_back_and_restore(spark, tmp_path):
@@ -37,7 +51,7 @@ def test_the_warehouse_returns_each_last_occurrence(spark, odd_dir):
             subtypes = ", ".join(subtype for subtype in own["subtypes"] or [] if subtype is not None)
             last[key], copies[key] = (*(own[field] or "" for field in fields), subtypes), copies[key] + 1
     found = load_card_warehouse(spark, odd_dir).toArrow()
-    expected = Counter((*key, copies[key], *values) for key, values in last.items())
+    expected = Counter((*key, copies[key], *described) for key, described in last.items())
     assert rows(found, "feed", "snapshot_date", "id", "copy_count", *fields, "subtypes") == expected
     for field in fields:
         assert len(rows(found, field)) == len(rows(found, f"{field}_key")) == len(rows(found, field, f"{field}_key"))
@@ -78,3 +92,22 @@ def test_later_loads_add_tables_and_columns_once(spark, tmp_path):
     }
     assert rows(tables.read(r"cards.a\.b.c.value"), "parent_table", "parent_path") == {(r"cards.a\.b.c", "2.2"): 1}
     assert rows(tables.read(r"cards.a\.b.c"), "row_path", "parent_path") == {("2.1", "2"): 1, ("2.2", "2"): 1}
+
+
+def test_the_commands_publish_restore_and_load(spark, tmp_path):
+    responses = [response(1, 1, "Old Ring"), response(2, 1, "Old Ring", "Bell")]
+    write_tables(tmp_path, fetch_runs=[run(1, "a", 5), run(2, "a", 20)], api_responses=responses)
+    table, names = unique_name("cards"), ["Bell", "Old Ring", "Old Ring"]
+
+    def command(line):
+        cli.main(line.replace("@", f"{tmp_path}/").split())
+
+    command("extract --raw @raw --runs @fetch_runs.parquet --responses @api_responses.parquet")
+    command(f"publish --raw @raw --audited @audited --table {table}")
+    assert values(spark.table(table), "name") == names[:2]
+    command(f"restore --audited @audited --table {table} --feed a --to 2025-01-05")
+    assert values(spark.table(table), "name") == names[2:]
+    command("warehouse --raw @raw --warehouse @star")
+    assert values(Warehouse.at(spark, f"{tmp_path}/star").cards(), "name") == names
+    command("unnest --responses @api_responses.parquet --warehouse @nested")
+    assert values(NestedTables(spark, f"{tmp_path}/nested").cells().where("column_name = 'name'"), "text_value") == names
