@@ -2,6 +2,7 @@
 
 All of them take a DataFrame of documents with the columns ``doc_id`` and ``text``. Other columns are
 passed through or ignored, whatever their names; one that has the name of a result column is replaced.
+Operators that read texts in Python take bytes that are no UTF-8 as U+FFFD, and pass the text on as it was.
 """
 
 import sys

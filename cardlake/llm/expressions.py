@@ -21,6 +21,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def decodable_text() -> Column:
+    """`text_or_empty` as Python can read it: with U+FFFD in the place of bytes that are no UTF-8."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def document_key() -> Column:
     """What tells documents apart in a join. It is never null, and rows that share only an id differ in it."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
@@ -54,7 +59,7 @@ def run_positions(encoded: Column) -> Column:
 
 
 def per_text(start: Callable[[], Callable[[list[str]], list]], result_type: str) -> Column:
-    """A column that Python computes from whole texts, null being the empty text.
+    """A column that Python computes from each whole `decodable_text`.
 
     Each task calls ``start`` once. That returns the function which maps a list of texts to their values.
     """
@@ -67,7 +72,7 @@ def per_text(start: Callable[[], Callable[[list[str]], list]], result_type: str)
             parts = [pa.array(compute(texts), arrow_type) for texts in text_slices(batch)]
             yield pa.concat_arrays(parts) if parts else pa.array([], arrow_type)
 
-    return F.arrow_udf(evaluate, spark_type)(text_or_empty())
+    return F.arrow_udf(evaluate, spark_type)(decodable_text())
 
 
 def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[str]]:

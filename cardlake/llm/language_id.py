@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.expressions import per_text, text_slices
+from cardlake.llm.expressions import decodable_text, per_text, text_slices
 from cardlake.llm.frames import with_fields
 from cardlake.llm.words import SPACE, code_points, fold
 from cardlake.operators.ranking import top_per_group
@@ -50,7 +50,8 @@ def train_language_model(docs: DataFrame, centroids: int = 4, max_per_language:
     The document frequencies count all of them. The ``centroids`` of each language, and how near its texts usually
     are, are fitted on at most ``max_per_language`` distinct texts. With no such rows the model knows no language.
     """
-    known = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    known = docs.where(usable).select("lang", decodable_text().alias("text"))
     idf = _inverse_frequencies(known)
 
     def fit(key: tuple, sample: pa.Table) -> pa.Table:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.llm.expressions import per_text, text_slices
+from cardlake.llm.expressions import decodable_text, per_text, text_slices
 from cardlake.llm.frames import stored, with_fields
 from cardlake.llm.training import fit_by_averaging, labelled_sample, sigmoid
 from cardlake.llm.words import Words, bucket
@@ -75,6 +75,7 @@ def train_tagger(examples: DataFrame, passes: int = 3, steps: int = 20) -> Tagge
     start = np.zeros((1 << FEATURE_BITS) + 2, np.float32)
     start[_BIAS] = -8.0
     usable = examples.select("text", "label", F.coalesce("spans", F.array()).alias("spans")).dropna()
+    usable = usable.withColumn("text", decodable_text())
     weights = fit_by_averaging(usable, start, lambda current, shard: _descend(current, shard, steps), passes)
 
     def summarise(texts: list[str]) -> list[np.ndarray]:

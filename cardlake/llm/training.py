@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.expressions import text_or_empty
+from cardlake.llm.expressions import decodable_text
 from cardlake.llm.frames import stored
 from cardlake.session import parallelism
 
@@ -28,7 +28,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     known = labels.select("doc_id", F.col("label").cast("int")).dropna()
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
+    texts = docs.select("doc_id", decodable_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     one_per_id = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     spread = one_per_id.repartition(parallelism(docs.sparkSession), "text")
     return stored(spread.groupBy("text").agg(F.max("label").alias("label")), "examples")
