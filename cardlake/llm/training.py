@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.expressions import decodable_text
 from cardlake.llm.frames import stored
+from cardlake.operators.joins import spread
 from cardlake.session import parallelism
 
 # How many examples one task trains on.
@@ -30,8 +31,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", decodable_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     one_per_id = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    spread = one_per_id.repartition(parallelism(docs.sparkSession), "text")
-    return stored(spread.groupBy("text").agg(F.max("label").alias("label")), "examples")
+    distinct = one_per_id.groupBy("text").agg(F.max("label").alias("label"))
+    return stored(spread(distinct, "text"), "examples")
 
 
 def fit_by_averaging(
