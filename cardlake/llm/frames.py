@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from cardlake.operators.ranking import top_per_group
+from cardlake.operators.joins import lookup
+from cardlake.operators.ranking import number_rows, top_per_group
 from cardlake.scratch import new_folder
 from cardlake.session import parallelism
 
@@ -44,6 +45,16 @@ def chosen_rows(docs: DataFrame, key: Column, choices: DataFrame) -> DataFrame:
     return top_per_group(rows, ["document"], [row_hash(rows)], 1).join(choices, "document")
 
 
+def number_within(rows: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's place in its ``group`` from 0, the ``group_size``, and as ``group_start`` the rows of earlier groups.
+
+    The rows are numbered in one sorted order over all tasks, so a group may be of any size. It must not be null.
+    """
+    placed = number_rows(rows, [group, *order], name)
+    extents = placed.groupBy(group).agg(F.min(name).alias("group_start"), F.count("*").alias("group_size"))
+    return lookup(placed, extents, group).withColumn(name, F.col(name) - F.col("group_start"))
+
+
 def hash_block(spark: SparkSession, hashed: Column) -> Column:
     """Cut the range of a 64-bit hash into blocks that keep its order, several for each task."""
     return F.shiftright(hashed, 64 - (4 * parallelism(spark)).bit_length())
