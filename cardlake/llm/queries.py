@@ -1,7 +1,8 @@
 """Each operator with its production settings, as a function of ``(spark, data_dir)``.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and
-``benchmark`` (item_id, text) as Parquet. The reports carry digests where the operators return texts.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``pages`` (page_id, url, html) as Parquet. The reports carry digests where the
+operators return texts.
 """
 
 import os
@@ -10,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm import (
+    collocations,
     decontamination,
     language_id,
     line_dedup,
+    merkle,
     mixing,
     quality_classifier,
     quality_rules,
@@ -20,8 +23,9 @@ from cardlake.llm import (
     simhash,
     token_counts,
     toxicity,
+    url_filters,
 )
-from cardlake.llm.expressions import text_or_empty
+from cardlake.llm.expressions import ascii_lower, text_or_empty
 
 SHARDS = 8
 
@@ -31,6 +35,21 @@ SOURCE_WEIGHTS = (5, 2, 1)
 # The vocabulary that tokens are counted with, in the folder that TOKENIZER_DIR names.
 TOKENIZER = "byte_bpe_50k.tiktoken"
 
+# The columns of a document that its leaf in the manifest commits to, in order.
+LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+# The rules for the URLs of pages: action, host and path.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
+# How many collocations are reported for each language.
+COLLOCATIONS = 2000
+
 # What `benchmark_overlap` returns, stated for DuckDB.
 BENCHMARK_OVERLAP_SQL = r"""
 WITH texts AS (
@@ -82,6 +101,39 @@ FROM judged
 GROUP BY doc_id
 """
 
+# What `top_collocations` returns, stated for DuckDB.
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), placed AS (
+    SELECT lang, unnest(words) AS first, unnest(words[2:]) AS second, unnest(words[3:]) AS third FROM pieces
+), counts AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (SELECT lang, unnest([first, first || ' ' || second, first || ' ' || second || ' ' || third]) AS phrase FROM placed)
+    WHERE phrase IS NOT NULL
+    GROUP BY lang, phrase
+    HAVING f >= 10
+), cuts AS (
+    SELECT lang, phrase, words, f AS a, unnest(range(1, len(words))) AS k FROM counts
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, a, head.f AS l, tail.f AS r,
+        (1000000::HUGEINT * a * a // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+), hosts AS (
+    SELECT lang, array_to_string(unnest([words[:2], words[2:]]), ' ') AS phrase, f FROM counts WHERE len(words) = 3
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM placed GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (FROM hosts WHERE hosts.lang = scored.lang AND hosts.phrase = scored.phrase AND 100 * f >= 50 * a)
+QUALIFY rank <= 2000
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -163,6 +215,35 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out, F.col("nearest").alias("lang_pred"), "score", "rejected")
 
 
+def tamper_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the Merkle manifest, and whether its proof still holds once a third lose their capitals."""
+    text = F.when(_in_fold(0, of=3), ascii_lower(F.col("text"))).otherwise(F.col("text"))
+    presented = merkle.leaf_digest(*(text if name == "text" else name for name in LEAF_COLUMNS))
+    docs = read_table(spark, data_dir, "documents").withColumn("presented", presented)
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    checked = merkle.build_manifest(docs, LEAF_COLUMNS, carry=["presented"]).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle.fold_proof(F.col("presented"), F.col("proof")).alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by the rule that fits its URL or else by those that fit its aliases."""
+    judged = url_filters.judge_urls(read_table(spark, data_dir, "pages"), url_filters.rule_table(spark, URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "alias_group", "blocked_by")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two or three words that hold together best in each language."""
+    mined = collocations.mine_collocations(read_table(spark, data_dir, "documents"), top=COLLOCATIONS)
+    return mined.drop("cut").withColumnsRenamed({"count": "a", "first_count": "l", "rest_count": "r", "lang_words": "n"})
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold).alias("held_out")
 

@@ -9,13 +9,17 @@ import pyarrow.parquet as pq
 from tests.support import small
 
 SCHEMAS = {
-    "documents": pa.schema(dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string())),
+    "documents": pa.schema(
+        dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string(), n_chars=pa.int64())
+    ),
+    "pages": pa.schema(dict(page_id=pa.int64(), url=pa.string(), html=pa.string())),
     "benchmark": pa.schema(dict(item_id=pa.int64(), text=pa.string())),
     "labels": pa.schema(dict(doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32())),
 }
 
 # Names that the operators use for their results or along the way.
 CLASHING = ["row", "document", "score", "spans", "shard", "slot", "keep", "n_words", "kept", "size", "_block", "a.b"]
+CLASHING += ["leaf", "digest", "index", "group", "proof", "phrase", "count", "epoch", "rule", "verdict", "tag", "target"]
 
 
 def prose(seed: int, n_words: int, consonants: str = "bdfgklmnprstvw", vowels: str = "aeiou") -> str:
@@ -32,9 +36,16 @@ def table(name: str, rows: list[tuple]) -> pa.Table:
 
 
 def documents(spark, rows: list[tuple], clashing: bool = False):
-    listed = table("documents", rows)
+    return _frame(spark, table("documents", rows), clashing)
+
+
+def pages(spark, rows: list[tuple], clashing: bool = False):
+    return _frame(spark, table("pages", rows), clashing)
+
+
+def _frame(spark, listed: pa.Table, clashing: bool):
     for name in CLASHING if clashing else []:
-        listed = listed.append_column(name, pa.array(["extra"] * len(rows), pa.string()))
+        listed = listed.append_column(name, pa.array(["extra"] * len(listed), pa.string()))
     return small(spark, listed)
 
 
@@ -66,7 +77,7 @@ def odd_documents() -> list[tuple]:
 
 
 def write_corpus(folder, **rows: list[tuple]) -> str:
-    """Write all three tables; those not given are empty."""
+    """Write all tables; those not given are empty."""
     for name in SCHEMAS:
         pq.write_table(table(name, rows.get(name, [])), folder / f"{name}.parquet")
     return str(folder)

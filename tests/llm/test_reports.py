@@ -24,10 +24,17 @@ REPORTS = {
         queries.shared_line_removal,
         queries.compression_verdicts,
         queries.language_predictions,
+        queries.tamper_check,
+        queries.url_verdicts,
+        queries.top_collocations,
         corpus_pipeline.run,
     )
 }
-STATED = {"benchmark_overlap": queries.BENCHMARK_OVERLAP_SQL, "shared_line_removal": queries.SHARED_LINE_REMOVAL_SQL}
+STATED = {
+    "benchmark_overlap": queries.BENCHMARK_OVERLAP_SQL,
+    "shared_line_removal": queries.SHARED_LINE_REMOVAL_SQL,
+    "top_collocations": queries.TOP_COLLOCATIONS_SQL,
+}
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +47,7 @@ def on_empty(request, spark, tmp_path_factory):
 def on_odd(request, spark, tmp_path_factory):
     known = [(n, n % 2, n // 2 % 2) for n in range(1, 10)] + [(None, 1, 1), (6, None, None), (6, 1, 0)]
     tables = dict(documents=odd_documents(), labels=known, benchmark=[(1, prose(7, 20)), (None, None)])
+    tables["pages"] = [(1, None, None), (2, "", ""), (3, "http://a.example.org/es/", "<p>"), (3, "no address", None)]
     folder = write_corpus(tmp_path_factory.mktemp("odd"), **tables)
     return side_by_side(request, lambda name: listed(REPORTS[name](spark, folder)))
 
@@ -52,7 +60,7 @@ def test_empty_tables_give_no_rows(on_empty, name):
 @pytest.mark.parametrize("name", REPORTS)
 def test_odd_tables_give_complete_rows(on_odd, name):
     found = on_odd[name].result()
-    may_be_null = {"doc_id", "component_id", "source", "reason", "ratio"}
+    may_be_null = {"doc_id", "component_id", "source", "reason", "ratio", "rule", "alias_group", "blocked_by"}
     assert found and {column for row in found for column, value in row.items() if value is None} <= may_be_null
 
 
