@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.expressions import decodable_text, per_text, text_slices
-from cardlake.llm.frames import with_fields
+from cardlake.llm.frames import stored, with_fields
 from cardlake.llm.words import SPACE, code_points, fold
 from cardlake.operators.ranking import top_per_group
 
@@ -48,17 +48,18 @@ def train_language_model(docs: DataFrame, centroids: int = 4, max_per_language:
     """Learn from the rows of ``docs`` that have a ``lang`` and a text with a letter.
 
     The document frequencies count all of them. The ``centroids`` of each language, and how near its texts usually
-    are, are fitted on at most ``max_per_language`` distinct texts. With no such rows the model knows no language.
+    are, are fitted on at most ``max_per_language`` distinct texts, however many copies or unusable rows the
+    language has. With no such rows the model knows no language.
     """
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    known = docs.where(usable).select("lang", decodable_text().alias("text"))
+    known = docs.where(usable).select("lang", decodable_text().alias("text"), F.xxhash64("doc_id").alias("copy"))
     idf = _inverse_frequencies(known)
 
     def fit(key: tuple, sample: pa.Table) -> pa.Table:
         found, usual = _cluster([_vector(text, idf) for text in sorted(sample["text"].to_pylist())], centroids)
         return pa.table({"lang": [key[0].as_py()] * len(found), "centroid": list(found), "usual": [usual] * len(found)})
 
-    sample = _sample(known, docs, max_per_language, MOST_CENTROIDS // centroids)
+    sample = _sample(known, max_per_language, MOST_CENTROIDS // centroids)
     fitted = sample.groupBy("lang").applyInArrow(fit, "lang string, centroid array<float>, usual array<double>")
     fitted = fitted.toArrow().sort_by("lang")
     matrix, usual = (fitted[name].combine_chunks().flatten().to_numpy() for name in ("centroid", "usual"))
@@ -73,7 +74,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_share: float =
 
     Each row is judged on its own and whole, so ids and repeated rows do not matter. A text without a letter, also
     a null one, is rejected with score 0 and nearest ``und``, as is any text if the model knows no language. Of
-    equally near languages the first in order wins. An empty table gives no rows.
+    equally near languages the first in order wins. A long text takes about fifty times its size of memory. An empty
+    table gives no rows.
     """
 
     def nearest(text: str) -> tuple[str, float, bool]:
@@ -127,14 +129,17 @@ def _inverse_frequencies(known: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + documents[_FEATURES]) / (1 + documents[:_FEATURES]))).astype(np.float32)
 
 
-def _sample(known: DataFrame, docs: DataFrame, most: int, most_languages: int) -> DataFrame:
-    """At most ``most`` distinct texts per language. They are thinned out by their hash before any is shuffled."""
-    sizes = docs.where(F.col("lang").isNotNull()).groupBy("lang").count()
-    if sizes.count() > most_languages:
+def _sample(known: DataFrame, most: int, most_languages: int) -> DataFrame:
+    """The ``most`` distinct texts of each language that have the lowest hashes.
+
+    They are chosen on rows without texts, down to which copy to take, and only then fetched.
+    """
+    hashed = known.withColumn("draw", F.xxhash64("text"))
+    distinct = hashed.groupBy("lang", "draw").agg(F.min("copy").alias("copy"))
+    drawn = stored(top_per_group(distinct, ["lang"], ["draw"], most), "language-sample")
+    if drawn.select("lang").distinct().count() > most_languages:
         raise ValueError(f"There are more than {most_languages} languages. Ask for fewer centroids.")
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
-    thinned = known.join(F.broadcast(sizes), "lang").where(draw * F.col("count") < 2 * most)
-    return top_per_group(thinned.select("lang", "text").distinct(), ["lang"], [draw, "text"], most)
+    return hashed.join(F.broadcast(drawn), drawn.columns).select("lang", "text").distinct()
 
 
 def _cluster(vectors: list[tuple], count: int, iterations: int = 8) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,11 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cardlake.llm.language_id import identify_language, train_language_model
+from cardlake.llm.language_id import FEATURE_BITS, identify_language, train_language_model
 from tests.llm.support import by_id, documents, listed, odd_documents, prose
 from tests.support import rows
 
@@ -32,6 +36,40 @@ def test_held_out_texts_get_their_language(spark, model):
     assert sum(row["rejected"] for row in found) <= 2
 
 
+def plain_features(text: str) -> Counter:
+    padded, features = f" {text} ", Counter()
+    for start in range(len(padded)):
+        hashed = 1
+        for character in padded[start : start + 4]:
+            hashed = (hashed ^ ord(character)) * 0x9E3779B1 % 2**32
+            features[hashed >> 32 - FEATURE_BITS] += 1
+    return features
+
+
+def test_scores_are_cosines_of_tf_idf_vectors(spark, model):
+    texts = [text for _, text, _ in examples(0, 90)]
+    documents_with = Counter(feature for text in texts for feature in plain_features(text))
+    for row in listed(identify_language(documents(spark, examples(2000, 5)), model)):
+        vector = {
+            feature: (1 + math.log(count)) * (1 + math.log((1 + len(texts)) / (1 + documents_with[feature])))
+            for feature, count in plain_features(row["text"]).items()
+        }
+        cosines = sum(weight * model.centroids[feature] for feature, weight in vector.items()) / math.hypot(*vector.values())
+        assert (row["nearest"], row["score"]) == (model.languages[cosines.argmax()], pytest.approx(cosines.max(), abs=1e-4))
+
+
+def test_a_language_survives_any_number_of_copies_and_null_texts(spark):
+    real, is_copy = documents(spark, examples(0, 20)), F.col("id") % 2 == 0
+    flood = spark.range(60_000).select("id", F.when(is_copy, "ba"), F.when(is_copy, "north").otherwise("south"))
+    model = train_language_model(real.select("doc_id", "text", "lang").union(flood), max_per_language=40)
+    assert rows(identify_language(real, model), "lang", "nearest") == {(lang, lang): 20 for lang in LANGUAGES}
+
+
+def test_of_equally_near_languages_the_first_wins(spark):
+    docs = documents(spark, [(1, "the same words", "b"), (2, "the same words", "a")])
+    assert rows(identify_language(docs, train_language_model(docs)), "nearest") == {("a",): 2}
+
+
 def test_an_unknown_language_is_rejected(spark, model):
     docs = documents(spark, [(1, prose(1, 200, "hjqxzt", "yäöa")), (2, "東京は日本の首都です")])
     found = by_id(identify_language(docs, model)).values()
