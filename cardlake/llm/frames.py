@@ -39,7 +39,7 @@ def row_hash(rows: DataFrame) -> Column:
 
 
 def chosen_rows(docs: DataFrame, key: Column, choices: DataFrame) -> DataFrame:
-    """Join ``choices``, which has a unique ``document``, to one `packed` row of ``docs`` with that ``key``."""
+    """Join each ``document`` of ``choices``, which has it a few times at most, to one `packed` row with that ``key``."""
     # With keys of one type, nullability included, the join reuses the window's shuffle and the rows travel once.
     rows = packed(docs, document=key.cast(choices.schema["document"].dataType))
     return top_per_group(rows, ["document"], [row_hash(rows)], 1).join(choices, "document")

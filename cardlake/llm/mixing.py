@@ -5,10 +5,11 @@ ratio, and belongs to the source in whose part of the cumulative weights that po
 cover the unit interval so evenly that any stretch of slots is within a few slots of the weights.
 
 Each source is a stream of its documents, shuffled anew for every epoch and cut into blocks of the size
-of a slot. The n-th slot of a source gets its n-th block. Only sizes are shuffled, never texts.
+of a slot. The n-th slot of a source gets its n-th block. The stream ends at the source's target, to the word:
+its last block is trimmed, slots beyond it stay empty, and the few that it lacks are appended to the mix. Only
+sizes are shuffled, never texts.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.expressions import WHITE_SPACE, text_or_empty
 from cardlake.llm.frames import chosen_rows, hash_block, running_total, stored
+from cardlake.operators.ranking import count_up_to
 from cardlake.session import parallelism
 
 Source = str | None
@@ -28,8 +30,7 @@ Source = str | None
 # Weights are a setting, held in memory and broadcast. A column with more values than this names no sources.
 MOST_SOURCES = 100_000
 
-# A mix too small for this many slots gets smaller ones, so that light sources still come near their targets.
-LEAST_SLOTS = 1 << 16
+BLOCK_WORDS = 2048
 
 # 2^64 divided by the golden ratio. Its multiples wrap around exactly, which those of a float would not.
 _GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -54,43 +55,40 @@ def mix_sources(
     weights: Mapping[Source, float] | Sequence[float],
     share: float = 1.0,
     max_epochs: int = 3,
-    block_words: int = 2048,
+    block_words: int = BLOCK_WORDS,
     seed: int = 0,
 ) -> Mix:
     """Schedule ``share`` times the words of ``docs`` so that the values of ``source`` get their ``weights``.
 
     A source that a mapping leaves out weighs nothing. A sequence is dealt, repeating, to the sources in code
     point order with null last. No source is read more than ``max_epochs`` times; the others share what it cannot
-    give, and its last slots may stay short.
+    give. Every source gets its target rounded to whole words, also one that is far smaller than a block.
 
-    A null or empty text has size 0 and is never taken. A null source or id is one like any other. Rows equal in
-    id, text and source are one document with one result. An empty table gives an empty mix. Reruns agree.
+    A null or empty text has size 0 and is never taken, and a long one is spread over many slots. A null source or
+    id is one like any other. Rows equal in id, text and source are one document with one result. An empty table
+    gives an empty mix. Reruns agree.
     """
-    spark = docs.sparkSession
-    size = F.regexp_count(text_or_empty(), F.lit(f"[^{WHITE_SPACE}]+")).cast("bigint")
-    sized = stored(docs.select(_key().alias("document"), size.alias("size")).distinct(), "sizes")
+    sized = stored(docs.select(_key().alias("document"), _size().alias("size")).distinct(), "sizes")
     sizes = _source_sizes(sized)
     dealt = weights if isinstance(weights, Mapping) else dict(zip(sizes, cycle(weights)))
     targets = capped_targets(sizes, dealt, share, max_epochs)
-    sources = F.broadcast(_source_table(spark, sizes, targets))
-    described = sized.join(sources, F.col("document.source").eqNullSafe(F.col("source")))
+    described = _with_source(sized, sizes, targets)
 
-    block = max(1, min(block_words, int(sum(targets.values())) // LEAST_SLOTS))
-    slots = source_schedule(spark, list(targets.values()), math.ceil(sum(targets.values()) / block))
-    pieces = _blocks(described, max_epochs, block, seed).join(slots, ["source_number", "rank"])
+    epochs = F.explode(F.expr("sequence(0, int((quota - 1) div source_size))"))
+    readings = described.where((F.col("size") > 0) & (F.col("quota") > 0)).withColumn("epoch", epochs)
+    pieces = _pieces(readings, targets, block_words, seed)
     taken = pieces.groupBy("document").agg(F.sum("n_words").alias("taken"))
-    doc_id = F.col("document.doc_id").alias("doc_id")
     return Mix(
-        pieces.select("slot", "position", "source", doc_id, "epoch", "first_word", "n_words", "document"),
+        pieces.select("slot", "position", "source", "doc_id", "epoch", "first_word", "n_words", "document"),
         described.join(taken, "document", "left").select(
-            doc_id, "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "document"
+            "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "document"
         ),
-        block,
+        block_words,
     )
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs``, each as often as ``mix`` takes it.
+    """The rows of ``docs``, each as often as ``mix`` takes it. `reading_order` says in which order to read them.
 
     The end of the mix cuts one document of each source. That reading counts if it covers at least half.
     """
@@ -99,6 +97,30 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return chosen_rows(docs, _key(), counted).select(F.inline(F.array_repeat("row", "copies")))
 
 
+def reading_order(mixed: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
+    """For each row of `mixed_documents`, its ``document``, ``doc_id``, ``epoch`` and ``mix_offset``, without its text.
+
+    The offset counts the words of the schedule before the row. A mixed table needs no further column to keep that
+    schedule: its rows are the streams of the sources, the n-th copy of a document is its reading in epoch n, and the
+    seed gives their order. The sources therefore alternate by their weights, and repeats lie an epoch apart.
+
+    A row without words counts as one word, so that every row has a place. An empty table gives no rows.
+    """
+    copies = mixed.groupBy(_key().alias("document"), F.greatest(_size(), F.lit(1)).alias("size")).count()
+    epoch = (F.col("copy") - 1).cast("int").alias("epoch")
+    readings = stored(count_up_to(copies, "count", "copy").select("document", "size", epoch), "readings")
+    sizes = _source_sizes(readings)
+    beginnings = _pieces(_with_source(readings, sizes, sizes), sizes, block_words, seed).where(F.col("first_word") == 0)
+    offset = (F.col("slot") * block_words + F.col("position")).alias("mix_offset")
+    return stored(beginnings.select("document", "doc_id", "epoch", offset), "reading-order")
+
+
+def with_rows(readings: DataFrame, docs: DataFrame) -> DataFrame:
+    """The row of ``docs`` for each row of a `reading_order`, followed by the other columns of ``readings``."""
+    added = readings.drop("document", "doc_id").columns
+    return chosen_rows(docs.drop(*added), _key(), readings).select("row.*", *added)
+
+
 def capped_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], share: float, max_epochs: int
 ) -> dict[Source, float]:
@@ -124,10 +146,13 @@ def source_schedule(spark: SparkSession, weights: Sequence[float], slots: int) -
         point = ((slot.to_numpy().view(np.uint64) + np.uint64(1)) * _GOLDEN_STEP >> np.uint64(11)) / 2.0**53
         return pa.array(np.searchsorted(cumulative / cumulative[-1], point, side="right"), pa.int32())
 
-    numbered = spark.range(0, slots, 1, parallelism(spark) if slots > 16 * LEAST_SLOTS else None).toDF("slot")
-    owned = numbered.withColumn("source_number", F.arrow_udf(source_of, "int")("slot"))
+    owned = spark.range(slots).toDF("slot").withColumn("source_number", F.arrow_udf(source_of, "int")("slot"))
     stretch = F.floor(F.col("slot") / (slots // (4 * parallelism(spark)) + 1))
-    return running_total(owned, "source_number", stretch, ["slot"], F.lit(1), "rank")
+    return running_total(stored(owned, "slots"), "source_number", stretch, ["slot"], F.lit(1), "rank")
+
+
+def _size() -> Column:
+    return F.regexp_count(text_or_empty(), F.lit(f"[^{WHITE_SPACE}]+")).cast("bigint")
 
 
 def _key() -> Column:
@@ -142,27 +167,41 @@ def _source_sizes(sized: DataFrame) -> dict[Source, int]:
     return dict(listed)
 
 
-def _source_table(spark: SparkSession, sizes: Mapping[Source, int], targets: Mapping[Source, float]) -> DataFrame:
+def _with_source(sized: DataFrame, sizes: Mapping[Source, int], targets: Mapping[Source, float]) -> DataFrame:
     columns = {
         "source": pa.array(sizes.keys(), pa.string()),
         "source_number": pa.array(range(len(sizes)), pa.int32()),
         "source_size": pa.array(sizes.values(), pa.int64()),
         "target": pa.array(targets.values(), pa.float64()),
+        "quota": pa.array(map(round, targets.values()), pa.int64()),
     }
-    return spark.createDataFrame(pa.table(columns)).limit(len(sizes))
+    sources = F.broadcast(sized.sparkSession.createDataFrame(pa.table(columns)).limit(len(sizes)))
+    described = sized.join(sources, F.col("document.source").eqNullSafe(F.col("source")))
+    return described.withColumn("doc_id", F.col("document.doc_id"))
 
 
-def _blocks(described: DataFrame, max_epochs: int, block: int, seed: int) -> DataFrame:
-    """Cut each source's stream into blocks, numbered by ``rank``: one row for each part of a document in a block."""
-    last_epoch = F.least(F.floor(F.col("target") / F.col("source_size")).cast("int"), F.lit(max_epochs - 1))
-    readings = described.where(F.col("size") > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+def _pieces(readings: DataFrame, targets: Mapping[Source, float], block: int, seed: int) -> DataFrame:
+    """Shuffle each source's readings, cut them into blocks and put those in their slots: a row for each part."""
     drawn = readings.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "document"))
-    stretch = F.struct("epoch", hash_block(described.sparkSession, F.col("draw")).alias("draws"))
+    stretch = F.struct("epoch", hash_block(readings.sparkSession, F.col("draw")).alias("draws"))
     placed = running_total(drawn, "source_number", stretch, ["draw", "document"], F.col("size"), "offset")
+    within = placed.withColumn("stop", F.least(F.col("offset") + F.col("size"), "quota")).where("offset < stop")
 
-    ranks = F.expr(f"sequence(offset div {block}, (offset + size - 1) div {block})")
-    begin = F.greatest("offset", F.col("rank") * block)
-    end = F.least(F.col("offset") + F.col("size"), (F.col("rank") + 1) * block)
-    return placed.withColumn("rank", F.explode(ranks)).withColumns(
+    ranks = F.expr(f"sequence(offset div {block}, (stop - 1) div {block})")
+    begin, end = F.greatest("offset", F.col("rank") * block), F.least("stop", (F.col("rank") + 1) * block)
+    parts = within.withColumn("rank", F.explode(ranks)).withColumns(
         {"position": begin % block, "first_word": begin - F.col("offset"), "n_words": end - begin}
     )
+    blocks = [(round(target) + block - 1) // block for target in targets.values()]
+    return parts.join(_slots(readings.sparkSession, blocks), ["source_number", "rank"])
+
+
+def _slots(spark: SparkSession, blocks: list[int]) -> DataFrame:
+    """The `source_schedule` for so many blocks of each source, followed by a slot for each that it leaves out."""
+    schedule = source_schedule(spark, blocks, sum(blocks)).select("source_number", "rank", "slot")
+    scheduled = dict(schedule.groupBy("source_number").count().collect())
+    lacking = [(number, rank) for number, needed in enumerate(blocks) for rank in range(scheduled.get(number, 0), needed)]
+    if not lacking:
+        return schedule
+    appended = [*zip(*lacking), range(sum(blocks), sum(blocks) + len(lacking))]
+    return schedule.union(spark.createDataFrame(pa.table(list(map(list, appended)), schedule.columns)))

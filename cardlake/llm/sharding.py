@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.frames import hash_block, packed, row_hash, running_total
+from cardlake.llm.frames import hash_block, number_within, packed, row_hash, running_total
 
 # The multiplier of the paper's 64-bit linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -27,17 +27,21 @@ def jump_shard(key: Column, shards: int) -> Column:
     return F.arrow_udf(shard_of, "int")(F.xxhash64(key.cast("string")))
 
 
-def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", order: str | None = None) -> DataFrame:
     """Add ``shard``, decided by the column ``key``, and ``slot``, the row's place in its shard from 0 without gaps.
 
     Slots follow a hash of ``doc_id``, which shuffles each shard alike in every run and spreads a key that
-    holds many rows over many tasks. Texts are not looked at. Every row gets a slot of its own, also a
-    repeated one or one with nulls, and an empty table gives no rows.
+    holds many rows over many tasks. If a column ``order`` is named they follow that first, nulls leading.
+    Texts are not looked at. Every row gets a slot of its own, also a repeated one or one with nulls, and an
+    empty table gives no rows.
     """
     draw = F.xxhash64(F.lit("slot"), F.col("doc_id").cast("string"))
-    rows = packed(docs.drop(*{"shard", "slot"} - {key}), shard=jump_shard(F.col(key), shards), draw=draw)
-    block = hash_block(docs.sparkSession, F.col("draw"))
-    numbered = running_total(rows, "shard", block, ["draw", row_hash(rows)], F.lit(1), "slot")
+    rows = packed(docs.drop(*{"shard", "slot"} - {key, order}), shard=jump_shard(F.col(key), shards), draw=draw)
+    if order is None:
+        block = hash_block(docs.sparkSession, F.col("draw"))
+        numbered = running_total(rows, "shard", block, ["draw", row_hash(rows)], F.lit(1), "slot")
+    else:
+        numbered = number_within(rows, "shard", [F.col("row")[order], "draw", row_hash(rows)], "slot")
     return numbered.select("row.*", "shard", "slot")
 
 

@@ -1,8 +1,11 @@
 from collections import Counter, defaultdict
+from itertools import accumulate, count, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardlake.llm.mixing import capped_targets, mix_sources, mixed_documents, source_schedule
+from cardlake.llm.mixing import capped_targets, mix_sources, mixed_documents, reading_order, source_schedule, with_rows
+from cardlake.llm.sharding import assign_shards
 from tests.llm.support import documents, listed, odd_documents
 from tests.support import rows
 
@@ -38,7 +41,7 @@ def test_sources_come_near_their_targets(mix):
     assert sum(targets.values()) == pytest.approx(sum(row["size"] for row in found))
     assert targets["a"] == pytest.approx(targets[None]) == pytest.approx(2.5 * targets["hot"])
     assert targets["rare"] == 3 * sum(row["size"] for row in found if row["source"] == "rare")
-    assert all(abs(taken[source] - target) <= 5 * mix.block_words for source, target in targets.items())
+    assert all(taken[source] == round(target) for source, target in targets.items())
 
 
 def test_pieces_fill_their_slots_and_read_no_word_twice_in_an_epoch(mix):
@@ -52,6 +55,51 @@ def test_pieces_fill_their_slots_and_read_no_word_twice_in_an_epoch(mix):
     assert sum(sum(length for _, length in parts) != mix.block_words for parts in slots.values()) <= 4
 
 
+def test_the_schedule_against_brute_force(mix):
+    draws = F.array(*(F.xxhash64(F.lit(0), F.lit(epoch), "document") for epoch in range(3)))
+    docs, streams = listed(mix.documents.withColumn("draws", draws)), []
+    for source in ("a", "hot", "rare", None):
+        own = [row for row in docs if row["source"] == source]
+        order = sorted((epoch, row["draws"][epoch], row["doc_id"], row["size"]) for row in own for epoch in range(3))
+        words = [(n, epoch, word) for epoch, _, n, size in order for word in range(size)][: round(own[0]["target"])]
+        streams.append([words[start : start + mix.block_words] for start in range(0, len(words), mix.block_words)])
+    ends, filled = list(accumulate(map(len, streams))), {}
+    for slot in range(ends[-1]):
+        blocks = streams[sum(end <= (slot + 1) * (1 + 5**0.5) / 2 % 1 * ends[-1] for end in ends)]
+        filled[slot] = blocks.pop(0) if blocks else []
+    filled |= zip(count(ends[-1]), (block for blocks in streams for block in blocks))
+
+    assert {
+        (piece["slot"], piece["position"] + n): (piece["doc_id"], piece["epoch"], piece["first_word"] + n)
+        for piece in listed(mix.pieces.drop("document"))
+        for n in range(piece["n_words"])
+    } == {(slot, position): word for slot, block in filled.items() for position, word in enumerate(block)}
+
+
+def test_sources_smaller_than_a_block_reach_their_targets(spark):
+    is_small = F.col("id") < 30
+    text = F.repeat(F.lit("w "), F.when(is_small, 50).otherwise(10_000))
+    docs = spark.range(2030).select("id", text, F.when(is_small, F.col("id"))).toDF("doc_id", "text", "source")
+    by_source = mix_sources(docs, (5, 2, 1)).documents.groupBy("source", "target").agg(F.sum("taken").alias("taken"))
+    assert rows(by_source, "target", "taken") == {(150, 150): 30, (19_997_000, 19_997_000): 1}
+
+
+def test_shards_keep_the_weights_all_along_and_repeats_apart(spark):
+    docs = documents(spark, [(n, "w " * 20, None, "abc"[n % 3]) for n in range(3000)])
+    mixed = mixed_documents(docs, mix_sources(docs, (5, 2, 1), block_words=20)).checkpoint()
+    found = listed(with_rows(assign_shards(reading_order(mixed, block_words=20), 2, order="mix_offset"), mixed))
+    assert Counter((row["doc_id"],) for row in found) == rows(mixed, "doc_id")
+    for shard in range(2):
+        own = sorted((row for row in found if row["shard"] == shard), key=lambda row: row["slot"])
+        assert [row["slot"] for row in own] == list(range(len(own)))
+        assert sum(first["doc_id"] == second["doc_id"] for first, second in pairwise(own)) == 0
+        epochs = [row["epoch"] for row in own if row["source"] == "a"]
+        assert epochs == sorted(epochs) and epochs[-1] == 1
+        for length in range(300, len(own), 100):
+            seen = Counter(row["source"] for row in own[:length])
+            assert [seen[source] / length for source in "abc"] == pytest.approx([0.625, 0.25, 0.125], abs=0.06)
+
+
 def test_reruns_agree_and_seeds_differ(spark, mix, as_if_large):
     first, docs = rows(mix.documents, "doc_id", "taken"), documents(spark, DOCS[::-1]).repartition(5)
     assert rows(mix_sources(docs, (5, 2, 1)).documents, "doc_id", "taken") == first

@@ -1,12 +1,15 @@
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from cardlake.llm.queries import shard_manifest
 from cardlake.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
-from tests.llm.support import documents, listed, odd_documents
+from tests.llm.support import documents, listed, odd_documents, write_corpus
 from tests.support import rows
 
 
@@ -62,3 +65,12 @@ def test_odd_rows_each_get_a_slot(spark):
     assert_gapless(found)
     assert Counter(row["text"] for row in found) == Counter(row[1] for row in odd_documents())
     assert {(row["row"], row["_block"], row["a.b"]) for row in found} == {("extra",) * 3}
+
+
+def test_the_manifest_against_brute_force(spark, tmp_path):
+    docs, expected = [row for row in odd_documents() if row[0] is not None] + [(n, "é" * n) for n in range(10, 99)], Counter()
+    for doc_id, text, *_ in docs:
+        data, key = (text or "").encode(), xxhash.xxh64_intdigest(str(doc_id).encode(), 42)
+        expected[doc_id, len(data) + 1, zlib.crc32(data), one_at_a_time(key, 8), one_at_a_time(key, 9)] += 1
+    manifest = shard_manifest(spark, write_corpus(tmp_path, documents=docs))
+    assert rows(manifest, "doc_id", "size", "text_crc32", "shard", "grown_shard") == expected
