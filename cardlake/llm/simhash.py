@@ -52,7 +52,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
     ``is_first`` marks its document with the smallest id, which is the ``component_id``.
 
     Null and empty texts all fall in one group. Repeated rows each get the same result, and rows that share
-    only an id are separate documents. A null id counts as the greatest. An empty table gives no rows.
+    only an id are separate documents. A null id counts as the greatest. A long text is hashed whole, in about
+    fifteen times its size of memory. An empty table gives no rows.
     """
     prints = docs.select(document_key().alias("document"), fingerprint(shingle).alias("fingerprint"))
     prints = stored(prints, "fingerprints")

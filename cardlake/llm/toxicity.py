@@ -19,19 +19,18 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.expressions import decodable_text, per_text, text_slices
 from cardlake.llm.frames import stored, with_fields
-from cardlake.llm.training import fit_by_averaging, labelled_sample, sigmoid
+from cardlake.llm.training import at_most, fit_by_averaging, labelled_sample, sigmoid
 from cardlake.llm.words import Words, bucket
+from cardlake.operators.joins import lookup
 
 # A word's stems are its first so many characters, counting a space after its last.
 STEM_LENGTHS = range(3, 9)
 FEATURE_BITS = 20
 
-# The most stems that are taken as toxic.
-MOST_CUES = 20_000
+MAX_EXAMPLES = 12_000
 
 _SPANS = "array<struct<start: int, end: int, probability: double>>"
 _BIAS, _TRANSITION = -2, -1
-_BLAMED_STEMS = 5
 _LANE = 64
 _SUMMARY = 7
 
@@ -54,7 +53,8 @@ def tag_toxicity(docs: DataFrame, tagger: Tagger, span_threshold: float = 0.5) -
     from 0 and with the end left out, and its highest ``probability``.
 
     Each row is scored on its own and whole, so ids and repeated rows do not matter. A text without words, also
-    a null one, has no spans and scores as one with harmless words. An empty table gives no rows.
+    a null one, has no spans and scores as one with harmless words. A long text is one chain, and takes about fifty
+    times its size of memory. An empty table gives no rows.
     """
 
     def tag(texts: list[str]) -> list[tuple]:
@@ -66,16 +66,19 @@ def tag_toxicity(docs: DataFrame, tagger: Tagger, span_threshold: float = 0.5) -
     return with_fields(docs, per_text(lambda: tag, f"score double, spans {_SPANS}"))
 
 
-def train_tagger(examples: DataFrame, passes: int = 3, steps: int = 20) -> Tagger:
-    """Fit to a bounded table of ``text``, its ``label`` of 0 or 1, and its toxic ``spans`` of ``(start, end)``.
+def train_tagger(examples: DataFrame, max_examples: int = MAX_EXAMPLES, **descent) -> Tagger:
+    """Fit to at most ``max_examples`` distinct rows of ``text``, its ``label`` of 0 or 1, and its toxic ``spans``.
 
-    A word is toxic if it begins in a span. Rows without a text or a label are left out. Without examples, or
-    without spans, the tagger finds nothing.
+    A word is toxic if it begins in a span of ``(start, end)``. Rows without a text or a label are left out. Without
+    examples, or without spans, the tagger finds nothing. ``descent`` may set the ``passes`` and the ``steps`` of each.
     """
+    usable = examples.select("text", "label", F.coalesce("spans", F.array()).alias("spans")).dropna()
+    return _fit(at_most(usable.withColumn("text", decodable_text()), max_examples), **descent)
+
+
+def _fit(usable: DataFrame, passes: int = 3, steps: int = 20) -> Tagger:
     start = np.zeros((1 << FEATURE_BITS) + 2, np.float32)
     start[_BIAS] = -8.0
-    usable = examples.select("text", "label", F.coalesce("spans", F.array()).alias("spans")).dropna()
-    usable = usable.withColumn("text", decodable_text())
     weights = fit_by_averaging(usable, start, lambda current, shard: _descend(current, shard, steps), passes)
 
     def summarise(texts: list[str]) -> list[np.ndarray]:
@@ -87,9 +90,9 @@ def train_tagger(examples: DataFrame, passes: int = 3, steps: int = 20) -> Tagge
     return Tagger(weights, _fit_logistic(summaries, summarised["label"].to_numpy()))
 
 
-def train_from_documents(docs: DataFrame, labels: DataFrame, max_examples: int = 12_000) -> Tagger:
+def train_from_documents(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagger:
     """Fit a tagger on at most ``max_examples`` documents, by ``(doc_id, label)`` with 1 for toxic ones."""
-    return train_tagger(label_words(labelled_sample(docs, labels, max_examples)))
+    return _fit(label_words(labelled_sample(docs, labels, max_examples)))
 
 
 def label_words(sample: DataFrame) -> DataFrame:
@@ -107,16 +110,17 @@ def label_words(sample: DataFrame) -> DataFrame:
 
         return mark
 
-    spans = F.when(F.col("label") == 1, per_text(start, _SPANS)).alias("spans")
+    spans = F.when(F.col("label") == 1, per_text(start, _SPANS)).otherwise(F.array()).alias("spans")
     return stored(sample.select("text", "label", spans), "labelled-words")
 
 
-def toxic_cues(sample: DataFrame, min_lift: float = 10.0, min_credit: float = 2.0) -> list[str]:
+def toxic_cues(sample: DataFrame, min_lift: float = 10.0, min_credit: float = 2.0, blamed: int = 5) -> list[str]:
     """The stems that best explain why texts of ``sample`` have the ``label`` 1. A whole word ends in a space.
 
     A stem must be ``min_lift`` times as common among the distinct words of toxic texts as among those of clean
     ones. So are some harmless rare words, by chance or through near copies. Each toxic text therefore hands out
-    credit, 1 to its strongest stem and far less to those that are weaker, and a cue needs ``min_credit``.
+    credit to its ``blamed`` strongest stems, 1 to the first and far less to weaker ones, and a cue needs
+    ``min_credit``. The size of the sample thus bounds the number of cues.
     """
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
     texts = sample.select(F.xxhash64("text").alias("example"), "label", found.alias("words"))
@@ -133,17 +137,16 @@ def toxic_cues(sample: DataFrame, min_lift: float = 10.0, min_credit: float = 2.
     lift = (F.col("toxic") / all_toxic) / ((F.col("clean") + 0.5) / all_clean)
     telling = counts.where((F.col("toxic") > 1) & (lift >= min_lift))
     telling = telling.select("stem", (F.col("toxic") * F.log(lift)).alias("strength"))
-    telling = telling.orderBy(F.desc("strength"), "stem").limit(MOST_CUES)
 
-    offered = words.where(F.col("label") == 1).withColumn("stem", stem).join(F.broadcast(telling), "stem")
+    offered = lookup(words.where(F.col("label") == 1).withColumn("stem", stem), telling, "stem")
     best = offered.groupBy("example", "word").agg(F.max(F.struct("strength", "stem")).alias("best"))
     ranking = Window.partitionBy("example").orderBy(F.desc("best"))
     share = (F.col("best.strength") / F.first("best.strength").over(ranking)).alias("share")
     ranked = best.select("example", "best.stem", share, F.dense_rank().over(ranking).alias("place"))
-    blamed = ranked.where(F.col("place") <= _BLAMED_STEMS).distinct()
+    credited = ranked.where(F.col("place") <= blamed).distinct()
     # In whole thousandths, so that the sum does not depend on its order.
     credit = F.sum(F.round(1000 * F.col("share") ** 2)) / 1000
-    cues = blamed.groupBy("stem").agg(credit.alias("credit")).where(F.col("credit") >= min_credit)
+    cues = credited.groupBy("stem").agg(credit.alias("credit")).where(F.col("credit") >= min_credit)
     return sorted(row.stem for row in cues.collect() if len(Words([row.stem])) == 1)
 
 

@@ -30,11 +30,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = docs.select("doc_id", decodable_text().alias("text")).join(F.broadcast(drawn), "doc_id")
-    one_per_id = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    distinct = one_per_id.groupBy("text").agg(F.max("label").alias("label"))
+    fetched = stored(texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")), "drawn-texts")
+    # Copies are told by their hashes, of which the limit proves that there are few, so no texts have to meet.
+    hashed = fetched.select(F.xxhash64("text").alias("hash"), "doc_id", "label").orderBy("hash").limit(most)
+    chosen = hashed.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+    distinct = fetched.drop("label").join(F.broadcast(chosen), "doc_id").select("text", "label")
     return stored(spread(distinct, "text"), "examples")
 
 
+def at_most(examples: DataFrame, most: int) -> DataFrame:
+    """The ``most`` distinct rows of ``examples`` that have the lowest hashes."""
+    hashed = examples.withColumn("_draw", F.xxhash64(*examples.columns))
+    drawn = hashed.select("_draw").distinct().orderBy("_draw").limit(most)
+    return stored(hashed.join(F.broadcast(drawn), "_draw").drop("_draw").distinct(), "examples")
+
+
 def fit_by_averaging(
     examples: DataFrame, parameters: np.ndarray, improve: Callable[[np.ndarray, pa.Table], np.ndarray], passes: int
 ) -> np.ndarray:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cardlake.llm import toxicity
+from cardlake.llm.words import Words
 from tests.llm.support import by_id, documents, labels, listed, odd_documents, prose
 
 # Made-up insults: one word, and a family that shares a stem.
@@ -51,6 +52,19 @@ def test_held_out_documents_are_told_apart(spark, tagger):
     assert [n for n in sorted(found) if found[n]["score"] >= 0.3] == list(range(600, 800, 5))
 
 
+def test_scores_against_the_sum_over_all_taggings_of_a_text(spark, tagger):
+    texts = ["ba zyxx quorchen de ki", "mo lu ta", "quorchette ba ba ba zyxx ne"]
+    for row in listed(toxicity.tag_toxicity(documents(spark, list(enumerate(texts))), tagger)):
+        words, (bias, transition) = row["text"].split(), tagger.weights[-2:]
+        own = [bias + tagger.weights[np.ravel(toxicity._features(Words([word])))].sum() for word in words]
+        taggings = np.array(list(product([0, 1], repeat=len(words))))
+        chances = np.exp(taggings @ own + transition * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1))
+        top = sorted(chances @ taggings / chances.sum(), reverse=True)
+        likely, length = sum(marginal for marginal in top if marginal > 0.1), math.log10(1 + len(words)) - 2.5
+        summary = [1, *top[:3], -math.log10(1.0001 - top[0]), math.log1p(likely), top[0] * length]
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-tagger.score_weights @ summary)), abs=1e-4)
+
+
 def test_spans_give_the_offending_code_points_wherever_they_are(spark, tagger):
     texts = ["😀 é, ZYXX quorchen! ba", f"{prose(1, 100_000)} quorchos", "ba quorchette ba", prose(2, 100_000)]
     found = by_id(toxicity.tag_toxicity(documents(spark, list(enumerate(texts))), tagger))
