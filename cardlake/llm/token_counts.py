@@ -6,13 +6,10 @@ quantile, and the tokens that remain when documents are cut at any limit.
 """
 
 import base64
+import math
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-import regex
-import sentencepiece
-import tiktoken
-import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +23,12 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]+
 _AFTER_LONG_GAP = r"(?=\p{White_Space}\P{White_Space})(?<=\p{White_Space}{1000})"
 _LONG_TEXT = 100_000
 
-_BLOCK_LENGTHS = 1024
-
 
 def token_count(tokenizer_file: str) -> Column:
     """The number of tokens in ``text``, without special ones; 0 for null.
 
     The file is a ``.tiktoken`` table of ranks, a ``.json`` tokenizer or a SentencePiece ``.model``. It is read
-    where the job is submitted and travels with the tasks.
+    where the job is submitted and travels with the tasks, which need only the package for its kind.
     """
     path = Path(tokenizer_file)
     loaders = {".tiktoken": _ranks_counter, ".json": _json_counter, ".model": _piece_counter}
@@ -55,16 +50,16 @@ def length_histogram(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     the share of documents that are no longer, and ``truncated_tokens`` what remains of ``total_tokens`` when all
     ``total_documents`` are cut at this length.
 
-    Every row counts, also a repeated one, and ids do not matter. A null or empty text has length 0. An empty
-    table gives no rows.
+    Every row counts, also a repeated one, and ids do not matter. A null or empty text has length 0, and a long one
+    is encoded whole. An empty table gives no rows.
     """
     lengths = docs.select(token_count(tokenizer_file).alias("n_tokens"))
     counts = stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_documents")), "length-histogram")
     length, documents = F.col("n_tokens"), F.col("n_documents")
-    totals = counts.agg(F.sum(documents), F.sum(length * documents)).first()
+    n_lengths, *totals = counts.agg(F.count("*"), F.sum(documents), F.sum(length * documents)).first()
     total_documents, total_tokens = (F.lit(total or 0).cast("bigint") for total in totals)
 
-    summed, block = counts.withColumn("corpus", F.lit(0)), -F.floor(length / _BLOCK_LENGTHS)
+    summed, block = counts.withColumn("corpus", F.lit(0)), -F.floor(length / (math.isqrt(n_lengths) + 1))
     summed = running_total(summed, "corpus", block, [length.desc()], documents, "longer")
     summed = running_total(summed, "corpus", block, [length.desc()], length * documents, "longer_tokens")
     return summed.select(
@@ -101,6 +96,9 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
 
 
 def _ranks_counter(content: bytes) -> Callable[[str], int]:
+    import regex
+    import tiktoken
+
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
@@ -112,6 +110,8 @@ def _ranks_counter(content: bytes) -> Callable[[str], int]:
 
 
 def _json_counter(content: bytes) -> Callable[[str], int]:
+    import tokenizers
+
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -120,5 +120,7 @@ def _json_counter(content: bytes) -> Callable[[str], int]:
 
 
 def _piece_counter(content: bytes) -> Callable[[str], int]:
+    import sentencepiece
+
     processor = sentencepiece.SentencePieceProcessor(model_proto=content)
     return lambda text: len(processor.encode(text))
