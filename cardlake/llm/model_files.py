@@ -15,7 +15,7 @@ PART_BYTES = 1 << 22
 
 
 def save_model(spark: SparkSession, model, path: str) -> None:
-    """Write a `Tagger`, `QualityModel` or `LanguageModel` to the new folder ``path``."""
+    """Write a `Tagger`, `QualityModel`, `LanguageModel` or `Bands` to the new folder ``path``."""
     archive = io.BytesIO()
     np.savez_compressed(archive, **{field.name: getattr(model, field.name) for field in fields(model)})
     content = archive.getvalue()

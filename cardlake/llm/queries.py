@@ -26,6 +26,8 @@ from cardlake.llm import (
     url_filters,
 )
 from cardlake.llm.expressions import ascii_lower, text_or_empty
+from cardlake.llm.model_files import save_model
+from cardlake.scratch import new_folder
 
 SHARDS = 8
 
@@ -139,6 +141,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def corpus_bands(docs: DataFrame, data_dir: str) -> quality_rules.Bands:
+    """Fit compression bands to those ``docs`` that ``labels`` calls good, and keep them in the shared folder."""
+    bands = quality_rules.fit_bands(docs, _labels(docs.sparkSession, data_dir, "quality"))
+    save_model(docs.sparkSession, bands, new_folder(docs.sparkSession, "compression-bands"))
+    return bands
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard of eight and its slot there, and the shard that it would have among nine."""
     data = text_or_empty().cast("binary")
@@ -184,6 +193,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_length_histogram(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """The documents of each length in tokens, with its quantile and the tokens that a limit there would leave."""
+    if tokenizer_file is None and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {TOKENIZER}.")
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return token_counts.length_histogram(read_table(spark, data_dir, "documents"), tokenizer_file)
 
@@ -204,7 +215,8 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and compression ratio, and whether the quality rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    judged = quality_rules.judge_quality(docs, corpus_bands(docs, data_dir))
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 
 

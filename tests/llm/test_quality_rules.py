@@ -1,10 +1,18 @@
 import base64
+import os
 import random
 import re
 from collections import Counter
 
-from cardlake.llm.quality_rules import drop_low_quality, judge_quality
-from tests.llm.support import by_id, documents, odd_documents, prose
+import numpy as np
+import pytest
+import zstandard
+from pyspark.sql import functions as F
+
+from cardlake.llm.model_files import load_model, save_model
+from cardlake.llm.queries import read_table
+from cardlake.llm.quality_rules import WIDE_BANDS, Bands, drop_low_quality, fit_bands, judge_quality
+from tests.llm.support import by_id, documents, labels, listed, odd_documents, prose
 from tests.support import plan, rows, values
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -60,3 +68,39 @@ def test_dropping_leaves_all_columns_as_they_are(spark):
     docs = documents(spark, odd_documents(), clashing=True)
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns and values(kept, "doc_id") == [6, 6, 7, 7, 8, None]
+
+
+@pytest.fixture(scope="module")
+def fitted(spark):
+    """Bands from half of the labelled documents, and their verdicts on those of the rest that pass the base rules."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, known = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    known, is_held_out = known.select("doc_id", F.col("quality").alias("label")), F.col("doc_id") % 2 == 1
+    bands = fit_bands(docs, known.where(~is_held_out))
+    return bands, listed(judge_quality(docs.join(known.where(is_held_out), "doc_id"), bands).where("NOT base_failed"))
+
+
+def test_fitted_bands_reject_junk_and_keep_prose_that_they_have_not_seen(fitted):
+    kept = [np.mean([row["kept"] for row in fitted[1] if row["label"] == label]) for label in (0, 1)]
+    assert kept[0] <= 0.3 and kept[1] >= 0.98
+
+
+def test_verdicts_against_brute_force(fitted):
+    (bands, judged), compress = fitted, zstandard.ZstdCompressor(level=3, write_content_size=False).compress
+    for row in judged:
+        text, size = row["text"].encode(), bands.chunk_bytes
+        lowest, highest = (np.interp(np.log(len(text)), np.log(bands.n_bytes), at) for at in (bands.lowest, bands.highest))
+        chunks = [text[:end][-size:] for end in range(size, len(text) + size, size) if len(text) >= size]
+        bad = sum(not bands.chunk_limits[0] <= len(compress(chunk)) / size <= bands.chunk_limits[1] for chunk in chunks)
+        assert row["ratio"] == len(compress(text)) / len(text)
+        assert row["kept"] == (lowest <= row["ratio"] <= highest and bad <= 0.4 * len(chunks))
+
+
+def test_bands_can_be_stored(spark, fitted, tmp_path):
+    save_model(spark, fitted[0], str(tmp_path / "bands"))
+    assert load_model(spark, Bands, str(tmp_path / "bands")) == fitted[0] != WIDE_BANDS
+
+
+def test_few_examples_leave_the_bands_wide(spark):
+    known = labels(spark, [(n, 1) for n in range(10)] + [(None, 1), (6, None)])
+    assert fit_bands(documents(spark, odd_documents(), clashing=True), known) == WIDE_BANDS
