@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.llm import (
+    collocations,
     decontamination,
     language_id,
     line_dedup,
+    merkle,
     mixing,
     quality_classifier,
     quality_rules,
@@ -20,6 +22,7 @@ from cardlake.llm import (
     simhash,
     token_counts,
     toxicity,
+    url_filters,
 )
 from cardlake.llm.model_files import load_model, save_model
 from cardlake.session import build_session
@@ -35,6 +38,7 @@ _OPTIONS = {
     "--docs": dict(required=True, help="Parquet table with doc_id and text"),
     "--out": dict(required=True, help="new folder for the result"),
     "--min-words": dict(type=int, default=50, help="fewest words of a document that is kept"),
+    "--bands": dict(help="folder that fit-bands wrote; without it only gross junk is dropped"),
     "--shingle": dict(type=int, default=3, help="words in a shingle"),
     "--max-distance": dict(type=int, default=2, help="most bits in which linked fingerprints differ"),
     "--min-documents": dict(type=int, default=10, help="a line goes if this many documents have it"),
@@ -47,6 +51,16 @@ _OPTIONS = {
     "--seed": dict(type=int, default=0, help="decides the order within each source"),
     "--shards": dict(type=int, required=True, help="number of shards"),
     "--key": dict(default="doc_id", help="column that decides the shard"),
+    "--mixed": dict(action="store_true", help="keep the order of the mix that wrote the documents; shards by id"),
+    "--columns": dict(nargs="+", default=["doc_id", "text"], help="columns that the manifest commits to, in order"),
+    "--group": dict(default="lang", help="column whose values each get a tree of their own"),
+    "--manifest": dict(required=True, help="folder that the command manifest wrote"),
+    "--root": dict(required=True, help="the root digest, from a source that is trusted"),
+    "--rules": dict(required=True, help="Parquet table with action (allow or block), host and path"),
+    "--redirects": dict(help="Parquet table with the url and target of each redirect that the crawler met"),
+    "--min-count": dict(type=int, default=10, help="fewest occurrences of a phrase"),
+    "--longest": dict(type=int, default=3, help="most words in a phrase"),
+    "--top": dict(type=int, help="phrases to keep for each language; all if left out"),
     "--tokenizer": dict(required=True, help="local .tiktoken, .json or .model file"),
     "--labels": dict(required=True, help="Parquet table with doc_id and a column of 0 and 1"),
     "--column": dict(default="label", help="name of that column"),
@@ -57,7 +71,19 @@ _OPTIONS = {
 
 def run_filter(docs: DataFrame, args: argparse.Namespace) -> None:
     """Drop the documents that are too short, too repetitive or incompressible."""
-    quality_rules.drop_low_quality(docs, min_words=args.min_words).write.parquet(args.out)
+    bands = load_model(docs.sparkSession, quality_rules.Bands, args.bands) if args.bands else quality_rules.WIDE_BANDS
+    quality_rules.drop_low_quality(docs, bands=bands, min_words=args.min_words).write.parquet(args.out)
+
+
+def run_fit_bands(docs: DataFrame, args: argparse.Namespace) -> None:
+    """Fit the compression bands for filter, by labels with 1 for good documents."""
+    save_model(docs.sparkSession, quality_rules.fit_bands(docs, _labels(docs.sparkSession, args)), args.out)
+
+
+def run_filter_urls(docs: DataFrame, args: argparse.Namespace) -> None:
+    """Drop the rows whose column url is blocked, by a rule of its own or through an alias."""
+    rules, redirects = (path and docs.sparkSession.read.parquet(path) for path in (args.rules, args.redirects))
+    url_filters.drop_blocked(docs, rules, redirects).write.parquet(args.out)
 
 
 def run_dedup(docs: DataFrame, args: argparse.Namespace) -> None:
@@ -85,7 +111,27 @@ def run_mix(docs: DataFrame, args: argparse.Namespace) -> None:
 
 def run_shard(docs: DataFrame, args: argparse.Namespace) -> None:
     """Write one folder of shuffled documents for each shard."""
-    sharding.write_shards(sharding.assign_shards(docs, args.shards, args.key), args.out)
+    if args.mixed:
+        order = mixing.reading_order(docs, seed=args.seed)
+        sharded = mixing.with_rows(sharding.assign_shards(order, args.shards, args.key, "mix_offset"), docs)
+    else:
+        sharded = sharding.assign_shards(docs, args.shards, args.key)
+    sharding.write_shards(sharded, args.out)
+
+
+def run_manifest(docs: DataFrame, args: argparse.Namespace) -> None:
+    """Write the Merkle manifest: the root digest, and a proof for each row."""
+    merkle.build_manifest(docs, args.columns, args.group).write.parquet(args.out)
+
+
+def run_audit(docs: DataFrame, args: argparse.Namespace) -> None:
+    """Write for each id whether its rows are as a manifest with the given root says."""
+    merkle.audit(docs, docs.sparkSession.read.parquet(args.manifest), args.root, args.columns).write.parquet(args.out)
+
+
+def run_collocations(docs: DataFrame, args: argparse.Namespace) -> None:
+    """Write the phrases that hold together best for each value of the column lang."""
+    collocations.mine_collocations(docs, args.min_count, args.longest, top=args.top).write.parquet(args.out)
 
 
 def run_count_tokens(docs: DataFrame, args: argparse.Namespace) -> None:
@@ -116,12 +162,17 @@ def run_score(docs: DataFrame, args: argparse.Namespace) -> None:
 
 
 _COMMANDS = {
-    "filter": (run_filter, ["--min-words"]),
+    "filter": (run_filter, ["--min-words", "--bands"]),
+    "fit-bands": (run_fit_bands, ["--labels", "--column"]),
+    "filter-urls": (run_filter_urls, ["--rules", "--redirects"]),
     "dedup": (run_dedup, ["--shingle", "--max-distance"]),
     "dedup-lines": (run_dedup_lines, ["--min-documents", "--keep-first"]),
     "decontaminate": (run_decontaminate, ["--benchmark", "--window"]),
     "mix": (run_mix, ["--weights", "--share", "--max-epochs", "--seed"]),
-    "shard": (run_shard, ["--shards", "--key"]),
+    "shard": (run_shard, ["--shards", "--key", "--mixed", "--seed"]),
+    "manifest": (run_manifest, ["--columns", "--group"]),
+    "audit": (run_audit, ["--manifest", "--root", "--columns"]),
+    "collocations": (run_collocations, ["--min-count", "--longest", "--top"]),
     "count-tokens": (run_count_tokens, ["--tokenizer"]),
     "train-toxicity": (run_train_toxicity, ["--labels", "--column"]),
     "train-quality": (run_train_quality, ["--labels", "--column"]),

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -20,6 +21,11 @@ LABELS = [(n, int(lang == "en"), int(lang == "xx")) for n, _, lang, _ in DOCS]
 
 COMMANDS = {
     "filter": ["filter --min-words 81"],
+    "bands": ["fit-bands --labels @labels.parquet --column quality", "filter --min-words 81 --bands @bands0"],
+    "urls": ["filter-urls --rules @rules.parquet --docs @pages.parquet"],
+    "audit": ["manifest", "audit --manifest @audit0 --root {root}"],
+    "collocations": ["collocations --top 1"],
+    "ordered": ["shard --shards 2 --mixed"],
     "dedup": ["dedup"],
     "lines": ["dedup-lines --keep-first"],
     "decontaminate": ["decontaminate --benchmark @benchmark.parquet"],
@@ -35,12 +41,17 @@ COMMANDS = {
 @pytest.fixture(scope="module")
 def written(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("commands")
-    write_corpus(folder, documents=DOCS, labels=LABELS, benchmark=[(1, prose(3, 12))])
+    pages = [(1, "http://spam.test/"), (2, "http://fine.test/")]
+    write_corpus(folder, documents=DOCS, labels=LABELS, benchmark=[(1, prose(3, 12))], pages=pages)
+    pq.write_table(pa.table(dict(action=["block"], host=["spam.test"], path=["/"])), folder / "rules.parquet")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
     def run(name: str) -> list[dict]:
         for step, command in enumerate(COMMANDS[name]):
-            words = f"{command} --docs @documents.parquet --out @{name}{step}".split()
+            if "{root}" in command:
+                command = command.format(root=pq.read_table(folder / "audit0")["root"][0])
+            verb, _, options = command.partition(" ")
+            words = f"{verb} --docs @documents.parquet --out @{name}{step} {options}".split()
             cli.main([word.replace("@", f"{folder}/").replace("{tokenizer}", tokenizer) for word in words])
         return pq.read_table(folder / f"{name}{step}").to_pylist()
 
@@ -51,6 +62,8 @@ def written(request, spark, tmp_path_factory):
     "name, kept",
     [
         ("filter", range(24, 36)),
+        ("bands", range(24, 36)),
+        ("ordered", range(37)),
         ("dedup", range(36)),
         ("decontaminate", [n for n in range(37) if n != 3]),
         ("mix", [*range(0, 24, 2)] * 2),
@@ -85,3 +98,11 @@ def test_a_saved_classifier_tells_its_classes_apart(written, name, high):
 @pytest.mark.parametrize("name", ["language"])
 def test_a_saved_identifier_knows_its_languages(written, name):
     assert {(row["lang"], row["nearest"]) for row in written[name].result()} == {("en", "en"), ("xx", "xx")}
+
+
+@pytest.mark.parametrize(
+    "name, column, expected",
+    [("urls", "page_id", [2]), ("audit", "status", ["intact"] * len(DOCS)), ("collocations", "phrase", ["all rights reserved"])],
+)
+def test_a_command_writes_its_findings(written, name, column, expected):
+    assert [row[column] for row in written[name].result()] == expected

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -60,7 +61,7 @@ def test_empty_tables_give_no_rows(on_empty, name):
 @pytest.mark.parametrize("name", REPORTS)
 def test_odd_tables_give_complete_rows(on_odd, name):
     found = on_odd[name].result()
-    may_be_null = {"doc_id", "component_id", "source", "reason", "ratio", "rule", "alias_group", "blocked_by"}
+    may_be_null = {"doc_id", "component_id", "source", "n_chars", "reason", "ratio", "rule", "alias_group", "blocked_by"}
     assert found and {column for row in found for column, value in row.items() if value is None} <= may_be_null
 
 
@@ -90,6 +91,58 @@ def test_models_are_right_on_held_out_documents(spark, sample_dir, name, table,
         assert sum(found[row["doc_id"]][guess] == value for row in held_out if row[truth] == value) >= 0.9 * count
 
 
+@pytest.fixture(scope="module")
+def on_flipped(request, spark, tmp_path_factory):
+    """Each report on two corpora that differ only in the labels and languages that it must not learn from."""
+    folders = []
+    for flip in (False, True):
+        docs, known = [], []
+        for n in range(60):
+            third, quarter = (flip and zlib.crc32(str(n).encode()) % folds == fold for fold, folds in ((1, 3), (2, 4)))
+            docs.append((n, prose(n, 40) + " zzgrokk" * (n % 2), "ab"[n % 2 ^ quarter]))
+            known.append((n, n % 2 ^ third, n % 2 ^ quarter))
+        folders.append(write_corpus(tmp_path_factory.mktemp("flipped"), documents=docs, labels=known))
+    return side_by_side(request, lambda name: [rows(REPORTS[name](spark, folder)) for folder in folders])
+
+
+@pytest.mark.parametrize("name", ["toxicity_scores", "quality_scores", "language_predictions"])
+def test_held_out_labels_change_no_score(on_flipped, name):
+    plain, flipped = on_flipped[name].result()
+    assert plain == flipped
+
+
+@pytest.fixture(scope="module")
+def staged(request, spark, tmp_path_factory):
+    folder = write_corpus(tmp_path_factory.mktemp("stages"), benchmark=[(1, prose(7, 20))])
+
+    def run(name: str):
+        stage = dict(corpus_pipeline.STAGES)[name]
+        stage(spark, documents(spark, odd_documents(), clashing=True), folder).write.parquet(f"{folder}/{name}")
+        return pq.read_table(f"{folder}/{name}")
+
+    return side_by_side(request, run)
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", [6, 6, 7, 7, 8, None]),
+        ("simhash_near_dedup", [1, 4, 5, 6, 7, 7, 8, 9, None]),
+        ("benchmark_decontamination", [1, 2, 3, 4, 5, 6, 6, 7, 8, 9, None]),
+        ("sharding", [1, 2, 3, 4, 5, 6, 6, 7, 7, 8, 9, None]),
+    ],
+)
+def test_a_stage_on_odd_rows(staged, name, kept):
+    found = staged[name].result()
+    assert values(found, "doc_id") == kept and set(values(found, "document")) == {"extra"}
+
+
+@pytest.mark.parametrize("name", ["source_mixing"])
+def test_mixing_odd_rows_reads_the_small_sources_three_times(staged, name):
+    taken = Counter(values(staged[name].result(), "doc_id"))
+    assert [taken[n] for n in range(1, 10)] == [0, 0, 0, 3, 3, 3, 6, 1, 3]
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     clean = [(n, prose(n, 200), "en", "abc"[n % 3]) for n in range(60)]
     planted = [(100, "too short"), (101, "spam " * 300), (102, clean[5][1].upper()), (103, prose(500, 200))]
