@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,24 @@ SLICE_ROWS = 2000
 SPLIT_KEYS = 200
 
 
+class Facts(NamedTuple):
+    """A table that has been computed, and the bytes of its rows."""
+
+    rows: DataFrame
+    size: int
+
+
+def measured(facts: DataFrame | Facts) -> Facts:
+    """Compute and measure a table once, for any number of calls to `lookup`."""
+    return facts if isinstance(facts, Facts) else Facts(*checkpoint_measured(facts, F.sum(_row_bytes(facts))))
+
+
 def lookup(
-    rows: DataFrame, facts: DataFrame, on: str | Sequence[str], how: str = "inner", costly: bool = False
+    rows: DataFrame, facts: DataFrame | Facts, on: str | Sequence[str], how: str = "inner", costly: bool = False
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``facts``, which has few rows per key.
 
-    ``facts`` is computed at once and measured. If it is within the session's broadcast limit it is
+    ``facts`` is `measured` unless it has been. If it is within the session's broadcast limit it is
     broadcast. Otherwise the join is `salted`, which reads the keys of ``rows`` once more; rows that
     are ``costly`` to compute are checkpointed for that.
 
@@ -29,7 +42,7 @@ def lookup(
     key, and it ignores how much a join multiplies rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    facts, size = checkpoint_measured(facts, F.sum(_row_bytes(facts)))
+    facts, size = measured(facts)
     if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(facts), keys, how)
     return salted(checkpoint(rows) if costly else rows, facts, keys, how)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cardlake.cards import SNAPSHOT_KEY
 from cardlake.functions import documents
-from cardlake.operators.joins import lookup
 from cardlake.operators.records import parse_pages
 from cardlake.scratch import checkpoint, new_folder
 from cardlake.sources.tables import InputTables
@@ -60,7 +59,7 @@ def expire(catalog: CardCatalog, retention_days: int = RETENTION_DAYS) -> DataFr
     """Take old snapshots out of the catalog's archive, and return the verdict on each snapshot.
 
     A snapshot expires ``retention_days`` before the archive's latest day, unless it is the last that
-    its feed has. Only days with an expired snapshot are rewritten; those left empty are unregistered.
+    its feed has. Only files with an expired snapshot are rewritten; days left empty are unregistered.
     The folders that fall out of use are deleted if this run wrote them. Older ones are listed by
     ``archive.unused_folders()`` and left to whoever owns the storage.
     """
@@ -74,10 +73,9 @@ def expire(catalog: CardCatalog, retention_days: int = RETENTION_DAYS) -> DataFr
     verdicts = checkpoint(snapshots.withColumn("is_expired", is_old & has_successor))
 
     per_day = verdicts.groupBy("snapshot_date").agg(F.bool_or("is_expired"), F.bool_and("is_expired")).collect()
-    thinned = [day for day, some, every in per_day if some and not every]
-    if thinned:
-        survivors = verdicts.where(~F.col("is_expired") & F.col("snapshot_date").isin(thinned)).select(SNAPSHOT_KEY)
-        archive.replace(lookup(archive.read(thinned), survivors, SNAPSHOT_KEY, "left_semi"))
+    if thinned := [day for day, some, every in per_day if some and not every]:
+        expired = verdicts.where(F.col("is_expired") & F.col("snapshot_date").isin(thinned))
+        archive.replace_keys(archive.read([]), expired.select(SNAPSHOT_KEY))
     archive.drop(day for day, _, every in per_day if every)
     # Going by what the catalog shows, not by what was just changed, also finishes a stopped pruning.
     catalog.declare()
@@ -109,6 +107,16 @@ def compact_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def query_compacted_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw pages, compact all days but the latest, and return the cards of one view over both formats."""
+    archive = RawArchive(spark, new_folder(spark, "raw"))
+    archive.import_pages(InputTables(spark, data_dir).raw_pages())
+    catalog = CardCatalog(archive, unique_name("raw_cards"), columnar_archive(spark, new_folder(spark, "compacted")))
+    compact(archive, catalog.compacted, archive.partitions()[:-1])
+    catalog.register()
+    return catalog.cards()
+
+
 def expire_old_snapshots(spark: SparkSession, data_dir: str, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """Archive the raw pages, prune that copy, and count each snapshot's pages before and after."""
     catalog = CardCatalog(RawArchive(spark, new_folder(spark, "raw")), unique_name("raw_cards"))

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.cards import SERVING_COLUMNS
-from cardlake.functions.widths import any_too_wide, fitted_columns
-from cardlake.operators.joins import lookup
+from cardlake.functions.widths import any_too_wide
+from cardlake.operators.joins import lookup, measured
 from cardlake.operators.ranking import top_per_group
 from cardlake.operators.records import clean, parse_pages
-from cardlake.plans.ingest.extract import Extraction, extract, fetched_pages, latest_run_first
-from cardlake.plans.publish.cleaning import clean_days
-from cardlake.scratch import checkpoint, checkpoint_measured
+from cardlake.operators.responses import RESPONSE_KEY
+from cardlake.plans.ingest.extract import Extraction, extract, latest_run_first
+from cardlake.scratch import checkpoint
 from cardlake.sources.tables import InputTables
+from cardlake.storage.clustered import PART
 from cardlake.storage.lake import Lake
 
 _log = logging.getLogger(__name__)
@@ -31,35 +32,24 @@ def run_daily(
     """Take the given or all days' runs through every layer of the lake. A failed run holds up no other.
 
     Each step changes its layer at once and gives the same result when repeated, so a job that was
-    stopped anywhere is resumed by starting it again.
+    stopped anywhere is resumed by starting it again. In every layer only the files that hold one of
+    the fetched feeds are rewritten.
+
+    A run with a value that is too wide is not served. If an earlier run of its feed and day fits, that
+    one is stored in its place, so the layers always hold the run that is served.
     """
-    extraction = extract(lake.raw, runs, responses, run_dates, page_cap)
+    extraction = extract(lake.raw, runs, responses, run_dates, page_cap, _too_wide)
     lake.catalog.register(extraction.days)
-    clean_days(lake.raw, lake.final, extraction.days)
-    _publish(lake, *_fitting(lake, extraction, responses))
+    cleaned = clean(lake.raw.pages_in(extraction.folders), "snapshot_date", *lake.final.lineage, PART)
+    cards = lake.final.read_parts(lake.final.replace_keys(cleaned, extraction.snapshots))
+    if rejections := extraction.runs.where("is_unfit").count():
+        _log.warning("%d runs have values that are too wide, and are not served.", rejections)
+    _publish(lake, extraction.runs.where("is_stored AND NOT is_unfit"), cards)
     return extraction
 
 
-def _fitting(lake: Lake, extraction: Extraction, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The new runs that could be served because all their values fit, and a table that has their cards."""
-    stored = lake.final.read(extraction.days).select("run_id", *SERVING_COLUMNS)
-    runs = extraction.runs
-    rejected, rejections = checkpoint_measured(runs.join(_too_wide(stored), "run_id", "left_semi"), F.count("*"))
-    fitting = runs.where("is_stored").join(rejected, "run_id", "left_anti")
-    if not rejections:
-        return fitting, stored
-    _log.warning("%d runs have values that are too wide, and are not served.", rejections)
-
-    # The runs that a rejected one outdid get their turn after all. They never reached the archive.
-    same_day = ["feed", "run_date"]
-    fallbacks = lookup(runs.where(~F.col("is_stored")), rejected.select(same_day), same_day, "left_semi")
-    theirs = lookup(responses, fallbacks.select("run_id"), "run_id", "left_semi")
-    more = checkpoint(clean(parse_pages(fetched_pages(fallbacks, extraction.fetches, theirs)), "run_id"))
-    return fitting.unionByName(fallbacks.join(_too_wide(more), "run_id", "left_anti")), stored.unionByName(more)
-
-
-def _too_wide(cards: DataFrame) -> DataFrame:
-    return cards.where(any_too_wide()).select("run_id").distinct()
+def _too_wide(responses: DataFrame) -> DataFrame:
+    return clean(parse_pages(responses, "body"), *RESPONSE_KEY).where(any_too_wide()).select(RESPONSE_KEY)
 
 
 def _publish(lake: Lake, runs: DataFrame, cards: DataFrame) -> None:
@@ -68,11 +58,9 @@ def _publish(lake: Lake, runs: DataFrame, cards: DataFrame) -> None:
     contenders = new.unionByName(lake.published.read().withColumn("is_new", F.lit(False)))
     served = checkpoint(top_per_group(contenders, ["feed"], [*latest_run_first(), F.desc("is_new")], 1))
 
-    winners = served.where("is_new").select("run_id", "feed", "run_date")
-    rows = lookup(cards, winners, "run_id").select(*fitted_columns(), "feed", "run_date")
-    if lake.serving.partitions():
-        rows = rows.unionByName(lookup(lake.serving.read(), winners.select("feed"), "feed", "left_anti"))
-    lake.serving.publish(rows)
+    winners = measured(served.where("is_new").select("run_id", "feed", "run_date"))
+    rows = lookup(cards.drop("feed"), winners, "run_id").hint("rebalance", PART)
+    lake.serving.publish(rows, winners._replace(rows=winners.rows.select("feed")))
     lake.published.overwrite(served)
 
 

@@ -1,7 +1,7 @@
 """The extract job: store each feed's pages as that day's raw snapshot."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardlake.cards import PAGE_CAP, SNAPSHOT_KEY
 from cardlake.operators import chains
-from cardlake.operators.joins import lookup
+from cardlake.operators.joins import Facts, lookup, measured
 from cardlake.operators.ranking import top_per_group
 from cardlake.operators.responses import RESPONSE_KEY, inspect
 from cardlake.scratch import checkpoint, checkpoint_measured, new_folder
@@ -24,13 +24,16 @@ _log = logging.getLogger(__name__)
 class Extraction:
     """The runs that passed, the fetches of all runs, the days that were written, and how many runs failed.
 
-    A run's ``is_stored`` is false if a later run of the same feed and day outdid it.
+    A run's ``is_stored`` is false if another run of the same feed and day outdid it, and its ``is_unfit`` is true if
+    it fetched an unfit response. ``snapshots`` are the feeds and days that were stored, in the archive's ``folders``.
     """
 
     runs: DataFrame
     fetches: DataFrame
     days: list[date]
     failures: int
+    snapshots: Facts
+    folders: list[str]
 
 
 def latest_run_first() -> list[Column]:
@@ -44,11 +47,15 @@ def extract(
     responses: DataFrame,
     run_dates: Sequence[date] | None = None,
     page_cap: int | None = None,
+    unfit: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Extraction:
     """Follow the links of the given or of all days' runs, and store each feed's last good run per day.
 
     Every fetch of a run is checked before anything is written, so a failed run leaves the earlier
     snapshot as it was. The archive changes in one step, and repeating the job changes nothing.
+
+    ``unfit`` may pick responses that are sound but of no use. A run that fetched one is stored only if its
+    feed and day have no better run.
     """
     if run_dates is not None:
         runs = runs.where(F.col("run_date").isin(*run_dates))
@@ -57,11 +64,18 @@ def extract(
     if failures:
         _log.warning("%d runs failed and are not stored.", failures)
     good = runs.join(fetches.where("is_failure"), "run_id", "left_anti")
-    good = checkpoint(_with_is_stored(good, good))
+    if unfit is None:
+        good = good.withColumn("is_unfit", F.lit(False))
+    else:
+        spoilt = fetches.join(unfit(responses), RESPONSE_KEY, "left_semi").select("run_id", F.lit(True).alias("is_unfit"))
+        good = checkpoint(good.join(spoilt.distinct(), "run_id", "left").fillna(False, "is_unfit"))
+    good = checkpoint(_with_is_stored(good, good, "is_unfit"))
 
     stored = good.where("is_stored")
-    days = replace_snapshots(archive, fetched_pages(stored, fetches, responses), _labels(stored))
-    return Extraction(good, fetches, days, failures)
+    snapshots = measured(_labels(stored).select(SNAPSHOT_KEY))
+    folders = archive.replace_keys(fetched_pages(stored, fetches, responses), snapshots)
+    days = [day for day, own in archive.locations().items() if set(own).intersection(folders)]
+    return Extraction(good, fetches, days, failures, snapshots, folders)
 
 
 def fetched_pages(runs: DataFrame, fetches: DataFrame, responses: DataFrame) -> DataFrame:
@@ -74,18 +88,9 @@ def fetched_pages(runs: DataFrame, fetches: DataFrame, responses: DataFrame) ->
     return bodies.dropDuplicates(RESPONSE_KEY).join(wanted.hint("shuffle_hash"), RESPONSE_KEY)
 
 
-def replace_snapshots(archive: RawArchive, pages: DataFrame, snapshots: DataFrame) -> list[date]:
-    """Put ``pages`` in the place of the listed feeds and days, and return the days.
-
-    A day is one folder for all feeds, since a folder per feed would mean millions of tiny files.
-    The other feeds' pages of such a day are copied line for line; other days are not touched.
-    """
-    days = sorted(archive.partitions_of(snapshots))
-    if archive.locations(days):
-        kept = lookup(archive.read(days), snapshots.select(SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti")
-        pages = kept.unionByName(pages, allowMissingColumns=True)
-    archive.replace(pages)
-    return days
+def replace_snapshots(archive: RawArchive, pages: DataFrame, snapshots: DataFrame) -> None:
+    """Put ``pages`` in the place of the listed feeds and days. Files that hold none of them are not touched."""
+    archive.replace_keys(pages, snapshots.select(SNAPSHOT_KEY))
 
 
 def merge_runs(archive: RawArchive, runs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -116,13 +121,13 @@ def summarise_runs(runs: DataFrame, responses: DataFrame) -> DataFrame:
     return judged.select("run_id", "feed", "run_date", outcome.alias("outcome"), *walked.columns[1:])
 
 
-def _with_is_stored(runs: DataFrame, good: DataFrame) -> DataFrame:
-    stored = _last_per_snapshot(good).select("run_id", F.lit(True).alias("is_stored"))
+def _with_is_stored(runs: DataFrame, good: DataFrame, *drawbacks: str) -> DataFrame:
+    stored = _last_per_snapshot(good, *drawbacks).select("run_id", F.lit(True).alias("is_stored"))
     return runs.join(stored, "run_id", "left").fillna(False, "is_stored")
 
 
-def _last_per_snapshot(runs: DataFrame) -> DataFrame:
-    return top_per_group(runs, ["feed", "run_date"], latest_run_first(), 1)
+def _last_per_snapshot(runs: DataFrame, *drawbacks: str) -> DataFrame:
+    return top_per_group(runs, ["feed", "run_date"], [*drawbacks, *latest_run_first()], 1)
 
 
 def _labels(runs: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from cardlake.cards import SERVING_COLUMNS, SERVING_SCHEMA, SNAPSHOT_KEY, WIDTHS
 from cardlake.functions.widths import any_too_wide, is_too_wide
-from cardlake.operators.joins import lookup
+from cardlake.operators.joins import Facts, lookup, measured
 from cardlake.operators.records import clean
 from cardlake.scratch import checkpoint, new_folder
 from cardlake.sources.tables import InputTables
 from cardlake.storage.catalog import ServingTable, unique_name
+from cardlake.storage.clustered import PART, ClusteredTable
 from cardlake.storage.versioned import VersionedTable
 
 # A snapshot that has less than this share of the served rows is held, but no more than so many in a row.
@@ -36,15 +37,15 @@ class Publisher:
     """
 
     feeds: VersionedTable
-    published: VersionedTable
-    set_aside: VersionedTable
-    log: VersionedTable
+    published: ClusteredTable
+    set_aside: ClusteredTable
+    log: ClusteredTable
     serving: ServingTable
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, name: str = "cards") -> "Publisher":
-        def by_day(table: str, columns: str) -> VersionedTable:
-            return VersionedTable(spark, f"{root}/{table}", f"{_SNAPSHOT}, {columns}", "snapshot_date")
+        def by_day(table: str, columns: str) -> ClusteredTable:
+            return ClusteredTable(spark, f"{root}/{table}", f"{_SNAPSHOT}, {columns}", "snapshot_date", key=["feed"])
 
         state = "feed string, audited_date date, served_date date, served_rows bigint, held int"
         return cls(
@@ -52,21 +53,24 @@ class Publisher:
             published=by_day("published", SERVING_SCHEMA),
             set_aside=by_day("set_aside", f"decision string, {SERVING_SCHEMA}"),
             log=by_day("log", _OUTCOME),
-            serving=ServingTable(spark, f"{root}/serving", name, extra=_SNAPSHOT),
+            serving=ServingTable(spark, f"{root}/serving", name, extra=_SNAPSHOT, key=["feed"]),
         )
 
 
 def audit_and_publish(publisher: Publisher, pages: DataFrame) -> None:
-    """Decide, in date order, on each snapshot of ``pages`` that is later than the last audited one of its feed."""
+    """Decide, in date order, on each snapshot of ``pages`` that has not been decided on.
+
+    One that comes after a later snapshot of its feed was audited is logged as 'late' and set aside.
+    """
     _update_serving(publisher)
-    snapshots = pages.select(SNAPSHOT_KEY).distinct().join(publisher.feeds.read(), "feed", "left")
+    snapshots = checkpoint(pages.select(SNAPSHOT_KEY).distinct().join(publisher.feeds.read(), "feed", "left"))
     is_new = F.coalesce(F.col("snapshot_date") > F.col("audited_date"), F.lit(True))
-    pending = checkpoint(snapshots.where(is_new).select(SNAPSHOT_KEY))
+    _set_aside_late(publisher, pages, snapshots.where(~is_new))
+    pending = snapshots.where(is_new).select(SNAPSHOT_KEY)
     days = sorted(publisher.log.partitions_of(pending))
     for start in range(0, len(days), BATCH_DAYS):
-        batch = days[start : start + BATCH_DAYS]
-        in_batch = F.col("snapshot_date").isin(batch)
-        _publish_batch(publisher, pages.where(in_batch), pending.where(in_batch), batch)
+        in_batch = F.col("snapshot_date").isin(days[start : start + BATCH_DAYS])
+        _publish_batch(publisher, pages.where(in_batch), measured(pending.where(in_batch)))
 
 
 def restore(publisher: Publisher, feed: str, day: date) -> None:
@@ -81,14 +85,28 @@ def restore(publisher: Publisher, feed: str, day: date) -> None:
     _update_serving(publisher)
 
 
-def _publish_batch(publisher: Publisher, pages: DataFrame, pending: DataFrame, days: list[date]) -> None:
+def _set_aside_late(publisher: Publisher, pages: DataFrame, passed_by: DataFrame) -> None:
+    days = publisher.log.partitions_of(passed_by)
+    if not days:
+        return
+    late = checkpoint(passed_by.join(publisher.log.read(days), SNAPSHOT_KEY, "left_anti"))
+    keys = measured(late.select(SNAPSHOT_KEY))
+    if keys.size:
+        outcome = {"decision": F.lit("late"), "retained_share": F.lit(None).cast("double")}
+        cards = lookup(clean(pages, *SNAPSHOT_KEY), keys, SNAPSHOT_KEY, "left_semi")
+        stored = publisher.set_aside.read_parts(publisher.set_aside.replace_keys(cards.withColumns(outcome), keys))
+        sizes = stored.groupBy(SNAPSHOT_KEY).agg(F.count("*").alias("row_count"))
+        publisher.log.replace_keys(late.join(sizes, SNAPSHOT_KEY, "left").fillna(0).withColumns(outcome), keys)
+
+
+def _publish_batch(publisher: Publisher, pages: DataFrame, pending: Facts) -> None:
     # Only spaces are cut. A value that is too wide stays whole, so that it cannot pass for a served one.
     fitted = {c: F.when(is_too_wide(c), F.col(c)).otherwise(F.substring(c, 1, width)) for c, width in WIDTHS.items()}
     cards = lookup(clean(pages, *SNAPSHOT_KEY).withColumns(fitted), pending, SNAPSHOT_KEY, "left_semi")
-    served = publisher.serving.read().join(pending.select("feed"), "feed", "left_semi")
+    served = publisher.serving.read_keys(pending.rows.select("feed").distinct()).drop(PART)
     sizes = cards.groupBy(SNAPSHOT_KEY).agg(F.count("*").alias("row_count"), F.max(any_too_wide()).alias("too_wide"))
     shares = _shares(cards.unionByName(served))
-    audited = pending.join(sizes, SNAPSHOT_KEY, "left").join(shares, SNAPSHOT_KEY, "left")
+    audited = pending.rows.join(sizes, SNAPSHOT_KEY, "left").join(shares, SNAPSHOT_KEY, "left")
     decisions = checkpoint(_decide(audited.fillna({"row_count": 0, "too_wide": False}), publisher.feeds.read()))
 
     decided = lookup(cards, decisions.select(*SNAPSHOT_KEY, "decision"), SNAPSHOT_KEY)
@@ -98,8 +116,7 @@ def _publish_batch(publisher: Publisher, pages: DataFrame, pending: DataFrame, d
         (publisher.set_aside, decided.where(~passed)),
         (publisher.log, decisions),
     ):
-        others = table.read(days).join(pending, SNAPSHOT_KEY, "left_anti")
-        table.replace(others.unionByName(rows.select(others.columns)).hint("rebalance", "snapshot_date"), days)
+        table.replace_keys(rows, pending)
 
     state = F.struct(F.col("snapshot_date").alias("audited_date"), "served_date", "served_rows", "held")
     latest = decisions.groupBy("feed").agg(F.max(state).alias("state")).select("feed", "state.*")
@@ -153,11 +170,10 @@ def _update_serving(publisher: Publisher) -> None:
     if publisher.feeds.version().number == publisher.serving.version().notes.get("feeds", 0):
         return
     wanted = publisher.feeds.read().where("served_rows > 0").select("feed", F.col("served_date").alias("snapshot_date"))
-    current = publisher.serving.read()
-    changed = checkpoint(wanted.join(current.select(SNAPSHOT_KEY).distinct(), SNAPSHOT_KEY, "left_anti"))
-    incoming = publisher.published.read(publisher.published.partitions_of(changed))
-    rows = current.join(wanted, SNAPSHOT_KEY, "left_semi").unionByName(incoming.join(changed, SNAPSHOT_KEY, "left_semi"))
-    publisher.serving.publish(rows)
+    current = publisher.serving.read().select("feed", F.col("snapshot_date").alias("shown_date")).distinct()
+    changed = checkpoint(wanted.join(current, "feed", "full").where("snapshot_date IS DISTINCT FROM shown_date"))
+    incoming = publisher.published.read_keys(changed.select(SNAPSHOT_KEY).dropna())
+    publisher.serving.publish(incoming.drop(PART), changed.select("feed"))
     publisher.serving.note({"feeds": publisher.feeds.version().number})
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardlake.cards import SERVING_COLUMNS
 from cardlake.functions import dates
 from cardlake.functions.widths import any_too_wide, fitted_columns, wide_columns
-from cardlake.operators.joins import lookup
+from cardlake.operators.joins import measured
 from cardlake.operators.ranking import top_per_group
 from cardlake.scratch import checkpoint, new_folder
 from cardlake.sources.tables import InputTables
@@ -16,11 +16,17 @@ from cardlake.storage.layers import FinalLayer
 _CARD_KEY = ["name", "imageurl"]
 
 
+def card_table(spark: SparkSession, root: str, name: str) -> ServingTable:
+    """A serving table for `upsert`, clustered by name and image."""
+    return ServingTable(spark, root, name, extra="action string", key=_CARD_KEY)
+
+
 def upsert(serving: ServingTable, cards: DataFrame, quarantine: FinalLayer) -> None:
     """Merge final snapshots into the serving table by name and image, and record each row's ``action``.
 
     The latest version of a card replaces all served rows with its name and image. Rows that are too
-    wide replace their day in ``quarantine`` instead. The table changes in one step.
+    wide replace their day in ``quarantine`` instead. The table changes in one step, and only in the
+    files that hold one of the cards. Other rows keep the action that they have.
     """
     quarantine.replace(cards.where(any_too_wide()).withColumn("wide_columns", wide_columns()))
 
@@ -28,11 +34,9 @@ def upsert(serving: ServingTable, cards: DataFrame, quarantine: FinalLayer) -> N
     latest_first = [F.desc(column) for column in ("snapshot_date", "subtypes", "text", "artist", "rarity")]
     incoming = checkpoint(top_per_group(fitting, _CARD_KEY, latest_first, 1).drop("snapshot_date"))
 
-    served = serving.read().select(*SERVING_COLUMNS)
-    known = served.select(*_CARD_KEY, F.lit("replaced").alias("action")).distinct()
-    merged = incoming.join(known, _CARD_KEY, "left").fillna("inserted", "action")
-    kept = lookup(served, incoming.select(_CARD_KEY), _CARD_KEY, "left_anti").withColumn("action", F.lit("kept"))
-    serving.publish(merged.unionByName(kept))
+    keys = measured(incoming.select(_CARD_KEY))
+    known = serving.read_keys(keys).select(*_CARD_KEY, F.lit("replaced").alias("action")).distinct()
+    serving.publish(incoming.join(known, _CARD_KEY, "left").fillna("inserted", "action"), keys)
 
 
 def deltas(served: DataFrame, cards: DataFrame) -> DataFrame:
@@ -55,8 +59,8 @@ def upsert_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the served cards, merge the pending final snapshots into them, and return the table."""
     tables = InputTables(spark, data_dir)
     root = new_folder(spark, "upsert")
-    serving = ServingTable(spark, f"{root}/serving", unique_name("cards"), extra="action string")
-    serving.publish(tables.served_cards().withColumn("action", F.lit("kept")))
+    serving = card_table(spark, f"{root}/serving", unique_name("cards"))
+    serving.adopt(tables.served_cards().withColumn("action", F.lit("kept")))
     quarantine = FinalLayer(spark, f"{root}/quarantine", "parquet", lineage="wide_columns string")
     upsert(serving, tables.final_cards(), quarantine)
     return serving.read()

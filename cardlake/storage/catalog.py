@@ -1,115 +1,189 @@
 """Catalog entries that let SQL users query the stored layers by name.
 
-All tables are external: changing or dropping an entry never touches the files.
+All tables are external: changing or dropping an entry never touches the files. Each part of a clustered table is
+a partition, and readers go through a view. New parts are registered first, unseen because the view names the
+highest part that it shows. The view then changes in one step, and only after that are the old parts dropped.
 """
 
-import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardlake.cards import SERVING_COLUMNS, SERVING_SCHEMA, WIDTHS
+from cardlake.cards import SERVING_COLUMNS, SERVING_SCHEMA, WIDTHS, card_type
 from cardlake.functions.dates import PARTITION_COLUMNS
+from cardlake.functions.widths import enforced_columns
+from cardlake.operators.joins import Facts
+from cardlake.storage import signatures
+from cardlake.storage.clustered import PART, ClusteredTable, part_number
 from cardlake.storage.layers import LINE_CARDS_SQL, LINE_OPTIONS, LINE_SCHEMA, RawArchive
+from cardlake.storage.partitions import ExternalTable, Values, checked, day_values, define_view, quoted
 from cardlake.storage.versioned import VersionedTable
 
 # The card fields that the catalog shows.
 CATALOG_FIELDS = ("id", "name", "artist", "type", "manacost", "rarity")
 
+_DAY = "make_date({}, {}, {})"
+
+# Where the signatures of a write lie in its folder. Spark skips names with an underscore when it reads the table.
+_SIGNATURES = "_signatures/grams"
+
 
 class CardCatalog:
-    """The table ``<name>_pages`` over a raw archive, and the view ``<name>`` with one row per card."""
+    """The table ``<name>_pages`` over a raw archive, and the view ``<name>`` with one row per card.
+
+    Given the ``compacted`` archive, the view reads a day from its columnar files, through the table
+    ``<name>_compacted``, for as long as those hold what the day's JSON files do.
+    """
 
-    def __init__(self, archive: RawArchive, name: str):
-        self.archive, self.spark = archive, archive.spark
-        self.view, self.table = _checked(name), f"{name}_pages"
+    def __init__(self, archive: RawArchive, name: str, compacted: VersionedTable | None = None):
+        self.archive, self.compacted, self.spark = archive, compacted, archive.spark
+        self.view, self.table = checked(name), f"{name}_pages"
+        self._pages = ExternalTable(self.spark, self.table, [*PARTITION_COLUMNS, PART])
+        self._columnar = ExternalTable(self.spark, f"{name}_compacted", PARTITION_COLUMNS)
 
     def declare(self) -> None:
-        """Create the table and the view unless they exist."""
-        partitions = ", ".join(PARTITION_COLUMNS)
-        typed_partitions = ", ".join(f"{column} int" for column in PARTITION_COLUMNS)
-        options = ", ".join(f"{key} {_quoted(value)}" for key, value in LINE_OPTIONS.items())
-        self.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {self.table} ({LINE_SCHEMA}, {typed_partitions})
-            USING json OPTIONS ({options}) PARTITIONED BY ({partitions})
-            COMMENT 'Raw pages of the card feeds, one row per page'
-            LOCATION {_quoted(self.archive.root)}""")
-        self.spark.sql(f"""
-            CREATE VIEW IF NOT EXISTS {self.view} COMMENT 'Raw cards, one row per element of a page' AS
-            SELECT {", ".join(CATALOG_FIELDS)}, {partitions}
-            FROM {self.table} LATERAL VIEW inline({LINE_CARDS_SQL}) card""")
+        """Create the tables and the view unless they exist."""
+        self._declare_tables()
+        if not self.spark.catalog.tableExists(self.view):
+            self._switch([], {})
 
     def register(self, days: Iterable[date] | None = None) -> None:
         """Point the partitions of the given or of all days at their current folders."""
-        self.declare()
+        self._declare_tables()
         days = self.archive.partitions() if days is None else list(days)
-        # A partition has one location, but a day that a stream appended to has several.
-        self.archive.consolidate(days)
-        known = set(self.days())
-        located = {day: folders[0] for day, folders in self.archive.locations(days).items() if folders}
-        added = [f"{_spec(day)} LOCATION {_quoted(folder)}" for day, folder in located.items() if day not in known]
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {' '.join(added)}")
-        for day in known & located.keys():
-            self.spark.sql(f"ALTER TABLE {self.table} {_spec(day)} SET LOCATION {_quoted(located[day])}")
-        self.unregister(known.intersection(days) - located.keys())
+        self._switch(days, self.archive.locations(days))
 
     def unregister(self, days: Iterable[date]) -> None:
         """Drop the partitions of these days, if they have any."""
-        specs = ", ".join(map(_spec, days))
-        if specs:
-            self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {specs}")
-        self.spark.catalog.refreshTable(self.table)
+        self._switch(list(days), {})
 
     def days(self) -> list[date]:
         """The registered days in order."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()
-        return sorted(date(*map(int, re.findall(r"=(\d+)", row.partition))) for row in listed)
+        return sorted({date(*values[:3]) for values in self._pages.partitions()})
 
     def cards(self) -> DataFrame:
         """The cards of all registered days."""
         return self.spark.table(self.view)
 
-
-class ServingTable(VersionedTable):
+    def _declare_tables(self) -> None:
+        comment = "Raw pages of the card feeds, one row per page"
+        self._pages.declare(LINE_SCHEMA, "json", self.archive.root, comment, LINE_OPTIONS)
+        if self.compacted is not None:
+            # Spark does not prune several nested fields through a generator, so only those shown are declared.
+            self._columnar.declare(f"cards array<{card_type(CATALOG_FIELDS)}>", "parquet", self.compacted.root, comment)
+
+    def _switch(self, days: list[date], located: dict[date, list[str]]) -> None:
+        """Show the ``located`` folders for ``days``, and the other days as they are."""
+        known, changing = self._pages.partitions(), set(map(day_values, days))
+        wanted = {(*day_values(day), part_number(path)): path for day, paths in located.items() for path in paths}
+        stale = {values for values in known if values[:3] in changing} - wanted.keys()
+        self._pages.add({values: path for values, path in wanted.items() if values not in known})
+        columnar, outdated = self._add_columnar(changing, located)
+        query = self._query((known | wanted.keys()) - stale, stale, columnar)
+        define_view(self.spark, self.view, "Raw cards, one row per element of a page", query)
+        self._pages.drop(stale)
+        self._columnar.drop(outdated)
+
+    def _add_columnar(self, changing: set[Values], located: dict[date, list[str]]) -> tuple[set[Values], set[Values]]:
+        """Register the days that were compacted from their ``located`` folders. Returns the good and outdated days."""
+        if self.compacted is None:
+            return set(), set()
+        known, sources = self._columnar.partitions(), self.compacted.version().notes
+        compacted = self.compacted.locations(day for day, paths in located.items() if sources.get(str(day)) == paths)
+        wanted = {day_values(day): paths[0] for day, paths in compacted.items() if paths}
+        self._columnar.add(wanted)
+        for values in known & wanted.keys():
+            self._columnar.move(values, wanted[values])
+        for month in {values[:2] for values in wanted}:
+            self._columnar.analyse(month)
+        return (known - changing) | wanted.keys(), (known & changing) - wanted.keys()
+
+    def _query(self, current: set[Values], stale: set[Values], columnar: set[Values]) -> str:
+        shown, day = ", ".join([*CATALOG_FIELDS, *PARTITION_COLUMNS]), _DAY.format(*PARTITION_COLUMNS)
+        highest = {values[:3]: values[3] for values in sorted(current) if values[:3] not in columnar}
+        bounds = ", ".join(f"{_DAY.format(*values)}, {part}L" for values, part in highest.items())
+        conditions = [f"{PART} <= try_element_at(map({bounds}), {day})" if bounds else "false"]
+        if stale:
+            listed = ", ".join(quoted("/".join(map(str, values))) for values in sorted(stale))
+            conditions.append(f"format_string('%d/%d/%d/%d', {', '.join(self._pages.by)}) NOT IN ({listed})")
+        query = f"SELECT {shown} FROM {self.table} LATERAL VIEW inline({LINE_CARDS_SQL}) card WHERE {' AND '.join(conditions)}"
+        if columnar:
+            listed = ", ".join(_DAY.format(*values) for values in sorted(columnar))
+            query += f" UNION ALL SELECT {shown} FROM {self._columnar.name} LATERAL VIEW inline(cards) card"
+            query += f" WHERE {day} IN ({listed})"
+        return query
+
+
+class ServingTable(ClusteredTable):
     """The table that the browser queries. Its catalog entry moves to a new version in one step.
 
-    ``extra`` declares further columns, as DDL, that follow the serving columns.
+    ``extra`` declares further columns, as DDL, that follow the serving columns. With a ``key``, the rows of single
+    keys can be published on their own. Every file is signed with the grams of its names, for `read_candidates`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, extra: str = ""):
+    def __init__(self, spark: SparkSession, root: str, name: str, extra: str = "", key: Sequence[str] = ()):
         more = f", {extra}" if extra else ""
-        super().__init__(spark, root, SERVING_SCHEMA + more)
+        super().__init__(spark, root, SERVING_SCHEMA + more, key=key)
         types = {column: f"varchar({width})" for column, width in WIDTHS.items()}
         self._columns = ", ".join(f"{column} {types.get(column, 'string')}" for column in SERVING_COLUMNS) + more
-        self.name = _checked(name)
-
-    def publish(self, rows: DataFrame) -> None:
-        """Replace all rows. Readers see the old ones until the new ones are complete."""
+        self.name = checked(name)
+
+    def publish(self, rows: DataFrame, keys: DataFrame | Facts | None = None) -> None:
+        """Replace all rows, or those of ``keys``. Readers see the old ones until the new ones are complete.
+
+        The write itself holds values to their widths: excess spaces are cut, and any other excess fails it.
+        """
+        fitted = rows.withColumns(enforced_columns())
+        if keys is None:
+            self.overwrite(fitted)
+        else:
+            self.replace_keys(fitted, keys)
+        self._register()
+
+    def adopt(self, rows: DataFrame) -> None:
+        """Take over the rows of an existing table as they are, whatever their widths."""
         self.overwrite(rows)
-        location = _quoted(self.locations()[None][0])
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self._columns}) USING parquet LOCATION {location}")
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
-        self.spark.catalog.refreshTable(self.name)
+        self._register()
+
+    def read_candidates(self, pattern: Column) -> DataFrame:
+        """The rows of those files in which some name may fit ``pattern``."""
+        folders = set(self._paths(None))
+        writes = {folder.removeprefix(f"{self.root}/").partition("/")[0] for folder in folders}
+        files = signatures.candidate_files(self.spark, [f"{self.root}/{write}/{_SIGNATURES}" for write in writes], pattern)
+        if files is None:
+            return self.read()
+        paths = (f"{self.root}/{file}" for file in files)
+        return self.read_parts([path for path in paths if path.rpartition("/")[0] in folders]).drop(PART)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        super()._save(rows, path)
+        file = F.substring_index("_metadata.file_path", "/", -2 - len(self._folder_columns)).alias("file")
+        names = self.spark.read.schema("name string").parquet(path).select(file, "name")
+        signatures.write_signatures(names, f"{path}/{_SIGNATURES}")
+
+    def _register(self) -> None:
+        folders, comment = self._paths(None), "The cards that the browser shows"
+        if not self.key:
+            location = quoted(folders[0])
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self._columns}) USING parquet LOCATION {location}")
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
+            self.spark.catalog.refreshTable(self.name)
+            return
+        parts = ExternalTable(self.spark, f"{self.name}_parts", [PART])
+        parts.declare(self._columns, "parquet", self.root, comment)
+        known, wanted = parts.partitions(), {(part_number(folder),): folder for folder in folders}
+        parts.add({values: folder for values, folder in wanted.items() if values not in known})
+        [highest], stale = max(wanted, default=[0]), sorted(known - wanted.keys())
+        query = f"SELECT {', '.join(self.schema.names)} FROM {parts.name} WHERE {PART} <= {highest}"
+        if stale:
+            query += f" AND {PART} NOT IN ({', '.join(str(part) for (part,) in stale)})"
+        define_view(self.spark, self.name, comment, query)
+        parts.drop(stale)
 
 
 def unique_name(prefix: str) -> str:
     """A table name that no other job uses."""
     return f"{prefix}_{uuid.uuid4().hex}"
-
-
-def _spec(day: date) -> str:
-    values = zip(PARTITION_COLUMNS, (day.year, day.month, day.day))
-    return f"PARTITION ({', '.join(f'{column}={value}' for column, value in values)})"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _checked(name: str) -> str:
-    if not re.fullmatch(r"\w+(\.\w+){0,2}", name, re.ASCII):
-        raise ValueError(f"Not a table name: {name!r}")
-    return name

@@ -1,6 +1,7 @@
 """Folder listings and small marker files, on any file system that Spark can write to."""
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -9,21 +10,41 @@ class Folder:
     """A folder and what lies beneath it. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm, self._path_class = spark._jvm, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(path)
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(root).toString()
 
-    def names(self, name: str = ".") -> list[str]:
-        """The entries of a subfolder without hidden ones, in order; none if it does not exist."""
-        if not self.exists(name):
+    def names(self, name: str = ".", hidden: bool = False) -> list[str]:
+        """The entries of a subfolder in order, without ``hidden`` ones unless asked; none if it does not exist."""
+        folder = self._at(name)
+        if not self._fs.exists(folder):
             return []
-        entries = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
-        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+        # The listing crosses from the JVM as one text, since fetching each entry takes several round trips.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(folder))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        entries = (path.rpartition("/")[2] for path in listing.split(f",{listing.partition(':')[0]}:/") if path)
+        return sorted(entry for entry in entries if hidden or not entry.startswith(("_", ".")))
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_folder(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._at(name)).isDirectory()
+
+    def extent(self, name: str = ".") -> tuple[int, int]:
+        """The number of files at or beneath ``name``, and their bytes."""
+        summary = self._fs.getContentSummary(self._at(name))
+        return summary.getFileCount(), summary.getLength()
+
+    def modified(self, name: str) -> datetime:
+        """When ``name`` or any file beneath it was last changed."""
+        path = self._at(name)
+        latest, files = self._fs.getFileStatus(path).getModificationTime(), self._fs.listFiles(path, True)
+        while files.hasNext():
+            latest = max(latest, files.next().getModificationTime())
+        return datetime.fromtimestamp(latest / 1000, UTC)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -40,11 +61,20 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self._rename(draft, target)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder another place. It is an error if that is taken."""
+        target = self._at(new_name)
+        self._fs.mkdirs(target.getParent())
+        self._rename(self._at(name), target)
 
     def remove(self, name: str) -> None:
         self._fs.delete(self._at(name), True)
 
+    def _rename(self, source, target) -> None:
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise FileExistsError(target.toString())
+
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -28,8 +28,8 @@ class Lake:
         return cls(
             raw=raw,
             catalog=CardCatalog(raw, f"{name}_raw"),
-            final=FinalLayer(spark, f"{root}/final", fmt, lineage="feed string, run_id bigint"),
-            serving=ServingTable(spark, f"{root}/serving", name, extra="feed string, run_date date"),
+            final=FinalLayer(spark, f"{root}/final", fmt, lineage="feed string, run_id bigint", key=["feed"]),
+            serving=ServingTable(spark, f"{root}/serving", name, extra="feed string, run_date date", key=["feed"]),
             published=VersionedTable(spark, f"{root}/published", runs),
         )
 

@@ -1,6 +1,6 @@
 """The raw archive and the final layer, each with one folder per snapshot date."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from cardlake.cards import SERVING_COLUMNS
 from cardlake.functions import documents
 from cardlake.operators.records import fill_strings
-from cardlake.storage.versioned import VersionedTable
+from cardlake.storage.clustered import PART, ClusteredTable
 
 # What the archive knows about a page besides its content. Any of it may be null.
 PAGE_HEADER = "feed string, page_id bigint, run_id bigint, url string, landed_at timestamp_ntz"
@@ -26,26 +26,33 @@ LINE_OPTIONS = {"encoding": "UTF-8"}
 _HEADER_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _PAGE_KEY = ',"page":'
 
+# The columns that the names of the archive's folders give.
+_PLACE = f"snapshot_date date, {PART} bigint"
+
 # Final files keep the API's spelling of the keys.
-_FINAL_SCHEMA = "name string, subtypes string, text string, artist string, rarity string, imageUrl string"
+FINAL_SCHEMA = "name string, subtypes string, text string, artist string, rarity string, imageUrl string"
 
 
-class RawArchive(VersionedTable):
+class RawArchive(ClusteredTable):
     """Pages as JSON Lines: ``{"feed": ..., "page_id": ..., ..., "page": <the page as fetched>}``.
 
     `read` and the writing methods treat ``page`` as text, so that no field is ever lost or altered,
-    declared or not. `pages` parses it.
+    declared or not. `pages` parses it. The files of a day are clustered by feed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, f"{PAGE_HEADER}, page string, snapshot_date date", "snapshot_date", "json")
+        schema = f"{PAGE_HEADER}, page string, snapshot_date date"
+        super().__init__(spark, root, schema, "snapshot_date", "json", key=["feed"])
         self._header = StructType.fromDDL(PAGE_HEADER)
 
     def pages(self, days: Iterable[date] | None = None) -> DataFrame:
         """The pages of the given or of all days, with typed ``cards``."""
-        schema = StructType.fromDDL(f"{LINE_SCHEMA}, snapshot_date date")
-        lines = self._scan(self._paths(days), schema, "json", **LINE_OPTIONS)
-        return lines.select("snapshot_date", *self._header.names, F.expr(LINE_CARDS_SQL).alias("cards"))
+        return self.pages_in(self._paths(days)).drop(PART)
+
+    def pages_in(self, folders: Sequence[str]) -> DataFrame:
+        """Like `pages` for some of the archive's folders, and with each page's ``part``."""
+        lines = self._scan(list(folders), StructType.fromDDL(f"{LINE_SCHEMA}, {_PLACE}"), "json", **LINE_OPTIONS)
+        return lines.select("snapshot_date", *self._header.names, F.expr(LINE_CARDS_SQL).alias("cards"), PART)
 
     def inferred_pages(self, days: Iterable[date] | None = None) -> DataFrame:
         """Like `pages`, but ``page`` is a struct of every field that any page has, declared or not.
@@ -53,41 +60,44 @@ class RawArchive(VersionedTable):
         This costs a further pass over the files. Keys that differ only in case need the session
         setting ``spark.sql.caseSensitive``.
         """
-        return self.spark.read.option("basePath", self.root).json(self._paths(days)).drop("write")
+        return self.spark.read.option("basePath", self.root).json(self._paths(days)).drop("write", PART)
 
     def import_pages(self, pages: DataFrame) -> None:
         """Store pages that have typed ``cards``, replacing the days that they belong to."""
         self.replace(pages.withColumn("page", documents.encode_page("cards")))
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        unknown = [field for field in self._header if field.name not in rows.columns]
+        return super()._placed(rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in unknown}))
+
     def _save(self, rows: DataFrame, path: str) -> None:
-        known = [F.col(name) if name in rows.columns else F.lit(None) for name in self._header.names]
-        header = F.to_json(F.struct(*known).cast(self._header), _HEADER_OPTIONS)
+        header = F.to_json(F.struct(self._header.names).cast(self._header), _HEADER_OPTIONS)
         opening = F.regexp_replace(header, r"\}\z", _PAGE_KEY)
         # Valid JSON has line breaks only between its tokens, where a space means the same.
         one_line = F.replace(F.replace("page", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-        lines = rows.select(F.concat(opening, one_line, F.lit("}")), "snapshot_date")
-        lines.write.partitionBy("snapshot_date").text(path)
+        lines = rows.select(F.concat(opening, one_line, F.lit("}")), *self._folder_columns)
+        lines.write.partitionBy(self._folder_columns).text(path)
 
     def _load(self, paths: list[str]) -> DataFrame:
-        lines = self._scan(paths, StructType.fromDDL("value string, snapshot_date date"), "text")
+        lines = self._scan(paths, StructType.fromDDL(f"value string, {_PLACE}"), "text")
         # Quotes inside the header's strings are escaped, so the first match is the key itself.
         split = lines.withColumn("opening", F.substring_index("value", _PAGE_KEY, 1))
         start = F.octet_length("opening") + len(_PAGE_KEY) + 1
         page = F.substring(F.col("value").cast("binary"), start, F.octet_length("value") - start).cast("string")
         header = F.from_json(F.concat("opening", F.lit("}")), self._header)
-        parsed = split.select(header.alias("header"), page.alias("page"), "snapshot_date")
-        return parsed.select("header.*", "page", "snapshot_date")
+        parsed = split.select(header.alias("header"), page.alias("page"), *self._folder_columns)
+        return parsed.select("header.*", "page", *self._folder_columns)
 
 
-class FinalLayer(VersionedTable):
+class FinalLayer(ClusteredTable):
     """Cleaned cards. One format setting drives both writing and reading.
 
-    ``lineage`` declares further columns, as DDL, that say where a card came from.
+    ``lineage`` declares further columns, as DDL, that say where a card came from. Some may be its ``key``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "json", lineage: str = ""):
-        schema = ", ".join(filter(None, ["snapshot_date date", lineage, _FINAL_SCHEMA]))
-        super().__init__(spark, root, schema, "snapshot_date", fmt)
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "json", lineage: str = "", key: Sequence[str] = ()):
+        schema = ", ".join(filter(None, ["snapshot_date date", lineage, FINAL_SCHEMA]))
+        super().__init__(spark, root, schema, "snapshot_date", fmt, key)
         self.lineage = [name for name in self.schema.names[1:] if name.lower() not in SERVING_COLUMNS]
 
     def _load(self, paths: list[str]) -> DataFrame:

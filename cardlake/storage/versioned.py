@@ -4,7 +4,7 @@ Spark's overwrite modes delete before they write, so a job that stops halfway le
 table. Here every write goes to a new folder, and a small numbered file then says which folders make
 up the table::
 
-    <root>/write=5f0c.../snapshot_date=2025-01-05/part-*.json
+    <root>/write=00000007-5f0c.../snapshot_date=2025-01-05/part-*.json
     <root>/_versions/00000007.json
 
 Until that file appears, readers see the previous version. A job may therefore read a table while
@@ -12,10 +12,12 @@ it writes the next version, and a stopped job is simply run again. A table has o
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +47,7 @@ FORMAT_OPTIONS = {
 
 # Spark's folder name for a null partition value. An unpartitioned table is that one partition.
 _NULL = "__HIVE_DEFAULT_PARTITION__"
-_VERSIONS = "_versions"
+VERSIONS = "_versions"
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,33 @@ class Version:
     notes: dict = field(default_factory=dict)
 
 
+class VersionLog:
+    """The numbered records of a table. Old ones may have been removed."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def numbers(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self._folder.names(VERSIONS)]
+
+    def read(self, number: int) -> Version:
+        return Version(**json.loads(self._folder.read_text(record_of(number)))) if number else Version()
+
+    def add(self, version: Version) -> None:
+        """Make ``version`` the current one. It is an error if another writer has got there first."""
+        if max(self.numbers(), default=0) >= version.number:
+            raise FileExistsError(f"{self._folder.path} already has version {version.number}.")
+        self._folder.create(record_of(version.number), json.dumps(asdict(version)))
+
+    def needed_by(self, numbers: Iterable[int]) -> set[str]:
+        """The records and folders of these versions, and the folders above those."""
+        needed = set()
+        for version in map(self.read, numbers):
+            needed.add(record_of(version.number))
+            needed.update(name for folders in version.folders.values() for one in folders for name in _way_to(one))
+        return needed
+
+
 class VersionedTable:
     """A table under ``root``, optionally partitioned by one date or integer column.
 
@@ -64,29 +93,33 @@ class VersionedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, partition: str | None = None, fmt: str = "parquet"
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str | StructType,
+        partition: str | None = None,
+        fmt: str = "parquet",
     ):
         if fmt not in FORMAT_OPTIONS:
             raise ValueError(f"Unknown format {fmt!r}; choose one of {', '.join(FORMAT_OPTIONS)}.")
         self.spark, self.partition, self.fmt = spark, partition, fmt
-        self.schema = StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = Folder(spark, root)
         self.root = self._folder.path
-        self._latest: Version | None = None
-        self._own_folders: set[str] = set()
+        self._log, self._latest = VersionLog(self._folder), Version()
+        self._stored_schema, self._folder_columns = self.schema, [partition] if partition else []
+        self._own: set[str] = set()
 
     def version(self) -> Version:
         """The current version; number 0 if nothing has been written."""
-        if self._latest is None:
-            names = self._folder.names(_VERSIONS)
-            self._latest = self._read_version(int(names[-1].removesuffix(".json"))) if names else Version()
-        while self._folder.exists(_version_file(self._latest.number + 1)):
-            self._latest = self._read_version(self._latest.number + 1)
+        number = max(self._log.numbers(), default=0)
+        if number != self._latest.number:
+            self._latest = self._log.read(number)
         return self._latest
 
     def locations(self, partitions: Iterable[Partition] | None = None) -> dict[Partition, list[str]]:
         """The folders of the given or of all partitions. One that was written without rows has none."""
-        wanted = None if partitions is None else set(map(_label, partitions))
+        wanted = None if partitions is None else set(map(label_of, partitions))
         return {
             self._value(label): [f"{self.root}/{folder}" for folder in folders]
             for label, folders in sorted(self.version().folders.items())
@@ -114,6 +147,11 @@ class VersionedTable:
         """The current rows of the given or of all partitions."""
         return self._load(self._paths(partitions))
 
+    def read_version(self, number: int) -> DataFrame:
+        """The rows of an earlier version whose files have been kept."""
+        paths = [f"{self.root}/{folder}" for folders in self._log.read(number).folders.values() for folder in folders]
+        return self._load(paths).select([name.lower() for name in self.schema.names])
+
     def overwrite(self, rows: DataFrame, notes: dict | None = None) -> None:
         """Replace the whole table."""
         base = self.version()
@@ -132,8 +170,8 @@ class VersionedTable:
         """
         base, written = self.version(), self._write(rows)
         if verify is not None:
-            verify(self._load([f"{self.root}/{folder}" for [folder] in written.values()]))
-        emptied = {_label(partition): [] for partition in partitions}
+            verify(self._load([f"{self.root}/{folder}" for folders in written.values() for folder in folders]))
+        emptied = {label_of(partition): [] for partition in partitions}
         self._commit(base, base.folders | emptied | written, notes)
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> None:
@@ -151,7 +189,7 @@ class VersionedTable:
 
     def drop(self, partitions: Iterable[Partition]) -> None:
         """Take partitions out of the table."""
-        base, labels = self.version(), set(map(_label, partitions))
+        base, labels = self.version(), set(map(label_of, partitions))
         if labels & base.folders.keys():
             self._commit(base, {k: v for k, v in base.folders.items() if k not in labels}, None)
 
@@ -163,23 +201,27 @@ class VersionedTable:
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped writes, which may be removed while no job runs."""
         writes = [name for name in self._folder.names() if name.startswith("write=")]
-        stored = {folder for write in writes for [folder] in self._written(write).values()}
-        return [f"{self.root}/{folder}" for folder in sorted(stored - self._used())]
+        stored = {folder for write in writes for folders in self._written(write).values() for folder in folders}
+        return [f"{self.root}/{folder}" for folder in sorted(stored - self._log.needed_by([self.version().number]))]
 
-    def discard_own_unused(self) -> None:
-        """Remove the unused folders that this object wrote itself. It never removes any others."""
-        unused = self._own_folders - self._used()
-        for folder in unused:
-            self._folder.remove(folder)
-        self._own_folders -= unused
+    def own_unused(self, keep_versions: int = 1) -> list[str]:
+        """The folders and records that this object wrote itself, and that the last versions do not need."""
+        unused = self._own - self._log.needed_by(self._log.numbers()[-max(keep_versions, 1) :])
+        return sorted(name for name in unused if unused.isdisjoint(_way_to(name)[:-1]))
+
+    def discard_own_unused(self, keep_versions: int = 1) -> None:
+        """Remove what `own_unused` lists. This object never removes anything else."""
+        unused = set(self.own_unused(keep_versions))
+        for name in sorted(unused):
+            self._folder.remove(name)
+        self._own = {name for name in self._own if unused.isdisjoint(_way_to(name))}
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        columns = [F.col(column.name.lower()).cast(column.dataType).alias(column.name) for column in self.schema]
-        partition_by = [self.partition] if self.partition else None
-        rows.select(columns).write.save(path, self.fmt, partitionBy=partition_by, **FORMAT_OPTIONS[self.fmt])
+        columns = [F.col(field.name.lower()).cast(field.dataType).alias(field.name) for field in self._stored_schema]
+        rows.select(columns).write.save(path, self.fmt, partitionBy=self._folder_columns, **FORMAT_OPTIONS[self.fmt])
 
     def _load(self, paths: list[str]) -> DataFrame:
-        rows = self._scan(paths, self.schema, self.fmt, mode="FAILFAST", **FORMAT_OPTIONS[self.fmt])
+        rows = self._scan(paths, self._stored_schema, self.fmt, mode="FAILFAST", **FORMAT_OPTIONS[self.fmt])
         return fold_names(rows)
 
     def _scan(self, paths: list[str], schema: StructType, fmt: str, **options) -> DataFrame:
@@ -192,37 +234,51 @@ class VersionedTable:
         return [path for paths in self.locations(partitions).values() for path in paths]
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        write = f"write={uuid.uuid4()}"
+        write = f"write={self.version().number + 1:08d}-{uuid.uuid4().hex}"
+        self._own.add(write)
         self._save(rows, f"{self.root}/{write}")
         written = self._written(write)
-        self._own_folders.update(folder for [folder] in written.values())
+        self._own.update(name for folders in written.values() for folder in folders for name in _way_to(folder))
         return written
 
     def _written(self, write: str) -> dict[str, list[str]]:
+        folders = [write]
+        for _ in self._folder_columns:
+            folders = [f"{folder}/{name}" for folder in folders for name in self._folder.names(folder)]
         if self.partition is None:
-            return {_NULL: [write]}
-        return {name.partition("=")[2]: [f"{write}/{name}"] for name in self._folder.names(write)}
+            return {_NULL: folders}
+        written = {}
+        for folder in folders:
+            written.setdefault(folder.split("/")[1].partition("=")[2], []).append(folder)
+        return written
 
     def _commit(self, base: Version, folders: dict[str, list[str]], notes: dict | None) -> None:
         version = Version(base.number + 1, folders, base.notes | (notes or {}))
-        self._folder.create(_version_file(version.number), json.dumps(asdict(version), indent=1))
+        self._log.add(version)
+        self._own.add(record_of(version.number))
         self._latest = version
 
-    def _read_version(self, number: int) -> Version:
-        return Version(**json.loads(self._folder.read_text(_version_file(number))))
-
-    def _used(self) -> set[str]:
-        return {folder for folders in self.version().folders.values() for folder in folders}
-
     def _value(self, label: str) -> Partition:
         if label == _NULL:
             return None
         return date.fromisoformat(label) if self.schema[self.partition].dataType == DateType() else int(label)
 
 
-def _version_file(number: int) -> str:
-    return f"{_VERSIONS}/{number:08d}.json"
+def record_of(number: int) -> str:
+    """The name of the file that describes a version."""
+    return f"{VERSIONS}/{number:08d}.json"
 
 
-def _label(partition: Partition) -> str:
+def version_of_write(write: str) -> int:
+    """The version that the folder ``write`` was meant for; 0 if its name does not say."""
+    named = re.fullmatch(r"write=(\d+)-[0-9a-f]{32}", write)
+    return int(named[1]) if named else 0
+
+
+def label_of(partition: Partition) -> str:
+    """What stands for a partition in folder names and in a `Version`."""
     return _NULL if partition is None else str(partition)
+
+
+def _way_to(name: str) -> list[str]:
+    return list(accumulate(name.split("/"), "{}/{}".format))
