@@ -7,7 +7,7 @@ unfinished batch again, and the tables that already have it are left alone.
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,14 +21,13 @@ Apply = Callable[[DataFrame, int], object]
 # Reduces rows of a table's shape to one per key, whether they are stored ones or new.
 Combine = Callable[[DataFrame], DataFrame]
 
-# Keyed tables are cut in this many buckets by default, and a batch rewrites only those it touches.
-BUCKETS = 16
-
 # A day's seen keys are merged into one folder once they lie in more than this many.
 _MOST_KEY_FOLDERS = 32
 
 
-def start(stream: DataFrame, table: VersionedTable, apply: Apply, trigger: Trigger = None) -> StreamingQuery:
+def start(
+    stream: DataFrame, table: VersionedTable, apply: Apply, trigger: Trigger = None, output_mode: str = "append"
+) -> StreamingQuery:
     """Run ``apply`` on every batch. The checkpoint lies inside ``table``, whose batch numbers it matches."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -38,7 +37,7 @@ def start(stream: DataFrame, table: VersionedTable, apply: Apply, trigger: Trigg
         apply(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{table.root}/_stream")
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return writer.outputMode(output_mode).trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_distinct(
@@ -87,6 +86,8 @@ def is_applied(table: VersionedTable, batch_id: int) -> bool:
 def append(table: VersionedTable, batch_id: int, rows: DataFrame) -> None:
     """Add a batch's rows to ``table``."""
     if not is_applied(table, batch_id):
+        # Each record lists all folders, so keeping every one would take space by the square of the batches.
+        table.discard_own_unused()
         table.append(rows, {"batch": batch_id})
 
 
@@ -104,8 +105,3 @@ def merge(table: VersionedTable, batch_id: int, rows: DataFrame, combine: Combin
         touched = table.partitions_of(news)
         replace(table, batch_id, combine(table.read(touched).unionByName(news)), touched)
     return touched
-
-
-def bucket_of(key: str, buckets: int) -> Column:
-    """The bucket of a key. A table must keep the number of buckets that it was started with."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")

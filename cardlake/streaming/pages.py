@@ -1,6 +1,7 @@
 """Cleaning and serving raw pages as they land, instead of once a day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.cards import SERVING_COLUMNS, SERVING_SCHEMA, SNAPSHOT_KEY
@@ -10,8 +11,8 @@ from cardlake.plans.history.state import latest_snapshots
 from cardlake.scratch import new_folder
 from cardlake.sources.tables import InputTables
 from cardlake.storage.layers import FinalLayer
-from cardlake.storage.versioned import VersionedTable
 from cardlake.streaming import batches
+from cardlake.streaming.deltas import DeltaTable
 
 _PLACE = "page_id bigint, position int"
 _SNAPSHOT = "feed string, snapshot_date date"
@@ -23,42 +24,34 @@ def start_cleaning(pages: DataFrame, final: FinalLayer, trigger: batches.Trigger
     return batches.start(cards, final, lambda batch, batch_id: batches.append(final, batch_id, batch), trigger)
 
 
-def latest_cards_table(spark: SparkSession, root: str) -> VersionedTable:
+def latest_cards_table(spark: SparkSession, root: str) -> DeltaTable:
     """A table for `start_upserts`."""
-    schema = f"id string, snapshot_date date, {_PLACE}, {SERVING_SCHEMA}, bucket int"
-    return VersionedTable(spark, root, schema, "bucket")
+    return DeltaTable(spark, root, f"id string, snapshot_date date, {_PLACE}, {SERVING_SCHEMA}", last_occurrences)
 
 
-def start_upserts(
-    pages: DataFrame, latest: VersionedTable, trigger: batches.Trigger = None, buckets: int = batches.BUCKETS
-) -> StreamingQuery:
+def start_upserts(pages: DataFrame, latest: DeltaTable, trigger: batches.Trigger = None) -> StreamingQuery:
     """Keep each id's last occurrence that has an image. A late page of an older day overwrites nothing."""
-    cards = clean(pages, "id", "snapshot_date", "page_id", "position").select("*", batches.bucket_of("id", buckets))
+    return batches.start(clean(pages, "id", "snapshot_date", "page_id", "position"), latest, latest.add, trigger)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        batches.merge(latest, batch_id, batch, last_occurrences)
 
-    return batches.start(cards, latest, update, trigger)
+def feed_cards_table(spark: SparkSession, root: str) -> DeltaTable:
+    """The serving table of `start_serving`. Each snapshot has a row without a card too, as it may have no other."""
+
+    def of_latest(rows: DataFrame) -> DataFrame:
+        return lookup(rows, latest_snapshots(rows), SNAPSHOT_KEY, "left_semi")
 
+    def cards(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("imageurl").isNotNull())
 
-def feed_cards_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The serving table of `start_serving`."""
-    return VersionedTable(spark, root, f"{_SNAPSHOT}, {SERVING_SCHEMA}, bucket int", "bucket")
+    return DeltaTable(spark, root, f"{_SNAPSHOT}, {SERVING_SCHEMA}", of_latest, cards)
 
 
-def start_serving(
-    pages: DataFrame, serving: VersionedTable, trigger: batches.Trigger = None, buckets: int = batches.BUCKETS
-) -> StreamingQuery:
+def start_serving(pages: DataFrame, serving: DeltaTable, trigger: batches.Trigger = None) -> StreamingQuery:
     """Keep the cleaned cards of each feed's latest snapshot, and nothing of its older ones."""
-    # A snapshot may have no cards, so each feed's latest day is kept in a table of its own.
-    feeds = VersionedTable(serving.spark, f"{serving.root}/_feeds", f"{_SNAPSHOT}, bucket int", "bucket")
-    bucket = batches.bucket_of("feed", buckets)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = batches.merge(feeds, batch_id, batch, lambda rows: latest_snapshots(rows).select("*", bucket))
-        cards = serving.read(touched).unionByName(clean(batch, *SNAPSHOT_KEY).select("*", bucket))
-        current = lookup(cards, feeds.read(touched).select(SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
-        batches.replace(serving, batch_id, current, touched)
+        snapshots = batch.select(SNAPSHOT_KEY).distinct()
+        serving.add(clean(batch, *SNAPSHOT_KEY).unionByName(snapshots, allowMissingColumns=True), batch_id)
 
     return batches.start(pages.select(*SNAPSHOT_KEY, "cards"), serving, update, trigger)
 
@@ -74,11 +67,11 @@ def stream_upsert_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest publishable version of every card, and return that table."""
     latest = latest_cards_table(spark, new_folder(spark, "latest"))
     start_upserts(InputTables(spark, data_dir).stream("raw_pages"), latest).awaitTermination()
-    return latest.read().drop("position", "bucket")
+    return latest.read().drop("position")
 
 
 def stream_serve_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the serving table on each feed's latest snapshot, and return it."""
     serving = feed_cards_table(spark, new_folder(spark, "serving"))
     start_serving(InputTables(spark, data_dir).stream("raw_pages"), serving).awaitTermination()
-    return serving.read().drop("bucket")
+    return serving.read()

@@ -11,6 +11,7 @@ from cardlake.sources.tables import SCHEMAS, InputTables
 from cardlake.storage.layers import RawArchive
 from cardlake.storage.versioned import VersionedTable
 from cardlake.streaming import batches
+from cardlake.streaming.deltas import DeltaTable
 
 _THROTTLED = 429
 
@@ -98,20 +99,30 @@ def hourly_health(health: VersionedTable) -> DataFrame:
     return health.read().select("window_start", *counts, mean, "max_ms")
 
 
-def progress_table(spark: SparkSession, root: str) -> VersionedTable:
-    """A table for `start_progress`."""
-    schema = f"run_id bigint, received_pages bigint, {_RUN_TOTALS}, state string, bucket int"
-    return VersionedTable(spark, root, schema, "bucket")
-
+def progress_table(spark: SparkSession, root: str) -> DeltaTable:
+    """A table for `start_progress`. A run's ``state`` is 'failed' after any bad response, else 'complete' or 'waiting'."""
+    totals = [
+        F.max("expected_pages").alias("expected_pages"),
+        F.sum("failed_responses").alias("failed_responses"),
+        F.max("last_fetched_at").alias("last_fetched_at"),
+    ]
 
-def start_progress(
-    responses: DataFrame, progress: VersionedTable, trigger: batches.Trigger = None, buckets: int = batches.BUCKETS
-) -> StreamingQuery:
-    """Keep each run's state: 'failed' after any bad response, else 'complete' or 'waiting' for pages."""
     # Two URLs may carry the same page number, so the numbers are kept as a set: one bit each, in rows
     # of 64. That is one row for most runs, and a run with very many pages is spread over many.
-    schema = f"run_id bigint, page_word int, page_bits bigint, {_RUN_TOTALS}, bucket int"
-    received = VersionedTable(progress.spark, f"{progress.root}/_pages", schema, "bucket")
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("run_id", "page_word").agg(F.bit_or("page_bits").alias("page_bits"), *totals)
+
+    def per_run(rows: DataFrame) -> DataFrame:
+        runs = rows.groupBy("run_id").agg(F.sum(F.bit_count("page_bits")).alias("received_pages"), *totals)
+        is_complete = F.col("received_pages") == F.col("expected_pages")
+        state = F.when(F.col("failed_responses") > 0, "failed").when(is_complete, "complete").otherwise("waiting")
+        return runs.withColumn("state", state)
+
+    return DeltaTable(spark, root, f"run_id bigint, page_word int, page_bits bigint, {_RUN_TOTALS}", combine, per_run)
+
+
+def start_progress(responses: DataFrame, progress: DeltaTable, trigger: batches.Trigger = None) -> StreamingQuery:
+    """Keep how many pages each run has received and expects, and whether any has failed."""
     announced = F.array_max(F.transform(links.linked_urls("link", "last"), links.page_number))
     facts = inspect(responses).select(
         *RESPONSE_KEY,
@@ -120,26 +131,8 @@ def start_progress(
         F.greatest(F.lit(1), F.col("page"), announced).alias("expected_pages"),
         F.col("problem").isNotNull().cast("bigint").alias("failed_responses"),
         F.col("fetched_at").alias("last_fetched_at"),
-        batches.bucket_of("run_id", buckets),
     )
-    totals = [
-        F.max("expected_pages").alias("expected_pages"),
-        F.sum("failed_responses").alias("failed_responses"),
-        F.max("last_fetched_at").alias("last_fetched_at"),
-    ]
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("bucket", "run_id", "page_word").agg(F.bit_or("page_bits").alias("page_bits"), *totals)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        touched = batches.merge(received, batch_id, batch, combine)
-        per_run = received.read(touched).groupBy("bucket", "run_id")
-        runs = per_run.agg(F.sum(F.bit_count("page_bits")).alias("received_pages"), *totals)
-        is_complete = F.col("received_pages") == F.col("expected_pages")
-        state = F.when(F.col("failed_responses") > 0, "failed").when(is_complete, "complete").otherwise("waiting")
-        batches.replace(progress, batch_id, runs.withColumn("state", state), touched)
-
-    return batches.start_distinct(facts, RESPONSE_KEY, "last_fetched_at", progress, update, trigger)
+    return batches.start_distinct(facts, RESPONSE_KEY, "last_fetched_at", progress, progress.add, trigger)
 
 
 def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
