@@ -3,6 +3,7 @@
 A term stands for the LIKE pattern ``%term%``: ``%`` is any run of characters, ``_`` is one code
 point, and a backslash makes the next character literal, even the closing ``%``. A *pattern* here is
 that LIKE pattern in lower case, with a backslash left only in front of ``%``, ``_`` and itself.
+A run of wildcards is written in one way only: its underscores, then at most one ``%``.
 """
 
 from pyspark.sql import Column
@@ -14,7 +15,9 @@ _LITERAL_RUN = r"(?:[^%_\\]++|\\.)++"
 def term_pattern(term: Column | str) -> Column:
     """The pattern of a term whose wildcards keep their meaning."""
     enclosed = F.concat(F.lit("%"), F.lower(term), F.lit("%"))
-    return F.regexp_replace(enclosed, r"(?s)(\\[%_\\])|\\(.)", "$1$2")
+    escaped = F.regexp_replace(enclosed, r"(?s)(\\[%_\\])|\\(.)", "$1$2")
+    collapsed = F.regexp_replace(escaped, r"(\\.)|%(?=_*+%)", "$1")
+    return F.regexp_replace(collapsed, r"(\\.)|(%)(_++)", "$1$3$2")
 
 
 def literal_pattern(term: Column | str) -> Column:

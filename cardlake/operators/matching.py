@@ -3,39 +3,99 @@
 A name can only fit a pattern if it contains every short run of characters, or *gram*, of the
 pattern's literal text. Each pattern is filed under one of its grams, each name looks up all of its
 own, and only the pairs that meet are tested. No match is lost, and no pair meets twice.
+
+A pattern of wildcards alone asks only for a least length. It is filed under that, and each name also
+looks up every length that it reaches.
 """
 
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.patterns import fits, literal_runs, plain_text, to_regex
-from cardlake.operators.joins import lookup, spread
+from cardlake.operators.joins import Facts, lookup, spread
+from cardlake.operators.ranking import top_per_group
 from cardlake.scratch import checkpoint
 
-# Each run of literal text offers grams of the longest of these lengths that it allows. Length 0
-# serves the patterns that consist of wildcards alone.
-GRAM_LENGTHS = (0, 1, 2, 3, 4, 6, 9)
+# Each run of literal text offers grams of the longest of these lengths that it allows.
+GRAM_LENGTHS = (1, 2, 3, 4, 6, 9)
+
+# The first of the `NameRanges` has about this many names. Each next one ends eight times as far along.
+FIRST_RANGE = 512
 
 # About this many grams, evenly spaced, stand for a long run of literal text when one is chosen.
 _GRAMS_PER_RUN = 32
 
 
+class NameRanges:
+    """The `postings` of distinct names, in alphabetical ranges that grow eightfold.
+
+    A search that wants only its first matches takes range after range until it has them. With ``reused`` the
+    postings of a range are stored when they are first needed, for all later searches.
+    """
+
+    def __init__(self, names: DataFrame, reused: bool = False):
+        self._names, self._reused, self._stored = checkpoint(names), reused, {}
+        # One name in 8^n has level n, so the same place in each level gives the ends without sorting all names.
+        draw = F.shiftrightunsigned(F.xxhash64("name"), 16) + 1
+        levelled = self._names.select("name", F.floor(F.log(8.0, (1 << 48) / draw)).alias("level"))
+        leading = top_per_group(levelled, ["level"], ["name"], FIRST_RANGE, "place")
+        ends = sorted(row.name for row in leading.where(F.col("place") == FIRST_RANGE).collect())
+        self._bounds = list(pairwise([None, *ends, None]))
+
+    def __len__(self) -> int:
+        return len(self._bounds)
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        for after, last in self._bounds:
+            if after not in self._stored:
+                names = self._names if after is None else self._names.where(F.col("name") > after)
+                posted = postings(names if last is None else names.where(F.col("name") <= last))
+                self._stored[after] = checkpoint(posted) if self._reused else posted
+            yield self._stored[after]
+
+
 def match(patterns: DataFrame, names: DataFrame, searched: str = "name") -> DataFrame:
     """The pairs of rows in which ``searched``, put in lower case, fits the column ``pattern``.
 
     The result has the columns of both inputs. ``patterns`` must not repeat a row.
     """
+    return meet(filed(patterns), postings(names, searched)).select(*patterns.columns, *names.columns)
+
+
+def match_totals(patterns: DataFrame, names: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """For each distinct ``pattern`` that has a match, the sums of ``amounts`` over the rows whose ``name`` fits it.
+
+    Patterns of wildcards alone meet no names, but the histogram of their lengths.
+    """
+    sums = [F.sum(amount).alias(amount) for amount in amounts]
+    lowered = spread(names, "name").select(F.lower("name").alias("lowered"), *amounts)
+    histogram = lowered.groupBy(F.repeat(F.lit("x"), F.length("lowered")).alias("lowered")).agg(*sums)
+    posted = _by_gram(lowered).unionByName(_by_length(histogram))
+    return meet(filed(patterns.select("pattern").distinct()), posted).groupBy("pattern").agg(*sums)
+
+
+def filed(patterns: DataFrame) -> DataFrame:
+    """Add the ``key`` that each ``pattern`` is filed under, and its test as ``plain`` text or as a ``regex``."""
     grams = F.flatten(F.transform(literal_runs("pattern"), _spaced_grams))
-    keys = F.when(F.array_size("grams") > 0, F.col("grams")).otherwise(F.array(F.lit("")))
+    by_length = F.array(_length_key(F.regexp_count("pattern", F.lit("_"))))
+    keys = F.when(F.array_size("grams") > 0, F.col("grams")).otherwise(by_length)
     cut = spread(patterns, "pattern").withColumn("grams", grams)
     tests = cut.select(*patterns.columns, keys.alias("keys"), plain_text("pattern").alias("plain"))
-    filed = with_rarest_key(tests.withColumn("regex", F.when(F.col("plain").isNull(), to_regex("pattern"))))
+    return with_rarest_key(tests.withColumn("regex", F.when(F.col("plain").isNull(), to_regex("pattern"))))
 
+
+def postings(names: DataFrame, searched: str = "name") -> DataFrame:
+    """Each row once for every ``key`` that its text looks up, with that text ``lowered``."""
     lowered = spread(names, searched).withColumn("lowered", F.lower(searched))
-    postings = with_grams(lowered, "lowered", GRAM_LENGTHS).withColumnRenamed("gram", "key")
-    met = lookup(postings.drop("first_position"), filed, "key")
-    fitting = met.where(fits(F.col("lowered"), F.col("plain"), F.col("regex")))
-    return fitting.select(*patterns.columns, *names.columns)
+    return _by_gram(lowered).unionByName(_by_length(lowered))
+
+
+def meet(patterns: DataFrame | Facts, posted: DataFrame) -> DataFrame:
+    """The matching pairs of `filed` patterns and `postings`."""
+    return lookup(posted, patterns, "key").where(fits(F.col("lowered"), F.col("plain"), F.col("regex")))
 
 
 def candidates(needles: DataFrame, texts: DataFrame) -> DataFrame:
@@ -65,12 +125,26 @@ def with_rarest_key(needles: DataFrame) -> DataFrame:
 def with_grams(rows: DataFrame, text: str, lengths: tuple[int, ...]) -> DataFrame:
     """One row per distinct ``gram`` of ``text`` with one of these lengths, and its ``first_position``."""
     sized = rows.withColumn("_length", F.explode(F.lit(list(lengths)))).where(F.col("_length") <= F.length(text))
-    last = F.when(F.col("_length") == 0, 1).otherwise(F.length(text) - F.col("_length") + 1)
+    last = F.length(text) - F.col("_length") + 1
     placed = sized.withColumn("first_position", F.explode(F.sequence(F.lit(1), last)))
     grams = placed.withColumn("gram", F.substring(text, F.col("first_position"), F.col("_length")))
     return grams.where(F.position("gram", text) == F.col("first_position")).drop("_length")
 
 
+def _by_gram(names: DataFrame) -> DataFrame:
+    return with_grams(names, "lowered", GRAM_LENGTHS).drop("first_position").withColumnRenamed("gram", "key")
+
+
+def _by_length(names: DataFrame) -> DataFrame:
+    reached = names.withColumn("key", F.explode(F.sequence(F.lit(0), F.length("lowered"))))
+    return reached.withColumn("key", _length_key(F.col("key")))
+
+
+def _length_key(length: Column) -> Column:
+    """A key that no gram can be, since grams are in lower case."""
+    return F.concat(F.lit("L"), length.cast("string"))
+
+
 def _spaced_grams(run: Column) -> Column:
     """Grams of the greatest length that fits into ``run``."""
     length = F.greatest(*(F.when(F.length(run) >= length, length) for length in GRAM_LENGTHS))

@@ -7,7 +7,9 @@ from cardlake.cards import ANSWER_SIZE, DISPLAY_DEFAULTS, SERVING_COLUMNS, SERVI
 from cardlake.functions import patterns
 from cardlake.functions.text import or_default
 from cardlake.operators.ranking import number_rows
+from cardlake.scratch import new_folder
 from cardlake.sources.tables import InputTables
+from cardlake.storage.catalog import ServingTable, unique_name
 
 DEFAULT_TERM = "Ring"
 
@@ -25,10 +27,19 @@ def any_answer(cards: DataFrame, size: int = ANSWER_SIZE) -> DataFrame:
 
 def named_like(cards: DataFrame, term: str, literal: bool = False) -> DataFrame:
     """All cards whose name contains ``term`` in any case. With ``literal`` the term has no wildcards."""
-    pattern = (patterns.literal_pattern if literal else patterns.term_pattern)(F.lit(term))
+    pattern = _pattern(term, literal)
     return cards.where(patterns.fits(F.lower("name"), patterns.plain_text(pattern), patterns.to_regex(pattern)))
 
 
+def search(serving: ServingTable, term: str, literal: bool = False) -> DataFrame:
+    """`named_like` on a published table, reading only the files whose signature allows a match."""
+    return named_like(serving.read_candidates(_pattern(term, literal)), term, literal)
+
+
+def _pattern(term: str, literal: bool) -> Column:
+    return (patterns.literal_pattern if literal else patterns.term_pattern)(F.lit(term))
+
+
 def with_display_defaults(cards: DataFrame) -> DataFrame:
     """Put the browser's labels in the place of null and empty values."""
     return cards.withColumns({column: or_default(column, label) for column, label in DISPLAY_DEFAULTS.items()})
@@ -67,6 +78,13 @@ def search_cards_by_name(spark: SparkSession, data_dir: str, term: str = DEFAULT
     return any_answer(named_like(InputTables(spark, data_dir).served_cards(), term))
 
 
+def search_signed_files(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
+    """Store the served cards clustered by name, and return all that match, from only the files that may have any."""
+    serving = ServingTable(spark, new_folder(spark, "serving"), unique_name("cards"), key=["name"])
+    serving.adopt(InputTables(spark, data_dir).served_cards())
+    return search(serving, term)
+
+
 def display_card_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table as the browser shows it."""
     return with_display_defaults(InputTables(spark, data_dir).served_cards())

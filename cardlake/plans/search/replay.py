@@ -1,17 +1,19 @@
 """Answering a whole log of name searches at once, with the wildcards that the browser allows.
 
-Work is done per distinct term and distinct name, so neither a popular term nor a much reprinted
+Work is done per distinct pattern and distinct name, so neither a popular term nor a much reprinted
 name is matched more than once.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.cards import ANSWER_SIZE, SERVING_COLUMNS
 from cardlake.functions import dates
-from cardlake.functions.patterns import term_pattern
-from cardlake.operators.joins import lookup, spread
-from cardlake.operators.matching import match
+from cardlake.functions.patterns import fits, plain_text, term_pattern, to_regex
+from cardlake.operators.joins import lookup, measured, spread
+from cardlake.operators.matching import NameRanges, filed, match, match_totals, meet
 from cardlake.operators.ranking import top_per_group
 from cardlake.plans.search.browser import alphabetical
 from cardlake.plans.search.terms import searches, term_counts
@@ -24,14 +26,28 @@ def name_counts(cards: DataFrame) -> DataFrame:
     return cards.where(F.col("name").isNotNull()).groupBy("name").agg(F.count("*").alias("row_count"))
 
 
-def shown_names(patterns: DataFrame, names: DataFrame, size: int = ANSWER_SIZE) -> DataFrame:
+def shown_names(patterns: DataFrame, names: NameRanges, size: int = ANSWER_SIZE) -> DataFrame:
     """For each distinct ``pattern``, the names of its first ``size`` cards in alphabetical order.
 
-    ``names`` is from `name_counts`, and ``before`` counts the pattern's cards with earlier names.
+    ``names`` has the `name_counts`, and ``before`` counts the pattern's cards with earlier names. A pattern retires
+    after the range that fills its answer, so one that fits many names never meets most of them.
     """
-    first_names = top_per_group(match(patterns, names), ["pattern"], ["name"], size)
-    rows_so_far = F.sum("row_count").over(Window.partitionBy("pattern").orderBy("name"))
-    return first_names.withColumn("before", rows_so_far - F.col("row_count")).where(F.col("before") < size)
+    searching, parts = measured(filed(patterns).withColumn("found", F.lit(0).cast("bigint"))), []
+    so_far = F.col("found") + F.sum("row_count").over(Window.partitionBy("pattern").orderBy("name"))
+    for number, posted in enumerate(names, 1):
+        pairs = meet(searching, posted).select("pattern", "found", "name", "row_count")
+        first = top_per_group(pairs, ["pattern"], ["name"], size).withColumn("before", so_far - F.col("row_count"))
+        shown = first.where(F.col("before") < size).drop("found")
+        if number == len(names):
+            parts.append(shown)
+            break
+        parts.append(checkpoint(shown))
+        gains = parts[-1].groupBy("pattern").agg(F.sum("row_count").alias("gain"))
+        counted = searching.rows.join(gains, "pattern", "left").withColumn("found", F.expr("found + coalesce(gain, 0)"))
+        searching = measured(counted.where(F.col("found") < size).drop("gain"))
+        if not searching.size:
+            break
+    return reduce(DataFrame.unionByName, parts)
 
 
 def shown_cards(shown: DataFrame, cards: DataFrame, size: int = ANSWER_SIZE) -> DataFrame:
@@ -45,32 +61,31 @@ def shown_cards(shown: DataFrame, cards: DataFrame, size: int = ANSWER_SIZE) ->
 def answer_requests(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """The cards that the browser shows for each search. A search without a match gives no row."""
     asked = checkpoint(spread(searches(requests), "request_id").withColumn("pattern", term_pattern("term")))
-    answers = shown_cards(shown_names(asked.select("pattern").distinct(), name_counts(cards)), cards)
+    answers = shown_cards(shown_names(asked.select("pattern").distinct(), NameRanges(name_counts(cards))), cards)
     return lookup(asked, answers, "pattern").select("request_id", "hit_no", "term", *SERVING_COLUMNS)
 
 
 def match_counts(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """Per term, all its matching rows and names, and whether its answer is empty, whole or cut."""
-    terms = checkpoint(term_counts(requests, lower_case=False))
-    pairs = match(terms.select("term", term_pattern("term").alias("pattern")), name_counts(cards))
-    found = pairs.groupBy("term").agg(F.sum("row_count").alias("match_rows"), F.count("*").alias("match_names"))
+    terms = _terms(requests, lower_case=False)
+    names = name_counts(cards).select("name", F.col("row_count").alias("match_rows"), F.lit(1).alias("match_names"))
+    found = match_totals(terms, names, ["match_rows", "match_names"])
     rows = F.col("match_rows")
     outcome = F.when(rows == 0, "none").when(rows <= ANSWER_SIZE, "complete").otherwise("cut")
-    return terms.join(found, "term", "left").fillna(0).withColumn("outcome", outcome)
+    return lookup(terms, found, "pattern", "left").drop("pattern").fillna(0).withColumn("outcome", outcome)
 
 
 def demand(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """Per name, the requests and terms that find it, and the requests that spell it out."""
-    terms = term_counts(requests, lower_case=True).withColumn("pattern", term_pattern("term"))
-    names = name_counts(cards).select("name")
-    # With a row without a term for every name, those that nothing finds come out with zeros.
-    pairs = match(terms, names).unionByName(names, allowMissingColumns=True)
-    exact = F.when(F.col("term") == F.lower("name"), F.col("request_count"))
-    return pairs.groupBy("name").agg(
-        F.sum("request_count").alias("request_count"),
-        F.count("term").alias("term_count"),
-        F.sum(exact).alias("exact_requests"),
-    ).fillna(0)
+    terms, names = _terms(requests, lower_case=True), name_counts(cards).select("name")
+    patterns = terms.groupBy("pattern").agg(F.sum("request_count").alias("request_count"), F.count("*").alias("term_count"))
+    # With a row without a pattern for every name, those that nothing finds come out with zeros.
+    pairs = match(patterns, names).unionByName(names, allowMissingColumns=True)
+    found = pairs.groupBy("name").agg(*(F.sum(count).alias(count) for count in ("request_count", "term_count")))
+    # A term with a backslash may not find the name that it spells.
+    literal = terms.where(fits(F.col("term"), plain_text("pattern"), to_regex("pattern")))
+    exact = literal.select("term", F.col("request_count").alias("exact_requests"))
+    return found.withColumn("term", F.lower("name")).join(exact, "term", "left").drop("term").fillna(0)
 
 
 def replay_on_snapshots(requests: DataFrame, final: DataFrame) -> DataFrame:
@@ -101,14 +116,15 @@ def search_impact(requests: DataFrame, old: DataFrame, new: DataFrame) -> DataFr
     """The terms that find other names among the cards ``new`` than among ``old``."""
     sides = old.select("name", F.lit(False).alias("side")).unionByName(new.select("name", F.lit(True).alias("side")))
     names = sides.groupBy("name").agg(F.bool_or(~F.col("side")).alias("is_old"), F.bool_or("side").alias("is_new"))
-    terms = term_counts(requests, lower_case=False).withColumn("pattern", term_pattern("term"))
-    impact = match(terms, names).groupBy("term", "request_count").agg(
-        F.count_if("is_old").alias("old_names"),
-        F.count_if("is_new").alias("new_names"),
-        F.count_if(~F.col("is_new")).alias("lost_names"),
-        F.count_if(~F.col("is_old")).alias("gained_names"),
-    )
-    return impact.where(F.col("lost_names") + F.col("gained_names") > 0)
+    is_old, is_new = F.col("is_old"), F.col("is_new")
+    kinds = {"old_names": is_old, "new_names": is_new, "lost_names": ~is_new, "gained_names": ~is_old}
+    terms, counted = _terms(requests, lower_case=False), names.withColumns({n: k.cast("int") for n, k in kinds.items()})
+    changed = match_totals(terms, counted, list(kinds)).where(F.col("lost_names") + F.col("gained_names") > 0)
+    return lookup(terms, changed, "pattern").drop("pattern")
+
+
+def _terms(requests: DataFrame, lower_case: bool) -> DataFrame:
+    return checkpoint(term_counts(requests, lower_case).withColumn("pattern", term_pattern("term")))
 
 
 def search_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from cardlake.cards import ANSWER_SIZE, SERVING_COLUMNS
 from cardlake.functions.patterns import term_pattern
 from cardlake.functions.text import trim_white_space
 from cardlake.operators.joins import lookup
+from cardlake.operators.matching import NameRanges
 from cardlake.operators.ranking import top_per_group
 from cardlake.plans.search.browser import any_answer, as_json
 from cardlake.plans.search.replay import name_counts, shown_cards, shown_names
@@ -49,7 +50,7 @@ def start_answers(
 
     # What does not depend on the requests is worked out once. One card more than is shown tells
     # whether an answer is cut.
-    size, names = ANSWER_SIZE + 1, checkpoint(name_counts(cards))
+    size, names = ANSWER_SIZE + 1, NameRanges(name_counts(cards), reused=True)
     listing = checkpoint(any_answer(cards, size).withColumn("pattern", F.lit(_LIST)))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
