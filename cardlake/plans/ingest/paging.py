@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.cards import PAGE_CAP
 from cardlake.functions import links
 from cardlake.operators import chains
 from cardlake.operators.ranking import count_up_to
 from cardlake.operators.responses import RESPONSE_KEY, inspect
 from cardlake.scratch import checkpoint, new_folder
 from cardlake.sources import http
+from cardlake.sources.paged_runs import FETCH_SCHEMA, read_runs
+from cardlake.sources.recorded import recorded_api
 from cardlake.sources.tables import SCHEMAS, InputTables
 from cardlake.storage.versioned import VersionedTable
 
@@ -85,6 +88,17 @@ def scan_numbered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_for_pages(tables.fetch_runs(), tables.api_responses())
 
 
+def request_first_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request each run's first pages from the recorded API through the data source, land them, and count their cards.
+
+    The preset page cap is a plain filter. It is pushed into the source, so no later page is asked for.
+    """
+    tables = InputTables(spark, data_dir)
+    log = VersionedTable(spark, new_folder(spark, "responses"), FETCH_SCHEMA)
+    log.append(read_runs(tables.fetch_runs(), recorded_api(tables.api_responses())).where(F.col("page") <= PAGE_CAP))
+    return inspect(log.read()).select("run_id", F.col("page").alias("fetch_no"), "url", "outcome", "status", "card_count")
+
+
 def fetch_live_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every run from the live API, land the responses, and say of each how it went."""
     log = response_log(spark, new_folder(spark, "responses"))

@@ -5,6 +5,9 @@ asked for them. A failed request is a row like any other: judging it is left to
 results are lazy and would be fetched again by every action, so land them before using them.
 """
 
+import hashlib
+import json
+import math
 import re
 import sys
 import time
@@ -34,6 +37,7 @@ CONNECTIONS = 8
 
 _NEXT_LINK = re.compile(entry_regex("next"))
 _ROWS_PER_BATCH = 64
+_DIGEST_BYTES = 16
 
 
 class Answer(NamedTuple):
@@ -58,6 +62,40 @@ class Response(NamedTuple):
 
 Transport = Callable[[str], Answer]
 
+# Gives the transport through which the run with this id makes its requests.
+Api = Callable[[int], Transport]
+
+
+class Chain:
+    """A walk along next links that can be paused. ``next_url`` and ``visited`` are all that it takes to go on."""
+
+    def __init__(self, get: Transport, next_url: str | None, visited: bytes = b""):
+        self._get, self.next_url = get, next_url
+        self._digests = set(map(bytes, batched(visited, _DIGEST_BYTES)))
+
+    @property
+    def pages(self) -> int:
+        return len(self._digests)
+
+    @property
+    def visited(self) -> bytes:
+        return b"".join(sorted(self._digests))
+
+    def advance(self, last_page: float = math.inf) -> Iterator[tuple[Response, str]]:
+        """Each response and its `outcome`, until the chain ends, fails, comes back on itself or has ``last_page``."""
+        while self.next_url is not None and self.pages < last_page:
+            self._digests.add(_digest(self.next_url))
+            response = request(self._get, self.next_url, self.pages)
+            verdict, onward = outcome(response), _NEXT_LINK.findall(response.link or "")
+            goes_on = verdict == "ok" and onward and _digest(onward[-1]) not in self._digests
+            self.next_url = onward[-1] if goes_on else None
+            yield response, verdict
+
+
+def live_api(run_id: int) -> Transport:
+    """The `Api` on the network, which is the same for every run."""
+    return http_get
+
 
 def http_get(url: str) -> Answer:
     """One GET request, with a timeout and without a retry."""
@@ -85,17 +123,23 @@ def request(get: Transport, url: str, page: int) -> Response:
     return Response(url, page, datetime.now(UTC).replace(tzinfo=None), elapsed_ms, *answer)
 
 
+def outcome(response: Response) -> str:
+    """The fetch gate's verdict while a chain is under way: 'no_answer', 'http_error', 'not_json' or 'ok'."""
+    if response.status is None:
+        return "no_answer"
+    if response.status >= FIRST_ERROR_STATUS:
+        return "http_error"
+    try:
+        # Numbers need not be converted, and int refuses NaN and Infinity, which are no JSON.
+        json.loads(response.body or "", parse_int=len, parse_float=len, parse_constant=int)
+    except (ValueError, RecursionError):
+        return "not_json"
+    return "ok"
+
+
 def follow(get: Transport, url: str, page_cap: int | None = None) -> Iterator[Response]:
     """The responses of one chain, until it ends, fails, comes back on itself or reaches the cap."""
-    seen = set()
-    while url not in seen and len(seen) != page_cap:
-        seen.add(url)
-        response = request(get, url, len(seen))
-        yield response
-        onward = _NEXT_LINK.findall(response.link or "")
-        if response.status is None or response.status >= FIRST_ERROR_STATUS or not onward:
-            return
-        url = onward[-1]
+    return (response for response, _ in Chain(get, url).advance(math.inf if page_cap is None else page_cap))
 
 
 def fetch_chains(
@@ -110,6 +154,10 @@ def fetch_pages(requests: DataFrame, get: Transport = http_get, connections: int
     return _fetch(requests, ["url", "page"], lambda url, page: [request(get, url, page)], connections)
 
 
+def _digest(url: str) -> bytes:
+    return hashlib.blake2b(url.encode(errors="replace"), digest_size=_DIGEST_BYTES).digest()
+
+
 def _fetch(rows: DataFrame, arguments: list[str], responses_to: Callable, connections: int) -> DataFrame:
     """Put the responses to each row in the place of its ``arguments``."""
     carried = rows.drop(*arguments).schema

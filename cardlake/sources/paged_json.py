@@ -30,6 +30,8 @@ class PagedReader(DataSourceReader):
         self.urls = json.loads(options["paths"]) if "paths" in options else [options["path"]]
         self.pages, self.cap = (int(options[key]) if key in options else None for key in ("pages", "maxPages"))
         self.connections = int(options.get("connections", CONNECTIONS))
+        if self.cap is not None and self.cap < 1:
+            raise ValueError("maxPages must be at least 1.")
 
     def partitions(self) -> list[InputPartition]:
         if self.pages is None:
