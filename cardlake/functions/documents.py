@@ -1,10 +1,5 @@
 """JSON pages, ``{"cards": [{...}, ...]}``, as variants and as typed cards."""
 
-import json
-from collections import defaultdict
-from itertools import repeat
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +9,8 @@ from cardlake.cards import JSON_KEYS, card_type
 PAGE_TYPE = f"struct<cards:array<{card_type(JSON_KEYS)}>>"
 CARDS_TYPE = f"array<{card_type()}>"
 
-# The types of JSON values, as the bits of a set. A long is written without fraction or exponent.
-TYPE_BITS = {"struct": 1, "array": 2, "string": 4, "boolean": 8, "long": 16, "double": 32}
+# The kinds of JSON values, as the bits of a set. A long is written without fraction or exponent.
+KINDS = {"struct": 1, "array": 2, "string": 4, "boolean": 8, "long": 16, "double": 32}
 
 
 def members(value: Column | str) -> Column:
@@ -28,36 +23,13 @@ def elements(value: Column | str, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "array<variant>")
 
 
-def path_counts(text: Column | str) -> Column:
-    """For a JSON object, an array of (path, filled, types) for the paths in it; null for any other text.
-
-    Paths join keys with '.' and add '[]' for elements. ``filled`` counts the non-null values there,
-    and ``types`` is the union of their `TYPE_BITS`.
-    """
-    entry_type = pa.struct({"path": pa.string(), "filled": pa.int64(), "types": pa.int32()})
-    bits = dict(zip((dict, list, str, bool, int, float), TYPE_BITS.values()))
-
-    # Spark has no recursion within a row, and opening variants level by level is several times slower.
-    def count(document: str | None) -> list[tuple] | None:
-        try:
-            root = json.loads(document or "", parse_constant=int)
-        except (ValueError, RecursionError):
-            return None
-        if not isinstance(root, dict):
-            return None
-        nodes, found = list(root.items()), defaultdict(list)
-        for path, value in nodes:
-            found[path].append(bits.get(type(value), 0))
-            if isinstance(value, dict):
-                nodes += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif isinstance(value, list):
-                nodes += zip(repeat(f"{path}[]"), value)
-        return [(path.encode(errors="replace"), len(at) - at.count(0), sum(set(at))) for path, at in found.items()]
-
-    def count_all(documents: pa.Array) -> pa.Array:
-        return pa.array(map(count, documents.to_pylist()), pa.list_(entry_type))
-
-    return F.arrow_udf(count_all, "array<struct<path:string,filled:bigint,types:int>>")(text)
+def scalar_kind(value: Column | str) -> Column:
+    """Which of the `KINDS` a variant is that is no object or array, or else 'null'."""
+    named = {"STRING": "string", "BIGINT": "long", "BOOLEAN": "boolean", "VOID": "null"}
+    # A whole number beyond 64 bits is a decimal, but so is 2.0, whose type has fewer digits.
+    named |= {f"DECIMAL({digits},0)": "long" for digits in range(19, 39)}
+    kinds = F.expr(f"map({', '.join(f'{name!r}, {kind!r}' for name, kind in named.items())})")
+    return F.coalesce(F.try_element_at(kinds, F.schema_of_variant(value)), F.lit("double"))
 
 
 def cards_sql(typed_cards: str, misfit_text: str, key: str | None = None) -> str:

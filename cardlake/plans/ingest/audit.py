@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.cards import JSON_KEYS, PAGE_CAP
+from cardlake.cards import FIELDS, JSON_KEYS, PAGE_CAP
 from cardlake.functions import documents
 from cardlake.operators.joins import lookup
-from cardlake.operators.records import fill_strings
+from cardlake.operators.records import fill_strings, parse_pages
 from cardlake.operators.responses import RESPONSE_KEY, card_objects, good_documents, inspect
 from cardlake.scratch import checkpoint
 from cardlake.sources.tables import InputTables
@@ -23,9 +23,12 @@ def failed_responses(runs: DataFrame, responses: DataFrame) -> DataFrame:
 
 def flat_cards(responses: DataFrame) -> DataFrame:
     """One row per card of each good response. Keys that no schema declares go to ``extra_json``."""
-    cards = card_objects(responses.select(*RESPONSE_KEY, "status", "body").dropDuplicates(RESPONSE_KEY))
+    distinct = responses.select(*RESPONSE_KEY, "status", "body").dropDuplicates(RESPONSE_KEY)
+    cards = card_objects(parse_pages(distinct, "body"))
     extras = cards.withColumn("extras", F.map_filter("card", lambda key, _: ~key.isin(*JSON_KEYS)))
-    strings = [F.col("card")[key].cast("string").alias(key.lower()) for key in JSON_KEYS if key != "subtypes"]
+    # The declared fields are read as the cleaning reads them. A variant would respell numbers and sort keys.
+    declared = F.element_at("cards", F.col("position"))
+    strings = [declared[field].alias(field) for field in FIELDS if field != "subtypes"]
     flat = extras.select(
         *RESPONSE_KEY,
         "position",

@@ -1,26 +1,49 @@
 """The schema that the feed really has, and how it drifts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions import dates, documents
-from cardlake.operators.responses import RESPONSE_KEY, card_objects, is_http_error
+from cardlake.operators.descent import descend
+from cardlake.operators.responses import RESPONSE_KEY, card_objects, good_documents
 from cardlake.scratch import checkpoint
 from cardlake.sources.tables import InputTables
 
 
 def infer_schema(responses: DataFrame) -> DataFrame:
-    """One row per path in the good JSON objects, with its merged type and how often it is filled."""
-    pages = responses.where(~is_http_error()).select(*RESPONSE_KEY, documents.path_counts("body").alias("counts"))
-    counts = pages.dropDuplicates(RESPONSE_KEY).select(F.inline("counts"))
-    bits = documents.TYPE_BITS
-    merges = {bit: name for name, bit in bits.items()} | {bits["long"] | bits["double"]: "double"}
-    merged = F.coalesce(*(F.when(F.bit_or("types") == types, name) for types, name in merges.items()), F.lit("string"))
-    return counts.groupBy("path").agg(
-        merged.alias("data_type"),
-        F.sum("filled").alias("value_count"),
-        F.count_if(F.col("filled") > 0).alias("page_count"),
-    )
+    """The `path_types` of the good JSON objects. Paths join keys with '.' and add '[]' for elements."""
+
+    def extended(key: Column) -> Column:
+        return F.when(key.isNull(), F.concat("path", F.lit("[]"))).otherwise(F.concat_ws(".", "path", key))
+
+    objects = responses.where(F.col("body").rlike(r"\A\s*\{")).select(*RESPONSE_KEY, "status", "body")
+    found = path_types(good_documents(objects.dropDuplicates(RESPONSE_KEY)), F.lit(None).cast("string"), extended)
+    return found.where(F.col("path").isNotNull())
+
+
+def path_types(pages: DataFrame, root: Column, extended: Callable[[Column], Column]) -> DataFrame:
+    """Each ``path`` in the ``document`` of distinct responses, its merged type, and the values and pages that fill it.
+
+    ``root`` is the path of a whole document. ``extended`` gives that of a child from its key, null for an element.
+    """
+    kinds, unopened = documents.KINDS, F.col("kind").isNull().alias("unopened")
+    bit = F.coalesce(*(F.when(F.col("kind") == kind, bit) for kind, bit in kinds.items()))
+    merges = {bit: kind for kind, bit in kinds.items()} | {kinds["long"] | kinds["double"]: "double"}
+    merged = F.coalesce(*(F.when(F.bit_or("kinds") == bits, kind) for bits, kind in merges.items()), F.lit("string"))
+
+    def summarise(nodes: DataFrame) -> DataFrame:
+        per_page = nodes.groupBy(*RESPONSE_KEY, "path", unopened).agg(F.bit_or(bit).alias("kinds"), F.count(bit).alias("filled"))
+        return per_page.groupBy("path", "unopened").agg(
+            F.bit_or("kinds").alias("kinds"),
+            F.sum("filled").alias("value_count"),
+            F.count_if(F.col("filled") > 0).alias("page_count"),
+        )
+
+    roots = pages.select(*RESPONSE_KEY, root.alias("path"), F.col("document").alias("node"))
+    summaries = descend(roots, lambda key, _: {"path": extended(key)}, summarise).groupBy("path")
+    return summaries.agg(merged.alias("data_type"), *(F.sum(name).alias(name) for name in ("value_count", "page_count")))
 
 
 def drift_by_day(responses: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 A row is named by its response and its ``row_path``, the array positions from the card down. It points to its
 parent by ``parent_table`` and ``parent_path``. A field gets a typed column for each kind of value that it has.
+A feed that uses data as keys would need columns without end, so the rarest fields go to a key-value table instead.
 
 Each load writes a new folder. A numbered manifest then adds that folder and its columns to the tables in one
 step, so a stopped load leaves no trace in them, and responses that are already loaded are skipped.
@@ -10,28 +11,32 @@ step, so a stopped load leaves no trace in them, and responses that are already
 import json
 import re
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from cardlake.operators.responses import RESPONSE_KEY, is_http_error
+from cardlake.functions import documents
+from cardlake.operators.descent import descend
+from cardlake.operators.responses import RESPONSE_KEY, good_documents
 from cardlake.scratch import new_folder
 from cardlake.sources.tables import InputTables
 from cardlake.storage.files import Folder
 
-# A feed with more columns than this uses data as keys, and does not fit relational tables.
-MOST_COLUMNS = 10_000
+# All tables together get no more columns than this. The links of a table count as one.
+MOST_COLUMNS = 2000
 
 _TYPES = {"string": "string", "number": "double", "boolean": "boolean"}
 _RESPONSE = "run_id bigint, url string"
 _LINKS = {"row_path": "string", "parent_table": "string", "parent_path": "string"}
-_ROW_FIELDS = {"table_name": "string"} | _LINKS | {kind: f"map<string,{typed}>" for kind, typed in _TYPES.items()}
-_ROWS = f"array<struct<{','.join(f'{name}:{typed}' for name, typed in _ROW_FIELDS.items())}>>"
-_CELLS = f"{_RESPONSE}, table_name string, row_path string, column_name string, kind string"
+_FIELD = "table_name string, column_name string, kind string"
+_CELLS = (
+    f"{_RESPONSE}, table_name string, row_path string, column_name string, kind string, "
+    "text_value string, number_value double"
+)
+_PARALLEL_WRITES = 8
 _MANIFESTS = "_manifests"
 
 
@@ -54,9 +59,10 @@ class NestedTables:
 
     def cells(self) -> DataFrame:
         """One row for each stored value of all tables, under the name that the API gives its field."""
-        parts = [self._scan([], f"{_CELLS}, text_value string, number_value double")]
-        for name, table in self.manifest()["tables"].items():
-            if cells := [_cell(column, *field) for column, field in table["columns"].items()]:
+        manifest = self.manifest()
+        parts = [self._scan(manifest.get("overflow", []), _CELLS)]
+        for name, table in manifest["tables"].items():
+            if cells := [_cell(F.col(column), F.lit(field), kind) for column, (field, kind) in table["columns"].items()]:
                 parts.append(self.read(name).select(*RESPONSE_KEY, F.lit(name), "row_path", F.inline(F.array(*cells))))
         return reduce(DataFrame.union, parts).where(F.col("text_value").isNotNull() | F.col("number_value").isNotNull())
 
@@ -64,24 +70,57 @@ class NestedTables:
         """Add the good responses that are not loaded yet."""
         manifest, load = self.manifest(), f"load-{uuid.uuid4().hex}"
         loaded = self._scan([f"{earlier}/responses" for earlier in manifest["loads"]], _RESPONSE)
-        good = responses.where(~is_http_error()).select(*RESPONSE_KEY, "body").dropDuplicates(RESPONSE_KEY)
-        rows = good.join(loaded, RESPONSE_KEY, "left_anti").select(*RESPONSE_KEY, F.inline(_table_rows("body")))
-        # Sorted by table, the staged files let each table's filter skip the rows of the others.
-        rows.sortWithinPartitions("table_name").write.parquet(f"{self._folder.path}/{load}/staged")
-        staged = self._scan([f"{load}/staged"], rows.schema)
-
-        for number, (name, fields) in enumerate(_fields_by_table(staged).items()):
-            table = manifest["tables"].setdefault(name, {"folders": [], "columns": {}})
-            _add_columns(table["columns"], fields)
-            table["folders"].append(f"{load}/table-{number}")
+        distinct = responses.select(*RESPONSE_KEY, "status", "body").dropDuplicates(RESPONSE_KEY)
+        rows = _table_rows(good_documents(distinct.join(loaded, RESPONSE_KEY, "left_anti")))
+        names, overflows = self._add_columns(manifest["tables"], rows)
+
+        number = F.array_position(F.lit(names).cast("array<string>"), F.col("table_name"))
+        numbered = rows.withColumn("table", number - 1)
+        numbered.write.parquet(f"{self._folder.path}/{load}/staged", partitionBy="table")
+        staged = self._scan([f"{load}/staged"], numbered.schema)
+        writes = {f"{load}/responses": staged.select(RESPONSE_KEY).distinct()}
+        for number, name in enumerate(names):
+            table, folder = manifest["tables"][name], f"{load}/table-{number}"
+            table["folders"].append(folder)
             typed = (F.col(kind)[field].alias(column) for column, (field, kind) in table["columns"].items())
-            own = staged.where(F.col("table_name") == name).select(*RESPONSE_KEY, *_LINKS, *typed)
-            own.write.parquet(f"{self._folder.path}/{table['folders'][-1]}")
-        staged.select(RESPONSE_KEY).distinct().write.parquet(f"{self._folder.path}/{load}/responses")
+            writes[folder] = staged.where(F.col("table") == number).select(*RESPONSE_KEY, *_LINKS, *typed)
+        if overflows:
+            manifest.setdefault("overflow", []).append(f"{load}/overflow")
+            writes[f"{load}/overflow"] = self._without_column(manifest["tables"], staged)
+        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
+            list(pool.map(lambda folder: writes[folder].write.parquet(f"{self._folder.path}/{folder}"), writes))
         self._folder.remove(f"{load}/staged")
         manifest["loads"].append(load)
         self._commit(manifest)
 
+    def _add_columns(self, tables: dict, rows: DataFrame) -> tuple[list[str], bool]:
+        """Make room in ``tables`` for the commonest new fields. Returns the tables with rows, and whether any is left out."""
+        of_kinds = (_entries(kind, lambda name, _, kind=kind: F.array(name, F.lit(kind))) for kind in _TYPES)
+        fields = rows.select("table_name", F.explode(F.concat(F.array(F.array()), *of_kinds)).alias("field"))
+        counted = fields.groupBy(fields.columns).count().orderBy(F.desc("count"), *fields.columns)
+        found = counted.limit(2 * MOST_COLUMNS + 1).collect()
+        room, overflows = MOST_COLUMNS - sum(1 + len(table["columns"]) for table in tables.values()), False
+        # Each table comes before its fields, since it is counted for every row.
+        for name, field, _ in found:
+            if name in tables and (not field or field in tables[name]["columns"].values()):
+                continue
+            overflows, room = room <= 0, room - 1
+            if overflows:
+                break
+            columns = tables.setdefault(name, {"folders": [], "columns": {}})["columns"]
+            if field:
+                plain = f"{re.sub('[^a-z0-9]', '_', field[0].lower())}_{field[1]}"
+                columns[f"{plain}_{len(columns)}" if plain in columns else plain] = field
+        return sorted(tables if overflows else {row.table_name for row in found}), overflows
+
+    def _without_column(self, tables: dict, rows: DataFrame) -> DataFrame:
+        """The values of ``rows`` that ``tables`` have no column for, in the shape of `cells`."""
+        placed = [(name, *field) for name, table in tables.items() for field in table["columns"].values()]
+        cells = F.concat(*(_entries(kind, lambda name, value, kind=kind: _cell(value, name, kind)) for kind in _TYPES))
+        values = rows.select(*RESPONSE_KEY, "table_name", "row_path", F.inline(cells))
+        columns = self.spark.createDataFrame(placed, _FIELD)
+        return values.join(F.broadcast(columns), columns.columns, "left_anti")
+
     def _commit(self, manifest: dict) -> None:
         self._folder.create(f"{_MANIFESTS}/{len(manifest['loads']):08d}.json", json.dumps(manifest, indent=1))
 
@@ -91,74 +130,50 @@ class NestedTables:
         return self.spark.read.schema(schema).parquet(*(f"{self._folder.path}/{folder}" for folder in folders))
 
 
-def _table_rows(body: str) -> Column:
-    """The rows that the cards of a JSON page make in all tables; none if it is not valid JSON."""
-    spark_type = DataType.fromDDL(_ROWS)
-    arrow_type, kinds = to_arrow_type(spark_type), {str: "string", float: "number", bool: "boolean"}
-
-    # Spark has no recursion within a row, and the depth of a page is not known.
-    def rows_of(document: str | None) -> list[dict]:
-        try:
-            page = json.loads(document or "", parse_int=float, parse_constant=int)
-        except (ValueError, RecursionError):
-            return []
-        cards = page.get("cards") if isinstance(page, dict) else None
-        numbered = enumerate(cards if isinstance(cards, list) else [], 1)
-        elements = [("cards", str(at), None, card) for at, card in numbered if isinstance(card, dict)]
-        rows = []
-        for table, path, parent, element in elements:
-            row = dict(table_name=table, row_path=path, parent_table=parent, parent_path=path.rpartition(".")[0] or None)
-            row |= {kind: [] for kind in kinds.values()}
-            fields = members("", element) if isinstance(element, dict) else [("value", element)]
-            for column, value in fields:
-                if isinstance(value, dict):
-                    fields += members(f"{column}.", value)
-                elif isinstance(value, list):
-                    elements += [(f"{table}.{column}", f"{path}.{at}", table, x) for at, x in enumerate(value, 1)]
-                elif value is not None:
-                    row[kinds[type(value)]].append((column, valid(value) if isinstance(value, str) else value))
-            rows.append(row)
-        return rows
-
-    def members(prefix: str, parent: dict) -> list[tuple]:
-        return [(prefix + valid(key).replace("\\", "\\\\").replace(".", "\\."), x) for key, x in parent.items()]
-
-    def valid(text: str) -> str:
-        return text.encode(errors="replace").decode()
-
-    def rows_of_all(documents: pa.Array) -> pa.Array:
-        return pa.array(map(rows_of, documents.to_pylist()), arrow_type)
-
-    return F.arrow_udf(rows_of_all, spark_type)(body)
-
-
-def _fields_by_table(staged: DataFrame) -> dict[str, list[list[str]]]:
-    """The ``[name, kind]`` of the fields that have a value. A table may have rows and no field."""
-
-    def of_kind(kind: str) -> Column:
-        return F.transform(F.map_keys(kind), lambda name: F.array(name, F.lit(kind)))
-
-    fields = staged.select("table_name", F.explode_outer(F.concat(*map(of_kind, _TYPES))).alias("field"))
-    found = fields.distinct().orderBy("table_name", "field").limit(MOST_COLUMNS + 1).collect()
-    if len(found) > MOST_COLUMNS:
-        raise ValueError(f"The responses need more than {MOST_COLUMNS} columns.")
-    tables = {}
-    for name, field in found:
-        tables.setdefault(name, []).extend([field] if field else [])
-    return tables
-
-
-def _add_columns(columns: dict[str, list[str]], fields: list[list[str]]) -> None:
-    """Give each new field a plain column name, which differs from all others by more than case."""
-    for name, kind in fields:
-        if [name, kind] not in columns.values():
-            plain = f"{re.sub('[^a-z0-9]', '_', name.lower())}_{kind}"
-            columns[f"{plain}_{len(columns)}" if plain in columns else plain] = [name, kind]
-
-
-def _cell(column: str, name: str, kind: str) -> Column:
-    text, number = (F.lit(None), F.col(column)) if kind == "number" else (F.col(column), F.lit(None))
-    fields = F.struct(F.lit(name), F.lit(kind), text.cast("string"), number.cast("double"))
+def _table_rows(pages: DataFrame) -> DataFrame:
+    """The rows that the cards of ``pages`` make in all tables, each with a map of its values for every kind."""
+    cards = F.posexplode_outer(documents.elements("document", "$.cards")).alias("index", "node")
+    nothing = F.lit(None).cast("string")
+    roots = pages.select(*RESPONSE_KEY, cards).where(documents.members("node").isNotNull()).select(
+        *RESPONSE_KEY,
+        F.lit("cards").alias("table_name"),
+        (F.col("index") + 1).cast("string").alias("row_path"),
+        *(nothing.alias(name) for name in ("parent_table", "parent_path", "field")),
+        "node",
+    )
+    row, name = [*RESPONSE_KEY, "table_name", *_LINKS], F.coalesce("field", F.lit("value"))
+
+    def step(key: Column, place: Column) -> dict[str, Column]:
+        """A member is a field of the same row, and an element is a row of a child table."""
+        of_element = {
+            "table_name": F.concat_ws(".", "table_name", name),
+            "row_path": F.concat_ws(".", "row_path", place.cast("string")),
+            "parent_table": F.col("table_name"),
+            "parent_path": F.col("row_path"),
+        }
+        field = F.when(key.isNotNull(), F.concat_ws(".", "field", F.regexp_replace(key, r"[\\.]", r"\\$0")))
+        return {own: F.when(key.isNull(), new).otherwise(F.col(own)) for own, new in of_element.items()} | {"field": field}
+
+    def summarise(nodes: DataFrame) -> DataFrame:
+        kind = F.when(F.col("kind").isin("long", "double"), "number").otherwise(F.col("kind"))
+        entries = (
+            F.collect_list(F.when(kind == own, F.struct(name, F.col("scalar").cast(typed)))).alias(own)
+            for own, typed in _TYPES.items()
+        )
+        return nodes.groupBy(*row, F.col("kind").isNull().alias("unopened")).agg(*entries)
+
+    # The fields of one row may lie at depths that different passes reach.
+    values = (F.map_from_entries(F.flatten(F.collect_list(kind))).alias(kind) for kind in _TYPES)
+    return descend(roots, step, summarise).groupBy(row).agg(*values)
+
+
+def _entries(kind: str, shape: Callable[[Column, Column], Column]) -> Column:
+    return F.transform(F.map_entries(kind), lambda entry: shape(entry["key"], entry["value"]))
+
+
+def _cell(value: Column, name: Column, kind: str) -> Column:
+    text, number = (F.lit(None), value) if kind == "number" else (value, F.lit(None))
+    fields = F.struct(name, F.lit(kind), text.cast("string"), number.cast("double"))
     return fields.cast("struct<column_name:string,kind:string,text_value:string,number_value:double>")
 
 
