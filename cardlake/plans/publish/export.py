@@ -48,7 +48,7 @@ def export_days(final: FinalLayer, serving: ServingTable, days: Iterable[date] |
     days = final.require(days)
     report = check_widths(final.read(days), days)
     if report.exported is not None:
-        serving.publish(final.read([report.exported]).select(fitted_columns()))
+        serving.publish(final.read([report.exported]))
     return report
 
 
@@ -82,14 +82,14 @@ def export_relational_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest day that fits into the table ``cards``, and return what the database then holds.
 
     The database is the one that the session's ``spark.cardlake.jdbc.*`` settings describe. A local
-    session without them gets an embedded one.
+    session without them gets an embedded one. If no day fits, the table is left empty.
     """
     ours = [key for key in spark.conf.getAll if key.startswith(DATABASE_SETTINGS)]
     settings = {key.removeprefix(DATABASE_SETTINGS): spark.conf.get(key) for key in ours}
     database = Database(settings.pop("url"), settings) if "url" in settings else embedded_database(spark)
     cards = InputTables(spark, data_dir).final_cards()
     if export_to_database(cards, database).exported is None:
-        return cards.drop("snapshot_date").limit(0)
+        replace_table(database, "cards", cards.limit(0))
     return read_table(spark, database, "cards")
 
 
