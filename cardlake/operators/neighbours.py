@@ -4,6 +4,10 @@ Similar sets tend to agree in their MinHash values, so sorting by a few such val
 each other (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). Each set
 is compared with its neighbours in several such orders. Unlike buckets, a sorted order cannot be
 swamped by many sets that are alike. Similarities are exact, but a pair may be missed.
+
+The exact way misses none. Two sets that are similar enough must share one of the rarest items of each
+(Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007), so only those meet. Its work
+grows with the number of such pairs, which is the square of the sets where many are alike.
 """
 
 import math
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cardlake.operators.joins import lookup, spread
 from cardlake.operators.ranking import number_rows
-from cardlake.scratch import checkpoint_measured
+from cardlake.scratch import checkpoint, checkpoint_measured
 
 _HASHES, _HASHES_PER_ORDER = 64, 8
 
@@ -25,22 +29,12 @@ _ORDERS_PER_DOUBLING = 2
 _REACH, _BLOCK = 8, 8192
 
 
-def most_similar(sets: DataFrame, threshold: float, limit: int) -> DataFrame:
+def most_similar(sets: DataFrame, threshold: float, limit: int, exact: bool = False) -> DataFrame:
     """Up to ``limit`` others for each ``key``, as (key, other, hit_no, similarity).
 
     ``items`` is an array of distinct integers. The similarity is Jaccard's, at least ``threshold``.
     """
-    minima = F.transform(
-        F.sequence(F.lit(0), F.lit(_HASHES - 1)),
-        lambda seed: F.array_min(F.transform("items", lambda item: F.hash(item, seed))),
-    )
-    signed, count = checkpoint_measured(spread(sets, "key").withColumn("minima", minima), F.count("*"))
-    placed = number_rows(_sort_keys(signed, count), ["order", "sort_key", "key"], "place")
-    lined_up = lookup(placed.select("key", "place"), signed.select("key", "items"), "key")
-
-    block = Window.partitionBy(F.expr(f"place div {_BLOCK}")).orderBy("place")
-    ahead = F.array([F.lead(F.struct("key", "items"), steps).over(block) for steps in range(1, _REACH + 1)])
-    pairs = lined_up.withColumn("ahead", ahead).select("key", "items", F.inline("ahead").alias("other", "other_items"))
+    pairs = _sharing_rare_items(sets, threshold) if exact else _sorted_neighbours(sets)
     shared = pairs.withColumn("shared", F.array_size(F.array_intersect("items", "other_items")))
     similarity = F.col("shared") / (F.array_size("items") + F.array_size("other_items") - F.col("shared"))
     both_ways = F.array(F.struct("key", "other"), F.struct(F.col("other").alias("key"), F.col("key").alias("other")))
@@ -52,6 +46,33 @@ def most_similar(sets: DataFrame, threshold: float, limit: int) -> DataFrame:
     return close.select("key", "other", hit_no.alias("hit_no"), "similarity").where(F.col("hit_no") <= limit).distinct()
 
 
+def _sorted_neighbours(sets: DataFrame) -> DataFrame:
+    minima = F.transform(
+        F.sequence(F.lit(0), F.lit(_HASHES - 1)),
+        lambda seed: F.array_min(F.transform("items", lambda item: F.hash(item, seed))),
+    )
+    signed, count = checkpoint_measured(spread(sets, "key").withColumn("minima", minima), F.count("*"))
+    placed = number_rows(_sort_keys(signed, count), ["order", "sort_key", "key"], "place")
+    # The first sets of a block also end the block before, so no neighbours are parted.
+    blocks = F.expr(f"explode(sequence(greatest(place - {_REACH}, 0) div {_BLOCK}, place div {_BLOCK}))")
+    lined_up = lookup(placed.select("key", "place", blocks.alias("block")), signed.select("key", "items"), "key")
+
+    block = Window.partitionBy("block").orderBy("place")
+    ahead = F.array([F.lead(F.struct("key", "items"), steps).over(block) for steps in range(1, _REACH + 1)])
+    return lined_up.withColumn("ahead", ahead).select("key", "items", F.inline("ahead").alias("other", "other_items"))
+
+
+def _sharing_rare_items(sets: DataFrame, threshold: float) -> DataFrame:
+    sets = checkpoint(sets.select("key", "items"))
+    items = sets.select("key", F.size("items").alias("size"), F.explode("items").alias("item"))
+    by_rarity = F.row_number().over(Window.partitionBy("key").orderBy("count", "item"))
+    ranked = lookup(items, items.groupBy("item").count(), "item").withColumn("rank", by_rarity)
+    needed = F.ceil(F.round(threshold * F.col("size"), 6))
+    rarest = checkpoint(ranked.where(F.col("rank") <= F.col("size") - needed + 1).select("key", "item"))
+    met = lookup(spread(rarest, "key"), rarest.toDF("other", "item"), "item").where("key < other").drop("item").distinct()
+    return lookup(lookup(checkpoint(met), sets, "key"), sets.toDF("other", "other_items"), "other")
+
+
 def _sort_keys(signed: DataFrame, count: int) -> DataFrame:
     """Each set once per order, with the MinHash values that this order goes by."""
     choose, order_count = random.Random(0), math.ceil(_ORDERS_PER_DOUBLING * math.log2(count + 2))

@@ -21,8 +21,6 @@ FEATURE_FIELDS = ("type", "manacost", "subtypes", "text")
 # One name in five is held out. Going by name keeps reprints of a test card out of the training.
 _TEST_EVERY = 5
 
-# The model chooses among the most frequent rarities; the rest are stray values.
-_RARITIES = 8
 _HASHED_FEATURES = 2048
 
 _log = logging.getLogger(__name__)
@@ -39,12 +37,12 @@ def train(cards: DataFrame, model_path: str) -> str | None:
     """Fit a model to the train rows and store it. Returns their most common rarity, None without any."""
     examples = cards.where(F.col("split") == "train").groupBy("tokens", "rarity").count()
     totals = examples.groupBy("rarity").agg(F.sum("count").alias("cards"))
-    rarities = [row.rarity for row in totals.orderBy(F.desc("cards"), "rarity").limit(_RARITIES).collect()]
+    rarities = [row.rarity for row in totals.orderBy(F.desc("cards"), "rarity").collect()]
     if not rarities:
         return None
     # The square root keeps one much reprinted card from drowning out the others.
     label = F.array_position(F.lit(rarities), F.col("rarity")) - 1
-    weighted = examples.select("tokens", label.alias("label"), F.sqrt("count").alias("weight")).where("label >= 0")
+    weighted = examples.select("tokens", label.alias("label"), F.sqrt("count").alias("weight"))
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES),
         LogisticRegression(weightCol="weight", regParam=0.003, standardization=False, maxIter=20),

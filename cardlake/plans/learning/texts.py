@@ -1,17 +1,18 @@
 """Which rules texts read alike: suggestions for each card, and themes to browse by."""
 
-import numpy as np
-import pyarrow as pa
+import uuid
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.text import words
 from cardlake.operators.joins import spread
 from cardlake.operators.neighbours import most_similar
-from cardlake.scratch import checkpoint_measured, new_folder
+from cardlake.operators.ranking import top_per_group
+from cardlake.scratch import checkpoint, checkpoint_measured, new_folder
 from cardlake.sources.tables import InputTables
 from cardlake.storage.versioned import VersionedTable
 
@@ -20,26 +21,29 @@ _LEAST_SIMILARITY, _SUGGESTIONS = 0.5, 5
 THEMES = 8
 _TYPICAL_WORDS = 10
 
-# Rarer words are mostly names, and have next to no weight in the mean of a theme.
-_VOCABULARY = 4096
+# Every word is hashed to one of this many features, so the model has a fixed size and no word is left out.
+_FEATURES = 1 << 15
 
 
-def similar_cards(cards: DataFrame) -> DataFrame:
+def similar_cards(cards: DataFrame, exact: bool = False) -> DataFrame:
     """For each name, up to five others that share at least half of the words that either one's texts have."""
     texts = cards.select("name", "text").dropna().distinct()
     used = texts.select(F.col("name").alias("key"), F.explode(words("text")).alias("word"))
     sets = used.groupBy("key").agg(F.collect_set(F.xxhash64("word")).alias("items"))
-    return most_similar(sets, _LEAST_SIMILARITY, _SUGGESTIONS).toDF("name", "similar_name", "hit_no", "similarity")
+    found = most_similar(sets, _LEAST_SIMILARITY, _SUGGESTIONS, exact)
+    return found.toDF("name", "similar_name", "hit_no", "similarity")
 
 
 def theme_table(spark: SparkSession, root: str) -> VersionedTable:
-    """A table of fitted themes: each one's ``centre`` by word, and the words that set it apart."""
-    schema = "theme int, text_count bigint, typical_words array<string>, centre map<string,double>"
-    return VersionedTable(spark, root, schema)
+    """A table of fitted themes: the number of each one's texts, and the words that set it apart."""
+    return VersionedTable(spark, root, "theme int, text_count bigint, typical_words array<string>")
 
 
 def fit_themes(cards: DataFrame, themes: VersionedTable, count: int = THEMES) -> DataFrame:
-    """Cluster the distinct texts by their words with k-means, store the themes, and return each text's."""
+    """Cluster the distinct texts by their words with k-means, store the themes, and return each text's.
+
+    The table's note ``model`` names the saved pipeline, which gives the theme of any other ``words``.
+    """
     counted = cards.groupBy("text").agg(F.count("*").alias("row_count"))
     texts = spread(counted, "text").withColumn("words", F.array_distinct(words("text")))
     texts, size = checkpoint_measured(texts.where(F.array_size("words") > 0), F.count("*"))
@@ -47,29 +51,26 @@ def fit_themes(cards: DataFrame, themes: VersionedTable, count: int = THEMES) ->
         themes.overwrite(themes.read([]))
         return texts.select("text", "row_count", F.lit(0).alias("theme"))
     stages = [
-        CountVectorizer(inputCol="words", outputCol="present", vocabSize=_VOCABULARY),
+        HashingTF(inputCol="words", outputCol="present", numFeatures=_FEATURES),
         Normalizer(inputCol="present", outputCol="features"),
         KMeans(k=count, predictionCol="theme", seed=0, tol=1e-3, solver="row"),
     ]
-    model = Pipeline(stages=stages).fit(texts)
-    vectorizer, _, clusters = model.stages
-    described = _describe(vectorizer.vocabulary, np.array(clusters.clusterCenters()), clusters.summary.clusterSizes)
-    themes.overwrite(cards.sparkSession.createDataFrame(described).coalesce(1))
-    return model.transform(texts).select("text", "row_count", "theme")
-
-
-def _describe(vocabulary: list[str], centres: np.ndarray, sizes: list[int]) -> pa.Table:
-    sizes = sizes[: len(centres)]
-    surplus = centres - np.average(centres, axis=0, weights=sizes)
-    weights = [[(word, weight) for word, weight in zip(vocabulary, centre) if weight] for centre in centres]
-    return pa.table(
-        {
-            "theme": range(len(centres)),
-            "text_count": sizes,
-            "typical_words": [[vocabulary[at] for at in np.argsort(-row)[:_TYPICAL_WORDS]] for row in surplus],
-            "centre": pa.array(weights, pa.map_(pa.string(), pa.float64())),
-        }
-    )
+    model, model_path = Pipeline(stages=stages).fit(texts), f"{themes.root}/_models/{uuid.uuid4().hex}"
+    model.save(model_path)
+    assigned = checkpoint(model.transform(texts).select(*texts.columns, "theme"))
+    themes.overwrite(_describe(assigned, model.stages[-1].summary.clusterSizes), {"model": model_path})
+    return assigned.drop("words")
+
+
+def _describe(assigned: DataFrame, sizes: list[int]) -> DataFrame:
+    """For each theme, the words whose mean weight in it most exceeds their mean weight in all texts."""
+    weights = assigned.select("theme", F.explode("words").alias("word"), (1 / F.sqrt(F.size("words"))).alias("weight"))
+    sums = weights.groupBy("theme", "word").agg(F.sum("weight").alias("weight"))
+    size = F.lit(sizes)[F.col("theme")]
+    surplus = F.col("weight") / size - F.sum("weight").over(Window.partitionBy("word")) / sum(sizes)
+    best = top_per_group(sums.withColumn("surplus", surplus), ["theme"], [F.desc("surplus"), "word"], _TYPICAL_WORDS, "place")
+    typical = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("theme").agg(typical.alias("typical_words")).withColumn("text_count", size)
 
 
 def similar_card_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
