@@ -1,6 +1,7 @@
 """The scheduled jobs as commands, for ``python -m cardlake`` and ``spark-submit``."""
 
 import argparse
+import json
 import os
 from collections.abc import Sequence
 from datetime import date
@@ -10,18 +11,21 @@ from pyspark.sql import functions as F
 
 from cardlake.cards import SERVING_COLUMNS, SNAPSHOT_KEY
 from cardlake.plans.archive import upkeep
-from cardlake.plans.ingest import daily, extract, paging
-from cardlake.plans.publish import audited, cleaning, export
+from cardlake.plans.ingest import daily, extract, paging, typed
+from cardlake.plans.publish import audited, cleaning, dated, export
 from cardlake.plans.search import browser
 from cardlake.plans.warehouse import nested, star
 from cardlake.session import build_session
 from cardlake.sources import calendar_folders, http
+from cardlake.sources.recorded import recorded_api
 from cardlake.sources.tables import SCHEMAS
 from cardlake.storage.catalog import CardCatalog, ServingTable
 from cardlake.storage.database import Database
+from cardlake.storage.housekeeping import unneeded_files
 from cardlake.storage.lake import Lake
 from cardlake.storage.layers import FinalLayer, RawArchive
 from cardlake.storage.versioned import FORMAT_OPTIONS
+from cardlake.streaming import fetching
 
 # Environment variables for the database login, which should not show in a process list.
 _LOGIN = {"user": "CARDLAKE_DB_USER", "password": "CARDLAKE_DB_PASSWORD"}
@@ -30,6 +34,8 @@ _OPTIONS = {
     "--day": dict(type=date.fromisoformat, action="append", help="YYYY-MM-DD, repeatable; all days if left out"),
     "--runs": dict(required=True, help="Parquet table of fetch runs"),
     "--responses": dict(required=True, help="Parquet table of responses; with --live, the folder to land them in"),
+    "--landing": dict(required=True, help="folder in which the answers land"),
+    "--recorded": dict(help="Parquet table of responses to ask in the place of the live API"),
     "--live": dict(action="store_true", help="fetch the runs from the API first"),
     "--by-number": dict(action="store_true", help="with --live, fetch a run's pages in parallel by their numbers"),
     "--connections": dict(type=int, default=http.CONNECTIONS, help="most connections open at once"),
@@ -44,6 +50,9 @@ _OPTIONS = {
     "--warehouse": dict(required=True, help="root folder of the tables to load"),
     "--to": dict(type=date.fromisoformat, required=True, help="date of the published snapshot to serve again"),
     "--compacted": dict(required=True, help="folder of the columnar archive"),
+    "--columnar": dict(help="folder of the columnar archive, from which the view is to read the compacted days"),
+    "--root": dict(required=True, help="root folder"),
+    "--keep": dict(type=int, default=1, help="versions of each table to spare"),
     "--format": dict(choices=list(FORMAT_OPTIONS), default="json", help="format of the final layer"),
     "--table": dict(default="cards", help="name of the serving table"),
     "--catalog": dict(default="cards_raw", help="name of the view of raw cards"),
@@ -67,6 +76,13 @@ def run_extract(spark: SparkSession, args: argparse.Namespace) -> None:
     _require_snapshot(extract.extract(archive, *_runs_and_responses(spark, args), args.day, args.page_cap))
 
 
+def run_fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch runs as a stream that can be stopped and resumed."""
+    runs, reader = spark.read.schema(SCHEMAS["fetch_runs"]).parquet(args.runs), spark.read.schema(SCHEMAS["api_responses"])
+    api = recorded_api(reader.parquet(args.recorded)) if args.recorded else http.live_api
+    fetching.fetch_feeds(runs, api, fetching.fetch_log(spark, args.landing), args.page_cap, connections=args.connections)
+
+
 def run_import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take raw snapshots from YYYY/MM/DD folders into the archive."""
     pages = calendar_folders.read_pages(spark, args.source, args.feed)
@@ -75,7 +91,7 @@ def run_import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Register raw days in the catalog."""
-    CardCatalog(RawArchive(spark, args.raw), args.catalog).register(args.day)
+    _catalog(RawArchive(spark, args.raw), args).register(args.day)
 
 
 def run_clean(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,6 +138,29 @@ def run_unnest(spark: SparkSession, args: argparse.Namespace) -> None:
     nested.NestedTables(spark, args.warehouse).load(spark.read.schema(SCHEMAS["api_responses"]).parquet(args.responses))
 
 
+def run_infer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the responses as one nested table whose types are inferred."""
+    typed.TypedRawTable(spark, args.root).load(spark.read.schema(SCHEMAS["api_responses"]).parquet(args.responses))
+
+
+def run_date_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write raw and cleaned days as YYYY/MM/DD folders of JSON Lines."""
+    archive = RawArchive(spark, args.raw)
+    days = archive.require(args.day)
+    dated.write_dated_folders(archive.pages(days), args.root, days)
+
+
+def run_discover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Register YYYY/MM/DD folders in the catalog where they lie."""
+    dated.register_dated_folders(spark, args.root, f"{args.table}_dated")
+
+
+def run_unneeded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print, as one JSON object per line, what the tables under a folder no longer need. Nothing is deleted."""
+    for entry in unneeded_files(spark, args.root, args.keep):
+        print(json.dumps(entry._asdict()))
+
+
 def run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite raw days as columnar files."""
     upkeep.compact(RawArchive(spark, args.raw), upkeep.columnar_archive(spark, args.compacted), args.day)
@@ -130,14 +169,14 @@ def run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take old snapshots out of the raw archive, and print the folders that may now be deleted."""
     archive = RawArchive(spark, args.raw)
-    upkeep.expire(CardCatalog(archive, args.catalog), args.retention)
+    upkeep.expire(_catalog(archive, args), args.retention)
     print(*archive.unused_folders(), sep="\n")
 
 
 def run_search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the browser's answer as one JSON object per line."""
-    cards = ServingTable(spark, args.serving, "cards").read()
-    answer = browser.any_answer(cards if args.term is None else browser.named_like(cards, args.term, args.literal))
+    serving = ServingTable(spark, args.serving, "cards")
+    answer = browser.any_answer(serving.read() if args.term is None else browser.search(serving, args.term, args.literal))
     for row in answer.select(browser.as_json(F.struct(*SERVING_COLUMNS))).collect():
         print(row[0])
 
@@ -145,8 +184,9 @@ def run_search(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS = {
     "daily": (run_daily, ["--lake", "--table", "--format", *_FETCHING]),
     "extract": (run_extract, ["--raw", *_FETCHING]),
+    "fetch": (run_fetch, ["--runs", "--landing", "--recorded", "--page-cap", "--connections"]),
     "import": (run_import, ["--source", "--feed", "--raw"]),
-    "register": (run_register, ["--raw", "--catalog", "--day"]),
+    "register": (run_register, ["--raw", "--catalog", "--columnar", "--day"]),
     "clean": (run_clean, ["--raw", "--final", "--format", "--day"]),
     "backfill": (run_backfill, ["--raw", "--final", "--format"]),
     "export": (run_export, ["--final", "--format", "--serving", "--table", "--day"]),
@@ -155,8 +195,12 @@ _COMMANDS = {
     "restore": (run_restore, ["--audited", "--table", "--feed", "--to"]),
     "warehouse": (run_warehouse, ["--raw", "--warehouse", "--day"]),
     "unnest": (run_unnest, ["--responses", "--warehouse"]),
+    "infer": (run_infer, ["--responses", "--root"]),
+    "date-folders": (run_date_folders, ["--raw", "--root", "--day"]),
+    "discover": (run_discover, ["--root", "--table"]),
+    "unneeded": (run_unneeded, ["--root", "--keep"]),
     "compact": (run_compact, ["--raw", "--compacted", "--day"]),
-    "expire": (run_expire, ["--raw", "--catalog", "--retention"]),
+    "expire": (run_expire, ["--raw", "--catalog", "--columnar", "--retention"]),
     "search": (run_search, ["--serving", "--term", "--literal"]),
 }
 
@@ -183,6 +227,10 @@ def _runs_and_responses(spark: SparkSession, args: argparse.Namespace) -> tuple:
     return runs, log.read(args.day).drop("run_date")
 
 
+def _catalog(archive: RawArchive, args: argparse.Namespace) -> CardCatalog:
+    return CardCatalog(archive, args.catalog, args.columnar and upkeep.columnar_archive(archive.spark, args.columnar))
+
+
 def _require_snapshot(extraction: extract.Extraction) -> None:
     if not extraction.days:
         raise SystemExit(f"No snapshot was stored; {extraction.failures} runs failed.")

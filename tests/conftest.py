@@ -4,7 +4,7 @@ import pytest
 
 from cardlake.session import build_session
 from tests import odd_tables
-from tests.support import large_data_paths, write_tables
+from tests.support import large_data_paths, setting, write_tables
 
 # The tests spend their time starting small jobs, which a quickly warmed JVM does best. Stopping at the
 # first compiler also shrinks the code cache to a size that Spark overflows, so that is set again.
@@ -50,3 +50,10 @@ def data_dir(request):
 def as_if_large(spark):
     with large_data_paths(spark):
         yield
+
+
+@pytest.fixture
+def many_files(spark):
+    """Keep Spark from merging the small ranges of a test into one file."""
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield

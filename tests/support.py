@@ -18,7 +18,8 @@ import pyarrow.parquet as pq
 import cardlake
 from cardlake.cards import FIELDS, SERVING_COLUMNS
 from cardlake.definitions import definitions, with_common
-from cardlake.operators import chains, joins
+from cardlake.operators import chains, joins, matching
+from cardlake.sources.tables import InputTables
 
 _TEXT, _ID, _DAY, _TIME = pa.string(), pa.int64(), pa.date32(), pa.timestamp("us")
 _CARD = pa.struct({field: pa.list_(_TEXT) if field == "subtypes" else _TEXT for field in FIELDS})
@@ -103,6 +104,18 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+class Inbox:
+    """A folder in which the files of one input table arrive."""
+
+    def __init__(self, spark, tmp_path, table):
+        self.folder, self.table = tmp_path / f"{table}.parquet", table
+        self.folder.mkdir()
+        self.stream = InputTables(spark, str(tmp_path)).stream(table, files_per_batch=1)
+
+    def deliver(self, delivery):
+        pq.write_table(arrow(self.table, delivery), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+
+
 def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
@@ -164,7 +177,7 @@ def setting(spark, key: str, value: str):
 def large_data_paths(spark):
     """Send small data down the paths that large data takes: no broadcast, salted keys, short blocks."""
     with patch.object(joins, "SLICE_ROWS", 3), patch.object(chains, "BLOCK_PAGES", 4):
-        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with patch.object(matching, "FIRST_RANGE", 12), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
             yield
 
 
@@ -182,13 +195,13 @@ class Stopped(Exception):
     """Stands for a job that is killed."""
 
 
+def stop(*_):
+    raise Stopped
+
+
 @contextmanager
 def stopping_before_commit(table):
     """Let ``table`` write its files, but stop the job before they become the current version."""
-
-    def stop(*_):
-        raise Stopped
-
     table._commit = stop
     try:
         yield

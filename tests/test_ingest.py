@@ -75,11 +75,12 @@ def test_the_daily_job_day_after_day(spark):
     assert lake.catalog.cards().count() == lake.final.read().count() == 6
 
 
-def test_an_earlier_run_of_the_day_is_served_if_the_last_is_too_wide(spark):
+def test_an_earlier_run_of_the_day_is_stored_and_served_if_the_last_is_too_wide(spark):
     lake, names = Lake.fresh(spark), ["first", "second", "x" * 256, "y" * 256]
     responses = [response(run_id, 1, name) for run_id, name in enumerate(names)]
     run_daily(lake, *fetched(spark, [run(run_id) for run_id in range(4)], responses))
-    assert (served(spark, lake), archived(lake.raw)) == ([("a", "second")], {("a", day(5), 3): 1})
+    assert (served(spark, lake), archived(lake.raw)) == ([("a", "second")], {("a", day(5), 1): 1})
+    assert values(lake.final.read(), "name") == ["second"]
 
 
 def test_flattening_keeps_undeclared_keys(spark, data_dir):

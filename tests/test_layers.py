@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from cardlake.storage.catalog import CardCatalog, ServingTable, unique_name
 from cardlake.storage.database import embedded_database, read_table
 from cardlake.storage.layers import FinalLayer, RawArchive
 from tests.support import (
-    Stopped, card, columns, day, final_card, frame, page, response, rows, run, stated, stopping_before_commit,
+    Stopped, card, columns, day, final_card, frame, page, plan, response, rows, run, stated, stopping_before_commit,
     values, write_tables,
 )
 
@@ -76,8 +77,8 @@ def test_a_rejected_day_is_reported_and_changes_nothing(spark, final, serving):
 
 
 def test_upserting_twice_gives_the_same_cards(spark, odd_dir, tmp_path):
-    serving = ServingTable(spark, str(tmp_path / "serving"), unique_name("cards"), extra="action string")
-    serving.publish(InputTables(spark, odd_dir).served_cards().withColumn("action", F.lit("kept")))
+    serving = merging.card_table(spark, str(tmp_path / "serving"), unique_name("cards"))
+    serving.adopt(InputTables(spark, odd_dir).served_cards().withColumn("action", F.lit("kept")))
     quarantine = FinalLayer(spark, str(tmp_path / "quarantine"), lineage="wide_columns string")
     for _ in range(2):
         merging.upsert(serving, InputTables(spark, odd_dir).final_cards(), quarantine)
@@ -117,6 +118,22 @@ class TestCompaction:
         assert upkeep.compact(archive, compacted) == [day(2)]
         assert values(compacted.read(), "page_id") == [1, 3]
 
+    def test_the_view_reads_a_day_from_parquet_for_as_long_as_that_is_current(self, spark, archive, tmp_path):
+        name = unique_name("raw")
+        catalog = CardCatalog(archive, name, upkeep.columnar_archive(spark, str(tmp_path / "new")))
+        catalog.register()
+        before = rows(catalog.cards())
+        upkeep.compact(archive, catalog.compacted)
+        catalog.register()
+        scan = plan(catalog.cards().where("partition_day = 2"))
+        assert rows(catalog.cards()) == before and "Format: JSON" not in scan
+        assert re.search(r"Format: Parquet.*\(1 paths\).*struct<id:string,name:string,artist:string", scan)
+        assert "rows" in str(spark.sql(f"DESCRIBE EXTENDED {name}_compacted PARTITION (partition_year=2025, partition_month=1, partition_day=2)").collect())
+
+        archive.import_pages(frame(spark, "raw_pages", [page(3, 2, card("rerun"))]))
+        catalog.register([day(2)])
+        assert values(catalog.cards(), "name") == ["a", "rerun"]
+
     def test_files_that_lack_a_page_are_never_shown(self, spark, archive, tmp_path, monkeypatch):
         compacted = upkeep.columnar_archive(spark, str(tmp_path / "new"))
         save = compacted._save
@@ -195,6 +212,9 @@ def test_the_commands_work_together(spark, tmp_path, capsys):
     command(f"load --final @final --format orc --url {derby.url} --day 2025-01-05")
     assert values(read_table(spark, derby, "cards"), "name") == ["Old Ring"]
     command("compact --raw @raw --compacted @compacted")
+    command("date-folders --raw @raw --root @dated")
+    command(f"discover --root @dated --table {table}")
+    assert values(spark.table(f"{table}_dated_final"), "name") == ["Ash Ring", "Bell", "Old Ring"]
     [unused] = command(f"expire --raw @raw --catalog {table}_raw")
     assert os.path.exists(unused.removeprefix("file:"))
     assert values(spark.table(f"{table}_raw"), "name") == ["Ash Ring", "Bell"]

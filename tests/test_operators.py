@@ -12,6 +12,7 @@ from cardlake.operators import chains, joins, ranking, records
 from cardlake.operators.components import components
 from cardlake.operators.edits import within_two_edits
 from cardlake.operators.matching import match, with_rarest_key
+from cardlake.operators.neighbours import most_similar
 from cardlake.session import broadcast_limit
 from tests import brute_force
 from tests.support import card, columns, frame, page, plan, response, rows, run, setting, url, values
@@ -169,3 +170,14 @@ def test_all_strings_within_two_edits_meet(spark, segments):
     near = within_two_edits(columns(spark, probe=probes), "probe", columns(spark, target=targets), "target", segments)
     distances = {(probe, target, brute_force.edits(probe, target, 2)) for probe in probes for target in targets}
     assert set(rows(near)) == {pair for pair in distances if pair[2] is not None}
+
+
+def test_the_exact_search_for_similar_sets_misses_no_pair(spark):
+    draw = random.Random(1)
+    sets = [set(draw.sample(range(14), draw.randint(1, 8))) for _ in range(120)]
+    expected = Counter()
+    for key, items in enumerate(sets):
+        ranked = sorted((-len(items & own) / len(items | own), other) for other, own in enumerate(sets) if other != key)
+        expected.update((key, other, hit_no) for hit_no, (share, other) in enumerate(ranked[:5], 1) if share <= -0.5)
+    table = columns(spark, key=list(range(len(sets))), items=list(map(sorted, sets)))
+    assert rows(most_similar(table, 0.5, 5, exact=True), "key", "other", "hit_no") == expected

@@ -3,12 +3,15 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardlake.cards import ANSWER_SIZE, SERVING_COLUMNS
-from cardlake.plans.search import browser, indexes, literal, terms
+from cardlake.operators import matching
+from cardlake.plans.search import browser, indexes, literal, replay, terms
 from cardlake.sources.tables import InputTables
+from cardlake.storage.catalog import ServingTable, unique_name
 from tests import brute_force
-from tests.support import arrow, frame, read_rows, request, rows, values
+from tests.support import arrow, columns, frame, read_rows, request, rows, values
 
 
 def assert_is_an_answer(answer, matching):
@@ -28,6 +31,54 @@ def test_one_search(spark, odd_dir, term):
     assert_is_an_answer(browser.search_cards_by_name(spark, odd_dir, term), matching)
 
 
+def numbered_cards(spark, count):
+    names = spark.range(count).select(F.concat(F.lit("Card "), F.md5(F.hex("id"))).alias("name"))
+    return frame(spark, "served_cards", []).unionByName(names, allowMissingColumns=True)
+
+
+@pytest.fixture
+def pairs(monkeypatch):
+    """How many pairs of pattern and name each step of a search builds."""
+    counts, meet = [], matching.meet
+
+    def counting(*sides):
+        counts.append((met := meet(*sides)).count())
+        return met
+
+    for module in (matching, replay):
+        monkeypatch.setattr(module, "meet", counting)
+    return counts
+
+
+def test_pairs_for_common_terms_stay_flat_as_names_grow_tenfold(spark, pairs):
+    log, built = frame(spark, "search_requests", [request(at, term) for at, term in enumerate("%_a")]), []
+    for count in (2000, 20_000):
+        cards = numbered_cards(spark, count)
+        first = values(cards.orderBy("name").limit(ANSWER_SIZE), "name")
+        assert rows(replay.answer_requests(log, cards), "hit_no", "name") == dict.fromkeys(enumerate(first, 1), 3)
+        built.append(sum(pairs) - sum(built))
+    assert built == [3 * matching.FIRST_RANGE] * 2
+
+
+def test_all_spellings_of_a_wildcard_meet_only_the_histogram_of_lengths(spark, pairs):
+    spellings = ["%" * length for length in range(1, 51)] + ["%_%" * 37, "_" * 37, "_" * 38]
+    log = frame(spark, "search_requests", [request(at, term) for at, term in enumerate(spellings)])
+    assert rows(replay.match_counts(log, numbered_cards(spark, 5000)), "match_names") == {(5000,): 52, (0,): 1}
+    assert pairs == [2]
+
+
+def test_a_rare_term_reads_only_the_files_that_may_have_it(spark, odd_dir, tmp_path, many_files):
+    serving = ServingTable(spark, str(tmp_path / "it's served"), unique_name("cards"), key=["name"])
+    serving.adopt(InputTables(spark, odd_dir).served_cards().union(numbered_cards(spark, 2000)))
+    serving.publish(frame(spark, "served_cards", [{"name": "Straße 2"}]), columns(spark, name=["Straße", "Straße 2"]))
+    names = [name for name in values(serving.read(), "name") if name is not None]
+    most_files = {"STRAßE": 1, "æ": 1, "l_ck%0\\%": 2, "no such name": 0, "ring": 9, "__": 9}
+    for term, most in most_files.items():
+        found = browser.search(serving, term)
+        assert values(found, "name") == [name for name in names if brute_force.like(name, term)]
+        assert len(found.inputFiles()) <= most
+
+
 def test_a_literal_search_has_no_wildcards(spark):
     cards = frame(spark, "served_cards", [{"name": name} for name in ("A_B", "axb", "a\\_b", None)])
     assert values(browser.named_like(cards, "a_b", literal=True), "name") == ["A_B"]

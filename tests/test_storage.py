@@ -1,6 +1,7 @@
 """Stored layers: what survives a round trip, a rerun and a stop."""
 
 import os
+from contextlib import contextmanager
 from datetime import datetime
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -17,7 +18,7 @@ from cardlake.storage.catalog import CardCatalog, ServingTable, unique_name
 from cardlake.storage.layers import FinalLayer, RawArchive
 from cardlake.storage.versioned import FORMAT_OPTIONS
 from tests.support import (
-    Stopped, arrow, card, columns, day, final_card, frame, page, plan, rows, stopping_before_commit, values,
+    Stopped, arrow, card, columns, day, final_card, frame, page, plan, rows, stop, stopping_before_commit, values,
 )
 
 AWKWARD = [
@@ -131,6 +132,14 @@ def test_the_serving_table_switches_at_once(spark, tmp_path):
     assert values(spark.table(serving.name), "name") == ["new"]
 
 
+def test_the_serving_table_refuses_a_value_that_is_too_wide(spark, tmp_path):
+    serving = ServingTable(spark, str(tmp_path), unique_name("cards"))
+    serving.publish(cards(spark, (1, "🜂" * 255 + "   ")))
+    with pytest.raises(Exception, match=r"Too wide for name varchar\(255\)"):
+        serving.publish(cards(spark, (1, "fits"), (1, "x" * 300)))
+    assert values(spark.table(serving.name), "name") == values(serving.read(), "name") == ["🜂" * 255]
+
+
 def test_table_names_are_not_sql(spark, tmp_path):
     with pytest.raises(ValueError):
         ServingTable(spark, str(tmp_path), "cards; DROP TABLE other")
@@ -175,10 +184,52 @@ class TestDatabase:
     def test_a_failed_load_changes_nothing(self, spark, derby):
         with pytest.raises(Exception, match="truncation"):
             database.replace_table(derby, "cards", cards(spark, (1, "new"), (1, "x" * 600)))
-        assert (self.stored(spark, derby), self.table_count(spark, derby)) == (["old"], 1)
+        assert self.stored(spark, derby) == ["old"]
+        database.replace_table(derby, "cards", cards(spark, (1, "other")))
+        assert (self.stored(spark, derby), self.table_count(spark, derby)) == (["other"], 1)
 
-    def test_rows_of_a_repeated_task_are_not_doubled(self, spark, derby, monkeypatch):
-        insert, repeats = database._insert, [2, 1]
-        monkeypatch.setattr(database, "_insert", lambda *args: [insert(*args) for _ in range(repeats.pop(0))])
-        database.replace_table(derby, "cards", cards(spark, (1, "new")))
-        assert (self.stored(spark, derby), self.table_count(spark, derby), repeats) == (["new"], 1, [])
+    def test_a_repeated_task_costs_only_its_chunk(self, spark, derby, monkeypatch):
+        insert, inserted, names = database._insert, [], [f"card {n:02}" for n in range(60)]
+
+        def repeating_one_task(*args):
+            *target, chunk_ids = args
+            insert(*target, chunk_ids)
+            if not inserted:
+                insert(*target, chunk_ids[:1])
+            inserted.append(chunk_ids)
+
+        monkeypatch.setattr(database, "_insert", repeating_one_task)
+        database.replace_table(derby, "cards", cards(spark, *((1, name) for name in names)))
+        assert (self.stored(spark, derby), self.table_count(spark, derby)) == (names, 1)
+        assert len(inserted[0]) == 8 and inserted[1:] == [inserted[0][:1]]
+
+    def test_a_stopped_load_goes_on_with_the_chunks_that_it_lacks(self, spark, derby, monkeypatch):
+        insert, names = database._insert, [f"card {n:02}" for n in range(60)] + ["copy"] * 2500
+        new = cards(spark, *((1, name) for name in names))
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(database, "_insert", lambda *args: stop(insert(*args[:-1], args[-1][:5])))
+            database.replace_table(derby, "cards", new)
+        assert self.stored(spark, derby) == ["old"]
+        monkeypatch.setattr(database, "_insert", resumed := Mock(wraps=insert))
+        database.replace_table(derby, "cards", new.repartition(3))
+        assert (self.stored(spark, derby), [len(call.args[-1]) for call in resumed.call_args_list]) == (names, [3])
+
+
+def test_postgresql_gets_its_declared_widths_and_swaps_in_one_transaction(spark, monkeypatch):
+    transactions = []
+
+    @contextmanager
+    def recording(*_):
+        transactions.append([])
+        yield transactions[-1]
+
+    monkeypatch.setattr(database, "_transaction", recording)
+    monkeypatch.setattr(database, "_execute", list.append)
+    monkeypatch.setattr(database, "_exists", lambda _, table: table == "cards")
+    monkeypatch.setattr(database, "_numbers", lambda *_: [])
+    database.replace_table(database.Database("jdbc:postgresql://db.example/cards"), "cards", cards(spark))
+    assert transactions[0][0] == (
+        "CREATE TABLE cards_loading (name VARCHAR(255), subtypes VARCHAR(255), text TEXT, artist VARCHAR(255), "
+        "rarity VARCHAR(50), imageurl VARCHAR(255), chunk_id BIGINT NOT NULL)"
+    )
+    assert transactions[1:] == [["DROP TABLE cards", "ALTER TABLE cards_loading RENAME TO cards"]]

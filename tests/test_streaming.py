@@ -4,7 +4,6 @@ import json
 import random
 from functools import partial
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,23 +11,11 @@ from cardlake.sources.tables import InputTables
 from cardlake.storage.layers import FinalLayer, RawArchive
 from cardlake.streaming import batches, pages, requests, responses
 from tests.support import (
-    arrow, card, day, frame, page, read_rows, request, response, rows, side_by_side, stated, stopping_before_commit,
-    values,
+    Inbox, arrow, card, day, frame, page, read_rows, request, response, rows, side_by_side, stated,
+    stopping_before_commit, values,
 )
 
 
-class Inbox:
-    """A folder in which the files of one input table arrive."""
-
-    def __init__(self, spark, tmp_path, table):
-        self.folder, self.table = tmp_path / f"{table}.parquet", table
-        self.folder.mkdir()
-        self.stream = InputTables(spark, str(tmp_path)).stream(table, files_per_batch=1)
-
-    def deliver(self, delivery):
-        pq.write_table(arrow(self.table, delivery), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
-
-
 def landing(spark, root, _):
     archive, quarantine = RawArchive(spark, f"{root}/raw"), responses.quarantine_table(spark, f"{root}/bad")
     report = partial(responses.landing_report, archive, quarantine)

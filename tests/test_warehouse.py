@@ -43,6 +43,16 @@ def test_audits_resume_hold_back_and_restore(spark, tmp_path):
         restore(publisher, "a", day(2))
 
 
+def test_a_late_snapshot_is_logged_and_set_aside_once(spark, tmp_path):
+    publisher, pages = Publisher.at(spark, str(tmp_path), unique_name("cards")), [page(1, 2, card("x"))]
+    audit_and_publish(publisher, frame(spark, "raw_pages", pages))
+    for _ in range(2):
+        audit_and_publish(publisher, frame(spark, "raw_pages", [*pages, page(2, 1, card("y"), card("z"))]))
+    logged = rows(publisher.log.read(), "snapshot_date", "decision", "row_count", "served_date")
+    assert logged == {(day(2), "published", 1, day(2)): 1, (day(1), "late", 2, day(2)): 1}
+    assert (values(publisher.set_aside.read(), "name"), values(publisher.serving.read(), "name")) == (["y", "z"], ["x"])
+
+
 def test_the_warehouse_returns_each_last_occurrence(spark, odd_dir):
     last, copies, fields = {}, Counter(), ["name", "type", "artist", "rarity"]
     for stored in sorted(read_rows(odd_dir, "raw_pages"), key=lambda row: row["page_id"]):
