@@ -64,7 +64,8 @@ def _weakest_cuts(candidates: DataFrame, phrases: DataFrame) -> DataFrame:
     halves = F.array(_words(F.lit(1), F.col("cut")), _words(F.col("cut") + 1, F.col("n_words")))
     parts = cuts.select("lang", "phrase", "count", "cut", F.posexplode(halves).alias("side", "part"))
     known = phrases.select("lang", F.col("phrase").alias("part"), F.col("count").alias("part_count"))
-    by_cut = lookup(parts, known, ["lang", "part"]).repartition("lang", "phrase").groupBy("lang", "phrase", "count", "cut")
+    with_counts = lookup(parts, known, ["lang", "part"]).repartition("lang", "phrase")
+    by_cut = with_counts.groupBy("lang", "phrase", "count", "cut")
     first, rest = (F.max(F.when(F.col("side") == side, F.col("part_count"))) for side in (0, 1))
     counted = by_cut.agg(first.alias("first_count"), rest.alias("rest_count"))
 

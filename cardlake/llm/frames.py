@@ -39,14 +39,14 @@ def row_hash(rows: DataFrame) -> Column:
 
 
 def chosen_rows(docs: DataFrame, key: Column, choices: DataFrame) -> DataFrame:
-    """Join each ``document`` of ``choices``, which has it a few times at most, to one `packed` row with that ``key``."""
+    """Join ``choices``, which has each ``document`` a few times at most, to one `packed` row with that ``key``."""
     # With keys of one type, nullability included, the join reuses the window's shuffle and the rows travel once.
     rows = packed(docs, document=key.cast(choices.schema["document"].dataType))
     return top_per_group(rows, ["document"], [row_hash(rows)], 1).join(choices, "document")
 
 
 def number_within(rows: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add each row's place in its ``group`` from 0, the ``group_size``, and as ``group_start`` the rows of earlier groups.
+    """Add each row's place in its ``group`` from 0, the ``group_size``, and the rows before as ``group_start``.
 
     The rows are numbered in one sorted order over all tasks, so a group may be of any size. It must not be null.
     """

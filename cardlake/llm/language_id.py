@@ -87,7 +87,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_share: float =
         usual = np.interp(np.log2(len(features)), _SIZES, model.usual[best])
         return model.languages[best], min(1.0, float(cosines[best])), bool(cosines[best] < min_share * usual)
 
-    verdict = per_text(lambda: lambda texts: list(map(nearest, texts)), "nearest string, score double, rejected boolean")
+    fields = "nearest string, score double, rejected boolean"
+    verdict = per_text(lambda: lambda texts: list(map(nearest, texts)), fields)
     language = F.when(F.col("rejected"), UNDETERMINED).otherwise(F.col("nearest"))
     return with_fields(docs, verdict).withColumn("language", language)
 

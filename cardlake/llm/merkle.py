@@ -52,7 +52,8 @@ def build_manifest(
     """
     if fanout < 2:
         raise ValueError("A parent must have at least two children.")
-    rows = docs.select(F.struct(*dict.fromkeys([key, group, *carry])).alias("row"), leaf_digest(*columns).alias("digest"))
+    carried = F.struct(*dict.fromkeys([key, group, *carry]))
+    rows = docs.select(carried.alias("row"), leaf_digest(*columns).alias("digest"))
     leaves = stored(rows, "leaves").withColumn("group", F.struct(F.col("row")[group].alias("value")))
     lower = _levels(_numbered(leaves, [F.col("row")[key], "digest"]), fanout)
 
@@ -102,11 +103,12 @@ def _digest(*parts: Column | str) -> Column:
 
 
 def _numbered(leaves: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Give each leaf the number of its ``tree``, which ascends with ``group``, its ``index`` and the tree's ``width``."""
+    """Give each leaf its ``index``, and the ``width`` and number of its ``tree``, which ascends with ``group``."""
     # Leaves that tie are equal, so any order of them will do. Telling them apart lets them span several tasks.
     told_apart = leaves.withColumn("copy", F.monotonically_increasing_id())
     numbered = number_within(told_apart, "group", [*order, "copy"], "index")
-    return numbered.select(F.col("group_start").alias("tree"), "index", F.col("group_size").alias("width"), "digest", "row")
+    named = numbered.withColumnsRenamed({"group_start": "tree", "group_size": "width"})
+    return named.select("tree", "index", "width", "digest", "row")
 
 
 def _levels(nodes: DataFrame, fanout: int) -> list[DataFrame]:
@@ -138,7 +140,8 @@ def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
 
 
 def _tops(level: DataFrame, height: int) -> DataFrame:
-    return level.where(F.col("width") == 1).select("tree", F.lit(height).alias("height"), F.col("digest").alias("subroot"))
+    lone = level.where(F.col("width") == 1)
+    return lone.select("tree", F.lit(height).alias("height"), F.col("digest").alias("subroot"))
 
 
 def _with_proofs(levels: list[DataFrame], crowns: DataFrame) -> DataFrame:
@@ -146,7 +149,8 @@ def _with_proofs(levels: list[DataFrame], crowns: DataFrame) -> DataFrame:
 
     Proofs are handed down from parents to children, so the longest ones, those of the leaves, are never shuffled.
     """
-    extended = F.when(F.col("width") > 1, F.concat(F.array(F.struct("before", "after")), "proof")).otherwise(F.col("proof"))
+    step = F.array(F.struct("before", "after"))
+    extended = F.when(F.col("width") > 1, F.concat(step, "proof")).otherwise(F.col("proof"))
     proven = None
     for height, level in reversed(list(enumerate(levels))):
         above = crowns.where(F.col("height") == height).select("tree", F.lit(0).alias("run"), "subroot", "proof")

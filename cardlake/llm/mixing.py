@@ -81,7 +81,7 @@ def mix_sources(
     return Mix(
         pieces.select("slot", "position", "source", "doc_id", "epoch", "first_word", "n_words", "document"),
         described.join(taken, "document", "left").select(
-            "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "document"
+            "doc_id", "source", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "document"
         ),
         block_words,
     )
@@ -200,7 +200,8 @@ def _slots(spark: SparkSession, blocks: list[int]) -> DataFrame:
     """The `source_schedule` for so many blocks of each source, followed by a slot for each that it leaves out."""
     schedule = source_schedule(spark, blocks, sum(blocks)).select("source_number", "rank", "slot")
     scheduled = dict(schedule.groupBy("source_number").count().collect())
-    lacking = [(number, rank) for number, needed in enumerate(blocks) for rank in range(scheduled.get(number, 0), needed)]
+    unplaced = (range(scheduled.get(number, 0), needed) for number, needed in enumerate(blocks))
+    lacking = [(number, rank) for number, ranks in enumerate(unplaced) for rank in ranks]
     if not lacking:
         return schedule
     appended = [*zip(*lacking), range(sum(blocks), sum(blocks) + len(lacking))]

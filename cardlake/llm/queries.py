@@ -114,7 +114,7 @@ WITH pieces AS (
     SELECT lang, unnest(words) AS first, unnest(words[2:]) AS second, unnest(words[3:]) AS third FROM pieces
 ), counts AS (
     SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
-    FROM (SELECT lang, unnest([first, first || ' ' || second, first || ' ' || second || ' ' || third]) AS phrase FROM placed)
+    FROM placed, unnest([first, first || ' ' || second, first || ' ' || second || ' ' || third]) AS phrases(phrase)
     WHERE phrase IS NOT NULL
     GROUP BY lang, phrase
     HAVING f >= 10
@@ -130,7 +130,8 @@ WITH pieces AS (
 ), hosts AS (
     SELECT lang, array_to_string(unnest([words[:2], words[2:]]), ' ') AS phrase, f FROM counts WHERE len(words) = 3
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM scored JOIN (SELECT lang, count(*) AS n FROM placed GROUP BY lang) USING (lang)
 WHERE NOT EXISTS (FROM hosts WHERE hosts.lang = scored.lang AND hosts.phrase = scored.phrase AND 100 * f >= 50 * a)
 QUALIFY rank <= 2000
@@ -228,7 +229,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tamper_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in the Merkle manifest, and whether its proof still holds once a third lose their capitals."""
+    """Each document's entry in the Merkle manifest, and whether its proof holds once a third lose their capitals."""
     text = F.when(_in_fold(0, of=3), ascii_lower(F.col("text"))).otherwise(F.col("text"))
     presented = merkle.leaf_digest(*(text if name == "text" else name for name in LEAF_COLUMNS))
     docs = read_table(spark, data_dir, "documents").withColumn("presented", presented)
@@ -253,7 +254,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of two or three words that hold together best in each language."""
     mined = collocations.mine_collocations(read_table(spark, data_dir, "documents"), top=COLLOCATIONS)
-    return mined.drop("cut").withColumnsRenamed({"count": "a", "first_count": "l", "rest_count": "r", "lang_words": "n"})
+    letters = {"count": "a", "first_count": "l", "rest_count": "r", "lang_words": "n"}
+    return mined.drop("cut").withColumnsRenamed(letters)
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -109,7 +109,7 @@ def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
-    """Add to each row of ``pages`` the ``host`` and ``path`` of its ``url``, the ``rule`` that fits, and the ``verdict``.
+    """Add the ``host`` and ``path`` of each page's ``url``, the ``rule`` that fits it, and the ``verdict``.
 
     The verdict is the rule's. Without a rule it is 'block' if an alias is blocked, the first of which is then
     ``blocked_by``, and otherwise 'allow'. ``alias_group`` is the first `address` among all aliases. Links come from

@@ -19,7 +19,9 @@ SCHEMAS = {
 
 # Names that the operators use for their results or along the way.
 CLASHING = ["row", "document", "score", "spans", "shard", "slot", "keep", "n_words", "kept", "size", "_block", "a.b"]
-CLASHING += ["leaf", "digest", "index", "group", "proof", "phrase", "count", "epoch", "rule", "verdict", "tag", "target"]
+CLASHING += [
+    "leaf", "digest", "index", "group", "proof", "phrase", "count", "epoch", "rule", "verdict", "tag", "target"
+]
 
 
 def prose(seed: int, n_words: int, consonants: str = "bdfgklmnprstvw", vowels: str = "aeiou") -> str:

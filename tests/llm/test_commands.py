@@ -102,7 +102,11 @@ def test_a_saved_identifier_knows_its_languages(written, name):
 
 @pytest.mark.parametrize(
     "name, column, expected",
-    [("urls", "page_id", [2]), ("audit", "status", ["intact"] * len(DOCS)), ("collocations", "phrase", ["all rights reserved"])],
+    [
+        ("urls", "page_id", [2]),
+        ("audit", "status", ["intact"] * len(DOCS)),
+        ("collocations", "phrase", ["all rights reserved"]),
+    ],
 )
 def test_a_command_writes_its_findings(written, name, column, expected):
     assert [row[column] for row in written[name].result()] == expected

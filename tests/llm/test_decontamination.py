@@ -59,7 +59,9 @@ def test_every_span_of_ten_words_is_found_and_none_of_nine(spark):
     spans = [(start, length) for length in (9, 10) for start in range(41 - length)]
     docs = [(100 * n + at, f"{prose(at, at)} {', '.join(item[at : at + n]).upper()}! end") for at, n in spans]
     found = find_contamination(documents(spark, docs), benchmark(spark, [(1, " ".join(item))]))
-    assert {doc_id: row["n_hit"] for doc_id, row in by_id(found).items()} == {100 * n + at: n % 9 * 10 for at, n in spans}
+    assert {
+        doc_id: row["n_hit"] for doc_id, row in by_id(found).items()
+    } == {100 * n + at: n % 9 * 10 for at, n in spans}
     assert not re.search("Python|Arrow", plan(found))
 
 
@@ -73,4 +75,6 @@ def test_odd_rows(spark):
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
-    assert values(find_contamination(documents(spark, [(1, "a b"), (2, None)]), benchmark(spark, [])), "n_hit") == [0, 0]
+    assert values(
+        find_contamination(documents(spark, [(1, "a b"), (2, None)]), benchmark(spark, [])), "n_hit"
+    ) == [0, 0]

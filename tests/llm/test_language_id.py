@@ -54,8 +54,12 @@ def test_scores_are_cosines_of_tf_idf_vectors(spark, model):
             feature: (1 + math.log(count)) * (1 + math.log((1 + len(texts)) / (1 + documents_with[feature])))
             for feature, count in plain_features(row["text"]).items()
         }
-        cosines = sum(weight * model.centroids[feature] for feature, weight in vector.items()) / math.hypot(*vector.values())
-        assert (row["nearest"], row["score"]) == (model.languages[cosines.argmax()], pytest.approx(cosines.max(), abs=1e-4))
+        cosines = sum(
+            weight * model.centroids[feature] for feature, weight in vector.items()
+        ) / math.hypot(*vector.values())
+        assert (row["nearest"], row["score"]) == (
+            model.languages[cosines.argmax()], pytest.approx(cosines.max(), abs=1e-4)
+        )
 
 
 def test_a_language_survives_any_number_of_copies_and_null_texts(spark):

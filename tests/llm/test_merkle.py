@@ -30,7 +30,9 @@ def tree(nodes: list[str], fanout: int) -> tuple[str, list[list[tuple]]]:
     runs = list(batched(nodes, fanout))
     top, above = tree([sha(*run) for run in runs], fanout)
     return top, [
-        [("".join(run[:slot]), "".join(run[slot + 1 :])), *rest] for run, rest in zip(runs, above) for slot in range(len(run))
+        [("".join(run[:slot]), "".join(run[slot + 1 :])), *rest]
+        for run, rest in zip(runs, above)
+        for slot in range(len(run))
     ]
 
 
@@ -54,7 +56,9 @@ def assert_equals_plain(manifest, docs: list[tuple], fanout: int = 8):
         return (*(row[name] for name in ("doc_id", "lang", "leaf", "position", "subroot", "root")), tuple(proof))
 
     found = Counter(entry(row, (tuple(step.values()) for step in row["proof"])) for row in listed(manifest))
-    assert found == Counter(entry(row, row["proof"]) for row in plain_manifest(table("documents", docs).to_pylist(), fanout))
+    assert found == Counter(
+        entry(row, row["proof"]) for row in plain_manifest(table("documents", docs).to_pylist(), fanout)
+    )
 
 
 @pytest.mark.parametrize("fanout", [3, 8])
@@ -103,4 +107,6 @@ def test_the_report_catches_exactly_the_texts_that_tampering_changes(spark, samp
             folded = sha(before, folded, after)
         digests = (row["leaf"], row["subroot"], row["root"], sha(*map("".join, row["proof"])), folded)
         expected[row["doc_id"], *digests, text == row["text"]] += 1
-    assert rows(tamper_check(spark, write_corpus(tmp_path, documents=[tuple(row.values()) for row in docs]))) == expected
+    assert rows(
+        tamper_check(spark, write_corpus(tmp_path, documents=[tuple(row.values()) for row in docs]))
+    ) == expected

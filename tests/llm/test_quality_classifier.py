@@ -38,7 +38,9 @@ def test_the_gradient_matches_finite_differences():
 
     gradient = classifier.loss_gradient(weights, features, sizes, wanted)
     for direction in draw.normal(0, 1e-6, (5, len(weights))):
-        assert 2 * gradient @ direction == pytest.approx(loss(weights + direction) - loss(weights - direction), rel=1e-4)
+        assert 2 * gradient @ direction == pytest.approx(
+            loss(weights + direction) - loss(weights - direction), rel=1e-4
+        )
 
 
 def test_scores_against_a_network_that_takes_one_passage_at_a_time(spark, model):
@@ -46,7 +48,9 @@ def test_scores_against_a_network_that_takes_one_passage_at_a_time(spark, model)
     for row in listed(classifier.score_quality(documents(spark, [(n, example(n)) for n in range(800, 812)]), model)):
         passages, _ = classifier.passage_features([row["text"]])
         encoded = [np.tanh(passage @ layers.encoder + layers.encoder_bias) for passage in passages]
-        raised = [np.exp(np.tanh(one @ layers.content) / (1 + np.exp(-one @ layers.gate)) @ layers.attention) for one in encoded]
+        raised = [np.exp(
+            np.tanh(one @ layers.content) / (1 + np.exp(-one @ layers.gate)) @ layers.attention
+        ) for one in encoded]
         odds = np.exp(np.average(encoded, axis=0, weights=raised) @ layers.output + layers.output_bias[0])
         assert row["attention"] == pytest.approx([weight / sum(raised) for weight in raised], abs=1e-4)
         assert row["score"] == pytest.approx(odds / (1 + odds), abs=1e-4)

@@ -89,7 +89,9 @@ def test_verdicts_against_brute_force(fitted):
     (bands, judged), compress = fitted, zstandard.ZstdCompressor(level=3, write_content_size=False).compress
     for row in judged:
         text, size = row["text"].encode(), bands.chunk_bytes
-        lowest, highest = (np.interp(np.log(len(text)), np.log(bands.n_bytes), at) for at in (bands.lowest, bands.highest))
+        lowest, highest = (
+            np.interp(np.log(len(text)), np.log(bands.n_bytes), at) for at in (bands.lowest, bands.highest)
+        )
         chunks = [text[:end][-size:] for end in range(size, len(text) + size, size) if len(text) >= size]
         bad = sum(not bands.chunk_limits[0] <= len(compress(chunk)) / size <= bands.chunk_limits[1] for chunk in chunks)
         assert row["ratio"] == len(compress(text)) / len(text)

@@ -61,7 +61,9 @@ def test_empty_tables_give_no_rows(on_empty, name):
 @pytest.mark.parametrize("name", REPORTS)
 def test_odd_tables_give_complete_rows(on_odd, name):
     found = on_odd[name].result()
-    may_be_null = {"doc_id", "component_id", "source", "n_chars", "reason", "ratio", "rule", "alias_group", "blocked_by"}
+    may_be_null = {
+        "doc_id", "component_id", "source", "n_chars", "reason", "ratio", "rule", "alias_group", "blocked_by"
+    }
     assert found and {column for row in found for column, value in row.items() if value is None} <= may_be_null
 
 

@@ -23,7 +23,9 @@ def one_at_a_time(key: int, shards: int) -> int:
 
 def assert_gapless(found: list[dict]):
     sizes = Counter(row["shard"] for row in found)
-    assert sorted((row["shard"], row["slot"]) for row in found) == [(s, n) for s in sorted(sizes) for n in range(sizes[s])]
+    assert sorted((row["shard"], row["slot"]) for row in found) == [
+        (s, n) for s in sorted(sizes) for n in range(sizes[s])
+    ]
 
 
 @pytest.mark.parametrize("shards", [1, 2, 8, 1000, 2**31 - 1])
@@ -68,7 +70,8 @@ def test_odd_rows_each_get_a_slot(spark):
 
 
 def test_the_manifest_against_brute_force(spark, tmp_path):
-    docs, expected = [row for row in odd_documents() if row[0] is not None] + [(n, "é" * n) for n in range(10, 99)], Counter()
+    docs = [row for row in odd_documents() if row[0] is not None] + [(n, "é" * n) for n in range(10, 99)]
+    expected = Counter()
     for doc_id, text, *_ in docs:
         data, key = (text or "").encode(), xxhash.xxh64_intdigest(str(doc_id).encode(), 42)
         expected[doc_id, len(data) + 1, zlib.crc32(data), one_at_a_time(key, 8), one_at_a_time(key, 9)] += 1

@@ -57,7 +57,9 @@ def test_any_two_bits_are_bridged(spark):
 
 
 def test_a_dense_group_gives_few_links(spark):
-    prints = [0, *(1 << bit for bit in range(63)), *(1 << one | 1 << other for one, other in combinations(range(63), 2))]
+    prints = [
+        0, *(1 << bit for bit in range(63)), *(1 << one | 1 << other for one, other in combinations(range(63), 2))
+    ]
     links = rows(simhash.fingerprint_links(columns(spark, fingerprint=prints), 2), "high", "low")
     assert links.total() <= 32 * len(prints) and len(groups(prints, links)) == 1
 
@@ -71,11 +73,15 @@ def test_groups_against_brute_force(spark, as_if_large):
     assert max(map(len, linked)) > 3
     members = [[doc_id for doc_id in prints if prints[doc_id] in group] for group in linked]
     expected = Counter((doc_id, prints[doc_id], min(own)) for own in members for doc_id in own)
-    assert rows(simhash.near_duplicate_groups(documents(spark, docs)), "doc_id", "fingerprint", "component_id") == expected
+    assert rows(
+        simhash.near_duplicate_groups(documents(spark, docs)), "doc_id", "fingerprint", "component_id"
+    ) == expected
 
 
 def test_one_shingle_has_the_hash_that_spark_gives_it(spark):
-    found = documents(spark, [(1, " Two\tWörds\n")]).select(simhash.fingerprint(), F.xxhash64(F.lit("two wörds"))).first()
+    found = documents(spark, [(1, " Two\tWörds\n")]).select(
+        simhash.fingerprint(), F.xxhash64(F.lit("two wörds"))
+    ).first()
     assert found[0] == found[1]
 
 

@@ -61,7 +61,9 @@ def test_any_limit_and_quantile(histogram, lengths):
 
 def test_the_other_kinds_of_tokenizer(spark, lengths):
     files = {"json": "byte_bpe_50k.json", "pieces": "piece_bpe_32k.model"}
-    counted = documents(spark, DOCS).select(*(token_count(vocabulary(file)).alias(name) for name, file in files.items()))
+    counted = documents(spark, DOCS).select(
+        *(token_count(vocabulary(file)).alias(name) for name, file in files.items())
+    )
     counted, pieces = counted.toArrow(), sentencepiece.SentencePieceProcessor(model_file=vocabulary(files["pieces"]))
     assert values(counted, "json") == lengths
     assert values(counted, "pieces") == sorted(len(pieces.encode(row[1] or "")) for row in DOCS)

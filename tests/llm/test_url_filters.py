@@ -43,8 +43,12 @@ def refresh(target: str) -> str:
 def test_rules_against_brute_force(spark):
     draw = random.Random(1)
     rules = [*URL_RULES, ("allow", "a.example.org", "/e"), ("block", "a.com", "/f"), ("block", "org", "/")]
-    hosts = ["org", "ORG", "example.org", "a.Example.org", "xexample.org", "a.com", "É.com", "", "org:80", ".org", "org."]
-    tails = ["", "/", "/es/", "/es", "/ES/", "/en/12", "/fr/?x", "/de/#y", "?q=/de/", "#/es/", "/x://a.com/de/", "/de/\n"]
+    hosts = [
+        "org", "ORG", "example.org", "a.Example.org", "xexample.org", "a.com", "É.com", "", "org:80", ".org", "org."
+    ]
+    tails = [
+        "", "/", "/es/", "/es", "/ES/", "/en/12", "/fr/?x", "/de/#y", "?q=/de/", "#/es/", "/x://a.com/de/", "/de/\n"
+    ]
     urls = [f"{draw.choice(['http://', '://', 'x'])}{host}{tail}" for host in hosts for tail in tails] + [None, ""]
     judged = listed(judge_urls(pages(spark, list(enumerate(urls))), rule_table(spark, rules)))
     assert len(judged) == len(urls)
@@ -102,7 +106,9 @@ def test_chains_loops_and_a_hub_against_brute_force_without_any_broadcast(spark,
     urls = [f"http://{draw.choices(['free', 'spam', 'good'], [30, 1, 3])[0]}.test/{n}" for n in range(300)]
     targets = {n: n + 1 for n in range(20)} | {20: 0} | dict.fromkeys(range(200, 300), 199)
     targets |= {n: draw.randrange(21, 199) for n in draw.sample(range(21, 199), 90)}
-    crawl = [(n, url, [canonical, refresh][n % 2](urls[targets[n]]) if n in targets else "") for n, url in enumerate(urls)]
+    crawl = [
+        (n, url, [canonical, refresh][n % 2](urls[targets[n]]) if n in targets else "") for n, url in enumerate(urls)
+    ]
 
     reached = {n for n, url in enumerate(urls) if "spam" in url}
     while more := {end for link in targets.items() if reached & set(link) for end in link} - reached:
@@ -118,7 +124,9 @@ def test_odd_rows(spark):
     given = pages(spark, crawl, clashing=True)
     judged = judge_urls(given, rule_table(spark, [*RULES, *RULES, ("block", None, None), ("block", "", "")]))
     assert len(set(judged.columns)) == len(judged.columns) and set(given.columns) < set(judged.columns)
-    assert rows(judged, "page_id", "verdict", "tag") == {(1, "block", "extra"): 2, (None, "allow", "extra"): 1, (2, "allow", "extra"): 2}
+    assert rows(judged, "page_id", "verdict", "tag") == {
+        (1, "block", "extra"): 2, (None, "allow", "extra"): 1, (2, "allow", "extra"): 2
+    }
     assert rows(judge_urls(given.select("url"), rule_table(spark, [])), "verdict") == {("allow",): 5}
     with pytest.raises(Exception, match="must allow or block"):
         judge_urls(given, rule_table(spark, [("deny", "spam.test", "/")]))
