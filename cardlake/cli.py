@@ -78,9 +78,10 @@ def run_extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch runs as a stream that can be stopped and resumed."""
-    runs, reader = spark.read.schema(SCHEMAS["fetch_runs"]).parquet(args.runs), spark.read.schema(SCHEMAS["api_responses"])
+    runs = spark.read.schema(SCHEMAS["fetch_runs"]).parquet(args.runs)
+    reader, log = spark.read.schema(SCHEMAS["api_responses"]), fetching.fetch_log(spark, args.landing)
     api = recorded_api(reader.parquet(args.recorded)) if args.recorded else http.live_api
-    fetching.fetch_feeds(runs, api, fetching.fetch_log(spark, args.landing), args.page_cap, connections=args.connections)
+    fetching.fetch_feeds(runs, api, log, args.page_cap, connections=args.connections)
 
 
 def run_import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,7 +177,8 @@ def run_expire(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the browser's answer as one JSON object per line."""
     serving = ServingTable(spark, args.serving, "cards")
-    answer = browser.any_answer(serving.read() if args.term is None else browser.search(serving, args.term, args.literal))
+    cards = serving.read() if args.term is None else browser.search(serving, args.term, args.literal)
+    answer = browser.any_answer(cards)
     for row in answer.select(browser.as_json(F.struct(*SERVING_COLUMNS))).collect():
         print(row[0])
 

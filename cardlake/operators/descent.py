@@ -41,7 +41,8 @@ def _opened(roots: DataFrame, step: Step) -> DataFrame:
     members, elements, is_itself = F.col("_members"), F.col("_elements"), place == 0
     split = ["*", documents.members("node").alias("_members"), documents.elements("node").alias("_elements")]
 
-    kind = F.when(members.isNotNull(), "struct").when(elements.isNotNull(), "array").otherwise(documents.scalar_kind("node"))
+    container = F.when(members.isNotNull(), "struct").when(elements.isNotNull(), "array")
+    kind = container.otherwise(documents.scalar_kind("node"))
     described = [
         *map(F.col, carried),
         F.coalesce("kind", kind).alias("kind"),

@@ -69,7 +69,8 @@ def _sharing_rare_items(sets: DataFrame, threshold: float) -> DataFrame:
     ranked = lookup(items, items.groupBy("item").count(), "item").withColumn("rank", by_rarity)
     needed = F.ceil(F.round(threshold * F.col("size"), 6))
     rarest = checkpoint(ranked.where(F.col("rank") <= F.col("size") - needed + 1).select("key", "item"))
-    met = lookup(spread(rarest, "key"), rarest.toDF("other", "item"), "item").where("key < other").drop("item").distinct()
+    sharing = lookup(spread(rarest, "key"), rarest.toDF("other", "item"), "item")
+    met = sharing.where("key < other").drop("item").distinct()
     return lookup(lookup(checkpoint(met), sets, "key"), sets.toDF("other", "other_items"), "other")
 
 

@@ -67,7 +67,8 @@ def extract(
     if unfit is None:
         good = good.withColumn("is_unfit", F.lit(False))
     else:
-        spoilt = fetches.join(unfit(responses), RESPONSE_KEY, "left_semi").select("run_id", F.lit(True).alias("is_unfit"))
+        unfit_fetches = fetches.join(unfit(responses), RESPONSE_KEY, "left_semi")
+        spoilt = unfit_fetches.select("run_id", F.lit(True).alias("is_unfit"))
         good = checkpoint(good.join(spoilt.distinct(), "run_id", "left").fillna(False, "is_unfit"))
     good = checkpoint(_with_is_stored(good, good, "is_unfit"))
 

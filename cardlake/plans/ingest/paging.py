@@ -96,7 +96,8 @@ def request_first_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     log = VersionedTable(spark, new_folder(spark, "responses"), FETCH_SCHEMA)
     log.append(read_runs(tables.fetch_runs(), recorded_api(tables.api_responses())).where(F.col("page") <= PAGE_CAP))
-    return inspect(log.read()).select("run_id", F.col("page").alias("fetch_no"), "url", "outcome", "status", "card_count")
+    landed = inspect(log.read()).withColumnRenamed("page", "fetch_no")
+    return landed.select("run_id", "fetch_no", "url", "outcome", "status", "card_count")
 
 
 def fetch_live_collection(spark: SparkSession, data_dir: str) -> DataFrame:

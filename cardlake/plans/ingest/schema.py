@@ -34,7 +34,8 @@ def path_types(pages: DataFrame, root: Column, extended: Callable[[Column], Colu
     merged = F.coalesce(*(F.when(F.bit_or("kinds") == bits, kind) for bits, kind in merges.items()), F.lit("string"))
 
     def summarise(nodes: DataFrame) -> DataFrame:
-        per_page = nodes.groupBy(*RESPONSE_KEY, "path", unopened).agg(F.bit_or(bit).alias("kinds"), F.count(bit).alias("filled"))
+        by_page = nodes.groupBy(*RESPONSE_KEY, "path", unopened)
+        per_page = by_page.agg(F.bit_or(bit).alias("kinds"), F.count(bit).alias("filled"))
         return per_page.groupBy("path", "unopened").agg(
             F.bit_or("kinds").alias("kinds"),
             F.sum("filled").alias("value_count"),
@@ -43,7 +44,8 @@ def path_types(pages: DataFrame, root: Column, extended: Callable[[Column], Colu
 
     roots = pages.select(*RESPONSE_KEY, root.alias("path"), F.col("document").alias("node"))
     summaries = descend(roots, lambda key, _: {"path": extended(key)}, summarise).groupBy("path")
-    return summaries.agg(merged.alias("data_type"), *(F.sum(name).alias(name) for name in ("value_count", "page_count")))
+    counts = (F.sum(name).alias(name) for name in ("value_count", "page_count"))
+    return summaries.agg(merged.alias("data_type"), *counts)
 
 
 def drift_by_day(responses: DataFrame) -> DataFrame:

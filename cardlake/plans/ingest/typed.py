@@ -46,10 +46,15 @@ class TypedRawTable:
 
     def load(self, responses: DataFrame) -> None:
         """Store each distinct response, as a typed page if it is an object whose ``cards`` are objects or nulls."""
-        inspected = inspect(responses.select(*RESPONSE_KEY, "fetched_at", "status", "link", "body").dropDuplicates(RESPONSE_KEY))
+        inspected = inspect(responses.dropDuplicates(RESPONSE_KEY))
         cards = F.schema_of_variant(F.try_variant_get("document", "$.cards", "variant"))
-        misfit = F.when(~F.col("body").rlike(r"\A\s*\{"), "not_object").when(~cards.rlike(r"\A(VOID|ARRAY<(VOID|OBJECT))"), "bad_cards")
-        judged = checkpoint(inspected.select(*RESPONSE_KEY, "fetched_at", "status", "body", "document", F.coalesce("problem", misfit).alias("reason")))
+        reason = F.coalesce(
+            "problem",
+            F.when(~F.col("body").rlike(r"\A\s*\{"), "not_object"),
+            F.when(~cards.rlike(r"\A(VOID|ARRAY<(VOID|OBJECT))"), "bad_cards"),
+        )
+        kept = [*RESPONSE_KEY, "fetched_at", "status", "body", "document"]
+        judged = checkpoint(inspected.select(*kept, reason.alias("reason")))
 
         is_used = F.col("reason").isNull()
         page_type, is_whole = infer_type(judged.where(is_used))
@@ -66,8 +71,8 @@ class TypedRawTable:
     def pages(self) -> DataFrame:
         """One row for each page that was used, with all of it in the nested column ``page``.
 
-        A field is named like its key, unless that is empty or differs from another only in case. `Typed` finds fields by
-        their key in any case. ``body`` is null unless the feed has more than `MOST_PATHS` paths.
+        A field is named like its key, unless that is empty or differs from another only in case. `Typed` goes by
+        the keys themselves. ``body`` is null unless the feed has more than `MOST_PATHS` paths.
         """
         return self._stored().read([0]).drop("reason", "set_aside")
 
@@ -95,7 +100,9 @@ class Typed(NamedTuple):
             return Typed(F.try_variant_get(F.try_parse_json(self.column), "$", "map<string,string>")[key], self.type)
         fields = self.type.fields if isinstance(self.type, StructType) else []
         found = next((field for field in fields if field.metadata["key"] == key), None)
-        return Typed(self.column[found.name], found.dataType) if found else Typed(F.lit(None).cast("string"), StringType())
+        if found is None:
+            return Typed(F.lit(None).cast("string"), StringType())
+        return Typed(self.column[found.name], found.dataType)
 
     def array(self) -> "Typed":
         """The value where it is an array, else null."""
@@ -141,7 +148,8 @@ def infer_type(pages: DataFrame) -> tuple[DataType, bool]:
         fields = {}
         for key, own in children.items():
             names = chain([key or "_"], (f"{key}_{number}" for number in count(2)))
-            name = next(name for name in names if name.upper().lower() not in fields and (name == key or name not in children))
+            free = (name for name in names if name == key or name not in children)
+            name = next(name for name in free if name.upper().lower() not in fields)
             fields[name.upper().lower()] = StructField(name, type_at((*path, key), own), metadata={"key": key})
         return StructType([fields[folded] for folded in sorted(fields)])
 

@@ -68,7 +68,8 @@ def _describe(assigned: DataFrame, sizes: list[int]) -> DataFrame:
     sums = weights.groupBy("theme", "word").agg(F.sum("weight").alias("weight"))
     size = F.lit(sizes)[F.col("theme")]
     surplus = F.col("weight") / size - F.sum("weight").over(Window.partitionBy("word")) / sum(sizes)
-    best = top_per_group(sums.withColumn("surplus", surplus), ["theme"], [F.desc("surplus"), "word"], _TYPICAL_WORDS, "place")
+    order = [F.desc("surplus"), "word"]
+    best = top_per_group(sums.withColumn("surplus", surplus), ["theme"], order, _TYPICAL_WORDS, "place")
     typical = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return best.groupBy("theme").agg(typical.alias("typical_words")).withColumn("text_count", size)
 

@@ -23,7 +23,7 @@ _RAW_SCHEMA = f"feed string, page_id bigint, landed_at timestamp_ntz, cards arra
 
 
 def write_dated_folders(pages: DataFrame, root: str, days: Iterable[date] | None = None) -> None:
-    """Replace ``raw/YYYY/MM/DD/cards_YYYY-MM-DD.json`` and ``final/YYYY/MM/DD`` for the given or all days of ``pages``."""
+    """Replace ``raw/YYYY/MM/DD/cards_YYYY-MM-DD.json`` and ``final/YYYY/MM/DD`` for the given or all days."""
     days = [day for (day,) in pages.select("snapshot_date").distinct().collect()] if days is None else list(days)
     layers = _layers(pages.sparkSession, root)
     layers["raw"].replace(pages, days)
@@ -33,7 +33,7 @@ def write_dated_folders(pages: DataFrame, root: str, days: Iterable[date] | None
 def register_dated_folders(spark: SparkSession, root: str, name: str) -> dict[str, ExternalTable]:
     """Register all dated folders under ``root`` where they lie, as the tables ``<name>_raw`` and ``<name>_final``."""
     layers = _layers(spark, root).items()
-    return {layer: folders.register(f"{name}_{layer}", f"The {layer} snapshots in dated folders") for layer, folders in layers}
+    return {layer: folders.register(f"{name}_{layer}", f"Dated {layer} snapshots") for layer, folders in layers}
 
 
 def describe_partitions(spark: SparkSession, root: str, tables: dict[str, ExternalTable]) -> DataFrame:
@@ -51,7 +51,7 @@ def describe_partitions(spark: SparkSession, root: str, tables: dict[str, Extern
     counts = raw.union(final).groupBy("layer", "snapshot_date").agg(
         F.count("*").alias("row_count"),
         F.sum(F.array_size("lengths")).alias("card_count"),
-        F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, length: total + length)).alias("text_length"),
+        F.sum(F.expr("aggregate(lengths, 0L, (total, length) -> total + length)")).alias("text_length"),
     )
     folders = spark.createDataFrame(located, "layer string, snapshot_date date, folder string")
     return folders.join(counts, ["layer", "snapshot_date"], "left").fillna(0)

@@ -78,7 +78,8 @@ def match_counts(requests: DataFrame, cards: DataFrame) -> DataFrame:
 def demand(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """Per name, the requests and terms that find it, and the requests that spell it out."""
     terms, names = _terms(requests, lower_case=True), name_counts(cards).select("name")
-    patterns = terms.groupBy("pattern").agg(F.sum("request_count").alias("request_count"), F.count("*").alias("term_count"))
+    by_pattern = terms.groupBy("pattern")
+    patterns = by_pattern.agg(F.sum("request_count").alias("request_count"), F.count("*").alias("term_count"))
     # With a row without a pattern for every name, those that nothing finds come out with zeros.
     pairs = match(patterns, names).unionByName(names, allowMissingColumns=True)
     found = pairs.groupBy("name").agg(*(F.sum(count).alias(count) for count in ("request_count", "term_count")))

@@ -62,7 +62,8 @@ class NestedTables:
         manifest = self.manifest()
         parts = [self._scan(manifest.get("overflow", []), _CELLS)]
         for name, table in manifest["tables"].items():
-            if cells := [_cell(F.col(column), F.lit(field), kind) for column, (field, kind) in table["columns"].items()]:
+            cells = [_cell(F.col(column), F.lit(field), kind) for column, (field, kind) in table["columns"].items()]
+            if cells:
                 parts.append(self.read(name).select(*RESPONSE_KEY, F.lit(name), "row_path", F.inline(F.array(*cells))))
         return reduce(DataFrame.union, parts).where(F.col("text_value").isNotNull() | F.col("number_value").isNotNull())
 
@@ -94,7 +95,7 @@ class NestedTables:
         self._commit(manifest)
 
     def _add_columns(self, tables: dict, rows: DataFrame) -> tuple[list[str], bool]:
-        """Make room in ``tables`` for the commonest new fields. Returns the tables with rows, and whether any is left out."""
+        """Add the commonest new fields to ``tables``. Returns those to write, and whether a field was left out."""
         of_kinds = (_entries(kind, lambda name, _, kind=kind: F.array(name, F.lit(kind))) for kind in _TYPES)
         fields = rows.select("table_name", F.explode(F.concat(F.array(F.array()), *of_kinds)).alias("field"))
         counted = fields.groupBy(fields.columns).count().orderBy(F.desc("count"), *fields.columns)
@@ -152,7 +153,8 @@ def _table_rows(pages: DataFrame) -> DataFrame:
             "parent_path": F.col("row_path"),
         }
         field = F.when(key.isNotNull(), F.concat_ws(".", "field", F.regexp_replace(key, r"[\\.]", r"\\$0")))
-        return {own: F.when(key.isNull(), new).otherwise(F.col(own)) for own, new in of_element.items()} | {"field": field}
+        changed = {own: F.when(key.isNull(), new).otherwise(F.col(own)) for own, new in of_element.items()}
+        return changed | {"field": field}
 
     def summarise(nodes: DataFrame) -> DataFrame:
         kind = F.when(F.col("kind").isin("long", "double"), "number").otherwise(F.col("kind"))

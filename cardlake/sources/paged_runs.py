@@ -178,4 +178,5 @@ def _advance(api: Api, file: str, pages: float, last_page: float, run_ids: set |
                 pause = chain.pages + pages
                 for response, outcome in chain.advance(min(pause, last_page)):
                     goes_on = chain.next_url is not None and response.page == pause < last_page
-                    yield run_id, *labels, *response, outcome, *((chain.next_url, chain.visited) if goes_on else (None, None))
+                    cursor = (chain.next_url, chain.visited) if goes_on else (None, None)
+                    yield run_id, *labels, *response, outcome, *cursor

@@ -71,7 +71,8 @@ def recorded_api(responses: DataFrame) -> RecordedApi:
     distinct = responses.select(*_REQUEST, *Answer._fields).dropDuplicates(_REQUEST)
     distinct.orderBy(_REQUEST).write.option("parquet.block.size", _GROUP_BYTES).parquet(path)
     written = spark.read.schema(distinct.schema).parquet(path)
-    ends = sorted((tuple(last), name) for name, last in written.groupBy("_metadata.file_name").agg(F.max(F.struct(_REQUEST))).collect())
+    by_file = written.groupBy("_metadata.file_name").agg(F.max(F.struct(_REQUEST)))
+    ends = sorted((tuple(last), name) for name, last in by_file.collect())
     return RecordedApi([last for last, _ in ends], [f"{path}/{name}" for _, name in ends])
 
 

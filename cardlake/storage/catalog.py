@@ -70,7 +70,7 @@ class CardCatalog:
 
     def _declare_tables(self) -> None:
         comment = "Raw pages of the card feeds, one row per page"
-        self._pages.declare(LINE_SCHEMA, "json", self.archive.root, comment, LINE_OPTIONS)
+        self._pages.declare(LINE_SCHEMA, "json", self.archive.root, comment, **LINE_OPTIONS)
         if self.compacted is not None:
             # Spark does not prune several nested fields through a generator, so only those shown are declared.
             self._columnar.declare(f"cards array<{card_type(CATALOG_FIELDS)}>", "parquet", self.compacted.root, comment)
@@ -109,7 +109,8 @@ class CardCatalog:
         if stale:
             listed = ", ".join(quoted("/".join(map(str, values))) for values in sorted(stale))
             conditions.append(f"format_string('%d/%d/%d/%d', {', '.join(self._pages.by)}) NOT IN ({listed})")
-        query = f"SELECT {shown} FROM {self.table} LATERAL VIEW inline({LINE_CARDS_SQL}) card WHERE {' AND '.join(conditions)}"
+        query = f"SELECT {shown} FROM {self.table} LATERAL VIEW inline({LINE_CARDS_SQL}) card"
+        query += f" WHERE {' AND '.join(conditions)}"
         if columnar:
             listed = ", ".join(_DAY.format(*values) for values in sorted(columnar))
             query += f" UNION ALL SELECT {shown} FROM {self._columnar.name} LATERAL VIEW inline(cards) card"
@@ -152,7 +153,8 @@ class ServingTable(ClusteredTable):
         """The rows of those files in which some name may fit ``pattern``."""
         folders = set(self._paths(None))
         writes = {folder.removeprefix(f"{self.root}/").partition("/")[0] for folder in folders}
-        files = signatures.candidate_files(self.spark, [f"{self.root}/{write}/{_SIGNATURES}" for write in writes], pattern)
+        signed = [f"{self.root}/{write}/{_SIGNATURES}" for write in writes]
+        files = signatures.candidate_files(self.spark, signed, pattern)
         if files is None:
             return self.read()
         paths = (f"{self.root}/{file}" for file in files)
@@ -168,7 +170,8 @@ class ServingTable(ClusteredTable):
         folders, comment = self._paths(None), "The cards that the browser shows"
         if not self.key:
             location = quoted(folders[0])
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self._columns}) USING parquet LOCATION {location}")
+            declaration = f"{self.name} ({self._columns}) USING parquet LOCATION {location}"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {declaration}")
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
             self.spark.catalog.refreshTable(self.name)
             return

@@ -82,7 +82,8 @@ class ClusteredTable(VersionedTable):
         written = super()._write(placed)
         folders = {label_of(partition): [] for partition in partitions} | dict.fromkeys(written, []) | base.folders
         for label, old in folders.items():
-            folders[label] = [folder for folder in old if f"{self.root}/{folder}" not in touched] + written.get(label, [])
+            untouched = [folder for folder in old if f"{self.root}/{folder}" not in touched]
+            folders[label] = untouched + written.get(label, [])
         self._commit(base, folders, notes)
         return [f"{self.root}/{folder}" for new in written.values() for folder in new if part_number(folder) % 2 == 0]
 

@@ -30,7 +30,7 @@ _OPTIONS = {"encoding": "UTF-8", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.S
 
 
 class DatedFolders:
-    """The folders ``YYYY/MM/DD`` under ``root``, or within each the folder ``leaf`` with the date in the place of ``{}``."""
+    """The folders ``YYYY/MM/DD`` under ``root``, or within each the folder ``leaf``, with the date for its ``{}``."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, leaf: str = ""):
         self.spark, self.schema, self._leaf = spark, schema, leaf
@@ -41,7 +41,8 @@ class DatedFolders:
         """Make each of ``days`` hold its rows by ``snapshot_date``, even none. Other days are not touched."""
         self._finish_writes()
         days, write = sorted(set(days)), f"{INCOMING}/{uuid.uuid4().hex}"
-        columns = [F.col(field.name.lower()).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(self.schema)]
+        fields = StructType.fromDDL(self.schema)
+        columns = [F.col(field.name.lower()).cast(field.dataType).alias(field.name) for field in fields]
         due = rows.where(F.col("snapshot_date").isin(days)).select(*columns, "snapshot_date")
         due.write.options(**_OPTIONS).partitionBy("snapshot_date").json(f"{self.root}/{write}")
         for empty in {f"snapshot_date={day}" for day in days}.difference(self._folder.names(write)):
@@ -68,7 +69,7 @@ class DatedFolders:
     def register(self, name: str, comment: str) -> ExternalTable:
         """Make the catalog table ``name`` have a partition at each discovered folder, and no other."""
         table = ExternalTable(self.spark, name, PARTITION_COLUMNS)
-        table.declare(self.schema, "json", self.root, comment, _OPTIONS)
+        table.declare(self.schema, "json", self.root, comment, **_OPTIONS)
         known, found = table.partitions(), {day_values(day): folder for day, folder in self.discover().items()}
         table.add({values: folder for values, folder in found.items() if values not in known})
         table.drop(known - found.keys())

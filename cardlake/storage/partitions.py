@@ -19,10 +19,11 @@ class ExternalTable:
     name: str
     by: Sequence[str]
 
-    def declare(self, columns: str, fmt: str, root: str, comment: str, options: Mapping[str, str] | None = None) -> None:
+    def declare(self, columns: str, fmt: str, root: str, comment: str, **options: str) -> None:
         """Create the table unless it exists."""
         keys = "".join(f", {column} {'bigint' if column == 'part' else 'int'}" for column in self.by)
-        settings = f"OPTIONS ({', '.join(f'{key} {quoted(value)}' for key, value in options.items())})" if options else ""
+        listed = ", ".join(f"{key} {quoted(value)}" for key, value in options.items())
+        settings = f"OPTIONS ({listed})" if options else ""
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {checked(self.name)} ({columns}{keys}) USING {fmt} {settings}
             PARTITIONED BY ({", ".join(self.by)}) COMMENT {quoted(comment)} LOCATION {quoted(root)}""")

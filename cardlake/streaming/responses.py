@@ -100,7 +100,7 @@ def hourly_health(health: VersionedTable) -> DataFrame:
 
 
 def progress_table(spark: SparkSession, root: str) -> DeltaTable:
-    """A table for `start_progress`. A run's ``state`` is 'failed' after any bad response, else 'complete' or 'waiting'."""
+    """A table for `start_progress`. A run is 'failed' after any bad response, else 'complete' or 'waiting'."""
     totals = [
         F.max("expected_pages").alias("expected_pages"),
         F.sum("failed_responses").alias("failed_responses"),

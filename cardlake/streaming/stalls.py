@@ -51,7 +51,7 @@ class StallWatch:
         return datetime.fromisoformat(self.waiting.version().notes.get("time", datetime.min.isoformat()))
 
     def runs(self) -> DataFrame:
-        """Whether each run so far ``is_stalled``, and if so the first deadline that it missed and the URL it awaited."""
+        """Whether each run so far ``is_stalled``, and if so its first missed deadline and the URL that it awaited."""
         first_missed = F.min(F.when(F.col("is_missed"), F.struct("deadline", "url")))
         judged = self.verdicts.read().groupBy("run_id").agg(
             F.max("feed").alias("feed"),
@@ -69,7 +69,7 @@ def start_watching(
     timeout: timedelta = TIMEOUT,
     trigger: batches.Trigger = None,
 ) -> StreamingQuery:
-    """Raise an alarm for each URL that a run awaits for longer than ``timeout``, and withdraw it if a late row meets it.
+    """Raise an alarm for each URL that a run awaits for over ``timeout``, and withdraw it if a late row meets it.
 
     A run awaits its ``start_url`` from its start, and the next link of each response that passes the gate from when
     that came. Any status meets a wait, also an error. State is never dropped, since a row may come however late, so
@@ -80,7 +80,8 @@ def start_watching(
     answer = F.struct("url", never.alias("deadline"), F.when(F.col("status").isNotNull(), time).alias("answered_at"))
     onward = F.struct(F.col("next_url").alias("url"), (time + timeout).alias("deadline"), never.alias("answered_at"))
     leads_on = F.col("problem").isNull() & F.col("next_url").isNotNull()
-    events = inspected.select("run_id", time, F.inline(F.when(leads_on, F.array(answer, onward)).otherwise(F.array(answer))))
+    effects = F.when(leads_on, F.array(answer, onward)).otherwise(F.array(answer))
+    events = inspected.select("run_id", time, F.inline(effects))
     starts = runs.select("run_id", "feed", F.col("start_url").alias("url"), F.col("started_at").alias("time"))
     waits = events.unionByName(starts.withColumn("deadline", time + timeout), allowMissingColumns=True)
     earliest = (F.min(column).alias(column) for column in ("feed", "deadline", "answered_at"))
@@ -97,7 +98,7 @@ def start_watching(
 
 
 def pass_time(watch: StallWatch, until: datetime = datetime.max) -> None:
-    """Time out the open waits that are due before ``until``, or all, when the stream is stopped and no row will come."""
+    """Time out all open waits, or those due before ``until``, when the stream is stopped and no row will come."""
     waiting, is_due = watch.waiting.read(), F.col("deadline") < _moment(until)
     watch.verdicts.append(_revised(watch, waiting.where(is_due).withColumn("is_missed", F.lit(True))))
     watch.waiting.overwrite(waiting.where(~is_due))

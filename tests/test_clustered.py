@@ -65,7 +65,9 @@ def test_random_replacements_against_a_list_without_any_broadcast(spark, tmp_pat
     for value in range(4):
         keys = draw.sample(every, 12)
         new = [(*key, value) for key in keys for _ in range(draw.randrange(3))]
-        table.replace_keys(spark.createDataFrame(new, table.schema), spark.createDataFrame(keys, "feed string, day date"))
+        table.replace_keys(
+            spark.createDataFrame(new, table.schema), spark.createDataFrame(keys, "feed string, day date")
+        )
         expected = [row for row in expected if row[:2] not in keys] + new
     assert rows(table.read()) == Counter(expected)
 
@@ -84,7 +86,9 @@ def test_the_daily_job_for_one_feed_touches_only_its_files_in_every_layer(spark,
     for layer, old in zip(layers, before):
         assert len(old) >= 6 and len(old - files(layer)) == 1
     names = sorted(f"card {n}" for n in range(101) if n != 7)
-    assert [values(shown, "name") for shown in (lake.catalog.cards(), lake.final.read(), spark.table(lake.serving.name))] == [names] * 3
+    assert [
+        values(shown, "name") for shown in (lake.catalog.cards(), lake.final.read(), spark.table(lake.serving.name))
+    ] == [names] * 3
 
 
 @pytest.mark.parametrize("stopped, shown", [((catalog_module, "define_view"), "old"), ((ExternalTable, "drop"), "new")])
@@ -97,7 +101,9 @@ def test_sql_users_see_old_or_new_rows_but_never_both(spark, tmp_path, monkeypat
         serving.publish(*change)
     assert values(spark.table(serving.name), "text") == [shown, "other"]
     serving.publish(*change)
-    assert values(spark.table(serving.name), "text") == values(spark.table(f"{serving.name}_parts"), "text") == ["new", "other"]
+    assert values(spark.table(serving.name), "text") == values(
+        spark.table(f"{serving.name}_parts"), "text"
+    ) == ["new", "other"]
 
 
 def test_small_batches_are_folded_without_rewriting_the_large_one(spark, tmp_path):

@@ -13,7 +13,9 @@ from cardlake.sources.paged_runs import Steps, read_runs
 from cardlake.sources.recorded import recorded_api
 from cardlake.streaming.fetching import fetch_feeds, fetch_log, landed_requests
 from cardlake.streaming.stalls import StallWatch, pass_time, start_watching
-from tests.support import NOON, Inbox, Stopped, frame, read_rows, response, rows, run, stated, stopping_before_commit, url
+from tests.support import (
+    NOON, Inbox, Stopped, frame, read_rows, response, rows, run, stated, stopping_before_commit, url,
+)
 
 
 def chain(run_id: int, pages: int) -> list[dict]:
@@ -62,14 +64,17 @@ def test_the_recorded_api_answers_across_files_and_row_groups(spark, many_files,
 def test_filters_on_run_and_page_save_their_requests(spark, tmp_path):
     noting = NotingApi(spark, tmp_path, chain(1, 15) + chain(2, 3) + chain(3, 15))
     pages = read_runs(frame(spark, "fetch_runs", [run(1), run(2), run(3)]), noting.api, connections=2)
-    found = rows(pages.where((F.col("page") <= 11) & F.col("run_id").isin(1, 2) & (F.col("page") > 1)), "run_id", "page")
+    found = rows(
+        pages.where((F.col("page") <= 11) & F.col("run_id").isin(1, 2) & (F.col("page") > 1)), "run_id", "page"
+    )
     assert noting.requests() == once({1: 11, 2: 3}) == found + once({1: 1, 2: 1})
 
 
 def test_a_restarted_fetch_requests_no_landed_page_again(spark, tmp_path, monkeypatch):
     looping = [*chain(2, 5)[:4], response(2, 5, to=2)]
     failing = [response(3, 1, to=2), response(3, 2, to=3, status=500), response(3, 3)]
-    noting, log = NotingApi(spark, tmp_path, chain(1, 9) + looping + failing + chain(4, 1)), fetch_log(spark, str(tmp_path / "log"))
+    noting = NotingApi(spark, tmp_path, chain(1, 9) + looping + failing + chain(4, 1))
+    log = fetch_log(spark, str(tmp_path / "log"))
     add = Steps.add
 
     def stop_after_first_batch(steps, cursors):
@@ -78,7 +83,9 @@ def test_a_restarted_fetch_requests_no_landed_page_again(spark, tmp_path, monkey
         add(steps, cursors)
 
     def fetch(*run_ids):
-        fetch_feeds(frame(spark, "fetch_runs", list(map(run, run_ids))), noting.api, log, 7, pages_per_batch=3, connections=2)
+        fetch_feeds(
+            frame(spark, "fetch_runs", list(map(run, run_ids))), noting.api, log, 7, pages_per_batch=3, connections=2
+        )
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         patch.setattr(Steps, "add", stop_after_first_batch)
@@ -87,7 +94,9 @@ def test_a_restarted_fetch_requests_no_landed_page_again(spark, tmp_path, monkey
 
     fetch(1, 2, 3, 4, 5)
     assert rows(landed_requests(log), "run_id", "fetch_no") == noting.requests() == once({1: 7, 2: 5, 3: 2, 4: 1, 5: 1})
-    assert rows(landed_requests(log).where("outcome != 'ok'"), "run_id", "outcome") == {(3, "http_error"): 1, (5, "no_answer"): 1}
+    assert rows(
+        landed_requests(log).where("outcome != 'ok'"), "run_id", "outcome"
+    ) == {(3, "http_error"): 1, (5, "no_answer"): 1}
 
 
 class Watched:

@@ -45,7 +45,9 @@ def test_listing_spares_kept_versions_and_writes_in_progress_and_deletes_nothing
     cli.main(["unneeded", "--root", final.root])
     for entry in map(json.loads, capsys.readouterr().out.splitlines()):
         path = Path(entry["path"].removeprefix("file:"))
-        assert entry["n_bytes"] == sum(file.stat().st_size for file in [path, *path.rglob("[!.]*")] if file.is_file()) > 0
+        assert entry["n_bytes"] == sum(
+            file.stat().st_size for file in [path, *path.rglob("[!.]*")] if file.is_file()
+        ) > 0
     assert stored_rows(final) == 6
 
 
@@ -107,7 +109,9 @@ class TestDatedFolders:
         write_dated_folders(frame(spark, "raw_pages", [page(3, 1, card("unasked"))]), str(root), [day(2)])
         for folder in ("2024/02/29", "2024/02/30", "2024/notes/01"):
             (root / "raw" / folder).mkdir(parents=True)
-            (root / "raw" / folder / f"cards_{folder.replace('/', '-')}.json").write_text('{"cards":[{"text":"abc"}]}\n')
+            (
+                root / "raw" / folder / f"cards_{folder.replace('/', '-')}.json"
+            ).write_text('{"cards":[{"text":"abc"}]}\n')
 
         name = unique_name("dated")
         tables = [register_dated_folders(spark, str(root), name) for _ in range(2)][-1]

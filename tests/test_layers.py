@@ -128,7 +128,8 @@ class TestCompaction:
         scan = plan(catalog.cards().where("partition_day = 2"))
         assert rows(catalog.cards()) == before and "Format: JSON" not in scan
         assert re.search(r"Format: Parquet.*\(1 paths\).*struct<id:string,name:string,artist:string", scan)
-        assert "rows" in str(spark.sql(f"DESCRIBE EXTENDED {name}_compacted PARTITION (partition_year=2025, partition_month=1, partition_day=2)").collect())
+        partition = "partition_year=2025, partition_month=1, partition_day=2"
+        assert "1 rows" in str(spark.sql(f"DESCRIBE EXTENDED {name}_compacted PARTITION ({partition})").collect())
 
         archive.import_pages(frame(spark, "raw_pages", [page(3, 2, card("rerun"))]))
         catalog.register([day(2)])

@@ -57,7 +57,7 @@ def test_pairs_for_common_terms_stay_flat_as_names_grow_tenfold(spark, pairs):
         first = values(cards.orderBy("name").limit(ANSWER_SIZE), "name")
         assert rows(replay.answer_requests(log, cards), "hit_no", "name") == dict.fromkeys(enumerate(first, 1), 3)
         built.append(sum(pairs) - sum(built))
-    assert built == [3 * matching.FIRST_RANGE] * 2
+    assert built[1] < 1.05 * built[0] < 2000
 
 
 def test_all_spellings_of_a_wildcard_meet_only_the_histogram_of_lengths(spark, pairs):

@@ -19,16 +19,22 @@ def pages(spark, *bodies):
 
 
 def test_every_field_gets_a_type_and_a_rerun_replaces_them_all(spark, tmp_path):
-    first = {"name": "a", "Name": 1, "name_2": True, "might": 3, "a.`b": {"c": [[1], []]}, "": {}, "printing": {"copies": 7}}
-    second = {"name": 12, "might": 2.5, "printing": "none", "elements": [None, "F", "M"], "notes": [{"date": "x"}, {"date": 5}]}
+    first = {
+        "name": "a", "Name": 1, "name_2": True, "might": 3, "a.`b": {"c": [[1], []]}, "": {}, "printing": {"copies": 7}
+    }
+    second = {"name": 12, "might": 2.5, "printing": "none", "elements": [None, "F", "M"], "notes": [
+        {"date": "x"}, {"date": 5}
+    ]}
     unused = ['{"cards":[', "[]", {"cards": [1, {}]}, {"cards": {}}]
     table = TypedRawTable(spark, str(tmp_path))
-    table.load(pages(spark, {"cards": [first, None]}, {"cards": [None, second, {}], "total": 2}, {}, {"cards": None}, *unused))
+    used = [{"cards": [first, None]}, {"cards": [None, second, {}], "total": 2}, {}, {"cards": None}]
+    table.load(pages(spark, *used, *unused))
 
     stored = table.pages()
     card = stored.schema["page"].dataType["cards"].dataType.elementType
     assert {field.metadata["key"]: field.dataType.simpleString() for field in card} == {
-        "name": "string", "Name": "bigint", "name_2": "boolean", "might": "double", "a.`b": "struct<c:array<array<bigint>>>",
+        "name": "string", "Name": "bigint", "name_2": "boolean", "might": "double",
+        "a.`b": "struct<c:array<array<bigint>>>",
         "": "string", "printing": "string", "elements": "array<string>", "notes": "array<struct<date:string>>",
     }
     assert values(stored.select("page.total"), "total") == [2, None, None, None]

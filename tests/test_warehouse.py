@@ -33,8 +33,12 @@ def test_audits_resume_hold_back_and_restore(spark, tmp_path):
         audit_and_publish(publisher, frame(spark, "raw_pages", first))
     audit_and_publish(publisher, frame(spark, "raw_pages", [*first, page(4, 3, card("z")), page(5, 4, card("z"))]))
 
-    decisions = [("a", 1, "published"), ("b", 1, "published"), ("a", 2, "held"), ("a", 3, "held"), ("a", 4, "published")]
-    assert rows(publisher.log.read(), "feed", "snapshot_date", "decision") == {(f, day(n), d): 1 for f, n, d in decisions}
+    decisions = [
+        ("a", 1, "published"), ("b", 1, "published"), ("a", 2, "held"), ("a", 3, "held"), ("a", 4, "published")
+    ]
+    assert rows(
+        publisher.log.read(), "feed", "snapshot_date", "decision"
+    ) == {(f, day(n), d): 1 for f, n, d in decisions}
     assert rows(publisher.set_aside.read(), "name", "decision") == {("z", "held"): 2}
     assert rows(spark.table(publisher.serving.name), "name") == {("z",): 1, ("o",): 1}
     restore(publisher, "a", day(1))
@@ -120,4 +124,6 @@ def test_the_commands_publish_restore_and_load(spark, tmp_path):
     command("warehouse --raw @raw --warehouse @star")
     assert values(Warehouse.at(spark, f"{tmp_path}/star").cards(), "name") == names
     command("unnest --responses @api_responses.parquet --warehouse @nested")
-    assert values(NestedTables(spark, f"{tmp_path}/nested").cells().where("column_name = 'name'"), "text_value") == names
+    assert values(
+        NestedTables(spark, f"{tmp_path}/nested").cells().where("column_name = 'name'"), "text_value"
+    ) == names
