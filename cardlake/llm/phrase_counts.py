@@ -6,8 +6,8 @@ its first word and without its last, have reached the threshold. It is then coun
 phrases of all other lengths. Counting ends when no phrase is active.
 
 Candidates are never listed, as that would pair all frequent words. A scan tests the phrases that it meets against
-Bloom filters of those that have reached the threshold. A filter can only start a phrase early or offer it twice,
-and each counter remembers the shards that it has, so all counts are exact.
+Bloom filters of those that have reached the threshold. A filter that errs starts a phrase early or in vain, but it
+errs alike in every task and step. The phrase thus still gets exactly one cycle, and all counts are exact.
 """
 
 import string
@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.expressions import decodable_text
@@ -36,7 +36,9 @@ _FOLDING = bytes.maketrans(
     string.ascii_lowercase.encode() + b" " + b"\n" * len(PIECE_ENDS),
 )
 
-_TALLY = "lang string, phrase binary, count bigint, last_step int"
+# The key is the phrase, a line break and the language. Counters are so many that each column saved tells.
+_TALLY = "key binary, count bigint, last_step int"
+
 _SLICE_BYTES = 1 << 22
 _FILTER_BYTES_PER_PHRASE = 2
 _NEVER = np.iinfo(np.int16).max
@@ -73,19 +75,17 @@ def frequent_phrases(
     while step <= final_step:
         shard = corpus.where(F.col("shard") == step % shards).drop("shard")
         tallies = shard.mapInArrow(_scanner(list(filters), step, shards, longest), _TALLY)
-        is_new = F.col("reached") == step
-        news = F.array(*(F.count_if(is_new & (_n_words() == n_words)) for n_words in range(longest)))
-        counters, counts = state.advance(_advance(counters, tallies, step, shards, min_count), news)
-        for n_words in filter(counts.__getitem__, range(1, longest)):
-            size = min(counts[n_words] * _FILTER_BYTES_PER_PHRASE + 8, filter_bytes)
-            cells = _bloom_filter(counters.where(is_new & (_n_words() == n_words)), n_words, size // 8)
+        counters, _ = state.advance(_advance(counters, tallies, step, min_count), F.count("*"))
+        news = _spelled(counters.where(F.col("reached") == step)).where(F.col("n_words").between(1, longest - 1))
+        for n_words, count in news.groupBy("n_words").count().collect():
+            size = min(count * _FILTER_BYTES_PER_PHRASE + 8, filter_bytes)
+            cells = _bloom_filter(news.where(F.col("n_words") == n_words), n_words, size // 8)
             filters.append(_Reached(n_words, step, docs.sparkSession.sparkContext.broadcast(cells)))
             final_step = step + shards
         step += 1
     for reached in filters:
         reached.cells.destroy()
-    spelled = [F.col("phrase").cast("string"), _n_words().alias("n_words")]
-    return stored(counters.select("lang", *spelled, "count", "reached"), "frequent-phrases")
+    return stored(_spelled(counters), "frequent-phrases")
 
 
 def _dealt(docs: DataFrame, shards: int) -> DataFrame:
@@ -98,33 +98,21 @@ def _dealt(docs: DataFrame, shards: int) -> DataFrame:
     return docs.sparkSession.read.schema(dealt.schema).parquet(path)
 
 
-def _n_words() -> Column:
-    return F.regexp_count(F.col("phrase").cast("string"), F.lit("[^ ]+"))
-
+def _spelled(counters: DataFrame) -> DataFrame:
+    parts = F.split(F.col("key").cast("string"), "\n", 2)
+    n_words = F.regexp_count(parts[0], F.lit("[^ ]+"))
+    spelled = {"lang": parts[1], "phrase": parts[0], "n_words": n_words}
+    return counters.withColumns(spelled).select(*spelled, "count", "reached")
 
-def _advance(counters: DataFrame | None, tallies: DataFrame, step: int, shards: int, min_count: int) -> DataFrame:
-    """Add a step's tallies to the counters, and drop those that have completed their cycle below the threshold.
 
-    ``shards`` has a bit for each shard that a counter includes.
-    """
-    fresh = tallies.withColumns({"shards": F.lit(0).cast("bigint"), "reached": F.lit(None).cast("int")})
+def _advance(counters: DataFrame | None, tallies: DataFrame, step: int, min_count: int) -> DataFrame:
+    """Add a step's tallies to the counters, and drop those that have completed their cycle below the threshold."""
+    fresh = tallies.withColumn("reached", F.lit(None).cast("int"))
     rows = fresh if counters is None else fresh.unionByName(counters)
-    is_fresh, bit = F.col("shards") == 0, F.lit(1 << step % shards).cast("bigint")
-    merged = rows.groupBy("lang", "phrase").agg(
+    advanced = rows.groupBy("key").agg(
         F.sum("count").alias("count"),
-        F.sum(F.when(is_fresh, F.col("count")).otherwise(0)).alias("fresh"),
         F.max("last_step").alias("last_step"),
-        F.max("shards").alias("shards"),
-        F.max("reached").alias("reached"),
-    )
-    count = F.col("count") - F.when(F.col("shards").bitwiseAND(bit) != 0, F.col("fresh")).otherwise(0)
-    advanced = merged.select(
-        "lang",
-        "phrase",
-        count.alias("count"),
-        "last_step",
-        F.col("shards").bitwiseOR(F.when(F.col("fresh") > 0, bit).otherwise(0)).alias("shards"),
-        F.coalesce("reached", F.when(count >= min_count, step)).alias("reached"),
+        F.coalesce(F.max("reached"), F.when(F.sum("count") >= min_count, step)).alias("reached"),
     )
     return advanced.where(F.col("reached").isNotNull() | (F.col("last_step") > step))
 
@@ -155,16 +143,12 @@ class _Tokens:
         """The distinct phrases at ``starts``, each with its count and its last step."""
         words = {f"word{offset}": self._ids[starts + offset] for offset in range(n_words)}
         places = pa.table({"lang": self._lang_ids[starts], "last_step": last_steps.astype(np.int32), **words})
-        for counted in places.group_by(places.column_names, use_threads=False).aggregate([([], "count_all")]).to_batches():
+        phrases = places.group_by(places.column_names, use_threads=False)
+        for counted in phrases.aggregate([([], "count_all")]).to_batches():
             spelled = [self._vocabulary.take(counted[word]) for word in words] or [pa.repeat(b"", len(counted))]
-            yield pa.record_batch(
-                {
-                    "lang": self._langs.dictionary.take(counted["lang"]),
-                    "phrase": pc.binary_join_element_wise(*spelled, b" "),
-                    "count": counted["count_all"],
-                    "last_step": counted["last_step"],
-                }
-            )
+            lang = self._langs.dictionary.cast(pa.binary()).take(counted["lang"])
+            key = pc.binary_join_element_wise(pc.binary_join_element_wise(*spelled, b" "), lang, b"\n")
+            yield pa.record_batch({"key": key, "count": counted["count_all"], "last_step": counted["last_step"]})
 
 
 def _scanner(filters: list[_Reached], step: int, shards: int, longest: int):
@@ -179,13 +163,16 @@ def _scanner(filters: list[_Reached], step: int, shards: int, longest: int):
             for counted_words in (0, 1) if n_words == 1 else (n_words,):
                 yield from tokens.tally(active, counted_words, activated[active] + shards)
             own = [reached for reached in filters if reached.n_words == n_words]
-            if not own:
+            if not any(reached.n_words >= n_words and reached.step + shards >= step for reached in filters):
                 return
             reached_in = np.full(len(activated) + 1, _NEVER, np.int16)
             cell, bits = _probes(tokens.hashes(starts, n_words))
+            # The first filter that has a phrase decides, so no later one can move its cycle.
             for reached in own:
                 cells = reached.cells.value
-                reached_in[starts[cells[_scaled(cell, len(cells))] & bits == bits]] = reached.step
+                is_in = cells[_scaled(cell, len(cells))] & bits == bits
+                reached_in[starts[is_in]] = reached.step
+                starts, cell, bits = starts[~is_in], cell[~is_in], bits[~is_in]
             activated = np.maximum(reached_in[:-1], reached_in[1:])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +192,7 @@ def _bloom_filter(phrases: DataFrame, n_words: int, n_cells: int) -> np.ndarray:
                 cell, bits = _probes(_Tokens(*part.columns).hashes(np.arange(len(part)) * (n_words + 1), n_words))
                 yield pa.record_batch({"cell": _scaled(cell, n_cells), "bits": bits.view(np.int64)})
 
-    probes = phrases.select("lang", "phrase").mapInArrow(set_bits, "cell bigint, bits bigint")
+    probes = phrases.select("lang", F.col("phrase").cast("binary")).mapInArrow(set_bits, "cell bigint, bits bigint")
     merged = probes.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     cells = np.zeros(n_cells, np.int64)
     cells[merged["cell"].to_numpy()] = merged["bits"].to_numpy()

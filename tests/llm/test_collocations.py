@@ -25,9 +25,13 @@ def plain_collocations(docs: list[tuple], min_count: int, longest: int, top: int
     counts, scored = plain_counts(docs, min_count, longest), []
     for (lang, phrase), count in counts.items():
         words = phrase.split(" ")
-        hosts = (n for (own, other), n in counts.items() if own == lang and other != phrase and f" {phrase} " in f" {other} ")
+        hosts = (
+            n for (own, other), n in counts.items() if own == lang and other != phrase and f" {phrase} " in f" {other} "
+        )
         if len(words) > 1 and all(100 * n < 50 * count for n in hosts):
-            cuts = [(k, counts[lang, " ".join(words[:k])], counts[lang, " ".join(words[k:])]) for k in range(1, len(words))]
+            cuts = [
+                (k, counts[lang, " ".join(words[:k])], counts[lang, " ".join(words[k:])]) for k in range(1, len(words))
+            ]
             score, *cut = min((10**6 * count**2 // (first * rest), k, first, rest) for k, first, rest in cuts)
             scored.append((lang, -score, -count, phrase, cut))
     ranks, ranked = Counter(), Counter()
@@ -40,7 +44,9 @@ def plain_collocations(docs: list[tuple], min_count: int, longest: int, top: int
 
 def babble(count: int) -> list[tuple]:
     draw = random.Random(1)
-    parts = ["a ", "A ", "b ", "c\t", "d  ", "é ", "É ", "😀 ", "x\xa0y ", "new york city ", "e", ". ", ",", "\r", "\x0b"]
+    parts = [
+        "a ", "A ", "b ", "c\t", "d  ", "é ", "É ", "😀 ", "x\xa0y ", "new york city ", "e", ". ", ",", "\r", "\x0b"
+    ]
     return [(n, "".join(draw.choices(parts, k=n % 90)), ["en", "en", "und", None, ""][n % 5]) for n in range(count)]
 
 
@@ -55,7 +61,7 @@ def test_lengths_are_interleaved_and_each_phrase_gets_one_cycle(spark, monkeypat
     counted, advance = [], phrase_counts._advance
 
     def recording(counters, tallies, *settings):
-        counted.append({row["phrase"].decode() for row in listed(tallies)})
+        counted.append({row["key"].decode().partition("\n")[0] for row in listed(tallies)})
         return advance(counters, tallies, *settings)
 
     monkeypatch.setattr(phrase_counts, "_advance", recording)
