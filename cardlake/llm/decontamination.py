@@ -58,6 +58,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
     A null or empty text has no words, so it neither hits nor is hit. Repeated rows each get the same result.
     Items that share an id are listed once, and one without an id hits but is not listed. Either table may be empty.
+    A long text is searched whole, with its words and their hashes in the memory of one task.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")

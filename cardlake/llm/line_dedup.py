@@ -23,7 +23,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, min_length: int = 1,
     ``keep_first`` its first occurrence, by document id and position, stays.
 
     A null or empty text is one empty line. Rows equal in id and text are one document, and a null id is an
-    id like any other, before all others. An empty table gives no rows.
+    id like any other, before all others. A long text is split whole, in one task. An empty table gives no rows.
     """
     lines = stored(_hashed_lines(docs, min_length), "line-hashes")
     spread = _first_occurrences(lines).groupBy(*_HASH).agg(F.count("*").alias("documents"), _first_place(keep_first))

@@ -130,7 +130,7 @@ def staged(request, spark, tmp_path_factory):
     [
         ("quality_rules", [6, 6, 7, 7, 8, None]),
         ("simhash_near_dedup", [1, 4, 5, 6, 7, 7, 8, 9, None]),
-        ("benchmark_decontamination", [1, 2, 3, 4, 5, 6, 6, 7, 8, 9, None]),
+        ("benchmark_decontamination", [1, 2, 3, 4, 5, 6, 6, 7, 9, None]),
         ("sharding", [1, 2, 3, 4, 5, 6, 6, 7, 7, 8, 9, None]),
     ],
 )
