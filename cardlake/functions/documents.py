@@ -12,6 +12,32 @@ CARDS_TYPE = f"array<{card_type()}>"
 # The kinds of JSON values, as the bits of a set. A long is written without fraction or exponent.
 KINDS = {"struct": 1, "array": 2, "string": 4, "boolean": 8, "long": 16, "double": 32}
 
+# Options that lift the limits of Spark's JSON reader. Its limit on keys cannot be lifted, nor those of a variant.
+NO_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Matches each string in turn: a short one, a long value, or else a long key, of which only the quotes are groups.
+_STRING = (
+    r'("(?:[^"\\]|\\.){0,10000}+")|("(?:[^"\\]++|\\.)*+")(?!\s*+:)'
+    r'|(")(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+(")'
+)
+
+# No shorter text can pass any limit of a variant.
+_OUTSIZED_BYTES = 1000
+
+
+def outsized_page(text: str) -> Column:
+    """For valid JSON in the column ``text`` that is too deep or long for a variant, a variant of its declared fields.
+
+    It is null for other long texts. A text is one value exactly if it can be both a member and an element.
+    """
+    tamed, seal = F.expr(_without_long_keys(text)), F.xxhash64(text).cast("string")
+    sealed = F.format_string('{"page":%1$s,"list":[%1$s],"seal":"%2$s"}', tamed, seal)
+    parsed = F.from_json(sealed, f"page {PAGE_TYPE}", NO_LIMITS)
+    is_valid = F.from_json(sealed, "seal string", NO_LIMITS | _STRICT)["seal"] == seal
+    page = F.try_parse_json(F.coalesce(F.to_json(parsed["page"]), F.lit("null")))
+    return F.when((F.octet_length(text) > _OUTSIZED_BYTES) & is_valid, page)
+
 
 def members(value: Column | str) -> Column:
     """The keys and values of a variant, or null if it is not an object."""
@@ -43,7 +69,7 @@ def cards_sql(typed_cards: str, misfit_text: str, key: str | None = None) -> str
     if key is not None:
         loose_type, path = f"struct<{key}:{loose_type}>", f"{key}.cards"
     one_by_one = (
-        f"transform(from_json({misfit_text}, '{loose_type}').{path}, "
+        f"transform(from_json({_without_long_keys(misfit_text)}, '{loose_type}').{path}, "
         f"card -> if(startswith(card, '{{'), from_json(card, '{card_type(JSON_KEYS)}'), null))"
     )
     return f"cast(if({misfit_text} is null, {typed_cards}, {one_by_one}) as {CARDS_TYPE})"
@@ -52,3 +78,7 @@ def cards_sql(typed_cards: str, misfit_text: str, key: str | None = None) -> str
 def encode_page(cards: Column | str) -> Column:
     """The JSON page that holds these typed cards."""
     return F.to_json(F.struct(cards).cast(PAGE_TYPE))
+
+
+def _without_long_keys(text: str) -> str:
+    return f"regexp_replace({text}, r'{_STRING}', '$1$2$3$4')"

@@ -14,7 +14,7 @@ from cardlake.operators.ranking import top_per_group
 def parse_pages(pages: DataFrame, text: str = "page") -> DataFrame:
     """Add ``cards``, the typed cards of the JSON page in the column ``text``."""
     schema = f"{documents.PAGE_TYPE.removesuffix('>')},_corrupt_record:string>"
-    parsed = pages.withColumn("parsed", F.from_json(text, schema))
+    parsed = pages.withColumn("parsed", F.from_json(text, schema, documents.NO_LIMITS))
     cards = documents.cards_sql("parsed.cards", "parsed._corrupt_record")
     return parsed.withColumn("cards", F.expr(cards)).drop("parsed")
 

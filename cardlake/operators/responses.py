@@ -13,7 +13,8 @@ RESPONSE_KEY = ["run_id", "url"]
 def inspect(responses: DataFrame) -> DataFrame:
     """Add what can be told from each response alone. Spark computes only the columns that are used.
 
-    ``document``: the body as a variant, null unless it is one complete JSON value.
+    ``document``: the body as a variant, null unless it is one complete JSON value. Of a body that a
+    variant cannot hold it has only the declared fields.
     ``problem``: 'no_answer', 'http_error' or 'not_json'; null for a response that may be stored.
     ``card_count``: the length of the cards array, 0 without one, null if there is a problem.
     ``next_url``: where the Link header says the next page is.
@@ -66,4 +67,5 @@ def _with_document(responses: DataFrame) -> DataFrame:
     sealed = F.concat(F.lit("["), F.col("body"), F.lit(',"'), seal, F.lit('"]'))
     complete = F.try_variant_get("document", "$[1]", "string") == seal
     parsed = responses.withColumn("document", F.try_parse_json(sealed))
-    return parsed.withColumn("document", F.when(complete, F.try_variant_get("document", "$[0]", "variant")))
+    whole = F.when(complete, F.try_variant_get("document", "$[0]", "variant"))
+    return parsed.withColumn("document", whole.otherwise(documents.outsized_page("body")))

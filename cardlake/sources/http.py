@@ -123,7 +123,7 @@ def request(get: Transport, url: str, page: int) -> Response:
     return Response(url, page, datetime.now(UTC).replace(tzinfo=None), elapsed_ms, *answer)
 
 
-def outcome(response: Response) -> str:
+def outcome(response: Answer | Response) -> str:
     """The fetch gate's verdict while a chain is under way: 'no_answer', 'http_error', 'not_json' or 'ok'."""
     if response.status is None:
         return "no_answer"

@@ -20,7 +20,7 @@ LINE_SCHEMA = f"{PAGE_HEADER}, page {documents.PAGE_TYPE}, _corrupt_record strin
 LINE_CARDS_SQL = documents.cards_sql("page.cards", "_corrupt_record", key="page")
 
 # With an encoding named, a value of the wrong type is read as compact JSON, however the API spaced it.
-LINE_OPTIONS = {"encoding": "UTF-8"}
+LINE_OPTIONS = {"encoding": "UTF-8"} | documents.NO_LIMITS
 
 # The header always has all of its keys, and its time has microseconds.
 _HEADER_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -52,7 +52,10 @@ class RawArchive(ClusteredTable):
     def pages_in(self, folders: Sequence[str]) -> DataFrame:
         """Like `pages` for some of the archive's folders, and with each page's ``part``."""
         lines = self._scan(list(folders), StructType.fromDDL(f"{LINE_SCHEMA}, {_PLACE}"), "json", **LINE_OPTIONS)
-        return lines.select("snapshot_date", *self._header.names, F.expr(LINE_CARDS_SQL).alias("cards"), PART)
+        # Where Spark gives up a line altogether, it does not return the header either.
+        reread = F.from_json(F.concat(F.substring_index("_corrupt_record", _PAGE_KEY, 1), F.lit("}")), self._header)
+        header = [F.coalesce(name, reread[name]).alias(name) for name in self._header.names]
+        return lines.select("snapshot_date", *header, F.expr(LINE_CARDS_SQL).alias("cards"), PART)
 
     def inferred_pages(self, days: Iterable[date] | None = None) -> DataFrame:
         """Like `pages`, but ``page`` is a struct of every field that any page has, declared or not.
@@ -64,7 +67,8 @@ class RawArchive(ClusteredTable):
 
     def import_pages(self, pages: DataFrame) -> None:
         """Store pages that have typed ``cards``, replacing the days that they belong to."""
-        self.replace(pages.withColumn("page", documents.encode_page("cards")))
+        # Sorting into ranges reads its input twice, so the pages are encoded only afterwards.
+        self.replace(self._placed(pages).withColumn("page", documents.encode_page("cards")))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         unknown = [field for field in self._header if field.name not in rows.columns]

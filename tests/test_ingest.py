@@ -83,6 +83,19 @@ def test_an_earlier_run_of_the_day_is_stored_and_served_if_the_last_is_too_wide(
     assert values(lake.final.read(), "name") == ["second"]
 
 
+def test_json_beyond_the_limits_of_a_variant_passes_the_gate_and_is_served(spark):
+    extras = [f'"deep":{"[" * 1100}{"]" * 1100}', f'"long":{"7" * 1200}', f'"{"k" * 60_000}\\n":1']
+    valid = [f'{{"cards":[{{{extra},"name":"{name}","imageUrl":"img"}}]}}' for name, extra in zip("abc", extras)]
+    # Deliberately broken for the test.
+    broken = [text for body in valid for text in (body[:-1], f"{body},1", f'{body},"x":1', body.replace('"img"', "NaN"))]
+    responses = [response(run_id, 1, body=body) for run_id, body in enumerate(valid + broken)]
+    inputs = fetched(spark, [run(run_id, str(run_id)) for run_id in range(len(responses))], responses)
+    assert values(audit.failed_responses(*inputs), "run_id") == list(range(3, len(responses)))
+    assert [http.outcome(http.Answer(200, None, row["body"])) == "ok" for row in responses] == [True] * 3 + [False] * 12
+    run_daily(lake := Lake.fresh(spark), *inputs)
+    assert served(spark, lake) == [("0", "a"), ("1", "b"), ("2", "c")]
+
+
 def test_flattening_keeps_undeclared_keys(spark, data_dir):
     def text(value):
         return "" if value is None else value if isinstance(value, str) else json.dumps(value, separators=(",", ":"))
