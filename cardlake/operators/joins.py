@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,8 +14,8 @@ from cardlake.session import broadcast_limit, parallelism
 # A key with more rows than this is split into slices of about this size.
 SLICE_ROWS = 2000
 
-# How many of the heaviest keys are split. Any other holds less than 1/200 of the rows.
-SPLIT_KEYS = 200
+# So many of the heaviest keys are split for each task. Any other key fills no more than a quarter of a task.
+SPLIT_KEYS_PER_TASK = 4
 
 
 class Facts(NamedTuple):
@@ -77,14 +78,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def _slice_count(hashes: DataFrame) -> Column:
     """Count the keys by their ``_hash``, and return into how many slices each is to be split."""
     heavy = hashes.groupBy("_hash").count().where(F.col("count") > SLICE_ROWS)
-    heaviest = heavy.orderBy(F.desc("count")).limit(SPLIT_KEYS).collect()
-    if not heaviest:
-        return F.lit(1)
-    most = 4 * parallelism(hashes.sparkSession)
-    listed = ", ".join(f"{hashed}L" for hashed, _ in heaviest)
-    counts = ", ".join(f"{hashed}L, {min(count // SLICE_ROWS + 1, most)}" for hashed, count in heaviest)
-    # A map is searched entry by entry, so the many light keys are ruled out by a set first.
-    return F.expr(f"if(_hash in ({listed}), map({counts})[_hash], 1)")
+    most, by_slices = SPLIT_KEYS_PER_TASK * parallelism(hashes.sparkSession), defaultdict(list)
+    # Rounded up to powers of two, the counts leave only a few sets to look a key up in.
+    for hashed, count in heavy.orderBy(F.desc("count")).limit(most).collect():
+        by_slices[min(1 << (count // SLICE_ROWS).bit_length(), most)].append(f"{hashed}L")
+    cases = [f"WHEN _hash IN ({', '.join(listed)}) THEN {slices}" for slices, listed in by_slices.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
 
 
 def _row_bytes(rows: DataFrame) -> Column:
