@@ -24,6 +24,7 @@ from cardlake.operators.responses import RESPONSE_KEY, good_documents
 from cardlake.scratch import new_folder
 from cardlake.sources.tables import InputTables
 from cardlake.storage.files import Folder
+from cardlake.storage.housekeeping import MANIFESTS
 
 # All tables together get no more columns than this. The links of a table count as one.
 MOST_COLUMNS = 2000
@@ -37,7 +38,6 @@ _CELLS = (
     "text_value string, number_value double"
 )
 _PARALLEL_WRITES = 8
-_MANIFESTS = "_manifests"
 
 
 class NestedTables:
@@ -48,8 +48,8 @@ class NestedTables:
 
     def manifest(self) -> dict:
         """The folders of all ``loads``, and for each of the ``tables`` its ``folders`` and ``columns``."""
-        names = self._folder.names(_MANIFESTS)
-        return json.loads(self._folder.read_text(f"{_MANIFESTS}/{names[-1]}")) if names else {"loads": [], "tables": {}}
+        names = self._folder.names(MANIFESTS)
+        return json.loads(self._folder.read_text(f"{MANIFESTS}/{names[-1]}")) if names else {"loads": [], "tables": {}}
 
     def read(self, name: str) -> DataFrame:
         """One table. Rows from before a column appeared have null in it."""
@@ -123,7 +123,7 @@ class NestedTables:
         return values.join(F.broadcast(columns), columns.columns, "left_anti")
 
     def _commit(self, manifest: dict) -> None:
-        self._folder.create(f"{_MANIFESTS}/{len(manifest['loads']):08d}.json", json.dumps(manifest, indent=1))
+        self._folder.create(f"{MANIFESTS}/{len(manifest['loads']):08d}.json", json.dumps(manifest, indent=1))
 
     def _scan(self, folders: list[str], schema) -> DataFrame:
         if not folders:

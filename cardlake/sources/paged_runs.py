@@ -103,21 +103,18 @@ class RunStreamReader(DataSourceStreamReader):
 class Steps:
     """The steps of a stream, numbered from 1. One may be added only when all before it have been landed."""
 
-    def __init__(self, spark: SparkSession, root: str, pages: int, page_cap: int | None, connections: int):
-        if min(pages, connections, 1 if page_cap is None else page_cap) < 1:
-            raise ValueError("The pages of a step, the page cap and the connections must be at least 1.")
-        self._spark, self._folder, self._connections = spark, Folder(spark, root), connections
-        self._limits = {"pages": pages, "last_page": page_cap}
+    def __init__(self, spark: SparkSession, root: str, page_cap: int | None, connections: int):
+        self._spark, self._folder = spark, Folder(spark, root)
+        self._page_cap, self._connections = page_cap, connections
 
     def count(self) -> int:
         return len(self._folder.names("offsets"))
 
-    def add(self, cursors: DataFrame) -> None:
-        """Make the chains of ``cursors`` the next step, if there are any."""
-        if not cursors.isEmpty():
-            files = _write_cursors(cursors, f"{self._folder.path}/cursors/{uuid.uuid4().hex}", self._connections)
-            offset = {"step": self.count() + 1, "cursors": files} | self._limits
-            self._folder.create(f"offsets/{offset['step']:08d}.json", json.dumps(offset))
+    def add(self, cursors: DataFrame, pages: int) -> None:
+        """Make it the next step to take the chains of ``cursors`` so many ``pages`` further."""
+        files = _write_cursors(cursors, f"{self._folder.path}/cursors/{uuid.uuid4().hex}", self._connections)
+        offset = {"step": self.count() + 1, "cursors": files, "pages": pages, "last_page": self._page_cap}
+        self._folder.create(f"offsets/{offset['step']:08d}.json", json.dumps(offset))
 
     def stream(self, api: Api) -> DataFrame:
         """The responses of each step as one batch, in `FETCH_SCHEMA` and `ONWARD_SCHEMA`."""

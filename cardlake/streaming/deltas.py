@@ -33,6 +33,10 @@ class DeltaTable(VersionedTable):
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         return self._present(self._combine(super().read(partitions)))
 
+    def deltas(self) -> DataFrame:
+        """The stored rows before they are combined, outdated ones included."""
+        return super().read()
+
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch, unless the table has it already."""
         if not batches.is_applied(self, batch_id):

@@ -11,7 +11,10 @@ from cardlake.sources.tables import InputTables
 from cardlake.storage.versioned import VersionedTable
 from cardlake.streaming import batches
 
-PAGES_PER_BATCH = 32
+PAGES_PER_BATCH = 16
+
+# A long chain gets up to this many times as many pages in a batch.
+_MOST_GROWTH = 32
 
 
 def fetch_log(spark: SparkSession, root: str) -> VersionedTable:
@@ -29,26 +32,34 @@ def fetch_feeds(
 ) -> None:
     """Follow each run's links until they end, fail, come back on themselves or reach the cap, and land all answers.
 
-    Every batch takes each open run up to ``pages_per_batch`` pages further and lands them, together with where the
-    run stands. Called again, the job first finishes the runs that a stop has left open, and then begins those that
-    ``log`` does not know. Only the requests of a batch that never landed are made a second time.
+    A batch takes each open run ``pages_per_batch`` pages further and lands them, together with where the run
+    stands. The few runs that go on for long then double their pages with each batch, up to a limit.
+
+    Called again, the job first finishes the runs that a stop has left open, and then begins those that ``log``
+    does not know. Only the requests of a batch that never landed are made a second time.
     """
-    steps = Steps(log.spark, f"{log.root}/_steps", pages_per_batch, page_cap, connections)
+    if min(pages_per_batch, connections, 1 if page_cap is None else page_cap) < 1:
+        raise ValueError("The page cap, the pages of a batch and the connections must be at least 1.")
+    steps = Steps(log.spark, f"{log.root}/_steps", page_cap, connections)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         # A batch that has landed is not evaluated when Spark offers it again, so it makes no request.
         if not batches.is_applied(log, batch_id):
             log.append(batch.withColumn("batch", F.lit(batch_id)), {"batch": batch_id, "step": steps.count()})
         if log.version().notes["step"] == steps.count():
-            steps.add(log.read([batch_id]).where(F.col("next_url").isNotNull()))
+            still_open = log.read([batch_id]).where(F.col("next_url").isNotNull())
+            if (one := still_open.select("page").first()) is not None:
+                steps.add(still_open, min(one.page, _MOST_GROWTH * pages_per_batch))
 
     query = batches.start(steps.stream(api), log, land, {"processingTime": "0 seconds"})
     try:
         query.processAllAvailable()
-        steps.add(first_cursors(runs.join(log.read().where(F.col("page") == 1), "run_id", "left_anti")))
-        # The first wait may be ended by a trigger that looked for steps just before this one was added.
-        query.processAllAvailable()
-        query.processAllAvailable()
+        new = runs.join(log.read().where(F.col("page") == 1), "run_id", "left_anti")
+        if not new.isEmpty():
+            steps.add(first_cursors(new), pages_per_batch)
+            # The first wait may be ended by a trigger that looked for steps just before this one was added.
+            query.processAllAvailable()
+            query.processAllAvailable()
     finally:
         query.stop()
 

@@ -111,7 +111,7 @@ def _judge(watch: StallWatch, changed: DataFrame, now: datetime, batch_id: int)
     waits = waits.withColumn("is_missed", is_unmet & (F.col("deadline") < _moment(now)))
 
     is_news = F.col("is_missed") | F.col("feed").isNotNull()
-    withdrawn = waits.where(~is_news).join(watch.verdicts.read().where("is_missed"), RESPONSE_KEY, "left_semi")
+    withdrawn = waits.where(~is_news).join(watch.verdicts.deltas().where("is_missed"), RESPONSE_KEY, "left_semi")
     watch.verdicts.add(_revised(watch, waits.where(is_news).unionByName(withdrawn)), batch_id)
     watch.waiting.discard_own_unused()
     watch.waiting.overwrite(waits.where(is_unmet & ~F.col("is_missed")), {"batch": batch_id, "time": now.isoformat()})

@@ -77,10 +77,10 @@ def test_a_restarted_fetch_requests_no_landed_page_again(spark, tmp_path, monkey
     log = fetch_log(spark, str(tmp_path / "log"))
     add = Steps.add
 
-    def stop_after_first_batch(steps, cursors):
+    def stop_after_first_batch(steps, *step):
         if steps.count():
             raise Stopped
-        add(steps, cursors)
+        add(steps, *step)
 
     def fetch(*run_ids):
         fetch_feeds(

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
@@ -10,6 +11,7 @@ from cardlake.plans.publish.audited import Publisher, audit_and_publish, restore
 from cardlake.plans.warehouse.nested import NestedTables
 from cardlake.plans.warehouse.star import Warehouse, load_card_warehouse, load_days
 from cardlake.storage.catalog import unique_name
+from cardlake.storage.housekeeping import unneeded_files
 from tests.support import (
     Stopped,
     card,
@@ -97,6 +99,8 @@ def test_later_loads_add_tables_and_columns_once(spark, tmp_path):
     with stopping_before_commit(tables), pytest.raises(Stopped):
         tables.load(both)
     tables.load(both)
+    unneeded = unneeded_files(spark, str(tmp_path), grace=timedelta(0))
+    assert [entry.reason for entry in unneeded] == ["old_record", "stopped"]
 
     assert rows(tables.cells(), "table_name", "row_path", "column_name", "text_value", "number_value") == {
         ("cards", "1", "name", "a", None): 1,
