@@ -130,13 +130,15 @@ def first_cursors(runs: DataFrame) -> DataFrame:
 def read_runs(runs: DataFrame, api: Api, connections: int = CONNECTIONS) -> DataFrame:
     """The responses along each run's chain, in `FETCH_SCHEMA`. This turns on filter pushdown in the session.
 
-    Use the result in one query and land that: every action makes the requests anew, and Spark goes on applying the
-    filters that it has once pushed into a loaded source.
+    Every action makes the requests anew, so land the result first. Above all do so before a query that reads it
+    twice, as Spark keeps only one set of pushed filters for a loaded source.
     """
     spark = runs.sparkSession
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     files = _write_cursors(first_cursors(runs), new_folder(spark, "cursors"), connections)
-    return spark.read.load(format=_register(spark, api), schema=FETCH_SCHEMA, cursors=json.dumps(files))
+    responses = spark.read.load(format=_register(spark, api), schema=FETCH_SCHEMA, cursors=json.dumps(files))
+    # A query that pushed no filter of its own would inherit those of the query before.
+    return responses.where(F.col("page") >= 1)
 
 
 def _register(spark: SparkSession, api: Api) -> str:

@@ -68,6 +68,7 @@ def test_filters_on_run_and_page_save_their_requests(spark, tmp_path):
         pages.where((F.col("page") <= 11) & F.col("run_id").isin(1, 2) & (F.col("page") > 1)), "run_id", "page"
     )
     assert noting.requests() == once({1: 11, 2: 3}) == found + once({1: 1, 2: 1})
+    assert pages.count() == 33
 
 
 def test_a_restarted_fetch_requests_no_landed_page_again(spark, tmp_path, monkeypatch):
