@@ -74,7 +74,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_share: float =
 
     Each row is judged on its own and whole, so ids and repeated rows do not matter. A text without a letter, also
     a null one, is rejected with score 0 and nearest ``und``, as is any text if the model knows no language. Of
-    equally near languages the first in order wins. A long text takes about fifty times its size of memory. An empty
+    equally near languages the first in order wins. A long text takes about sixty times its size of memory. An empty
     table gives no rows.
     """
 

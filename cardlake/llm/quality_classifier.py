@@ -61,7 +61,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that the text is good, and the ``attention`` on each of its equal passages.
 
     Each row is scored on its own and whole, so ids and repeated rows do not matter. A null or empty text is one
-    empty passage, and a long one takes about fifty times its size of memory. An empty table gives no rows.
+    empty passage, and a long one takes about sixty times its size of memory. An empty table gives no rows.
     """
 
     def score(texts: list[str]) -> list[tuple]:

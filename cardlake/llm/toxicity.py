@@ -53,7 +53,7 @@ def tag_toxicity(docs: DataFrame, tagger: Tagger, span_threshold: float = 0.5) -
     from 0 and with the end left out, and its highest ``probability``.
 
     Each row is scored on its own and whole, so ids and repeated rows do not matter. A text without words, also
-    a null one, has no spans and scores as one with harmless words. A long text is one chain, and takes about fifty
+    a null one, has no spans and scores as one with harmless words. A long text is one chain, and takes about forty
     times its size of memory. An empty table gives no rows.
     """
 

@@ -29,7 +29,7 @@ _RESULT = ("host", "path", "rule", "verdict", "alias_group", "blocked_by")
 _URL = r"://([^/?#]*+)([^?#]*+)\??([^#]*+)"
 
 # What makes no difference to the page that a URL leads to.
-_HOST_DECORATION = r"\A(?:[^@]*+@)?(?:(?:www|m)\.)?|\.?(?::80|:443)?\z"
+_HOST_DECORATION = r"\A(?:[^@]*+@)?(?:(?:www|m)\.(?=[^.]++\.[^:]))?|\.?(?::80|:443)?\z"
 _PATH_DECORATION = r"/(?:index\.(?:html?|php))?\z"
 _TRACKING_PARAMETER = r"&(?:utm_[a-z]++|gclid|fbclid)=[^&]*+"
 

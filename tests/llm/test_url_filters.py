@@ -78,6 +78,7 @@ def test_conventional_spellings_share_an_address(spark):
         "a.test/x": ["http://a.test/x", "https://WWW.a.test:443/x/#top", "http://m.a.test./x/index.html?utm_source=f"],
         "a.test/x?p=2": ["http://a.test/x?p=2", "http://me@a.test/x/?utm_medium=m&p=2&gclid=1"],
         "a.test/X": ["http://a.test/X?"],
+        "m.test": ["http://m.test", "http://www.m.test./"],
         None: [None, "", "a.test/x", "file:///x"],
     }
     urls = columns(spark, url=[url for own in spellings.values() for url in own])
