@@ -4,7 +4,7 @@ import argparse
 import json
 import os
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from cardlake.storage.housekeeping import unneeded_files
 from cardlake.storage.lake import Lake
 from cardlake.storage.layers import FinalLayer, RawArchive
 from cardlake.storage.versioned import FORMAT_OPTIONS
-from cardlake.streaming import fetching
+from cardlake.streaming import fetching, stalls
 
 # Environment variables for the database login, which should not show in a process list.
 _LOGIN = {"user": "CARDLAKE_DB_USER", "password": "CARDLAKE_DB_PASSWORD"}
@@ -36,6 +36,7 @@ _OPTIONS = {
     "--responses": dict(required=True, help="Parquet table of responses; with --live, the folder to land them in"),
     "--landing": dict(required=True, help="folder in which the answers land"),
     "--recorded": dict(help="Parquet table of responses to ask in the place of the live API"),
+    "--timeout": dict(type=float, default=stalls.TIMEOUT.total_seconds(), help="seconds that a page may take"),
     "--live": dict(action="store_true", help="fetch the runs from the API first"),
     "--by-number": dict(action="store_true", help="with --live, fetch a run's pages in parallel by their numbers"),
     "--connections": dict(type=int, default=http.CONNECTIONS, help="most connections open at once"),
@@ -84,6 +85,14 @@ def run_fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     fetching.fetch_feeds(runs, api, log, args.page_cap, connections=args.connections)
 
 
+def run_watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read the files that have arrived in the folders of runs and responses, and store which runs have stalled."""
+    folders = {"fetch_runs": args.runs, "api_responses": args.responses}
+    streams = (spark.readStream.schema(SCHEMAS[table]).parquet(folder) for table, folder in folders.items())
+    watch = stalls.StallWatch.at(spark, args.root)
+    stalls.start_watching(*streams, watch, timedelta(seconds=args.timeout)).awaitTermination()
+
+
 def run_import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take raw snapshots from YYYY/MM/DD folders into the archive."""
     pages = calendar_folders.read_pages(spark, args.source, args.feed)
@@ -187,6 +196,7 @@ _COMMANDS = {
     "daily": (run_daily, ["--lake", "--table", "--format", *_FETCHING]),
     "extract": (run_extract, ["--raw", *_FETCHING]),
     "fetch": (run_fetch, ["--runs", "--landing", "--recorded", "--page-cap", "--connections"]),
+    "watch": (run_watch, ["--runs", "--responses", "--root", "--timeout"]),
     "import": (run_import, ["--source", "--feed", "--raw"]),
     "register": (run_register, ["--raw", "--catalog", "--columnar", "--day"]),
     "clean": (run_clean, ["--raw", "--final", "--format", "--day"]),

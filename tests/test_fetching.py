@@ -8,9 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cardlake import cli
+from cardlake.plans.ingest.extract import extract
+from cardlake.plans.ingest.typed import TypedRawTable
 from cardlake.sources import http, recorded
 from cardlake.sources.paged_runs import Steps, read_runs
 from cardlake.sources.recorded import recorded_api
+from cardlake.storage.layers import RawArchive
 from cardlake.streaming.fetching import fetch_feeds, fetch_log, landed_requests
 from cardlake.streaming.stalls import StallWatch, pass_time, start_watching
 from tests.support import (
@@ -138,3 +142,21 @@ def test_stalls_do_not_depend_on_arrival_order_or_stops(spark, sample_dir, tmp_p
     watched.deliver([], responses[550:])
     pass_time(watched.watch)
     assert rows(watched.watch.runs()) == rows(stated(sample_dir, "stream_stalled_runs"))
+
+
+def test_the_commands_fetch_watch_and_infer(spark, tmp_path):
+    watched = Watched(spark, tmp_path)
+    watched.runs.deliver([run(1), run(2, "b"), run(3, "c")])
+    watched.responses.deliver(chain(1, 3) + chain(2, 2)[:1] + chain(3, 1))
+
+    def command(line):
+        cli.main(line.replace("@", f"{tmp_path}/").split())
+
+    command("fetch --runs @fetch_runs.parquet --recorded @api_responses.parquet --landing @fetched --connections 2")
+    archive = RawArchive(spark, f"{tmp_path}/raw")
+    extract(archive, spark.read.parquet(str(watched.runs.folder)), fetch_log(spark, f"{tmp_path}/fetched").read())
+    assert rows(archive.read(), "run_id", "page_id") == once({1: 3, 3: 1})
+    command("watch --runs @fetch_runs.parquet --responses @api_responses.parquet --root @watch")
+    assert rows(watched.watch.runs().where("is_stalled"), "run_id", "awaited_url") == {(2, url(2)): 1}
+    command("infer --responses @api_responses.parquet --root @typed")
+    assert TypedRawTable(spark, f"{tmp_path}/typed").pages().count() == 5
