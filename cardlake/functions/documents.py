@@ -9,8 +9,11 @@ from cardlake.cards import JSON_KEYS, card_type
 PAGE_TYPE = f"struct<cards:array<{card_type(JSON_KEYS)}>>"
 CARDS_TYPE = f"array<{card_type()}>"
 
-# The kinds of JSON values, as the bits of a set. A long is written without fraction or exponent.
-KINDS = {"struct": 1, "array": 2, "string": 4, "boolean": 8, "long": 16, "double": 32}
+# The kinds of JSON values, as the bits of a set. A whole number is a long, or beyond 64 bits a decimal.
+KINDS = {"struct": 1, "array": 2, "string": 4, "boolean": 8, "long": 16, "double": 32, "decimal": 64}
+
+# The kinds of numbers. Each has room for those before it.
+NUMBERS = ("long", "decimal", "double")
 
 # Options that lift the limits of Spark's JSON reader. Its limit on keys cannot be lifted, nor those of a variant.
 NO_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
@@ -52,8 +55,8 @@ def elements(value: Column | str, path: str = "$") -> Column:
 def scalar_kind(value: Column | str) -> Column:
     """Which of the `KINDS` a variant is that is no object or array, or else 'null'."""
     named = {"STRING": "string", "BIGINT": "long", "BOOLEAN": "boolean", "VOID": "null"}
-    # A whole number beyond 64 bits is a decimal, but so is 2.0, whose type has fewer digits.
-    named |= {f"DECIMAL({digits},0)": "long" for digits in range(19, 39)}
+    # To a variant 2.0 is a decimal too, but one of fewer digits.
+    named |= {f"DECIMAL({digits},0)": "decimal" for digits in range(19, 39)}
     kinds = F.expr(f"map({', '.join(f'{name!r}, {kind!r}' for name, kind in named.items())})")
     return F.coalesce(F.try_element_at(kinds, F.schema_of_variant(value)), F.lit("double"))
 

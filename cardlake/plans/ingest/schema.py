@@ -1,6 +1,7 @@
 """The schema that the feed really has, and how it drifts."""
 
 from collections.abc import Callable
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,17 @@ from cardlake.sources.tables import InputTables
 
 
 def infer_schema(responses: DataFrame) -> DataFrame:
-    """The `path_types` of the good JSON objects. Paths join keys with '.' and add '[]' for elements."""
+    """The `path_types` of the good JSON objects. Paths join keys with '.' and add '[]' for elements.
+
+    A whole number counts as 'long' whatever its size.
+    """
 
     def extended(key: Column) -> Column:
         return F.when(key.isNull(), F.concat("path", F.lit("[]"))).otherwise(F.concat_ws(".", "path", key))
 
     objects = responses.where(F.col("body").rlike(r"\A\s*\{")).select(*RESPONSE_KEY, "status", "body")
     found = path_types(good_documents(objects.dropDuplicates(RESPONSE_KEY)), F.lit(None).cast("string"), extended)
-    return found.where(F.col("path").isNotNull())
+    return found.where(F.col("path").isNotNull()).replace("decimal", "long", "data_type")
 
 
 def path_types(pages: DataFrame, root: Column, extended: Callable[[Column], Column]) -> DataFrame:
@@ -30,7 +34,8 @@ def path_types(pages: DataFrame, root: Column, extended: Callable[[Column], Colu
     """
     kinds, unopened = documents.KINDS, F.col("kind").isNull().alias("unopened")
     bit = F.coalesce(*(F.when(F.col("kind") == kind, bit) for kind, bit in kinds.items()))
-    merges = {bit: kind for kind, bit in kinds.items()} | {kinds["long"] | kinds["double"]: "double"}
+    mixes = [[kind] for kind in kinds] + [mix for size in (2, 3) for mix in combinations(documents.NUMBERS, size)]
+    merges = {sum(kinds[kind] for kind in mix): mix[-1] for mix in mixes}
     merged = F.coalesce(*(F.when(F.bit_or("kinds") == bits, kind) for bits, kind in merges.items()), F.lit("string"))
 
     def summarise(nodes: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     AtomicType,
     BooleanType,
     DataType,
+    DecimalType,
     DoubleType,
     LongType,
     StringType,
@@ -34,7 +35,7 @@ MOST_PATHS = 2000
 # What lies deeper than this is stored as JSON text.
 MOST_DEPTH = 32
 
-_SCALARS = {"boolean": BooleanType(), "long": LongType(), "double": DoubleType()}
+_SCALARS = {"boolean": BooleanType(), "long": LongType(), "decimal": DecimalType(38), "double": DoubleType()}
 _HEADER = "run_id bigint, url string, fetched_at timestamp_ntz, status int, body string, reason string, set_aside int"
 
 

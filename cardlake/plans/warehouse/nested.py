@@ -157,7 +157,7 @@ def _table_rows(pages: DataFrame) -> DataFrame:
         return changed | {"field": field}
 
     def summarise(nodes: DataFrame) -> DataFrame:
-        kind = F.when(F.col("kind").isin("long", "double"), "number").otherwise(F.col("kind"))
+        kind = F.when(F.col("kind").isin(*documents.NUMBERS), "number").otherwise(F.col("kind"))
         entries = (
             F.collect_list(F.when(kind == own, F.struct(name, F.col("scalar").cast(typed)))).alias(own)
             for own, typed in _TYPES.items()

@@ -47,8 +47,9 @@ def test_every_field_gets_a_type_and_a_rerun_replaces_them_all(spark, tmp_path):
     }
     assert "Python" not in plan(found)
 
-    table.load(pages(spark, {"other": 1.0}))
-    assert table.pages().schema["page"].dataType.simpleString() == "struct<other:double>"
+    table.load(pages(spark, {"other": 1.0, "serials": [1, 10**25]}))
+    assert table.pages().schema["page"].dataType.simpleString() == "struct<other:double,serials:array<decimal(38,0)>>"
+    assert table.pages().first().page.serials == [1, 10**25]
     assert (table.pages().count(), table.set_aside().count(), undeclared_fields(table.pages()).count()) == (1, 0, 0)
 
 
