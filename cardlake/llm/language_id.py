@@ -136,10 +136,14 @@ def _sample(known: DataFrame, most: int, most_languages: int) -> DataFrame:
     They are chosen on rows without texts, down to which copy to take, and only then fetched.
     """
     hashed = known.withColumn("draw", F.xxhash64("text"))
-    distinct = hashed.groupBy("lang", "draw").agg(F.min("copy").alias("copy"))
-    drawn = stored(top_per_group(distinct, ["lang"], ["draw"], most), "language-sample")
-    if drawn.select("lang").distinct().count() > most_languages:
+    distinct = stored(hashed.groupBy("lang", "draw").agg(F.min("copy").alias("copy")), "text-hashes")
+    sizes = distinct.groupBy("lang").count()
+    if sizes.count() > most_languages:
         raise ValueError(f"There are more than {most_languages} languages. Ask for fewer centroids.")
+    # Distinct hashes lie evenly, so only about twice as many as are wanted have to be ranked, however many there are.
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    lowest = distinct.join(F.broadcast(sizes), "lang").where(expected_rank < 2 * most + 50).drop("count")
+    drawn = top_per_group(lowest, ["lang"], ["draw"], most)
     return hashed.join(F.broadcast(drawn), drawn.columns).select("lang", "text").distinct()
 
 
