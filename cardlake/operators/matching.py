@@ -8,14 +8,14 @@ A pattern of wildcards alone asks only for a least length. It is filed under tha
 looks up every length that it reaches.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.patterns import fits, literal_runs, plain_text, to_regex
-from cardlake.operators.joins import Facts, lookup, spread
+from cardlake.operators.joins import Facts, lookup, measured, spread
 from cardlake.operators.ranking import top_per_group
 from cardlake.scratch import checkpoint
 
@@ -65,16 +65,41 @@ def match(patterns: DataFrame, names: DataFrame, searched: str = "name") -> Data
     return meet(filed(patterns), postings(names, searched)).select(*patterns.columns, *names.columns)
 
 
+def match_merged(patterns: DataFrame, names: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Like `match`, for callers that only add up what a pattern finds. The result has no ``name``.
+
+    ``merge`` makes one row of all that share a ``name``. A pattern of wildcards alone meets one such row for each
+    length, in the place of all names.
+    """
+    names = spread(names, "name")
+    histogram = merge(names.withColumn("name", _blanked("name"))).withColumnRenamed("name", "lowered")
+    lowered = names.withColumn("lowered", F.lower("name")).drop("name")
+    return meet(filed(patterns), _by_gram(lowered).unionByName(_by_length(histogram)))
+
+
 def match_totals(patterns: DataFrame, names: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """For each distinct ``pattern`` that has a match, the sums of ``amounts`` over the rows whose ``name`` fits it.
 
     Patterns of wildcards alone meet no names, but the histogram of their lengths.
     """
     sums = [F.sum(amount).alias(amount) for amount in amounts]
-    lowered = spread(names, "name").select(F.lower("name").alias("lowered"), *amounts)
-    histogram = lowered.groupBy(F.repeat(F.lit("x"), F.length("lowered")).alias("lowered")).agg(*sums)
-    posted = _by_gram(lowered).unionByName(_by_length(histogram))
-    return meet(filed(patterns.select("pattern").distinct()), posted).groupBy("pattern").agg(*sums)
+    distinct, counted = patterns.select("pattern").distinct(), names.select("name", *amounts)
+    return match_merged(distinct, counted, lambda rows: rows.groupBy("name").agg(*sums)).groupBy("pattern").agg(*sums)
+
+
+def name_totals(patterns: DataFrame, names: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """For each of the distinct ``names``, the sums of ``amounts`` over the ``patterns`` that it fits; null without any.
+
+    Patterns of wildcards alone are summed once for each length, and a name only looks up the sums of its own.
+    """
+    sums = [F.sum(amount).alias(amount) for amount in amounts]
+    asked = measured(filed(patterns))
+    lowered = checkpoint(spread(names, "name").select("name", F.lower("name").alias("lowered")))
+    lengths = lowered.select(_blanked("name").alias("lowered")).distinct()
+    by_length = meet(asked, _by_length(lengths)).groupBy("lowered").agg(*sums)
+    wild = lookup(lowered.withColumn("lowered", _blanked("name")), by_length, "lowered", "left")
+    found = meet(asked, _by_gram(lowered)).select("name", *amounts).union(wild.select("name", *amounts))
+    return found.groupBy("name").agg(*sums)
 
 
 def filed(patterns: DataFrame) -> DataFrame:
@@ -140,6 +165,11 @@ def _by_length(names: DataFrame) -> DataFrame:
     return reached.withColumn("key", _length_key(F.col("key")))
 
 
+def _blanked(name: str) -> Column:
+    """A text that stands for all names which have the length of this one in lower case."""
+    return F.repeat(F.lit("x"), F.length(F.lower(name)))
+
+
 def _length_key(length: Column) -> Column:
     """A key that no gram can be, since grams are in lower case."""
     return F.concat(F.lit("L"), length.cast("string"))

@@ -7,9 +7,9 @@ from cardlake.cards import ANSWER_SIZE
 from cardlake.functions.patterns import literal_pattern
 from cardlake.functions.text import fold_accents
 from cardlake.operators.edits import segments_for, within_two_edits
-from cardlake.operators.matching import match
+from cardlake.operators.matching import NameRanges, match
 from cardlake.operators.ranking import top_per_group
-from cardlake.plans.search.replay import name_counts
+from cardlake.plans.search.replay import name_counts, shown_names
 from cardlake.plans.search.terms import term_counts
 from cardlake.scratch import checkpoint, checkpoint_measured
 from cardlake.sources.tables import InputTables
@@ -41,8 +41,9 @@ def spelling_suggestions(requests: DataFrame, cards: DataFrame) -> DataFrame:
     terms = checkpoint(term_counts(requests, lower_case=True))
     names = name_counts(cards).where(F.col("name") != "").withColumn("spelling", F.lower("name"))
     names, name_count = checkpoint_measured(names, F.count("*"))
-    found = match(terms.select("term", literal_pattern("term").alias("pattern")), names.select("name"))
-    unanswered = checkpoint(terms.join(found.select("term").distinct(), "term", "left_anti"))
+    asked = terms.withColumn("pattern", literal_pattern("term"))
+    found = shown_names(asked.select("pattern").distinct(), NameRanges(names.drop("spelling")), size=1)
+    unanswered = checkpoint(asked.join(found, "pattern", "left_anti").drop("pattern"))
 
     near = within_two_edits(unanswered.select("term"), "term", names, "spelling", segments_for(name_count))
     nearest = near.groupBy("term").agg(F.min(F.struct("distance", -F.col("row_count"), "name")).alias("nearest"))

@@ -13,7 +13,7 @@ from cardlake.cards import ANSWER_SIZE, SERVING_COLUMNS
 from cardlake.functions import dates
 from cardlake.functions.patterns import fits, plain_text, term_pattern, to_regex
 from cardlake.operators.joins import lookup, measured, spread
-from cardlake.operators.matching import NameRanges, filed, match, match_totals, meet
+from cardlake.operators.matching import NameRanges, filed, match_merged, match_totals, meet, name_totals
 from cardlake.operators.ranking import top_per_group
 from cardlake.plans.search.browser import alphabetical
 from cardlake.plans.search.terms import searches, term_counts
@@ -80,9 +80,7 @@ def demand(requests: DataFrame, cards: DataFrame) -> DataFrame:
     terms, names = _terms(requests, lower_case=True), name_counts(cards).select("name")
     by_pattern = terms.groupBy("pattern")
     patterns = by_pattern.agg(F.sum("request_count").alias("request_count"), F.count("*").alias("term_count"))
-    # With a row without a pattern for every name, those that nothing finds come out with zeros.
-    pairs = match(patterns, names).unionByName(names, allowMissingColumns=True)
-    found = pairs.groupBy("name").agg(*(F.sum(count).alias(count) for count in ("request_count", "term_count")))
+    found = name_totals(patterns, names, ["request_count", "term_count"])
     # A term with a backslash may not find the name that it spells.
     literal = terms.where(fits(F.col("term"), plain_text("pattern"), to_regex("pattern")))
     exact = literal.select("term", F.col("request_count").alias("exact_requests"))
@@ -102,9 +100,10 @@ def replay_on_snapshots(requests: DataFrame, final: DataFrame) -> DataFrame:
     # A pattern meets a name once, however many days they share; the calendar bounds both lists.
     asked_days = F.sort_array(F.collect_set("snapshot_date"))
     patterns = asked.dropna(subset="snapshot_date").groupBy("pattern").agg(asked_days.alias("days"))
-    rows_by_day = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "count")))
-    names = final.groupBy("name", "snapshot_date").count().groupBy("name").agg(rows_by_day.alias("rows"))
-    pairs = match(patterns, names).select("pattern", "rows", F.explode("days").alias("snapshot_date"))
+    names = _rows_by_day(final.select("name", "snapshot_date", F.lit(1).alias("count")))
+    day_counts = F.explode("rows").alias("snapshot_date", "count")
+    met = match_merged(patterns, names, lambda alike: _rows_by_day(alike.select("name", day_counts)))
+    pairs = met.select("pattern", "rows", F.explode("days").alias("snapshot_date"))
     that_day = F.col("rows")[F.col("snapshot_date")]
     found = pairs.groupBy("pattern", "snapshot_date").agg(F.sum(that_day).alias("match_rows"))
 
@@ -124,6 +123,13 @@ def search_impact(requests: DataFrame, old: DataFrame, new: DataFrame) -> DataFr
     return lookup(terms, changed, "pattern").drop("pattern")
 
 
+def _rows_by_day(counts: DataFrame) -> DataFrame:
+    """Each ``name`` with ``rows``, a map from each ``snapshot_date`` to the sum of its ``count``."""
+    summed = counts.groupBy("name", "snapshot_date").agg(F.sum("count").alias("count"))
+    rows = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "count")))
+    return summed.groupBy("name").agg(rows.alias("rows"))
+
+
 def _terms(requests: DataFrame, lower_case: bool) -> DataFrame:
     return checkpoint(term_counts(requests, lower_case).withColumn("pattern", term_pattern("term")))
 

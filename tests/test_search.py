@@ -1,6 +1,7 @@
 """Searches whose result is open or that SQL cannot state, against brute force."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,30 @@ def test_all_spellings_of_a_wildcard_meet_only_the_histogram_of_lengths(spark, p
     assert pairs == [2]
 
 
+def test_wildcards_on_a_past_snapshot_meet_only_the_histogram_of_lengths(spark, pairs):
+    log = frame(spark, "search_requests", [request(at, term) for at, term in enumerate(["%", "__", "_" * 38])])
+    days = F.explode(F.lit([date(2020, 1, 1), date(2020, 1, 2), date(2020, 1, 2)]))
+    replayed = replay.replay_on_snapshots(log, numbered_cards(spark, 5000).withColumn("snapshot_date", days))
+    assert rows(replayed, "request_id", "match_rows") == {(0, 10_000): 1, (1, 10_000): 1, (2, 0): 1}
+    assert pairs == [2]
+
+
+def test_the_demand_of_wildcards_is_summed_once_for_each_length(spark, pairs):
+    # In lower case the last name has two code points.
+    cards = numbered_cards(spark, 5000).union(frame(spark, "served_cards", [{"name": ""}, {"name": "İ"}]))
+    typed = ["%", "%", "%%", *("_" * length for length in range(1, 41))]
+    log = frame(spark, "search_requests", [request(at, term) for at, term in enumerate(typed)])
+    assert rows(replay.demand(log, cards), "request_count", "term_count") == {(40, 39): 5000, (3, 2): 1, (5, 4): 1}
+    assert sum(pairs) == 38 + 1 + 3
+
+
+def test_a_term_that_needs_no_suggestion_meets_only_the_first_names(spark, pairs):
+    cards = numbered_cards(spark, 3000).union(frame(spark, "served_cards", [{"name": "Zebra"}]))
+    log = frame(spark, "search_requests", [request(at, term) for at, term in enumerate(["a", "zeb", "zebar"])])
+    assert rows(literal.spelling_suggestions(log, cards), "term", "suggestion") == {("zebar", "Zebra"): 1}
+    assert sum(pairs) < 1000
+
+
 def test_a_rare_term_reads_only_the_files_that_may_have_it(spark, odd_dir, tmp_path, many_files):
     serving = ServingTable(spark, str(tmp_path / "it's served"), unique_name("cards"), key=["name"])
     serving.adopt(InputTables(spark, odd_dir).served_cards().union(numbered_cards(spark, 2000)))
