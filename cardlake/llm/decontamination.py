@@ -90,7 +90,7 @@ def _words() -> Column:
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each distinct ``phrase`` to look for, with its ``length``, ``item_ids``, ``guarantee`` and ``fingerprint``.
+    """Each ``phrase`` to look for, once for each ``item_id``, with its ``length``, ``guarantee`` and ``fingerprint``.
 
     A short item needs a smaller guarantee, and each guarantee costs a scan of the documents. So they go down
     by halves, and a phrase has the fingerprint of as many of its first words as its guarantee covers.
@@ -98,7 +98,6 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - (window - 1), F.lit(1))))
     cut = items.withColumn("start", starts).select("item_id", F.slice("words", "start", window).alias("words"))
-    distinct = cut.groupBy("words").agg(F.collect_set("item_id").alias("item_ids"))
 
     def chosen(guarantee: int) -> Column:
         winnowing = _Winnowing(guarantee)
@@ -108,8 +107,8 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
     choice = F.coalesce(*(chosen(window >> halvings) for halvings in range(window.bit_length())))
     phrase = F.array_join("words", " ").alias("phrase")
-    described = distinct.select(phrase, F.size("words").alias("length"), "item_ids", choice.alias("choice"))
-    return described.select("phrase", "length", "item_ids", "choice.*")
+    described = cut.distinct().select(phrase, F.size("words").alias("length"), "item_id", choice.alias("choice"))
+    return described.select("phrase", "length", "item_id", "choice.*")
 
 
 def _scan(docs: DataFrame, windows: DataFrame, winnowing: _Winnowing, window: int) -> DataFrame:
@@ -156,7 +155,11 @@ def _bit() -> Column:
 
 
 def _shared_spans(candidates: DataFrame, windows: DataFrame) -> DataFrame:
-    """Join the fingerprints, extend each hit to the windows that it stands for, and merge those that match."""
+    """Join the fingerprints, extend each hit to the windows that it stands for, and merge those that match.
+
+    Very many items may share a phrase, such as their instruction. They stay separate rows, which meet a document
+    once however often it repeats the phrase.
+    """
     key = ["guarantee", "fingerprint"]
     hits = lookup(candidates, windows.select(*key, "length").distinct(), key)
     shifted = hits.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
@@ -165,10 +168,10 @@ def _shared_spans(candidates: DataFrame, windows: DataFrame) -> DataFrame:
         F.struct((F.col("start") + F.col("shift")).alias("start"), "length").alias("span"),
         F.array_join(F.slice("context", F.col("shift") + 1, "length"), " ").alias("phrase"),
     )
-    matched = lookup(extended, windows.select("phrase", "item_ids"), "phrase")
-    gathered = matched.groupBy("document").agg(
-        F.array_distinct(run_positions(F.collect_set("span"))).alias("positions"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-    )
+    matched = stored(lookup(extended, windows.select("phrase").distinct(), "phrase", "left_semi"), "occurrences")
+    positions = F.array_distinct(run_positions(F.collect_set("span"))).alias("positions")
+    owners = lookup(matched.select("document", "phrase").distinct(), windows.select("phrase", "item_id"), "phrase")
+    items = owners.groupBy("document").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    gathered = matched.groupBy("document").agg(positions).join(items.hint("merge"), "document")
     spans = runs(F.col("positions")).alias("spans")
     return gathered.select("document", F.size("positions").alias("n_hit"), spans, "item_ids")

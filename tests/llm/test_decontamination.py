@@ -65,6 +65,15 @@ def test_every_span_of_ten_words_is_found_and_none_of_nine(spark):
     assert not re.search("Python|Arrow", plan(found))
 
 
+def test_an_instruction_that_all_items_share(spark, as_if_large):
+    instruction = " ".join(f"w{n}" for n in range(11))
+    items = [(n, f"{instruction} q{n}") for n in range(2000)]
+    docs = [(1, f"{instruction} " * 500), (2, f"{instruction[6:]} q7"), (3, instruction[6:])]
+    docs += [(n, f"d{n} {instruction}") for n in range(10, 30)]
+    found = find_contamination(documents(spark, docs), benchmark(spark, items))
+    assert summary(found) == brute_force(docs, items, 10)
+
+
 def test_odd_rows(spark):
     items = [(1, prose(6, 30)), (1, prose(6, 30)), (None, prose(8, 12)), (2, None), (3, "?"), (4, prose(119, 1000))]
     items += [(5, "École i̇stanbul"), (6, "École İSTANBUL")]
