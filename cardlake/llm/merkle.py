@@ -20,6 +20,7 @@ from cardlake.llm.frames import number_within, packed, stored
 FANOUT = 8
 
 _RUNS_PER_WINDOW = 8
+_DIGEST_LENGTH = 64
 _RESULT = ("leaf", "position", "subroot", "root", "proof")
 _PROOF = "array<struct<before:string,after:string>>"
 
@@ -81,9 +82,13 @@ def audit(docs: DataFrame, manifest: DataFrame, root: str, columns: Sequence[str
     That is 'forged' if an entry's proof does not lead to the root, 'missing' if rows are gone, 'added' if there are
     rows without an entry, 'changed' if both, and otherwise 'intact'. Repeated rows are counted, null is a key like
     any other, and only keys and digests are shuffled.
+
+    Changing the manifest along with the copy hides nothing. A repeated entry counts once. If entries are gone, their
+    keys cannot be known, and one further row says 'unlisted' under a null key.
     """
     is_forged = ~fold_proof(F.col("leaf"), F.col("proof")).eqNullSafe(root)
-    listed = manifest.select(F.col(key).alias("key"), "leaf", F.lit(-1).alias("surplus"), is_forged.alias("forged"))
+    entries = manifest.select(F.col(key).alias("key"), "leaf", _path(), is_forged.alias("forged")).distinct()
+    listed = entries.select("key", "leaf", F.lit(-1).alias("surplus"), "forged")
     found = docs.select(key, leaf_digest(*columns), F.lit(1), F.lit(False))
     by_leaf = listed.union(found).groupBy("key", "leaf")
     balances = by_leaf.agg(F.sum("surplus").alias("surplus"), F.max("forged").alias("forged"))
@@ -95,7 +100,32 @@ def audit(docs: DataFrame, manifest: DataFrame, root: str, columns: Sequence[str
         .when(has_fewer, "missing")
         .otherwise("intact")
     )
-    return balances.groupBy(F.col("key").alias(key)).agg(status.alias("status"))
+    statuses = balances.groupBy(F.col("key").alias(key)).agg(status.alias("status"))
+    lacks_all = root is not None and manifest.isEmpty()
+    gaps = docs.sparkSession.range(1) if lacks_all else unlisted_subtrees(manifest)
+    return statuses.union(gaps.limit(1).select(F.lit(None), F.lit("unlisted")))
+
+
+def unlisted_subtrees(manifest: DataFrame) -> DataFrame:
+    """The nodes that proofs name as siblings, but beneath which ``manifest`` has no entry. A whole one has none.
+
+    The ``path`` of a node has its ancestors' slots and its own, from the root down.
+    """
+    steps = manifest.select(_path(), F.posexplode(F.reverse("proof")).alias("depth", "step"))
+    runs = steps.groupBy(F.slice("path", 1, F.col("depth")).alias("parent")).agg(
+        F.max(_count_digests(F.concat("step.before", "step.after"))).alias("last_slot"),
+        F.collect_set(F.col("path")[F.col("depth")]).alias("listed"),
+    )
+    empty = runs.withColumn("slot", F.explode(F.array_except(F.sequence(F.lit(0), "last_slot"), "listed")))
+    return empty.select(F.array_append("parent", F.col("slot")).alias("path"))
+
+
+def _path() -> Column:
+    return F.transform(F.reverse("proof"), lambda step: _count_digests(step["before"])).alias("path")
+
+
+def _count_digests(digests: Column) -> Column:
+    return (F.length(digests) / _DIGEST_LENGTH).cast("int")
 
 
 def _digest(*parts: Column | str) -> Column:

@@ -7,7 +7,7 @@ from itertools import batched, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.llm.merkle import audit, build_manifest, fold_proof
+from cardlake.llm.merkle import audit, build_manifest, fold_proof, unlisted_subtrees
 from cardlake.llm.queries import LEAF_COLUMNS, tamper_check
 from tests.llm.support import documents, listed, odd_documents, table, write_corpus
 from tests.support import plan, read_rows, rows
@@ -95,6 +95,22 @@ def test_an_audit_tells_what_became_of_each_key(spark):
     assert found == dict.fromkeys([*range(20), None], "intact") | damage
 
 
+def test_an_audit_sees_through_a_manifest_that_was_changed_along_with_the_copy(spark):
+    docs = documents(spark, [(n, f"text {n}", "a" if n < 20 else "b") for n in range(22)])
+    manifest = build_manifest(docs, LEAF_COLUMNS)
+    [(root,)] = rows(manifest, "root")
+
+    def findings(change):
+        return rows(audit(change(docs), change(manifest), root, LEAF_COLUMNS).where("status != 'intact'"))
+
+    assert findings(lambda both: both.where("doc_id != 3")) == {(None, "unlisted"): 1}
+    assert findings(lambda both: both.limit(0)) == {(None, "unlisted"): 1}
+    assert findings(lambda both: both.union(both.where("doc_id = 3"))) == {(3, "added"): 1}
+    assert not findings(lambda both: both)
+    thinned = manifest.where("doc_id != 3 AND doc_id NOT BETWEEN 8 AND 15 AND lang != 'b'")
+    assert sorted(row["path"] for row in listed(unlisted_subtrees(thinned))) == [[0, 0, 3], [0, 1], [1]]
+
+
 def test_the_report_catches_exactly_the_texts_that_tampering_changes(spark, sample_dir, tmp_path):
     docs = read_rows(sample_dir, "documents")
     docs += table("documents", [(-n, [None, "", "é É", "É A"][n % 4]) for n in range(1, 40)]).to_pylist()
