@@ -153,9 +153,9 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard of eight and its slot there, and the shard that it would have among nine."""
     data = text_or_empty().cast("binary")
     size, checksum = (F.length(data).cast("bigint") + 1).alias("size"), F.crc32(data).alias("text_crc32")
-    sharded = sharding.assign_shards(read_table(spark, data_dir, "documents").select("doc_id", size, checksum), SHARDS)
-    grown = sharding.jump_shard(F.col("doc_id"), SHARDS + 1).alias("grown_shard")
-    return sharded.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown)
+    entries = read_table(spark, data_dir, "documents").select("doc_id", size, checksum)
+    sharded = sharding.growth_manifest(entries, SHARDS, SHARDS + 1)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

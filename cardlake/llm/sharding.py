@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.frames import hash_block, number_within, packed, row_hash, running_total
+from cardlake.llm.frames import hash_block, number_within, packed, row_hash, running_total, stored
 
 # The multiplier of the paper's 64-bit linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -24,7 +24,8 @@ def jump_shard(key: Column, shards: int) -> Column:
     def shard_of(hashes: pa.Array) -> pa.Array:
         return pa.array(jump_hash(hashes.to_numpy().view(np.uint64), shards))
 
-    return F.arrow_udf(shard_of, "int")(F.xxhash64(key.cast("string")))
+    # A join on a column that may be null adds a filter, for which Spark would run the function a second time.
+    return F.coalesce(F.arrow_udf(shard_of, "int")(F.xxhash64(key.cast("string"))), F.lit(0))
 
 
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", order: str | None = None) -> DataFrame:
@@ -35,14 +36,19 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", order: str
     Texts are not looked at. Every row gets a slot of its own, also a repeated one or one with nulls, and an
     empty table gives no rows.
     """
-    draw = F.xxhash64(F.lit("slot"), F.col("doc_id").cast("string"))
-    rows = packed(docs.drop(*{"shard", "slot"} - {key, order}), shard=jump_shard(F.col(key), shards), draw=draw)
-    if order is None:
-        block = hash_block(docs.sparkSession, F.col("draw"))
-        numbered = running_total(rows, "shard", block, ["draw", row_hash(rows)], F.lit(1), "slot")
-    else:
-        numbered = number_within(rows, "shard", [F.col("row")[order], "draw", row_hash(rows)], "slot")
-    return numbered.select("row.*", "shard", "slot")
+    rows = packed(docs.drop(*{"shard", "slot"} - {key, order}), shard=jump_shard(F.col(key), shards))
+    return _numbered(rows, order).select("row.*", "shard", "slot")
+
+
+def growth_manifest(entries: DataFrame, shards: int, grown_shards: int, key: str = "doc_id") -> DataFrame:
+    """Like `assign_shards`, and also add ``grown_shard``, the shard that a row would have among ``grown_shards``.
+
+    Both shards are computed in one pass and stored, so ``entries`` should describe documents without their texts.
+    """
+    shard, grown = (jump_shard(F.col(key), count) for count in (shards, grown_shards))
+    added = ["shard", "slot", "grown_shard"]
+    placed = stored(packed(entries.drop(*set(added) - {key}), shard=shard, grown_shard=grown), "shards")
+    return _numbered(placed, None).select("row.*", *added)
 
 
 def rows_to_move(docs: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
@@ -67,3 +73,12 @@ def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
         jumping, landing = jumping[landing < shards], landing[landing < shards]
         shard[jumping] = landing
     return shard
+
+
+def _numbered(rows: DataFrame, order: str | None) -> DataFrame:
+    """Add ``slot`` to `packed` rows that have their ``shard``."""
+    drawn = rows.withColumn("draw", F.xxhash64(F.lit("slot"), F.col("row.doc_id").cast("string")))
+    shuffled = ["draw", row_hash(rows)]
+    if order is None:
+        return running_total(drawn, "shard", hash_block(rows.sparkSession, F.col("draw")), shuffled, F.lit(1), "slot")
+    return number_within(drawn, "shard", [F.col("row")[order], *shuffled], "slot")

@@ -8,9 +8,9 @@ import xxhash
 from pyspark.sql import functions as F
 
 from cardlake.llm.queries import shard_manifest
-from cardlake.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
+from cardlake.llm.sharding import assign_shards, growth_manifest, jump_hash, rows_to_move, write_shards
 from tests.llm.support import documents, listed, odd_documents, write_corpus
-from tests.support import rows
+from tests.support import plan, rows
 
 
 def one_at_a_time(key: int, shards: int) -> int:
@@ -77,3 +77,12 @@ def test_the_manifest_against_brute_force(spark, tmp_path):
         expected[doc_id, len(data) + 1, zlib.crc32(data), one_at_a_time(key, 8), one_at_a_time(key, 9)] += 1
     manifest = shard_manifest(spark, write_corpus(tmp_path, documents=docs))
     assert rows(manifest, "doc_id", "size", "text_crc32", "shard", "grown_shard") == expected
+
+
+def test_a_growth_manifest_agrees_with_both_assignments_and_hashes_only_once(spark):
+    docs = documents(spark, [*odd_documents(), *((n, "text") for n in range(10, 200))], clashing=True)
+    manifest = growth_manifest(docs, 8, 9)
+    assert rows(manifest, "doc_id", "shard", "slot") == rows(assign_shards(docs, 8), "doc_id", "shard", "slot")
+    assert rows(manifest, "doc_id", "grown_shard") == rows(assign_shards(docs, 9), "doc_id", "shard")
+    assert "EvalPython" not in plan(manifest)
+    assert growth_manifest(documents(spark, []), 8, 9).isEmpty()
