@@ -1,10 +1,13 @@
 """Small corpora for the tests. All texts are made up: random words from a generated vocabulary."""
 
+import base64
 import random
+import re
 from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.support import small
 
@@ -32,6 +35,13 @@ def prose(seed: int, n_words: int, consonants: str = "bdfgklmnprstvw", vowels: s
     return " ".join(random.Random(seed).choices(vocabulary, weights, k=n_words))
 
 
+def with_rare_long_texts(spark) -> tuple[list[tuple], list[int]]:
+    """21,000 documents of random words, and the ids of the five long ones, which a draw by hash would reach last."""
+    long_ids = [row.id for row in spark.range(21_000).orderBy(F.desc(F.xxhash64("id"))).head(5)]
+    letters = (base64.b64encode(random.Random(n).randbytes(49_152 if n in long_ids else 360)) for n in range(21_000))
+    return [(n, " ".join(re.findall(".{8}", own.decode()))) for n, own in enumerate(letters)], sorted(long_ids)
+
+
 def table(name: str, rows: list[tuple]) -> pa.Table:
     """Columns that a row leaves out at its end are null."""
     return pa.Table.from_pylist([dict(zip(SCHEMAS[name].names, row)) for row in rows], SCHEMAS[name])

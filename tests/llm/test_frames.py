@@ -1,9 +1,10 @@
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardlake.llm.expressions import document_key
-from cardlake.llm.frames import chosen_rows, running_total, stored
+from cardlake.llm.frames import chosen_rows, percentiles, running_total, stored
 from tests.llm.support import documents, listed, odd_documents
 from tests.support import plan, values
 
@@ -20,3 +21,11 @@ def test_running_totals_carry_over_from_block_to_block(spark, as_if_large):
     numbers = spark.range(100).withColumn("parity", F.col("id") % 2)
     summed = running_total(numbers, "parity", F.floor(F.col("id") / 7), ["id"], F.col("id"), "before")
     assert {row["id"]: row["before"] for row in listed(summed)} == {n: sum(range(n % 2, n, 2)) for n in range(100)}
+
+
+def test_percentiles_equal_those_of_one_aggregate(spark):
+    group = F.when(F.col("id") == 0, 9).when(F.col("id") > 10, F.col("id") % 3)
+    value, shares = 1 + F.pmod(F.xxhash64("id"), F.lit(700)) / 9000, [0.0, 0.003, 0.5, 0.997, 1.0]
+    expected = spark.range(2000).where(group.isNotNull()).groupBy(group).agg(F.percentile(value, shares)).collect()
+    found = percentiles(spark.range(2000), group, value, shares)
+    assert found == {own: pytest.approx(listed, rel=1e-12) for own, listed in expected}

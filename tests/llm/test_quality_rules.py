@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from cardlake.llm.model_files import load_model, save_model
 from cardlake.llm.queries import read_table
 from cardlake.llm.quality_rules import WIDE_BANDS, Bands, drop_low_quality, fit_bands, judge_quality
-from tests.llm.support import by_id, documents, labels, listed, odd_documents, prose
-from tests.support import plan, rows, values
+from tests.llm.support import by_id, documents, labels, listed, odd_documents, prose, with_rare_long_texts
+from tests.support import plan, rows, setting, values
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -106,3 +106,22 @@ def test_bands_can_be_stored(spark, fitted, tmp_path):
 def test_few_examples_leave_the_bands_wide(spark):
     known = labels(spark, [(n, 1) for n in range(10)] + [(None, 1), (6, None)])
     assert fit_bands(documents(spark, odd_documents(), clashing=True), known) == WIDE_BANDS
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_every_good_document_counts_once_for_the_bands(spark, broadcast):
+    texts, long_ids = with_rare_long_texts(spark)
+    copies = [(21_000 + n, texts[0][1]) for n in range(500)]
+    known = [(n, 1) for n, _ in texts + copies] + [(30_000, 0)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast):
+        bands = fit_bands(documents(spark, [*texts, *copies, (30_000, prose(1, 80))]), labels(spark, known))
+
+    compress = zstandard.ZstdCompressor(level=3, write_content_size=False).compress
+    ratios = {}
+    for _, text in texts:
+        ratios.setdefault(len(text), []).append(len(compress(text.encode())) / len(text))
+    straying = np.quantile([r for own in ratios.values() for r in np.array(own) / np.median(own)], [0.003, 0.997])
+    limits = dict(zip(bands.n_bytes, zip(bands.lowest, bands.highest)))
+    assert len(ratios[len(texts[long_ids[0]][1])]) == 5
+    for length, own in ratios.items():
+        assert limits[length] == pytest.approx(np.median(own) * straying, rel=1e-12)
