@@ -9,7 +9,16 @@ import pytest
 
 import corpus_pipeline
 from cardlake.llm import queries
-from tests.llm.support import SCHEMAS, by_id, documents, listed, odd_documents, prose, write_corpus
+from tests.llm.support import (
+    SCHEMAS,
+    by_id,
+    documents,
+    listed,
+    odd_documents,
+    prose,
+    with_rare_long_texts,
+    write_corpus,
+)
 from tests.support import read_rows, rows, side_by_side, values
 
 REPORTS = {
@@ -159,3 +168,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert kept[:3] == [[*range(60), 102, 103], [*range(60), 103], [*range(60)]] and kept[3] == kept[4]
     assert list(Counter(n % 3 for n in kept[3])[source] for source in range(3)) == pytest.approx([37.5, 15, 7.5], abs=1)
     assert len(rows(docs, "shard", "slot")) == len(kept[4])
+
+
+def test_the_quality_stage_learns_from_every_labelled_document(spark, tmp_path):
+    texts, long_ids = with_rare_long_texts(spark)
+    folder = write_corpus(tmp_path, documents=texts, labels=[(n, 1, 0) for n, _ in texts])
+    kept = corpus_pipeline.filter_by_quality(spark, queries.read_table(spark, folder, "documents"), folder)
+    assert [n for n in values(kept, "doc_id") if n in long_ids] == long_ids
