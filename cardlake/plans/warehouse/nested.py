@@ -9,6 +9,7 @@ step, so a stopped load leaves no trace in them, and responses that are already
 """
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Callable
@@ -29,6 +30,9 @@ from cardlake.storage.housekeeping import MANIFESTS
 # All tables together get no more columns than this. The links of a table count as one.
 MOST_COLUMNS = 2000
 
+# How much JSON one task opens. Its nodes take over ten times as much, and are to be grouped without spilling.
+TASK_BYTES = 12 << 20
+
 _TYPES = {"string": "string", "number": "double", "boolean": "boolean"}
 _RESPONSE = "run_id bigint, url string"
 _LINKS = {"row_path": "string", "parent_table": "string", "parent_path": "string"}
@@ -71,7 +75,7 @@ class NestedTables:
         """Add the good responses that are not loaded yet."""
         manifest, load = self.manifest(), f"load-{uuid.uuid4().hex}"
         loaded = self._scan([f"{earlier}/responses" for earlier in manifest["loads"]], _RESPONSE)
-        distinct = responses.select(*RESPONSE_KEY, "status", "body").dropDuplicates(RESPONSE_KEY)
+        distinct = _in_small_tasks(responses.select(*RESPONSE_KEY, "status", "body")).dropDuplicates(RESPONSE_KEY)
         rows = _table_rows(good_documents(distinct.join(loaded, RESPONSE_KEY, "left_anti")))
         names, overflows = self._add_columns(manifest["tables"], rows)
 
@@ -131,6 +135,13 @@ class NestedTables:
         return self.spark.read.schema(schema).parquet(*(f"{self._folder.path}/{folder}" for folder in folders))
 
 
+def _in_small_tasks(responses: DataFrame) -> DataFrame:
+    """Deal the responses by their key, which no later step has to do again, with about `TASK_BYTES` for each task."""
+    size = responses.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    tasks = max(responses.sparkSession.sparkContext.defaultParallelism, math.ceil(size / TASK_BYTES))
+    return responses.repartition(tasks, *RESPONSE_KEY)
+
+
 def _table_rows(pages: DataFrame) -> DataFrame:
     """The rows that the cards of ``pages`` make in all tables, each with a map of its values for every kind."""
     cards = F.posexplode_outer(documents.elements("document", "$.cards")).alias("index", "node")
@@ -162,11 +173,19 @@ def _table_rows(pages: DataFrame) -> DataFrame:
             F.collect_list(F.when(kind == own, F.struct(name, F.col("scalar").cast(typed)))).alias(own)
             for own, typed in _TYPES.items()
         )
-        return nodes.groupBy(*row, F.col("kind").isNull().alias("unopened")).agg(*entries)
+        is_open = F.col("kind").isNotNull()
+        grouped = nodes.groupBy(row).agg(
+            *entries,
+            F.collect_set(~is_open).alias("unopened"),
+            (F.bool_and(is_open) & F.bool_or(F.col("field").isNull())).alias("is_whole"),
+        )
+        return grouped.withColumn("unopened", F.explode("unopened"))
 
-    # The fields of one row may lie at depths that different passes reach.
-    values = (F.map_from_entries(F.flatten(F.collect_list(kind))).alias(kind) for kind in _TYPES)
-    return descend(roots, step, summarise).groupBy(row).agg(*values)
+    # The fields of one row may lie at depths that different passes reach. Only such rows are shuffled.
+    pieces = descend(roots, step, summarise)
+    merged = pieces.where("NOT is_whole").groupBy(row).agg(*(F.flatten(F.collect_list(k)).alias(k) for k in _TYPES))
+    rows = pieces.where("is_whole").select(merged.columns).union(merged)
+    return rows.withColumns({kind: F.map_from_entries(kind) for kind in _TYPES})
 
 
 def _entries(kind: str, shape: Callable[[Column, Column], Column]) -> Column:

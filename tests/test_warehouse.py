@@ -1,13 +1,18 @@
 """The loads that keep state between runs: the audited publication, the star schema and the nested tables."""
 
 import json
+import re
 from collections import Counter
 from datetime import timedelta
+from functools import reduce
+from unittest.mock import Mock
 
 import pytest
 
 from cardlake import cli
+from cardlake.operators.responses import good_documents
 from cardlake.plans.publish.audited import Publisher, audit_and_publish, restore
+from cardlake.plans.warehouse import nested
 from cardlake.plans.warehouse.nested import NestedTables
 from cardlake.plans.warehouse.star import Warehouse, load_card_warehouse, load_days
 from cardlake.storage.catalog import unique_name
@@ -112,6 +117,30 @@ def test_later_loads_add_tables_and_columns_once(spark, tmp_path):
     assert rows(tables.read(r"cards.a\.b.c"), "row_path", "parent_path") == {("2.1", "2"): 1, ("2.2", "2"): 1}
 
 
+def test_only_rows_deeper_than_one_pass_are_shuffled(spark, capsys):
+    deep = reduce(lambda inner, depth: {"n": depth, "in": inner}, range(9), "end")
+    bodies = [{"cards": [deep]}, *({"cards": [{"name": f"card {n}", "tags": ["a", "b"]}]} for n in range(200))]
+    responses = frame(spark, "api_responses", [response(1, n, body=json.dumps(b)) for n, b in enumerate(bodies)])
+    table_rows = nested._table_rows(good_documents(responses))
+    found = table_rows.collect()
+    table_rows.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert len(found) == 601 and 1 <= sum(map(float, shuffled)) <= 2
+    assert [(row.string, row.number) for row in found if row.number] == [
+        ({".".join(["in"] * 9): "end"}, {"in." * depth + "n": 8 - depth for depth in range(9)})
+    ]
+
+
+def test_more_responses_are_opened_by_more_tasks(spark, tmp_path, monkeypatch):
+    responses = [response(1, n, f"card {n}") for n in range(100)]
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(nested, "TASK_BYTES", sum(len(own["body"]) for own in responses) / (tasks - 0.5))
+    monkeypatch.setattr(nested, "descend", descend := Mock(wraps=nested.descend))
+    tables = NestedTables(spark, str(tmp_path))
+    tables.load(frame(spark, "api_responses", responses))
+    assert (descend.call_args.args[0].rdd.getNumPartitions(), tables.read("cards").count()) == (tasks, 100)
+
+
 def test_the_commands_publish_restore_and_load(spark, tmp_path):
     responses = [response(1, 1, "Old Ring"), response(2, 1, "Old Ring", "Bell")]
     write_tables(tmp_path, fetch_runs=[run(1, "a", 5), run(2, "a", 20)], api_responses=responses)
