@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, LongType, StructField, StructType
 
 from cardlake.operators.joins import Facts, lookup, measured
+from cardlake.session import broadcast_limit
 from cardlake.storage.versioned import Partition, Version, VersionedTable, label_of
 
 PART = "part"
@@ -76,7 +77,10 @@ class ClusteredTable(VersionedTable):
         placed = self._placed(rows)
         if touched:
             kept = lookup(self.read_parts(sorted(touched)), keys, keys.rows.columns, "left_anti")
-            kept = kept.withColumn(PART, self._renumbered(F.col(PART)) + 1).hint("rebalance", *self._folder_columns)
+            kept = kept.withColumn(PART, self._renumbered(F.col(PART)) + 1)
+            # Broadcast keys leave the rows in their parts. Only a join that scattered them has to gather them again.
+            if keys.size > broadcast_limit(self.spark):
+                kept = kept.hint("rebalance", *self._folder_columns)
             placed = placed.unionByName(kept, allowMissingColumns=True)
 
         written = super()._write(placed)

@@ -26,6 +26,10 @@ LINE_OPTIONS = {"encoding": "UTF-8"} | documents.NO_LIMITS
 _HEADER_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _PAGE_KEY = ',"page":'
 
+# Pages repeat their keys, so even the fastest level saves most of the space. A reader cannot split a gzip file,
+# so a large part gets several.
+_FILE_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 20_000}
+
 # The columns that the names of the archive's folders give.
 _PLACE = f"snapshot_date date, {PART} bigint"
 
@@ -34,10 +38,10 @@ FINAL_SCHEMA = "name string, subtypes string, text string, artist string, rarity
 
 
 class RawArchive(ClusteredTable):
-    """Pages as JSON Lines: ``{"feed": ..., "page_id": ..., ..., "page": <the page as fetched>}``.
+    """Pages as gzipped JSON Lines: ``{"feed": ..., "page_id": ..., ..., "page": <the page as fetched>}``.
 
     `read` and the writing methods treat ``page`` as text, so that no field is ever lost or altered,
-    declared or not. `pages` parses it. The files of a day are clustered by feed.
+    declared or not. `pages` parses it. The files of a day are clustered by feed. Plain files are read as well.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -80,7 +84,7 @@ class RawArchive(ClusteredTable):
         # Valid JSON has line breaks only between its tokens, where a space means the same.
         one_line = F.replace(F.replace("page", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
         lines = rows.select(F.concat(opening, one_line, F.lit("}")), *self._folder_columns)
-        lines.write.partitionBy(self._folder_columns).text(path)
+        lines.write.options(**_FILE_OPTIONS).partitionBy(self._folder_columns).text(path)
 
     def _load(self, paths: list[str]) -> DataFrame:
         lines = self._scan(paths, StructType.fromDDL(f"value string, {_PLACE}"), "text")

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +13,24 @@ from cardlake.storage import catalog as catalog_module
 from cardlake.storage.catalog import ServingTable, unique_name
 from cardlake.storage.clustered import ClusteredTable
 from cardlake.storage.lake import Lake
+from cardlake.storage.layers import RawArchive
 from cardlake.storage.partitions import ExternalTable
 from cardlake.streaming.deltas import DeltaTable
-from tests.support import Stopped, columns, day, frame, response, rows, run, stop, stopping_before_commit, values
+from tests.support import (
+    Stopped,
+    card,
+    columns,
+    day,
+    frame,
+    page,
+    plan,
+    response,
+    rows,
+    run,
+    stop,
+    stopping_before_commit,
+    values,
+)
 
 
 def files(table) -> set[str]:
@@ -46,6 +62,22 @@ def test_one_key_of_a_hundred_leaves_the_other_files_alone(spark, table):
     assert (values(table.read_keys(key), "value"), table.read().count()) == (["newer"], 19_801)
 
 
+def test_rows_that_are_only_moved_are_not_shuffled(spark, table, monkeypatch):
+    monkeypatch.setattr(table, "_save", save := Mock(wraps=table._save))
+    table.replace_keys(columns(spark, feed=[7], value=["new"]), columns(spark, feed=[7]))
+    assert "Exchange hashpartitioning" not in plan(save.call_args.args[0])
+    assert table.read().count() == 19_801
+
+
+def test_the_archive_takes_far_less_room_than_its_pages(spark, tmp_path):
+    archive = RawArchive(spark, str(tmp_path))
+    archive.import_pages(frame(spark, "raw_pages", [page(n, 1, card(f"a {n}"), card(f"b {n}")) for n in range(2000)]))
+    assert stored_bytes(archive) < sum(map(len, values(archive.read(), "page"))) / 3
+    assert values(archive.pages().select(F.inline("cards")), "name") == sorted(
+        f"{letter} {n}" for letter in "ab" for n in range(2000)
+    )
+
+
 def test_a_stopped_replacement_changes_nothing(spark, table):
     before = files(table)
     with stopping_before_commit(table), pytest.raises(Stopped):
