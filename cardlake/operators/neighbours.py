@@ -28,38 +28,59 @@ _ORDERS_PER_DOUBLING = 2
 # How far to look ahead in an order, and how many places of it one window covers.
 _REACH, _BLOCK = 8, 8192
 
+# How many places one task sorts and compares. More sets thus take more tasks, and not more memory in each.
+TASK_PLACES = 12 * _BLOCK
+
 
 def most_similar(sets: DataFrame, threshold: float, limit: int, exact: bool = False) -> DataFrame:
     """Up to ``limit`` others for each ``key``, as (key, other, hit_no, similarity).
 
     ``items`` is an array of distinct integers. The similarity is Jaccard's, at least ``threshold``.
     """
-    pairs = _sharing_rare_items(sets, threshold) if exact else _sorted_neighbours(sets)
+    if exact:
+        close = _close(_sharing_rare_items(sets, threshold), threshold)
+    else:
+        pairs, tasks = _sorted_neighbours(sets)
+        # What is not among a set's best in one block is not among its best at all, and need not travel.
+        close = _best(_close(pairs, threshold, "block"), limit, "block").repartition(tasks, "key")
+    return _best(close, limit).distinct()
+
+
+def _close(pairs: DataFrame, threshold: float, *carried: str) -> DataFrame:
+    """The pairs that reach ``threshold``, each both ways."""
     shared = pairs.withColumn("shared", F.array_size(F.array_intersect("items", "other_items")))
     similarity = F.col("shared") / (F.array_size("items") + F.array_size("other_items") - F.col("shared"))
     both_ways = F.array(F.struct("key", "other"), F.struct(F.col("other").alias("key"), F.col("key").alias("other")))
     is_close = (F.col("similarity") >= threshold) & (F.col("key") != F.col("other"))
-    close = shared.withColumn("similarity", similarity).select(F.inline(F.when(is_close, both_ways)), "similarity")
+    scored = shared.withColumn("similarity", similarity)
+    return scored.select(*carried, F.inline(F.when(is_close, both_ways)), "similarity")
+
 
+def _best(close: DataFrame, limit: int, *within: str) -> DataFrame:
     # A pair that met in several orders has one dense rank.
-    hit_no = F.dense_rank().over(Window.partitionBy("key").orderBy(F.desc("similarity"), "other"))
-    return close.select("key", "other", hit_no.alias("hit_no"), "similarity").where(F.col("hit_no") <= limit).distinct()
+    hit_no = F.dense_rank().over(Window.partitionBy(*within, "key").orderBy(F.desc("similarity"), "other"))
+    return close.select("key", "other", hit_no.alias("hit_no"), "similarity").where(F.col("hit_no") <= limit)
 
 
-def _sorted_neighbours(sets: DataFrame) -> DataFrame:
+def _sorted_neighbours(sets: DataFrame) -> tuple[DataFrame, int]:
+    """The pairs of neighbours, dealt by their ``block``, and the number of tasks that they take."""
     minima = F.transform(
         F.sequence(F.lit(0), F.lit(_HASHES - 1)),
         lambda seed: F.array_min(F.transform("items", lambda item: F.hash(item, seed))),
     )
     signed, count = checkpoint_measured(spread(sets, "key").withColumn("minima", minima), F.count("*"))
-    placed = number_rows(_sort_keys(signed, count), ["order", "sort_key", "key"], "place")
+    order_count = math.ceil(_ORDERS_PER_DOUBLING * math.log2(count + 2))
+    tasks = max(sets.sparkSession.sparkContext.defaultParallelism, math.ceil(count * order_count / TASK_PLACES))
+    placed = number_rows(_sort_keys(signed, order_count), ["order", "sort_key", "key"], "place", tasks)
     # The first sets of a block also end the block before, so no neighbours are parted.
     blocks = F.expr(f"explode(sequence(greatest(place - {_REACH}, 0) div {_BLOCK}, place div {_BLOCK}))")
-    lined_up = lookup(placed.select("key", "place", blocks.alias("block")), signed.select("key", "items"), "key")
+    in_blocks = placed.select("key", "place", blocks.alias("block"))
+    lined_up = lookup(in_blocks, signed.select("key", "items"), "key", tasks=tasks).repartition(tasks, "block")
 
     block = Window.partitionBy("block").orderBy("place")
     ahead = F.array([F.lead(F.struct("key", "items"), steps).over(block) for steps in range(1, _REACH + 1)])
-    return lined_up.withColumn("ahead", ahead).select("key", "items", F.inline("ahead").alias("other", "other_items"))
+    others = F.inline("ahead").alias("other", "other_items")
+    return lined_up.withColumn("ahead", ahead).select("block", "key", "items", others), tasks
 
 
 def _sharing_rare_items(sets: DataFrame, threshold: float) -> DataFrame:
@@ -74,9 +95,9 @@ def _sharing_rare_items(sets: DataFrame, threshold: float) -> DataFrame:
     return lookup(lookup(checkpoint(met), sets, "key"), sets.toDF("other", "other_items"), "other")
 
 
-def _sort_keys(signed: DataFrame, count: int) -> DataFrame:
+def _sort_keys(signed: DataFrame, order_count: int) -> DataFrame:
     """Each set once per order, with the MinHash values that this order goes by."""
-    choose, order_count = random.Random(0), math.ceil(_ORDERS_PER_DOUBLING * math.log2(count + 2))
+    choose = random.Random(0)
     orders = [choose.sample(range(_HASHES), _HASHES_PER_ORDER) for _ in range(order_count)]
     chosen = F.from_json(F.lit(str(orders)), "array<array<int>>")
     per_order = signed.select("key", "minima", F.posexplode(chosen).alias("order", "chosen"))

@@ -1,6 +1,7 @@
 """The building blocks, against plain Python."""
 
 import random
+import re
 from collections import Counter
 from itertools import product
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake.functions.patterns import term_pattern
-from cardlake.operators import chains, joins, ranking, records
+from cardlake.operators import chains, joins, neighbours, ranking, records
 from cardlake.operators.components import components
 from cardlake.operators.edits import within_two_edits
 from cardlake.operators.matching import match, with_rarest_key
@@ -181,3 +182,15 @@ def test_the_exact_search_for_similar_sets_misses_no_pair(spark):
         expected.update((key, other, hit_no) for hit_no, (share, other) in enumerate(ranked[:5], 1) if share <= -0.5)
     table = columns(spark, key=list(range(len(sets))), items=list(map(sorted, sets)))
     assert rows(most_similar(table, 0.5, 5, exact=True), "key", "other", "hit_no") == expected
+
+
+def test_more_sets_take_more_tasks_and_find_the_same(spark, as_if_large, monkeypatch):
+    draw, tasks = random.Random(2), 2 * spark.sparkContext.defaultParallelism + 1
+    sets = [sorted(draw.sample(range(14), draw.randint(1, 8))) for _ in range(120)]
+    table = columns(spark, key=list(range(len(sets))), items=sets)
+    expected = rows(most_similar(table, 0.5, 5))
+    # 120 sets have a place in each of 14 orders.
+    monkeypatch.setattr(neighbours, "TASK_PLACES", 120 * 14 / (tasks - 0.5))
+    found = most_similar(table, 0.5, 5)
+    assert set(re.findall(r"Exchange hashpartitioning.* (\d+)\), ", plan(found))) == {str(tasks)}
+    assert rows(found) == expected and expected.total() > 300
