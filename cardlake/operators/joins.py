stream_answer_searches: keep needless rows out of its joins' shuffles

Symptom: Answering 200,000 requests from under 10 MB of input shuffled 274 MB.
Evidence: The largest shuffle held 3.07 million name postings (74 MB), mostly under short keys that no term asks for; encoded answers were shuffled a second time (26 MB), and all cards once just to be filtered (11 MB).
Fix: Join inputs are trimmed first: postings lose their lower-case copy and unasked short keys (broadcast only within the session's limit), terms avoid keys of one or two letters, cards are prefiltered only by broadcast, and answers are joined where they are encoded, hot terms apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1708 -> 1625 s, shuffle 3.96 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.45 GB, longest task 41 -> 13 s, peak JVM execution memory of a task 274 -> 157 MB; at 6 GB of input CPU 4846 -> 4470 s, shuffle 22.55 -> 10.96 GB, spill 0.01 -> 0.00 GB, read 2.40 -> 2.71 GB, longest task 58 -> 86 s, peak JVM execution memory of a task 508 -> 512 MB; with hot keys, at 1 GB of input CPU 1707 -> 1524 s, shuffle 3.77 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.38 GB, longest task 44 -> 13 s, peak JVM execution memory of a task 272 -> 157 MB.

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +54,28 @@ def lookup(
     return salted(checkpoint(rows) if costly else rows, facts, keys, how, tasks)
 
 
+def lookup_grouped(
+    rows: DataFrame, details: DataFrame, key: str, to_facts: Callable[[DataFrame], DataFrame], how: str = "inner"
+) -> DataFrame:
+    """A `lookup` of ``to_facts(details)``, which must be an aggregate or a window by ``key``.
+
+    Facts that are too large to broadcast are joined in the tasks that make them, and so are not shuffled a second
+    time. Only the heaviest keys, which would swamp those tasks, are looked up apart. ``rows`` is read several times.
+    """
+    details, size = measured(details)
+    if size <= broadcast_limit(rows.sparkSession):
+        return lookup(rows, to_facts(details), key, how)
+    key_hash = F.xxhash64(F.col(key).cast("string"))
+    is_heavy = _slice_count(rows.select(key_hash.alias("_hash"))) > 1
+
+    def only(side: DataFrame, wanted: Column) -> DataFrame:
+        return side.withColumn("_hash", key_hash).where(wanted).drop("_hash")
+
+    light = only(rows, ~is_heavy).join(to_facts(only(details, ~is_heavy)).hint("merge"), key, how)
+    tasks = parallelism(rows.sparkSession)
+    return light.unionByName(lookup(only(rows, is_heavy), to_facts(only(details, is_heavy)), key, how, tasks=tasks))
+
+
 def salted(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", tasks: int | None = None
 ) -> DataFrame:

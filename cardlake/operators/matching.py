@@ -18,6 +18,7 @@ from cardlake.functions.patterns import fits, literal_runs, plain_text, to_regex
 from cardlake.operators.joins import Facts, lookup, measured, spread
 from cardlake.operators.ranking import top_per_group
 from cardlake.scratch import checkpoint
+from cardlake.session import broadcast_limit
 
 # Each run of literal text offers grams of the longest of these lengths that it allows.
 GRAM_LENGTHS = (1, 2, 3, 4, 6, 9)
@@ -28,6 +29,12 @@ FIRST_RANGE = 512
 # About this many grams, evenly spaced, stand for a long run of literal text when one is chosen.
 _GRAMS_PER_RUN = 32
 
+# A shorter gram is in many names even if few patterns have it, so it is chosen only for want of any other.
+_TELLING_LENGTH = 3
+
+# What `measured` counts for a row of one text, besides the text itself.
+_KEY_ROW_BYTES = 16
+
 
 class NameRanges:
     """The `postings` of distinct names, in alphabetical ranges that grow eightfold.
@@ -62,7 +69,7 @@ def match(patterns: DataFrame, names: DataFrame, searched: str = "name") -> Data
 
     The result has the columns of both inputs. ``patterns`` must not repeat a row.
     """
-    return meet(filed(patterns), postings(names, searched)).select(*patterns.columns, *names.columns)
+    return meet(filed(patterns), postings(names, searched), F.lower(searched)).select(*patterns.columns, *names.columns)
 
 
 def match_merged(patterns: DataFrame, names: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -74,7 +81,7 @@ def match_merged(patterns: DataFrame, names: DataFrame, merge: Callable[[DataFra
     names = spread(names, "name")
     histogram = merge(names.withColumn("name", _blanked("name"))).withColumnRenamed("name", "lowered")
     lowered = names.withColumn("lowered", F.lower("name")).drop("name")
-    return meet(filed(patterns), _by_gram(lowered).unionByName(_by_length(histogram)))
+    return meet(filed(patterns), _by_gram(lowered).unionByName(_by_length(histogram)), F.col("lowered"))
 
 
 def match_totals(patterns: DataFrame, names: DataFrame, amounts: Sequence[str]) -> DataFrame:
@@ -96,31 +103,35 @@ def name_totals(patterns: DataFrame, names: DataFrame, amounts: Sequence[str]) -
     asked = measured(filed(patterns))
     lowered = checkpoint(spread(names, "name").select("name", F.lower("name").alias("lowered")))
     lengths = lowered.select(_blanked("name").alias("lowered")).distinct()
-    by_length = meet(asked, _by_length(lengths)).groupBy("lowered").agg(*sums)
+    by_length = meet(asked, _by_length(lengths), F.col("lowered")).groupBy("lowered").agg(*sums)
     wild = lookup(lowered.withColumn("lowered", _blanked("name")), by_length, "lowered", "left")
-    found = meet(asked, _by_gram(lowered)).select("name", *amounts).union(wild.select("name", *amounts))
-    return found.groupBy("name").agg(*sums)
+    found = meet(asked, _by_gram(lowered), F.col("lowered")).select("name", *amounts)
+    return found.union(wild.select("name", *amounts)).groupBy("name").agg(*sums)
 
 
 def filed(patterns: DataFrame) -> DataFrame:
     """Add the ``key`` that each ``pattern`` is filed under, and its test as ``plain`` text or as a ``regex``."""
     grams = F.flatten(F.transform(literal_runs("pattern"), _spaced_grams))
     by_length = F.array(_length_key(F.regexp_count("pattern", F.lit("_"))))
-    keys = F.when(F.array_size("grams") > 0, F.col("grams")).otherwise(by_length)
+    telling = F.filter("grams", lambda gram: F.length(gram) >= _TELLING_LENGTH)
+    any_keys = F.when(F.array_size("grams") > 0, F.col("grams")).otherwise(by_length)
+    keys = F.when(F.array_size(telling) > 0, telling).otherwise(any_keys)
     cut = spread(patterns, "pattern").withColumn("grams", grams)
     tests = cut.select(*patterns.columns, keys.alias("keys"), plain_text("pattern").alias("plain"))
     return with_rarest_key(tests.withColumn("regex", F.when(F.col("plain").isNull(), to_regex("pattern"))))
 
 
 def postings(names: DataFrame, searched: str = "name") -> DataFrame:
-    """Each row once for every ``key`` that its text looks up, with that text ``lowered``."""
+    """Each row once for every ``key`` that its text, put in lower case, looks up."""
     lowered = spread(names, searched).withColumn("lowered", F.lower(searched))
-    return _by_gram(lowered).unionByName(_by_length(lowered))
+    return _by_gram(lowered).unionByName(_by_length(lowered)).drop("lowered")
 
 
-def meet(patterns: DataFrame | Facts, posted: DataFrame) -> DataFrame:
-    """The matching pairs of `filed` patterns and `postings`."""
-    return lookup(posted, patterns, "key").where(fits(F.col("lowered"), F.col("plain"), F.col("regex")))
+def meet(patterns: DataFrame | Facts, posted: DataFrame, lowered: Column) -> DataFrame:
+    """The matching pairs of `filed` patterns and `postings`. ``lowered`` gives a posting's text in lower case."""
+    patterns = measured(patterns)
+    met = lookup(_without_unasked(posted, patterns), patterns, "key")
+    return met.where(fits(lowered, F.col("plain"), F.col("regex")))
 
 
 def candidates(needles: DataFrame, texts: DataFrame) -> DataFrame:
@@ -156,6 +167,26 @@ def with_grams(rows: DataFrame, text: str, lengths: tuple[int, ...]) -> DataFram
     return grams.where(F.position("gram", text) == F.col("first_position")).drop("_length")
 
 
+def _without_unasked(posted: DataFrame, patterns: Facts) -> DataFrame:
+    """Ahead of a shuffle join, drop the postings under short keys that no pattern is filed under.
+
+    Keys are short up to the length at which those of the patterns would pass the broadcast limit. Most postings
+    have a key of a few characters, and the alphabet allows only so many of those, however many patterns there are.
+    """
+    room, length = broadcast_limit(posted.sparkSession), F.length("key")
+    if not 0 < room < patterns.size:
+        return posted
+    keys, is_short = checkpoint(patterns.rows.select("key").distinct()), F.lit(True)
+    for key_length, size in sorted(keys.groupBy(length).agg(F.sum(F.octet_length("key") + _KEY_ROW_BYTES)).collect()):
+        room -= size
+        if room < 0:
+            is_short = length < key_length
+            break
+    asked = keys.where(is_short).withColumnRenamed("key", "_asked")
+    marked = posted.join(F.broadcast(asked), F.col("key") == F.col("_asked"), "left")
+    return marked.where(~is_short | F.col("_asked").isNotNull()).drop("_asked")
+
+
 def _by_gram(names: DataFrame) -> DataFrame:
     return with_grams(names, "lowered", GRAM_LENGTHS).drop("first_position").withColumnRenamed("gram", "key")
 

@@ -35,7 +35,7 @@ def shown_names(patterns: DataFrame, names: NameRanges, size: int = ANSWER_SIZE)
     searching, parts = measured(filed(patterns).withColumn("found", F.lit(0).cast("bigint"))), []
     so_far = F.col("found") + F.sum("row_count").over(Window.partitionBy("pattern").orderBy("name"))
     for number, posted in enumerate(names, 1):
-        pairs = meet(searching, posted).select("pattern", "found", "name", "row_count")
+        pairs = meet(searching, posted, F.lower("name")).select("pattern", "found", "name", "row_count")
         first = top_per_group(pairs, ["pattern"], ["name"], size).withColumn("before", so_far - F.col("row_count"))
         shown = first.where(F.col("before") < size).drop("found")
         if number == len(names):

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from cardlake.cards import ANSWER_SIZE, SERVING_COLUMNS
 from cardlake.functions.patterns import term_pattern
 from cardlake.functions.text import trim_white_space
-from cardlake.operators.joins import lookup
+from cardlake.operators.joins import lookup, lookup_grouped, measured
 from cardlake.operators.matching import NameRanges
 from cardlake.operators.ranking import top_per_group
 from cardlake.plans.search.browser import any_answer, as_json
 from cardlake.plans.search.replay import name_counts, shown_cards, shown_names
 from cardlake.scratch import checkpoint, new_folder
+from cardlake.session import broadcast_limit
 from cardlake.sources.tables import InputTables
 from cardlake.storage.versioned import VersionedTable
 from cardlake.streaming import batches
@@ -56,15 +57,21 @@ def start_answers(
     def answer(batch: DataFrame, batch_id: int) -> None:
         patterns = batch.where(F.col("kind") == "search").select("pattern").distinct()
         shown = checkpoint(shown_names(patterns, names, size))
-        needed = lookup(cards, shown.select("name").distinct(), "name", "left_semi")
-        encoded = _encode_answers(shown_cards(shown, needed, size).unionByName(listing))
-        batches.append(answers, batch_id, lookup(batch, encoded, "pattern", "left").fillna(_NO_CARDS))
+        hits = shown_cards(shown, _narrowed(cards, shown), size).unionByName(listing)
+        answered = lookup_grouped(batch, hits, "pattern", _encode_answers, "left")
+        batches.append(answers, batch_id, answered.fillna(_NO_CARDS))
 
     trimmed = requests.withColumn("term", trim_white_space(term))
     classified = trimmed.select("request_id", "requested_at", kind.alias("kind"), pattern.alias("pattern"))
     return _start(classified, answers, answer, trigger)
 
 
+def _narrowed(cards: DataFrame, shown: DataFrame) -> DataFrame:
+    """The cards with a name in ``shown``, or all cards if picking those would itself shuffle all of them."""
+    names = measured(shown.select("name").distinct())
+    return lookup(cards, names, "name", "left_semi") if names.size <= broadcast_limit(cards.sparkSession) else cards
+
+
 def _encode_answers(hits: DataFrame) -> DataFrame:
     is_shown = F.col("hit_no") <= ANSWER_SIZE
     shown = F.collect_list(F.when(is_shown, F.struct("hit_no", F.struct(*SERVING_COLUMNS).alias("card"))))

@@ -163,6 +163,17 @@ def plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(result) -> list[set[str]]:
+    """The columns of each shuffle that is planned for ``result``."""
+    found, nodes = [], [result._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            found.append(set(node.schema().fieldNames()))
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return found
+
+
 @contextmanager
 def setting(spark, key: str, value: str):
     before = spark.conf.get(key)

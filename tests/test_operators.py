@@ -61,6 +61,18 @@ def test_a_salted_join_is_a_join(spark, as_if_large, how):
     assert rows(joined) == rows(many.join(facts, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("keys", [[1] * 100 + [2] * 20 + [3, 3, 4] + [None] * 30, [1, 2, None]])
+def test_a_grouped_lookup_is_a_join(spark, as_if_large, keys, how):
+    def totals(details):
+        return details.groupBy("key").agg(F.sum("amount").alias("total"))
+
+    many, details = columns(spark, key=keys), columns(spark, key=[1, 1, 3, 5, None], amount=[1, 1, 2, 4, 8])
+    joined = joins.lookup_grouped(many, details, "key", totals, how)
+    assert "Broadcast" not in plan(joined)
+    assert rows(joined) == rows(many.join(totals(details), "key", how))
+
+
 def test_a_hot_key_is_split_over_the_tasks(spark, as_if_large):
     many = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):

@@ -2,17 +2,19 @@
 
 from collections import Counter
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardlake.cards import ANSWER_SIZE, SERVING_COLUMNS
-from cardlake.operators import matching
+from cardlake.functions.patterns import term_pattern
+from cardlake.operators import joins, matching
 from cardlake.plans.search import browser, indexes, literal, replay, terms
 from cardlake.sources.tables import InputTables
 from cardlake.storage.catalog import ServingTable, unique_name
 from tests import brute_force
-from tests.support import arrow, columns, frame, read_rows, request, rows, values
+from tests.support import arrow, columns, frame, read_rows, request, rows, setting, values
 
 
 def assert_is_an_answer(answer, matching):
@@ -92,6 +94,24 @@ def test_a_term_that_needs_no_suggestion_meets_only_the_first_names(spark, pairs
     assert sum(pairs) < 1000
 
 
+@pytest.mark.parametrize("limit, most_per_name", [("200", 25), ("5k", 5)])
+def test_postings_that_no_pattern_asks_for_are_not_shuffled(spark, monkeypatch, limit, most_per_name):
+    names = [f"Amber Ring {at:03d}" for at in range(100)] + ["", "İ", "100%", "🜂"]
+    typed = [*names[:100], "a_ber ring 007", "i̇", "\\%", "🜂", "07", "042", "g 05", "_" * 14, "_" * 15]
+    patterns = columns(spark, term=typed).withColumn("pattern", term_pattern("term"))
+    monkeypatch.setattr(joins, "salted", salted := Mock(wraps=joins.salted))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit):
+        found = rows(matching.match(patterns, columns(spark, name=[*names, *names, None])), "term", "name")
+    assert found == {(term, name): 2 for term in typed for name in names if brute_force.like(name, term)}
+    posted = salted.call_args.args[0]
+    assert posted.columns == ["name", "key"] and posted.count() < most_per_name * 2 * len(names)
+
+
+def test_a_stray_letter_is_a_key_only_for_want_of_any_other(spark):
+    filed = matching.filed(columns(spark, pattern=["%a_ber%", "%e_ber%", "%e_e%"]))
+    assert rows(filed, "pattern", "key") == {("%a_ber%", "ber"): 1, ("%e_ber%", "ber"): 1, ("%e_e%", "e"): 1}
+
+
 def test_a_rare_term_reads_only_the_files_that_may_have_it(spark, odd_dir, tmp_path, many_files):
     serving = ServingTable(spark, str(tmp_path / "it's served"), unique_name("cards"), key=["name"])
     serving.adopt(InputTables(spark, odd_dir).served_cards().union(numbered_cards(spark, 2000)))

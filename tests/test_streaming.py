@@ -3,6 +3,7 @@
 import json
 import random
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from cardlake.sources.tables import InputTables
 from cardlake.storage.layers import FinalLayer, RawArchive
 from cardlake.streaming import batches, pages, requests, responses
 from tests.support import (
-    Inbox, arrow, card, day, frame, page, read_rows, request, response, rows, side_by_side, stated,
+    Inbox, arrow, card, day, frame, page, read_rows, request, response, rows, shuffled, side_by_side, stated,
     stopping_before_commit, values,
 )
 
@@ -149,3 +150,17 @@ def test_answers_are_json_arrays_of_cards(spark, tmp_path):
     assert [row.shown_rows for row in stored] == [1, 102, 102, 0, 0, 102]
     assert all(len(json.loads(row.cards)) == row.shown_rows for row in stored)
     assert values(table.read().where("is_cut"), "request_id") == [3, 6]
+
+
+def test_large_answers_are_not_shuffled_again_once_they_are_encoded(spark, tmp_path, monkeypatch, as_if_large):
+    inbox, table = Inbox(spark, tmp_path, "search_requests"), requests.answer_table(spark, str(tmp_path / "out"))
+    served = frame(spark, "served_cards", [{"name": "Ring"}] * 103 + [{"name": "Bell"}, {"name": None}])
+    inbox.deliver([request(at, term) for at, term in enumerate(["bell", "ring", None, " ", "none"])] * 2)
+    monkeypatch.setattr(table, "_save", save := Mock(wraps=table._save))
+    monkeypatch.setattr(requests, "shown_cards", shown_cards := Mock(wraps=requests.shown_cards))
+    requests.start_answers(inbox.stream, served, table).awaitTermination()
+
+    stored = [(row.shown_rows, len(json.loads(row.cards)), row.is_cut) for row in sorted(table.read().collect())]
+    assert stored == [(1, 1, False), (102, 102, True), (102, 102, True), (0, 0, False), (0, 0, False)]
+    assert not any("cards" in names for names in shuffled(save.call_args.args[0]))
+    assert shown_cards.call_args.args[1] is served
