rerun_replaces_snapshot: reuse what the merge has already read

Symptom: Merging 293,262 input rows read 2,060,609 rows.
Evidence: The responses were scanned four times, the existing pages a third time only to tell replaced from added, and 200,608 moved pages were read back only to find their key ranges.
Fix: One pass now checks and lists the responses; one search of the archive yields the parts to rewrite, the keys to remove and the replaced snapshots; moved pages take their old part's range along.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1333 -> 1262 s, shuffle 3.70 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 9.10 -> 7.89 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 411 -> 407 MB; at 6 GB of input CPU 6773 -> 5445 s, shuffle 42.09 -> 22.40 GB, spill 0.00 -> 0.00 GB, read 67.97 -> 46.81 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 373 -> 408 MB; with hot keys, at 1 GB of input CPU 1331 -> 1319 s, shuffle 3.71 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 7.92 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 411 -> 407 MB.

@@ -89,23 +89,32 @@ def fetched_pages(runs: DataFrame, fetches: DataFrame, responses: DataFrame) ->
     return bodies.dropDuplicates(RESPONSE_KEY).join(wanted.hint("shuffle_hash"), RESPONSE_KEY)
 
 
-def replace_snapshots(archive: RawArchive, pages: DataFrame, snapshots: DataFrame) -> None:
-    """Put ``pages`` in the place of the listed feeds and days. Files that hold none of them are not touched."""
-    archive.replace_keys(pages, snapshots.select(SNAPSHOT_KEY))
+def replace_snapshots(archive: RawArchive, pages: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Put ``pages`` in the place of the listed feeds and days. Files that hold none of them are not touched.
+
+    Returns those of the feeds and days that the archive had before.
+    """
+    keys = measured(snapshots.select(SNAPSHOT_KEY))
+    found = checkpoint(archive.read_keys(keys, keys_only=True))
+    archive.replace_keys(pages, keys, found=found)
+    return found.select(SNAPSHOT_KEY).distinct()
 
 
 def merge_runs(archive: RawArchive, runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Merge runs into the archive with all their responses, whatever their links say.
 
     A run is good if it has responses and all of them pass the gate. Each feed's last good run of
-    a day replaces that snapshot, and these runs are returned.
+    a day replaces that snapshot, and these runs are returned. Their ``is_rerun`` is true if there was one to replace.
     """
-    problems = inspect(responses).groupBy("run_id").agg(F.count("problem").alias("problems"))
+    by_fetch = inspect(responses).groupBy(*RESPONSE_KEY, F.col("page").alias("fetch_no"))
+    fetches = checkpoint(by_fetch.agg(F.count("problem").alias("problems")))
+    problems = fetches.groupBy("run_id").agg(F.sum("problems").alias("problems"))
     good = runs.join(problems.where(F.col("problems") == 0), "run_id", "left_semi")
     winners = checkpoint(_last_per_snapshot(good))
-    fetches = responses.select(*RESPONSE_KEY, F.col("page").alias("fetch_no")).distinct()
-    replace_snapshots(archive, fetched_pages(winners, fetches, responses), _labels(winners))
-    return winners
+    replaced = replace_snapshots(archive, fetched_pages(winners, fetches, responses), _labels(winners))
+    reruns = replaced.select("feed", F.col("snapshot_date").alias("run_date"), F.lit(True).alias("is_rerun"))
+    marked = winners.join(reruns, ["feed", "run_date"], "left").fillna(False, "is_rerun")
+    return checkpoint(marked.select(*winners.columns, "is_rerun"))
 
 
 def summarise_runs(runs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -172,15 +181,15 @@ def rerun_replaces_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     archive, existing = RawArchive(spark, new_folder(spark, "raw")), tables.raw_pages()
     archive.import_pages(existing)
-    merge_runs(archive, tables.fetch_runs(), tables.api_responses())
+    merged = merge_runs(archive, tables.fetch_runs(), tables.api_responses())
 
     after = archive.pages().groupBy(SNAPSHOT_KEY).agg(
         F.max("run_id").alias("run_id"),
         F.count("*").alias("page_count"),
         F.coalesce(F.sum(F.array_size("cards")), F.lit(0)).alias("card_count"),
     )
-    before = existing.select(*SNAPSHOT_KEY, F.lit(True).alias("existed")).distinct()
-    action = F.when(F.col("run_id").isNull(), "kept").when(F.col("existed"), "replaced").otherwise("added")
-    return after.join(before, SNAPSHOT_KEY, "left").select(
+    reruns = merged.select("feed", F.col("run_date").alias("snapshot_date"), "is_rerun")
+    action = F.when(F.col("run_id").isNull(), "kept").when(F.col("is_rerun"), "replaced").otherwise("added")
+    return after.join(reruns, SNAPSHOT_KEY, "left").select(
         *SNAPSHOT_KEY, "run_id", action.alias("action"), "page_count", "card_count"
     )

@@ -7,10 +7,11 @@ becomes a *part* with a folder of its own. A key with very many rows spreads ove
 
 The version notes the lowest and highest hash in each part. A replacement reads only the parts whose range
 covers one of its keys, and rewrites only those that really hold one. The new rows get parts of their own, so
-replacing the same keys again copies nothing at all.
+replacing the same keys again copies nothing at all. Rows that are only moved take the range of their old part along.
 """
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,23 +60,32 @@ class ClusteredTable(VersionedTable):
         """The rows in some of the table's folders or files, with their ``part``."""
         return self._load(list(paths))
 
-    def read_keys(self, keys: DataFrame | Facts) -> DataFrame:
+    def read_keys(self, keys: DataFrame | Facts, keys_only: bool = False) -> DataFrame:
         """The rows that have one of ``keys``, with their ``part``. Parts that cannot hold any are not opened.
 
         ``keys`` has the key columns, and the partition column if the table has one. Null equals nothing.
+        With ``keys_only`` there is one row for each key and part, without the other columns.
         """
         keys = measured(keys)
-        return lookup(self.read_parts(self._covering(keys.rows)), keys, keys.rows.columns, "left_semi")
+        rows, on = self.read_parts(self._covering(keys.rows)), keys.rows.columns
+        return lookup(rows.select(*on, PART).distinct() if keys_only else rows, keys, on, "left_semi", costly=keys_only)
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame | Facts, notes: dict | None = None) -> list[str]:
-        """Put ``rows`` in the place of those that `read_keys` gives, in one step. Returns the folders of ``rows``."""
+    def replace_keys(
+        self, rows: DataFrame, keys: DataFrame | Facts, notes: dict | None = None, found: DataFrame | None = None
+    ) -> list[str]:
+        """Put ``rows`` in the place of those that `read_keys` gives, in one step. Returns the folders of ``rows``.
+
+        A caller that has just read the same keys may pass on what it ``found``, which saves reading them again.
+        """
         if not self.key:
             raise ValueError(f"{self.root} has no key.")
         base, keys = self.version(), measured(keys)
         partitions = self.partitions_of(keys.rows) if self.partition else [None]
-        touched = self._holding(keys) if self._paths(partitions) else set()
+        touched = self._holding(keys, found) if self._paths(partitions) else set()
         placed = self._placed(rows)
         if touched:
+            # Keys that are new to the table remove nothing, but may be too many to broadcast.
+            keys = keys if found is None else measured(found.select(keys.rows.columns).distinct())
             kept = lookup(self.read_parts(sorted(touched)), keys, keys.rows.columns, "left_anti")
             kept = kept.withColumn(PART, self._renumbered(F.col(PART)) + 1)
             # Broadcast keys leave the rows in their parts. Only a join that scattered them has to gather them again.
@@ -88,7 +98,7 @@ class ClusteredTable(VersionedTable):
         for label, old in folders.items():
             untouched = [folder for folder in old if f"{self.root}/{folder}" not in touched]
             folders[label] = untouched + written.get(label, [])
-        self._commit(base, folders, notes)
+        self._commit(base, folders, (notes or {}) | {"ranges": self._moved_ranges(base, touched, written)})
         return [f"{self.root}/{folder}" for new in written.values() for folder in new if part_number(folder) % 2 == 0]
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
@@ -96,7 +106,8 @@ class ClusteredTable(VersionedTable):
 
     def _commit(self, base: Version, folders: dict[str, list[str]], notes: dict | None) -> None:
         if self.key:
-            notes = (notes or {}) | {"ranges": self._ranges(folders, base.notes.get("ranges", {}))}
+            notes = notes or {}
+            notes = notes | {"ranges": self._ranges(folders, base.notes.get("ranges", {}) | notes.get("ranges", {}))}
         super()._commit(base, folders, notes)
 
     def _hash(self) -> Column:
@@ -123,6 +134,15 @@ class ClusteredTable(VersionedTable):
             ranges.update(found)
         return ranges
 
+    def _moved_ranges(self, base: Version, touched: set[str], written: dict[str, list[str]]) -> dict[str, list[int]]:
+        """The ranges of the folders that took the other rows of the ``touched`` parts. Several may go to one."""
+        ends, parts = defaultdict(list), 1 << _PART_BITS
+        for (label, part), folder in _named(base.folders).items():
+            if f"{self.root}/{folder}" in touched:
+                ends[label, 2 * part % parts + 1] += base.notes["ranges"][folder]
+        taken = {folder: ends[label, part % parts] for (label, part), folder in _named(written).items()}
+        return {folder: [min(hashes), max(hashes)] for folder, hashes in taken.items() if hashes}
+
     def _covering(self, keys: DataFrame) -> list[str]:
         """The parts whose range covers one of ``keys``."""
         ranges = self.version().notes.get("ranges")
@@ -133,13 +153,13 @@ class ClusteredTable(VersionedTable):
         bounds = ((path, *ranges[path.removeprefix(f"{self.root}/")]) for path in paths)
         return [path for path, low, high in bounds if bisect_left(hashes, low) < bisect_right(hashes, high)]
 
-    def _holding(self, keys: Facts) -> set[str]:
-        holding = self._by_part(self.read_keys(keys), self.version().folders, F.count("*"))
+    def _holding(self, keys: Facts, found: DataFrame | None) -> set[str]:
+        holding = self._by_part(self.read_keys(keys) if found is None else found, self.version().folders, F.count("*"))
         return {f"{self.root}/{folder}" for folder in holding}
 
     def _by_part(self, rows: DataFrame, folders: dict[str, list[str]], aggregate: Column) -> dict:
         """An aggregate of ``rows`` for each of the ``folders`` that they come from."""
-        named = {(label, part_number(folder)): folder for label, listed in folders.items() for folder in listed}
+        named = _named(folders)
         grouped = rows.groupBy(self.partition or F.lit(None).alias("whole"), PART).agg(aggregate)
         return {named[label_of(partition), part]: value for partition, part, value in grouped.collect()}
 
@@ -147,3 +167,7 @@ class ClusteredTable(VersionedTable):
 def part_number(folder: str) -> int:
     """The number of the part in ``folder``. Later versions add higher ones."""
     return int(folder.rpartition("=")[2])
+
+
+def _named(folders: dict[str, list[str]]) -> dict[tuple[str, int], str]:
+    return {(label, part_number(folder)): folder for label, listed in folders.items() for folder in listed}

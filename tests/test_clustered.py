@@ -27,6 +27,7 @@ from tests.support import (
     response,
     rows,
     run,
+    setting,
     stop,
     stopping_before_commit,
     values,
@@ -69,6 +70,32 @@ def test_rows_that_are_only_moved_are_not_shuffled(spark, table, monkeypatch):
     assert table.read().count() == 19_801
 
 
+def test_many_new_keys_do_not_make_moved_rows_shuffle(spark, table, monkeypatch):
+    keys = columns(spark, feed=[7, None, *range(100, 1000)])
+    monkeypatch.setattr(table, "_save", save := Mock(wraps=table._save))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"):
+        table.replace_keys(columns(spark, feed=[7], value=["new"]), keys, found=table.read_keys(keys, keys_only=True))
+    assert "Exchange hashpartitioning" not in plan(save.call_args.args[0])
+    assert table.read().count() == 19_801
+
+
+def test_rows_that_are_only_moved_are_not_read_back(spark, table, monkeypatch):
+    before = set(table.locations()[None])
+    monkeypatch.setattr(table, "read_parts", read := Mock(wraps=table.read_parts))
+    new = table.replace_keys(columns(spark, feed=[7], value=["new"]), columns(spark, feed=[7]))
+    assert {path for call in read.call_args_list for path in call.args[0]} - before == set(new)
+    assert table.read_keys(columns(spark, feed=list(range(100)))).count() == 19_801
+
+
+def test_keys_are_found_after_two_parts_were_moved_into_one(spark, tmp_path):
+    table = ClusteredTable(spark, str(tmp_path), "feed bigint", key=["feed"])
+    for feeds in ([1, 2], [3, 4]):
+        table.append(columns(spark, feed=feeds))
+    table.replace_keys(table.read([]), columns(spark, feed=[1, 3]))
+    assert len(table.locations()[None]) == 1
+    assert [values(table.read_keys(columns(spark, feed=[feed])), "feed") for feed in (1, 2, 3, 4)] == [[], [2], [], [4]]
+
+
 def test_the_archive_takes_far_less_room_than_its_pages(spark, tmp_path):
     archive = RawArchive(spark, str(tmp_path))
     archive.import_pages(frame(spark, "raw_pages", [page(n, 1, card(f"a {n}"), card(f"b {n}")) for n in range(2000)]))

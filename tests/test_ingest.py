@@ -9,16 +9,19 @@ from email.message import Message
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardlake.cards import HTTP_TIMEOUT, JSON_KEYS
 from cardlake.plans.ingest import audit, paging
 from cardlake.plans.ingest.daily import run_daily
-from cardlake.plans.ingest.extract import extract, merge_runs
+from cardlake.plans.ingest.extract import extract, merge_runs, rerun_replaces_snapshot
 from cardlake.scratch import checkpoint
 from cardlake.sources import http, paged_json
 from cardlake.storage.lake import Lake
 from cardlake.storage.layers import RawArchive
-from tests.support import Stopped, day, frame, response, rows, run, sql, stopping_before_commit, url, values
+from tests.support import (
+    Stopped, day, frame, page, response, rows, run, sql, stopping_before_commit, url, values, write_tables,
+)
 
 
 def fetched(spark, runs, responses):
@@ -46,6 +49,30 @@ def test_a_rerun_replaces_only_its_own_feed_and_day(spark, tmp_path, store):
         assert archived(archive) == {("a", day(5), 4): 1, ("b", day(5), 2): 1, ("a", day(6), 3): 1}
 
 
+def test_a_merge_reads_the_responses_once_to_check_and_once_to_store_them(spark, tmp_path, as_if_large):
+    reads = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    runs, responses = fetched(spark, [run(1)], [response(1, 1), response(1, 2), response(1, 2)])
+    archive = RawArchive(spark, str(tmp_path))
+    merge_runs(archive, runs, responses.where(counting()))
+    assert reads.value == 2 * 3 and archived(archive) == {("a", day(5), 1): 2}
+
+
+def test_the_merge_itself_tells_replaced_snapshots_from_added_ones(spark, tmp_path, as_if_large):
+    pages = [page(at, 5, {"name": "old"}, feed=feed) for at, feed in enumerate(["a", "a", "b", None])]
+    runs = [run(1, "a"), run(1, "a"), run(2, "b"), run(3, "c"), run(4, None), run(5, "d")]
+    responses = [response(run_id, 1, "x", "y") for run_id in (1, 1, 2, 3, 4, None)] + [response(2, 1, body=None)]
+    data_dir = write_tables(tmp_path, raw_pages=pages, fetch_runs=runs, api_responses=responses)
+    result = rerun_replaces_snapshot(spark, data_dir)
+    assert rows(result, "feed", "run_id", "action", "page_count", "card_count") == {
+        ("a", 1, "replaced", 1, 2): 1,
+        ("b", None, "kept", 1, 1): 1,
+        ("c", 3, "added", 1, 2): 1,
+        (None, 4, "added", 2, 3): 1,
+    }
+    assert not any("raw_pages" in file for file in result.inputFiles())
+
+
 def test_the_extract_takes_run_dates_and_a_page_cap(spark, tmp_path):
     archive = RawArchive(spark, str(tmp_path))
     responses = [response(1, 1), response(2, 1, to=2), response(2, 2, to=3), response(2, 3, status=None)]
