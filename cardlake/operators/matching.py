search_requests_batch: carry less text through its shuffles

Symptom: Answering the logged searches from under 10 MB of input shuffled 235 MB.
Evidence: Besides the name postings, each term's test text and regex travelled with every one of its candidate keys (34 MB), and all cards were shuffled by name twice, to be ranked and to be joined (17 MB).
Fix: The tests are added after a term has chosen its key, and cards are joined in the tasks that rank them, hot names apart; the same code serves the streaming search.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1501 -> 1562 s, shuffle 3.60 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 274 -> 180 MB; at 6 GB of input CPU 5174 -> 4671 s, shuffle 20.55 -> 11.10 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 42 -> 45 s, peak JVM execution memory of a task 508 -> 512 MB; with hot keys, at 1 GB of input CPU 1429 -> 1395 s, shuffle 3.44 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 272 -> 157 MB.

@@ -117,8 +117,10 @@ def filed(patterns: DataFrame) -> DataFrame:
     any_keys = F.when(F.array_size("grams") > 0, F.col("grams")).otherwise(by_length)
     keys = F.when(F.array_size(telling) > 0, telling).otherwise(any_keys)
     cut = spread(patterns, "pattern").withColumn("grams", grams)
-    tests = cut.select(*patterns.columns, keys.alias("keys"), plain_text("pattern").alias("plain"))
-    return with_rarest_key(tests.withColumn("regex", F.when(F.col("plain").isNull(), to_regex("pattern"))))
+    # The choice shuffles a row once for each of its keys, so the tests are added only afterwards.
+    keyed = with_rarest_key(cut.select(*patterns.columns, keys.alias("keys")))
+    tests = keyed.withColumn("plain", plain_text("pattern"))
+    return tests.withColumn("regex", F.when(F.col("plain").isNull(), to_regex("pattern")))
 
 
 def postings(names: DataFrame, searched: str = "name") -> DataFrame:

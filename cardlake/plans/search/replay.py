@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardlake.cards import ANSWER_SIZE, SERVING_COLUMNS
 from cardlake.functions import dates
 from cardlake.functions.patterns import fits, plain_text, term_pattern, to_regex
-from cardlake.operators.joins import lookup, measured, spread
+from cardlake.operators.joins import lookup, lookup_grouped, measured, spread
 from cardlake.operators.matching import NameRanges, filed, match_merged, match_totals, meet, name_totals
 from cardlake.operators.ranking import top_per_group
 from cardlake.plans.search.browser import alphabetical
@@ -51,18 +51,21 @@ def shown_names(patterns: DataFrame, names: NameRanges, size: int = ANSWER_SIZE)
 
 
 def shown_cards(shown: DataFrame, cards: DataFrame, size: int = ANSWER_SIZE) -> DataFrame:
-    """The cards behind `shown_names`, numbered for each pattern in ``hit_no``."""
-    first_rows = top_per_group(cards.where(F.col("name").isNotNull()), ["name"], alphabetical()[1:], size, "row_no")
-    hit_no = (F.col("before") + F.col("row_no")).cast("int")
-    hits = lookup(shown, first_rows, "name", costly=True).withColumn("hit_no", hit_no)
+    """The cards behind `shown_names`, numbered for each pattern in ``hit_no``. ``shown`` is read several times."""
+
+    def first_rows(named: DataFrame) -> DataFrame:
+        return top_per_group(named, ["name"], alphabetical()[1:], size, "row_no")
+
+    joined = lookup_grouped(shown, cards.where(F.col("name").isNotNull()), "name", first_rows)
+    hits = joined.withColumn("hit_no", (F.col("before") + F.col("row_no")).cast("int"))
     return hits.where(F.col("hit_no") <= size).select("pattern", "hit_no", *SERVING_COLUMNS)
 
 
 def answer_requests(requests: DataFrame, cards: DataFrame) -> DataFrame:
     """The cards that the browser shows for each search. A search without a match gives no row."""
     asked = checkpoint(spread(searches(requests), "request_id").withColumn("pattern", term_pattern("term")))
-    answers = shown_cards(shown_names(asked.select("pattern").distinct(), NameRanges(name_counts(cards))), cards)
-    return lookup(asked, answers, "pattern").select("request_id", "hit_no", "term", *SERVING_COLUMNS)
+    shown = checkpoint(shown_names(asked.select("pattern").distinct(), NameRanges(name_counts(cards))))
+    return lookup(asked, shown_cards(shown, cards), "pattern").select("request_id", "hit_no", "term", *SERVING_COLUMNS)
 
 
 def match_counts(requests: DataFrame, cards: DataFrame) -> DataFrame:

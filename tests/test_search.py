@@ -14,7 +14,7 @@ from cardlake.plans.search import browser, indexes, literal, replay, terms
 from cardlake.sources.tables import InputTables
 from cardlake.storage.catalog import ServingTable, unique_name
 from tests import brute_force
-from tests.support import arrow, columns, frame, read_rows, request, rows, setting, values
+from tests.support import arrow, columns, frame, read_rows, request, rows, setting, shuffled, values
 
 
 def assert_is_an_answer(answer, matching):
@@ -112,6 +112,26 @@ def test_a_stray_letter_is_a_key_only_for_want_of_any_other(spark):
     assert rows(filed, "pattern", "key") == {("%a_ber%", "ber"): 1, ("%e_ber%", "ber"): 1, ("%e_e%", "e"): 1}
 
 
+def test_a_pattern_chooses_its_key_without_shuffling_its_tests(spark, as_if_large):
+    filed = matching.filed(columns(spark, pattern=["%ring%", "%_ring%", "_%", None]))
+    assert not any(names & {"plain", "regex"} for names in shuffled(filed))
+    assert rows(filed, "key", "plain") == {("ring", "ring"): 1, ("ring", None): 1, ("L1", None): 1, (None, None): 1}
+
+
+def test_cards_are_ranked_and_joined_in_one_shuffle(spark, as_if_large):
+    shown = columns(spark, pattern=["%ring%"], name=["Ring"], before=[0])
+    hits = replay.shown_cards(shown, frame(spark, "served_cards", [{"name": "Ring"}, {"name": "Bell"}]))
+    assert [names for names in shuffled(hits) if "text" in names] == [set(SERVING_COLUMNS)]
+
+
+def test_answers_with_nulls_repeats_and_a_name_that_many_terms_find(spark, as_if_large):
+    served = [{"name": "Ring", "text": text} for text in (None, "a", "a")] + [{"name": "Bell"}, {"name": None}]
+    log = [request(at, term) for at, term in enumerate(["r", "i", "n", "g", "ring", "bell", None, " ", "none"])]
+    answers = replay.answer_requests(frame(spark, "search_requests", log * 2), frame(spark, "served_cards", served))
+    rings = {(at, hit_no, text): 1 for at in range(5) for hit_no, text in enumerate(["a", "a", None], 1)}
+    assert rows(answers, "request_id", "hit_no", "text") == rings | {(5, 1, None): 1}
+
+
 def test_a_rare_term_reads_only_the_files_that_may_have_it(spark, odd_dir, tmp_path, many_files):
     serving = ServingTable(spark, str(tmp_path / "it's served"), unique_name("cards"), key=["name"])
     serving.adopt(InputTables(spark, odd_dir).served_cards().union(numbered_cards(spark, 2000)))
